@@ -1,5 +1,6 @@
 """Number parsing, guarded ratios and unit conversions."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,7 +19,7 @@ def locale_number(text: Column | str, thousands: str = ".", decimal: str = ",")
     """Read text such as `1.234,5` as a double; null unless it is a finite number."""
     plain = F.translate(strip(text), decimal + thousands, ".")
     number = F.regexp_extract(plain, _DECIMAL_NUMBER, 0).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def share_of(part: str, whole: str) -> Column:

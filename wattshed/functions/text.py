@@ -87,7 +87,8 @@ def canonical_name(
 ) -> Column:
     """Strip and upper-case a name, blank it if `unknown`, remove `prefixes`, then apply `respellings`."""
     cleaned = normalize_key(name)
-    cleaned = F.when(~cleaned.isin(*unknown), cleaned)
+    for placeholder in unknown:
+        cleaned = F.nullif(cleaned, F.lit(placeholder))
     for old, new in {**dict.fromkeys(prefixes, ""), **(respellings or {})}.items():
         cleaned = F.replace(cleaned, F.lit(old), F.lit(new))
     return cleaned

@@ -50,7 +50,10 @@ def clean_tariff_rows(feed: DataFrame, respellings: Mapping[str, str] | None = N
 
 
 def parse_contract_rows(feed: DataFrame, respellings: Mapping[str, str] | None = None) -> DataFrame:
-    """Parse every large-customer sales row. `usable` is false if it lacks energy, a place or a sector."""
+    """Parse every large-customer sales row. One that lacks energy, a place or a sector gets a null `mwh`.
+
+    Callers drop those rows after aggregating: a filter here would have Spark parse every row twice.
+    """
     described = "region IS NOT NULL AND sector_economico IS NOT NULL AND subsector_economico IS NOT NULL"
     parsed = feed.withColumns(
         {
@@ -66,16 +69,10 @@ def parse_contract_rows(feed: DataFrame, respellings: Mapping[str, str] | None =
         "razon_social_cliente AS customer",
         "sector_economico AS economic_sector",
         "subsector_economico AS subsector",
-        "mwh",
-        "described AND mwh IS NOT NULL AND billed_name IS NOT NULL AS usable",
+        "IF(described AND billed_name IS NOT NULL, mwh, NULL) AS mwh",
     )
 
 
-def clean_contract_rows(feed: DataFrame) -> DataFrame:
-    """The usable rows of `parse_contract_rows`."""
-    return parse_contract_rows(feed).where("usable").drop("usable")
-
-
 def _first_hit(text: str, words_by_sector: Mapping[str, Sequence[str]]) -> str:
     branches = (
         "WHEN " + " OR ".join(f"contains({text}, '{word}')" for word in words) + f" THEN '{sector}'"
@@ -107,7 +104,7 @@ def tariff_weights(public_fraction: float = PUBLIC_FRACTION) -> dict[str, dict[s
 def billed_energy(
     tariff_feed: DataFrame, contract_feed: DataFrame, public_fraction: float = PUBLIC_FRACTION
 ) -> DataFrame:
-    """Signed MWh of both raw feeds per month, place and sector; nothing is left out yet.
+    """Signed MWh of both raw feeds per month, place and sector, from all their usable rows.
 
     Regulated billing is summed per raw spelling first, so each spelling is cleaned once a month
     and not once a line.
@@ -116,10 +113,10 @@ def billed_energy(
     tariff = clean_tariff_rows(spelled.agg(F.expr("sum(energia_kwh) AS energia_kwh")))
     tariff = tariff.withColumn("mwh", convert_energy("coalesce(kwh, 0D)", "kWh", "MWh"))
     tariff = split_category(tariff, "customer_type", "mwh", tariff_weights(public_fraction))
-    contracts = with_customer_sector(clean_contract_rows(contract_feed))
+    contracts = with_customer_sector(parse_contract_rows(contract_feed))
     columns = (*PLACE_MONTH, "sector", "mwh")
     both = tariff.select(*columns).unionByName(contracts.select(*columns))
-    return both.groupBy(*PLACE_MONTH, "sector").agg(F.expr("sum(mwh) AS mwh"))
+    return both.groupBy(*PLACE_MONTH, "sector").agg(F.expr("sum(mwh) AS mwh")).where("mwh IS NOT NULL")
 
 
 def with_exclusion_reason(energy: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -10,6 +10,7 @@ from wattshed.functions.calendar import month_of
 from wattshed.operators.calendar import with_calendar
 from wattshed.operators.joins import stack
 from wattshed.operators.lags import has_all_lags, with_row_lags
+from wattshed.session import task_count
 
 # When an hour has each of the inputs that a training row needs.
 _AVAILABLE = {
@@ -26,7 +27,7 @@ def lags_with_demand(temperatures: DataFrame, load: DataFrame, keys: Sequence[st
     The two series meet while their rows are still narrow, and in the same shuffle that the lags need.
     """
     both = stack([temperatures.selectExpr(*keys, "ts", "temp_c", "true AS has_weather"), load])
-    hours = both.repartition(*keys).groupBy(*keys, "ts")
+    hours = both.repartition(task_count(load.sparkSession, per_core=3), *keys).groupBy(*keys, "ts")
     merged = hours.agg(*(F.expr(f"max({c}) AS {c}") for c in ("temp_c", "demand_mwh", "has_weather")))
     return with_row_lags(merged.where("has_weather").drop("has_weather"), keys)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import sql_list
-from wattshed.session import task_count
+from wattshed.session import counted_checkpoint, task_count
 
 # Most rows that one key of a many-to-many join may produce in one task before the key is split.
 ROWS_PER_SALT = 200_000
@@ -88,7 +88,7 @@ def repeat_for_each(
     expression `block_by`, so the work is even however few rows `frame` has. The list is counted
     first and broadcast only if it is short; otherwise the blocks go through a salted join.
     """
-    rows = items.count()
+    items, rows = counted_checkpoint(items)
     blocks = max(1, math.ceil(rows / BLOCK_ROWS))
     wanted = frame.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
     offered = items.selectExpr("*", f"pmod(hash({block_by}), {blocks}) AS block")

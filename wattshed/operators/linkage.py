@@ -55,13 +55,14 @@ def with_school_aliases(schools: DataFrame) -> DataFrame:
 
 
 def customer_sites(sales: DataFrame) -> DataFrame:
-    """Clean sales summed per spelling and place, with the `customer_key` that unites the spellings."""
+    """Usable sales summed per spelling and place, with the `customer_key` that unites the spellings."""
     summed = sales.groupBy("customer", "billed_name", "region").agg(
-        F.expr("min(year) AS first_year"),
-        F.expr("max(year) AS last_year"),
-        F.expr("count(*) AS row_count"),
+        F.expr("min(year) FILTER (WHERE mwh IS NOT NULL) AS first_year"),
+        F.expr("max(year) FILTER (WHERE mwh IS NOT NULL) AS last_year"),
+        F.expr("count(mwh) AS row_count"),
         F.expr("sum(mwh) AS total_mwh"),
     )
+    summed = summed.where("row_count > 0")
     return summed.withColumns({"customer_key": names.name_norm("customer"), "customer": strip("customer")})
 
 

@@ -13,34 +13,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import first_per_key
-from wattshed.session import checkpoint
+from wattshed.session import checkpoint, counted_checkpoint, task_count
 
-# The most tiles, or sites, that every point is compared with. They are counted before they are sent out.
+# The most sites, or top tiles, that every point is compared with. They are counted before being broadcast.
 TOP_SIZE = 256
 # Descent ends at the level where no tile holds more sites than this.
 LEAF_SIZE = 64
 
-# Tiles are 2^-20 units wide at level 0 and 2^25 at the last, which suits both degrees and metres.
+# Tiles are 2^-20 units wide at level 0. The one root tile reaches 2^27 units from the origin each way,
+# which suits both degrees and metres.
 _FINEST_TILES_PER_UNIT = 2**20
-_LEVELS = 16
+_ROOT_LEVEL = 16
+_ROOT_REACH = 2**27
 
 # Distances that agree to this many decimals are a tie, which the order of the sites decides.
 _TIE_DECIMALS = 9
 
 
-def _tile(level: int | str) -> str:
-    def index(axis: str) -> str:
-        return f"shiftright(floor({axis} * {_FINEST_TILES_PER_UNIT}), 3 * {level})"
+def _square(level: int | str, x: str = "site_x", y: str = "site_y") -> str:
+    column, row = (f"shiftright(floor(({a} + {_ROOT_REACH}) * {_FINEST_TILES_PER_UNIT}), 3 * {level})" for a in (x, y))
+    return f"array({column}, {row})"
+
 
-    return f"struct(size_class, {index('site_x')} AS tile_x, {index('site_y')} AS tile_y)"
+def _tile(level: int | str) -> str:
+    """Below the root, each size class has tiles of its own."""
+    return _square(level) if level == _ROOT_LEVEL else f"array_append({_square(level)}, size_class)"
 
 
 def _descent_levels(sites: DataFrame, top_size: int, leaf_size: int) -> list[int]:
-    """The pyramid levels worth visiting, coarsest first; none if the sites are few enough by themselves."""
-    if sites.count() <= top_size:
-        return []
+    """The levels below the root that are worth visiting, coarsest first."""
     census = (
-        sites.selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level")
+        sites.selectExpr("*", f"explode(sequence(0, {_ROOT_LEVEL - 1})) AS level")
         .groupBy("level", F.expr(_tile("level")))
         .count()
         .groupBy("level")
@@ -55,19 +58,19 @@ def _descent_levels(sites: DataFrame, top_size: int, leaf_size: int) -> list[int
     return [level.level for level in visited]
 
 
-def _tiles(sites: DataFrame, level: int, parent_level: int) -> DataFrame:
+def _tiles(sites: DataFrame, level: int) -> DataFrame:
+    """The tiles of one level with the extents of their sites, from sites that know their `parent` tile."""
     extents = [
         F.expr(f"{extreme}(site_{measure}) AS {extreme}_{measure}")
         for measure in ("x", "y", "size")
         for extreme in ("min", "max")
     ]
-    keys = F.expr(f"{_tile(level)} AS tile"), F.expr(f"{_tile(parent_level)} AS parent")
-    return sites.groupBy(*keys).agg(*extents)
+    return sites.groupBy("parent", F.expr(f"{_tile(level)} AS tile")).agg(*extents)
 
 
-def _offer_to_all(points: DataFrame, few: DataFrame) -> DataFrame:
-    packed = few.agg(F.expr("collect_list(struct(*))")).scalar()
-    return points.withColumn("offered", packed).selectExpr(*points.columns, "inline(offered)")
+def _open(frontier: DataFrame, contents: DataFrame, level: int) -> DataFrame:
+    """Pair each point with what lies in its tiles of `level`. Only the root is known to hold little."""
+    return frontier.join(F.broadcast(contents) if level == _ROOT_LEVEL else contents, "parent")
 
 
 def _keep_promising(pairs: DataFrame, point_columns: list[str], k: int) -> DataFrame:
@@ -112,17 +115,19 @@ def nearest_sites(
     sites = sites.dropna(subset=["x", "y"]).selectExpr(
         "site", "x AS site_x", "y AS site_y", f"{size} AS site_size", f"{size_class} AS size_class"
     )
-    # No tile can separate identical sites, and only the first k of them can ever be chosen.
-    sites = checkpoint(first_per_key(sites, ["site_x", "site_y", "site_size"], ["site"], keep=k))
-
-    if levels := _descent_levels(sites, top_size, leaf_size):
-        pairs = _offer_to_all(points, _tiles(sites, levels[0], levels[0]))
-        for parent_level, level in pairwise(levels):
-            pairs = _keep_promising(pairs, points.columns, k).join(_tiles(sites, level, parent_level), "parent")
-        leaves = sites.withColumn("parent", F.expr(_tile(levels[-1])))
-        pairs = _keep_promising(pairs, points.columns, k).join(leaves, "parent")
-    else:
-        pairs = _offer_to_all(points, sites)
+    sites, site_count = counted_checkpoint(sites)
+    levels = [_ROOT_LEVEL]
+    if site_count > top_size:
+        # No tile can separate identical sites, and only the first k of them can ever be chosen.
+        sites = checkpoint(first_per_key(sites, ["site_x", "site_y", "site_size"], ["site"], keep=k))
+        levels += _descent_levels(sites, top_size, leaf_size)
+        points = points.repartition(task_count(points.sparkSession), "point")
+
+    frontier = points.withColumn("parent", F.expr(_square(_ROOT_LEVEL, "x", "y")))
+    for upper, lower in pairwise(levels):
+        tiles = _tiles(sites.withColumn("parent", F.expr(_tile(upper))), lower)
+        frontier = _keep_promising(_open(frontier, tiles, upper), points.columns, k)
+    pairs = _open(frontier, sites.withColumn("parent", F.expr(_tile(levels[-1]))), levels[-1])
 
     distance = "hypot(site_x - x, site_y - y)"
     rank = f"row_number() OVER (PARTITION BY point ORDER BY rint({distance} * 1e{_TIE_DECIMALS}), site)"

@@ -21,6 +21,8 @@ CELL = ("latitude", "longitude")
 # No air is this hot in Celsius or this cold in kelvin, so it tells the two apart.
 KELVIN_FROM = 100
 
+_PER_ZONE_MONTH = f"OVER (PARTITION BY {sql_list(ZONE)}, month)"
+
 
 def celsius_grid(grid: DataFrame) -> DataFrame:
     """The raw grid as `latitude, longitude, ts, month, temp_c`, with every missing value as null."""
@@ -67,38 +69,61 @@ def fallback_points(zones: DataFrame, urban_areas: DataFrame) -> DataFrame:
     )
 
 
-def choose_cells(zones: DataFrame, urban_areas: DataFrame, inventory: DataFrame) -> DataFrame:
+def urban_masks(zones: DataFrame, urban_areas: DataFrame) -> DataFrame:
+    """The distinct lattice cells that the urban areas of each zone touch."""
+    touched = touched_cells(urban_areas, [*ZONE, "urbano_id"]).drop("urbano_id").distinct()
+    return touched.join(zones.select(*ZONE), list(ZONE), "left_semi")
+
+
+def choose_cells(masks: DataFrame, fallback: DataFrame, inventory: DataFrame) -> DataFrame:
     """The cells that feed each zone in each month, with the `method` that chose them.
 
-    Demand follows the weather where people live, so a zone uses the cells that its urban areas touch
-    (`mask`). In a month in which none of those has a value it uses one cell instead (`nearest`).
-    `zones` holds `level, zone, geometry`; `urban_areas` holds the same and `urbano_id`.
-    `footprint` is a 64-bit digest of the chosen set, equal for zones that use the same cells.
+    Demand follows the weather where people live, so a zone uses its `mask`. In a month in which no cell
+    of that has a value, it uses the one cell `nearest` to its fallback point. `may_have_gaps` is false
+    where the inventory alone shows that every hour of the month gets a value.
     """
-    urban_areas = urban_areas.join(zones.select(*ZONE), list(ZONE), "left_semi")
-    masks = touched_cells(urban_areas, [*ZONE, "urbano_id"]).selectExpr(*ZONE, *LATTICE, "'mask' AS method")
-    fallback = with_lattice_position(nearest_cells(fallback_points(zones, urban_areas), ZONE, inventory))
-    links = masks.distinct().unionByName(fallback.selectExpr(*ZONE, *LATTICE, "'nearest' AS method"))
-    per_month = f"OVER (PARTITION BY {sql_list(ZONE)}, month)"
+    nearest = with_lattice_position(nearest_cells(fallback, ZONE, inventory))
+    links = masks.selectExpr(*ZONE, *LATTICE, "'mask' AS method").union(nearest.selectExpr(*ZONE, *LATTICE, "'nearest'"))
+    some_missing = f"bool_or(known_values < row_count) {_PER_ZONE_MONTH}"
+    none_complete = f"bool_and(known_values < 24 * day(last_day(month))) {_PER_ZONE_MONTH}"
     return (
         links.join(inventory, list(LATTICE))
-        .withColumn("mask_has_values", F.expr(f"bool_or(method = 'mask' AND known_values > 0) {per_month}"))
+        .withColumn("mask_has_values", F.expr(f"bool_or(method = 'mask' AND known_values > 0) {_PER_ZONE_MONTH}"))
         .where("mask_has_values = (method = 'mask')")
-        .selectExpr(*ZONE, "month", *CELL, "method", f"bit_xor(xxhash64({sql_list(LATTICE)})) {per_month} AS footprint")
+        .selectExpr(
+            *ZONE,
+            "month",
+            *CELL,
+            "method",
+            f"bit_xor(xxhash64({sql_list(LATTICE)})) {_PER_ZONE_MONTH} AS footprint",
+            "true AS gives_hours",
+            "true AS gives_values",
+            f"{some_missing} AND {none_complete} AS may_have_gaps",
+        )
     )
 
 
 def zonal_mean(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     """`level, zone, ts, temp_c, method`: the plain mean of the known values in each zone's chosen cells.
 
-    Each footprint is averaged once and handed to its zones after the shuffle, which has spread it by
-    hour. So a cell that a third of all zones share costs no more than any other.
+    `footprint` is a 64-bit digest of a zone's set of cells. Each footprint is averaged once and handed
+    to its zones after the shuffle, which has spread it by hour. So a cell that a third of all zones
+    share costs no more than any other.
     """
-    members = chosen.select("footprint", "month", *CELL).distinct()
+    members = chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct()
     users = chosen.select("footprint", "month", *ZONE, "method").distinct()
-    means = grid.join(members, [*CELL, "month"]).groupBy("footprint", "month", "ts")
-    means = means.agg(F.expr("avg(temp_c) AS temp_c"))
-    return means.join(users, ["footprint", "month"]).select(*ZONE, "ts", "temp_c", "method")
+    hours = grid.join(members, [*CELL, "month"]).groupBy("footprint", "month", "ts")
+    means = hours.agg(F.expr("avg(IF(gives_values, temp_c, NULL)) AS temp_c"), F.expr("bool_or(gives_hours) AS kept"))
+    return means.where("kept").join(users, ["footprint", "month"]).select(*ZONE, "ts", "temp_c", "method")
+
+
+def substitute_cells(chosen: DataFrame, cells: DataFrame) -> DataFrame:
+    """Have the zones in `cells` keep their hours but take all their values from that one cell."""
+    marked = chosen.join(cells.selectExpr(*ZONE, f"struct({sql_list(CELL)}) AS substitute"), list(ZONE), "left")
+    marked = marked.withColumn("footprint", F.expr("xxhash64(footprint, substitute IS NULL, substitute)"))
+    shared = (*ZONE, "month", "method", "footprint")
+    own = marked.selectExpr(*shared, *CELL, "true AS gives_hours", "substitute IS NULL AS gives_values")
+    return own.union(marked.where("substitute IS NOT NULL").selectExpr(*shared, "substitute.*", "false", "true"))
 
 
 def needing_repair(cells: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,12 +138,6 @@ def resample_from_cells(series: DataFrame, keys: Sequence[str], cells: DataFrame
     return hours.join(values, [*keys, "ts"], "left")
 
 
-def repair_series(series: DataFrame, keys: Sequence[str], cells: DataFrame, grid: DataFrame) -> DataFrame:
-    """All series, with those named in `cells` taken wholly from their cell."""
-    intact = series.select(*keys, "ts", "temp_c").join(cells, list(keys), "left_anti")
-    return intact.unionByName(resample_from_cells(series, keys, cells, grid))
-
-
 def _archive_months(inventory: DataFrame) -> DataFrame:
     bounds = inventory.agg(F.expr("min(month) AS first"), F.expr("max(month) AS last"))
     return bounds.select(F.explode(months_through("first", "last")).alias("month"))

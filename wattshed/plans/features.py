@@ -1,6 +1,7 @@
 """Model tables: every metered hour with its inputs, split by year and scaled."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from wattshed.plans.parameters import metered_commune_parameters, metered_region
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import as_zones, commune_regions, region_codes
 from wattshed.plans.weather import training_temperatures
+from wattshed.session import checkpoint
 
 GLOBAL_SPLITS: Splits = {TRAIN: (2018, 2019), VAL: (2020, 2020), TEST: (2021, 2021)}
 COMMUNE_SPLITS: Splits = {TRAIN: (2020, 2020), VAL: (2021, 2021), TEST: (2022, None)}
@@ -52,9 +54,10 @@ def _metered_temperatures(run: Run, levels: tuple[str, ...], years: range | None
 
     def metered_zones() -> DataFrame:
         communes = commune_regions(run).join(metered_spellings(run), "commune", "left_semi")
-        return stack([as_zones(communes, level) for level in levels])
+        return checkpoint(stack([as_zones(communes, level) for level in levels]))
 
-    series = training_temperatures(run, levels, metered_zones)
+    build = partial(training_temperatures, run, levels, metered_zones)
+    series = run.save_or_resume("zone_temperatures", build) if run.label else build()
     return series if years is None else series.where(f"year(ts) <= {years[-1]}")
 
 

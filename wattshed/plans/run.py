@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.session import apply_defaults, concurrently, shared_folder
 from wattshed.sources.files import Files
-from wattshed.sources.readers import read_source
+from wattshed.sources.readers import locate_source, read_source
 from wattshed.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Compressed text that is worth a task of its own.
+_BYTES_PER_TASK = 100_000
+
 
 class Run:
     """One execution of a job. Nothing is carried over between runs unless they share a `label`."""
@@ -49,6 +52,16 @@ class Run:
         """A raw source, checked against its declared schema."""
         return self.once(("source", name), lambda: read_source(self.spark, self.data_dir, name))
 
+    def text_source(self, name: str) -> DataFrame:
+        """A raw source whose rows cost far more to clean than to read.
+
+        If it comes in too few files to keep the cores busy, its rows are dealt out first.
+        """
+        rows, (path, _) = self.source(name), locate_source(self.spark, self.data_dir, name)
+        worthwhile = Files(self.spark, path).size(path) // _BYTES_PER_TASK
+        tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
+
     @property
     def scratch_dir(self) -> str:
         """This run's own folder under `spark.checkpoint.dir`."""

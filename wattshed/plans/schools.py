@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.text import name_key
 from wattshed.operators import linkage
-from wattshed.operators.billing import clean_contract_rows
+from wattshed.operators.billing import parse_contract_rows
 from wattshed.operators.quality import value_counts
 from wattshed.plans.run import Run, step
 from wattshed.session import checkpoint
@@ -23,7 +23,7 @@ def _named_schools(run: Run) -> DataFrame:
 
 @step
 def _customer_sites(run: Run) -> DataFrame:
-    sites = checkpoint(linkage.customer_sites(clean_contract_rows(run.source("contract_sales"))))
+    sites = checkpoint(linkage.customer_sites(parse_contract_rows(run.text_source("contract_sales"))))
     return sites.where("customer_key != ''")
 
 

@@ -39,13 +39,19 @@ def _inventory(run: Run) -> DataFrame:
 
 def weather_hours(run: Run) -> DataFrame:
     """Every hour `ts` that the weather archive has."""
-    return checkpoint(run.source("weather_grid").selectExpr("valid_time AS ts").distinct())
+    return run.source("weather_grid").selectExpr("valid_time AS ts").distinct()
 
 
 @step
 def _chosen_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
-    zones = stack([zone_shapes(run, level) for level in levels])
-    return run.stage(weather.choose_cells(zones, urban_areas(run, levels), _inventory(run)))
+    def from_shapes() -> list[DataFrame]:
+        zones, areas = run.together(
+            lambda: stack([zone_shapes(run, level) for level in levels]), lambda: urban_areas(run, levels)
+        )
+        return run.for_each(lambda of: checkpoint(of(zones, areas)), [weather.urban_masks, weather.fallback_points])
+
+    (masks, fallback), inventory = run.together(from_shapes, lambda: _inventory(run))
+    return run.stage(weather.choose_cells(masks, fallback, inventory))
 
 
 def urban_temperatures(run: Run, levels: tuple[str, ...], years: Sequence[int] | None = None) -> DataFrame:
@@ -57,7 +63,7 @@ def urban_temperatures(run: Run, levels: tuple[str, ...], years: Sequence[int] |
 def _centroid_cells(run: Run) -> DataFrame:
     """Each commune zone with the cell nearest to its centroid."""
     centroids = zone_shapes(run, COMMUNE).withColumn("centroid", area_and_centroid("geometry"))
-    points = centroids.selectExpr(*ZONE, "centroid.x AS lon", "centroid.y AS lat")
+    points = checkpoint(centroids.selectExpr(*ZONE, "centroid.x AS lon", "centroid.y AS lat"))
     return run.stage(weather.nearest_cells(points, ZONE, _inventory(run)))
 
 
@@ -65,25 +71,24 @@ def _centroid_cells(run: Run) -> DataFrame:
 def _land_cells(run: Run) -> DataFrame:
     """Each commune with the land cell that would repair its series."""
     centroids = located_communes(run).withColumn("centroid", from_utm("x_m", "y_m")).select("commune", "centroid.*")
-    return checkpoint(weather.nearest_land_cells(centroids, ["commune"], _inventory(run)))
+    return checkpoint(weather.nearest_land_cells(checkpoint(centroids), ["commune"], _inventory(run)))
 
 
 def training_temperatures(
     run: Run, levels: tuple[str, ...], wanted_zones: Callable[[], DataFrame] | None = None
 ) -> DataFrame:
     """`level, zone, ts, temp_c` of all zones, or just the wanted ones, with the communes' series repaired."""
-
-    def unrepaired() -> DataFrame:
-        chosen = _chosen_cells(run, levels)
-        if wanted_zones:
-            chosen = chosen.join(wanted_zones(), list(ZONE), "left_semi")
-        return weather.zonal_mean(_grid(run), chosen)
-
-    if COMMUNE not in levels:
-        return unrepaired().drop("method")
-    series, land = run.together(lambda: run.save_or_resume("zone_temperatures", unrepaired), lambda: _land_cells(run))
-    cells = run.stage(weather.needing_repair(as_zones(land, COMMUNE, *CELL), series, ZONE))
-    return weather.repair_series(series, ZONE, cells, _grid(run))
+    chosen, zones, land = run.together(
+        lambda: _chosen_cells(run, levels),
+        lambda: wanted_zones() if wanted_zones else None,
+        lambda: as_zones(_land_cells(run), COMMUNE, *CELL) if COMMUNE in levels else None,
+    )
+    if zones is not None:
+        chosen = chosen.join(zones, list(ZONE), "left_semi")
+    if land is not None:
+        doubtful = weather.zonal_mean(_grid(run), chosen.where(f"level = '{COMMUNE}' AND may_have_gaps"))
+        chosen = run.stage(weather.substitute_cells(chosen, checkpoint(weather.needing_repair(land, doubtful, ZONE))))
+    return weather.zonal_mean(_grid(run), chosen).drop("method")
 
 
 def wrapped_lags(run: Run, level: str, years: Sequence[int]) -> DataFrame:
@@ -210,7 +215,7 @@ def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cyclic time inputs and the regional day flags of every zone at every weather hour."""
     run = Run(spark, data_dir, output_dir)
-    hours, communes = run.together(lambda: weather_hours(run), lambda: commune_regions(run))
+    hours, communes = weather_hours(run), commune_regions(run)
     zones = stack([as_zones(region_codes(run), REGION, "region_code"), as_zones(communes, COMMUNE, "region_code")])
     calendar = repeat_for_each(zones, hours.withColumns(cyclic_features("ts")), "CAST(ts AS date)")
     flagged = with_day_flags(calendar, run.source("public_holidays"))

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Hourly series compress to about two bytes a row, so Spark's smallest default split of 4 MB
 # would give one task millions of rows while other cores idle.
@@ -68,6 +69,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and its row count, taken on the way, for callers that choose a plan by size."""
+    counts = Observation()
+    return checkpoint(frame.observe(counts, F.expr("count(*) AS rows"))), counts.get["rows"]
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """How many tasks to spread work over whose cost the size of its input does not show."""
     cores = spark.sparkContext.defaultParallelism

@@ -16,6 +16,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """Bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def children(self, folder: str) -> list[str]:
         """Sorted names in a folder, without markers and checksums; empty if there is no such folder."""
         if not self.exists(folder):
