@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattshed.domain import sql_list
-
 # Billing years outside this range are typing errors.
 FIRST_VALID_YEAR = 1900
 LAST_VALID_YEAR = 2100
@@ -24,10 +22,13 @@ def month_of(time: str) -> Column:
 
 
 def in_years(time: str, years: Iterable[int]) -> Column:
-    """Whether a date or timestamp lies in one of `years`."""
-    if isinstance(years, range) and years.step == 1:
-        return F.expr(f"year({time}) BETWEEN {years.start} AND {years.stop - 1}")
-    return F.expr(f"year({time}) IN ({sql_list(map(int, years))})")
+    """Whether a date or timestamp lies in one of `years`, as plain ranges that a scan can push down."""
+    wanted = set(years)
+    starts = sorted(year for year in wanted if year - 1 not in wanted)
+    ends = sorted(year + 1 for year in wanted if year + 1 not in wanted)
+    new_year = "make_timestamp_ntz({}, 1, 1, 0, 0, 0)".format
+    ranges = [f"({time} >= {new_year(start)} AND {time} < {new_year(end)})" for start, end in zip(starts, ends)]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def hours_in_year(year: str) -> Column:

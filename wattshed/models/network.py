@@ -46,7 +46,7 @@ def _apply(layer: Layer, inputs: np.ndarray) -> np.ndarray:
     values = inputs @ layer.weights.T
     values += layer.bias
     if layer.activation == "elu":
-        curved = np.minimum(values, 0)
+        curved = values.clip(-np.inf, 0)
         np.exp(curved, out=curved)
         curved -= 1
         np.maximum(values, curved, out=values)
@@ -117,7 +117,7 @@ class Learner:
             layer, slopes, output = self.layers[index], self._gradient_layers[index], values[index + 1]
             if layer.activation == "elu":
                 output += 1
-                blame *= np.minimum(output, 1, out=output)
+                blame *= output.clip(-np.inf, 1, out=output)
             elif layer.activation == "relu":
                 blame *= output > 0
             np.matmul(blame.T, values[index], out=slopes.weights)

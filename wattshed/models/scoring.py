@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.models.network import ACTIVATIONS, Layer, predict
+from wattshed.operators.scaling import Extremes, scaled_columns
 from wattshed.sources.readers import require_columns
 
 # Inputs that are held at a fixed value in place of the row's own.
@@ -25,16 +27,6 @@ LAYERS_TYPE = pa.list_(
 )
 
 
-@dataclass(frozen=True)
-class ShapeModel:
-    """A network with its input order and the minimum and maximum that scale each temperature input."""
-
-    name: str
-    inputs: Sequence[str]
-    extremes: Mapping[str, tuple[float, float]]
-    layers: Sequence[Layer]
-
-
 def layers_to_records(layers: Iterable[Layer]) -> list[dict]:
     """Layers as plain values of `LAYERS_TYPE`."""
     return [
@@ -56,30 +48,55 @@ def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray], dtype: type = np.fl
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype).T
 
 
-def with_scenarios(rows: DataFrame, model: ShapeModel, scenarios: Mapping[str, Scenario], name: str) -> DataFrame:
-    """Add the struct `name` with the network's output under each scenario; null where an input is null.
+def predict_scenarios(
+    layers: Sequence[Layer], inputs: Sequence[str], own: np.ndarray, scenarios: Mapping[str, Scenario]
+) -> pa.StructArray:
+    """The network's output on the matrix `own` under each scenario; null where an input is missing."""
+    missing = np.isnan(own).any(axis=1)
+    outputs = []
+    for fixed in scenarios.values():
+        changed = own.copy(order="K") if fixed else own
+        for position, column in enumerate(inputs):
+            if column in fixed:
+                changed[:, position] = fixed[column]
+        outputs.append(pa.array(predict(layers, changed), mask=missing))
+    return pa.StructArray.from_arrays(outputs, list(scenarios))
+
+
+def shape_type(scenarios: Iterable[str]) -> str:
+    """The Spark type of what `predict_scenarios` returns."""
+    return f"struct<{', '.join(f'{scenario}: double' for scenario in scenarios)}>"
+
+
+class Scorer(Protocol):
+    """Anything that can give rows their load shape."""
+
+    def score(self, rows: DataFrame, scenarios: Mapping[str, Scenario]) -> DataFrame:
+        """Add the struct `shape`, with the model's output under each scenario."""
+
+
+@dataclass(frozen=True)
+class ShapeModel:
+    """A network with its input order and the extremes that scale each temperature input."""
+
+    name: str
+    inputs: Sequence[str]
+    extremes: Extremes
+    layers: Sequence[Layer]
 
-    Inputs are taken as they are, already scaled. Only they cross to Python, once for all scenarios.
-    """
-    require_columns(rows, model.inputs, f"the input of model {model.name}")
+    def score(self, rows: DataFrame, scenarios: Mapping[str, Scenario]) -> DataFrame:
+        """Score rows whose temperatures are in Celsius. Only the inputs cross to Python, once for all scenarios."""
+        require_columns(rows, self.inputs, f"the input of model {self.name}")
+        layers, inputs = self.layers, self.inputs
 
-    def score(*columns: pa.Array) -> pa.Array:
-        own = to_matrix(columns)
-        missing = np.isnan(own).any(axis=1)
-        outputs = []
-        for fixed in scenarios.values():
-            inputs = own.copy(order="K")
-            for position, column in enumerate(model.inputs):
-                if column in fixed:
-                    inputs[:, position] = fixed[column]
-            outputs.append(pa.array(predict(model.layers, inputs), mask=missing))
-        return pa.StructArray.from_arrays(outputs, list(scenarios))
+        @F.arrow_udf(shape_type(scenarios))
+        def shape(*columns: pa.Array) -> pa.Array:
+            return predict_scenarios(layers, inputs, to_matrix(columns), scenarios)
 
-    fields = ", ".join(f"{scenario} double" for scenario in scenarios)
-    return rows.withColumn(name, F.arrow_udf(score, fields)(*model.inputs))
+        scaled = scaled_columns(self.extremes)
+        return rows.withColumn("shape", shape(*(scaled.get(column, column) for column in inputs)))
 
 
-def with_prediction(rows: DataFrame, model: ShapeModel) -> DataFrame:
-    """Add `prediction`, the network's output on rows whose inputs are already scaled."""
-    scored = with_scenarios(rows, model, {"own": {}}, "prediction")
-    return scored.withColumn("prediction", F.expr("prediction.own"))
+def with_prediction(rows: DataFrame, model: Scorer) -> DataFrame:
+    """Add `prediction`, the model's output on each row as it is."""
+    return model.score(rows, {"own": {}}).withColumn("prediction", F.expr("shape.own")).drop("shape")

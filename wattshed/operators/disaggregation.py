@@ -1,70 +1,71 @@
-"""Splitting hourly demand among sectors by asking the network what-if questions about their shares.
+"""Splitting hourly demand among sectors by asking a model what-if questions about their shares.
 
-Rows bring the model inputs, with temperatures in Celsius, and their load parameters. Each function
-scores all its scenarios in one pass and needs no shuffle. A row that lacks an input gets nulls.
+Rows bring the model's inputs, and the `mu` and `sigma` that turn its output into MWh. Each function
+scores all its scenarios in one pass. A row that lacks an input gets nulls.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import SECTORS
 from wattshed.functions.numbers import floor_zero
-from wattshed.models.scoring import Scenario, ShapeModel, with_scenarios
-from wattshed.operators.scaling import scale_by
+from wattshed.models.scoring import Scenario, Scorer, with_prediction
+
+# Which results of a split are raised to 0 when negative.
+Floor = Literal["all", "sectors", "none"]
 
 # Keeps the allocation defined when every sector's prediction is 0.
 _TINY_MWH = 1e-9
 
-
-def _score(rows: DataFrame, model: ShapeModel, scenarios: dict[str, Scenario]) -> DataFrame:
-    """Add `shape`, whose field `own` is the output on the row as it is, next to one field per sector."""
-    return with_scenarios(scale_by(rows, model.extremes), model, {"own": {}, **scenarios}, "shape")
+_OWN_DEMAND = "mu + sigma * shape.own"
 
 
 def _each_share_set_to(value: float) -> dict[str, Scenario]:
-    return {sector: {f"share_{sector}": value} for sector in SECTORS}
+    return {"own": {}} | {sector: {f"share_{sector}": value} for sector in SECTORS}
 
 
-def with_predicted_demand(rows: DataFrame, model: ShapeModel) -> DataFrame:
-    """Add `predicted_mwh` alone, not floored."""
-    return _score(rows, model, {}).withColumn("predicted_mwh", F.expr("mu + sigma * shape.own")).drop("shape")
+def with_predicted_demand(rows: DataFrame, model: Scorer) -> DataFrame:
+    """Add the model's `prediction` and `predicted_mwh`, not floored."""
+    return with_prediction(rows, model).withColumn("predicted_mwh", F.expr("mu + sigma * prediction"))
 
 
-def split_by_removal(rows: DataFrame, model: ShapeModel, floor_demand: bool = True) -> DataFrame:
-    """Add `total_mwh` and `mwh_<sector>`: what the total loses when the sector is taken away, at least 0.
+def split_by_removal(rows: DataFrame, model: Scorer, floor: Floor = "all") -> DataFrame:
+    """Add `total_mwh` and `mwh_<sector>`: what the total loses when that sector is taken away.
 
     The other shares are not renormalised, so the sectors need not add up to the total. Reconstruction
-    floors both demands at 0; a back-test turns `floor_demand` off so that it sees the model's errors.
+    floors every demand at 0. A back-test floors only the sectors, so that it sees the model's errors.
     """
-    demand = floor_zero if floor_demand else F.expr
+    demand, part = {"all": (floor_zero, floor_zero), "sectors": (F.expr, floor_zero), "none": (F.expr, F.expr)}[floor]
     without = {f"mwh_{s}": demand(f"mu_without_{s} + sigma_without_{s} * shape.{s}") for s in SECTORS}
     return (
-        _score(rows, model, _each_share_set_to(0.0))
-        .withColumns({"total_mwh": demand("mu + sigma * shape.own"), **without})
-        .withColumns({column: floor_zero(f"total_mwh - {column}") for column in without})
+        model.score(rows, _each_share_set_to(0.0))
+        .withColumns({"total_mwh": demand(_OWN_DEMAND), **without})
+        .withColumns({column: part(f"total_mwh - {column}") for column in without})
         .drop("shape")
     )
 
 
-def split_by_pure_scenarios(rows: DataFrame, model: ShapeModel) -> DataFrame:
+def split_by_pure_scenarios(rows: DataFrame, model: Scorer) -> DataFrame:
     """Add `predicted_mwh` and deal it out in proportion to the demand predicted for each sector alone."""
     alone = {sector: {f"share_{s}": float(s == sector) for s in SECTORS} for sector in SECTORS}
     pure = {f"mwh_{sector}": floor_zero(f"mu + sigma * shape.{sector}") for sector in SECTORS}
     all_pure = f"({' + '.join(pure)} + {_TINY_MWH}D)"
     return (
-        _score(rows, model, alone)
-        .withColumns({"predicted_mwh": F.expr("mu + sigma * shape.own"), **pure})
+        model.score(rows, {"own": {}} | alone)
+        .withColumns({"predicted_mwh": F.expr(_OWN_DEMAND), **pure})
         .withColumns({column: F.expr(f"predicted_mwh * {column} / {all_pure}") for column in pure})
         .drop("shape")
     )
 
 
-def share_sensitivity(rows: DataFrame, model: ShapeModel, share: float = 1.0) -> DataFrame:
+def share_sensitivity(rows: DataFrame, model: Scorer, share: float = 1.0) -> DataFrame:
     """Add `predicted_mwh` and `delta_<sector>`: by how much it exceeds the demand with that one share changed."""
     changed = {f"delta_{sector}": floor_zero(f"mu + sigma * shape.{sector}") for sector in SECTORS}
     return (
-        _score(rows, model, _each_share_set_to(share))
-        .withColumns({"predicted_mwh": F.expr("mu + sigma * shape.own"), **changed})
+        model.score(rows, _each_share_set_to(share))
+        .withColumns({"predicted_mwh": F.expr(_OWN_DEMAND), **changed})
         .withColumns({column: F.expr(f"predicted_mwh - {column}") for column in changed})
         .drop("shape")
     )

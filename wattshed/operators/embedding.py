@@ -17,12 +17,13 @@ from wattshed.session import task_count
 MAX_DIMENSION = 15
 ACCEPTED_FRACTION = 0.01
 
-# One task looks for the neighbours of at most this many points.
-POINTS_PER_TASK = 32_768
+# One task looks for the neighbours of about this many points at most.
+POINTS_PER_TASK = 65_536
 
-# Sizes of the distance matrices, chosen to stay in the processor's cache.
-_QUERY_BLOCK = 128
-_CANDIDATE_BLOCK = 384
+# Points are boxed along this many principal axes, in boxes of at most this size; so many boxes are searched at once.
+_AXES = 3
+_BOX_POINTS = 256
+_BOXES_AT_ONCE = 2
 
 # Squared distances closer than this differ by floating-point noise only, and are a tie.
 _NOISE = 1e-11
@@ -41,50 +42,67 @@ def _nearest_in(points: np.ndarray, queries: np.ndarray, candidates: np.ndarray,
     """For each query, its earliest nearest admissible candidate and their squared distance."""
     candidates = np.sort(candidates)
     origin = points[queries[0]]
-    here, there = points[queries] - origin, points[candidates] - origin
-    left = np.column_stack([-2 * here, np.einsum("ij,ij->i", here, here), np.ones(len(here))])
-    right = np.column_stack([there, np.ones(len(there)), np.einsum("ij,ij->i", there, there)])
-    squared = left @ right.T
-    np.putmask(squared, squared <= test.min_distance**2, np.inf)
-
-    first = np.searchsorted(candidates, queries - test.time_window)
-    counts = np.searchsorted(candidates, queries + test.time_window, side="right") - first
-    rows = np.repeat(np.arange(len(queries)), counts)
-    squared[rows, np.arange(len(rows)) + np.repeat(first - np.cumsum(counts) + counts, counts)] = np.inf
-
+    here, there = points.take(queries, axis=0) - origin, points.take(candidates, axis=0) - origin
+    squared = (-2 * here) @ there.T
+    squared += np.einsum("ij,ij->i", here, here)[:, None]
+    squared += np.einsum("ij,ij->i", there, there)
+    too_close = (squared <= test.min_distance**2) | (np.abs(queries[:, None] - candidates) <= test.time_window)
+    np.putmask(squared, too_close, np.inf)
     least = squared.min(axis=1)
     return candidates[(squared <= least[:, None] + _NOISE).argmax(axis=1)], least
 
 
+def _boxes(positions: np.ndarray) -> list[np.ndarray]:
+    """Indices of nearby points, from halving along the widest axis until every box is small."""
+
+    def halves(box: np.ndarray) -> list[np.ndarray]:
+        widest = max(positions.take(box, axis=1), key=np.ptp)
+        return np.array_split(box[np.argpartition(widest, len(box) // 2)], 2)
+
+    boxes = [np.arange(positions.shape[1], dtype=np.int32)]
+    while len(boxes[0]) > _BOX_POINTS:
+        boxes = [half for box in boxes for half in halves(box)]
+    return boxes
+
+
+def _squared_gaps(lows: np.ndarray, highs: np.ndarray, other_lows: np.ndarray, other_highs: np.ndarray) -> np.ndarray:
+    """Squared distances between boxes whose extents are given with the axis first."""
+    gaps = np.maximum(lows - other_highs, other_lows - highs, order="C").clip(0, np.inf)
+    return (gaps * gaps).sum(axis=0)
+
+
 def count_false_pairs(series: np.ndarray, dimension: int, part: range, test: NeighbourTest) -> tuple[int, int]:
-    """How many points of `part` have a neighbour, and for how many it is false. The search is exact.
+    """How many of the points in `part` have a neighbour, and for how many it is false.
 
-    Points are ordered by their position along the diagonal, the direction in which a smooth series
-    varies most, and `part` counts in that order. The search spreads from each block of points to both
-    sides and ends once the gap along the diagonal alone exceeds the best distance found.
+    The search is exact. Distance along a few principal axes never exceeds the true distance, so a
+    point skips the boxes that lie farther along them than the best neighbour it has found.
     """
     if len(series) <= dimension:
         return 0, 0
-    points = np.lib.stride_tricks.sliding_window_view(series[:-1], dimension)
-    diagonal = points.sum(axis=1) / np.sqrt(dimension)
-    order = np.argsort(diagonal, kind="stable")
-    fences = np.concatenate([[-np.inf], diagonal[order], [np.inf]])
+    points = np.lib.stride_tricks.sliding_window_view(series[:-1], dimension).copy()
+    centred = points - points.mean(axis=0)
+    positions = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_AXES:].T @ centred.T
+    boxes = _boxes(positions)
+    lows, highs = (np.stack([end(positions[:, box], axis=1) for box in boxes], axis=1) for end in (np.min, np.max))
+
     paired = false = 0
-    for start in range(part.start, min(part.stop, len(order)), _QUERY_BLOCK):
-        queries = order[start : min(start + _QUERY_BLOCK, part.stop)]
-        best, neighbour = np.full(len(queries), np.inf), np.zeros(len(queries), dtype=np.int64)
-        searching = np.arange(len(queries))
-        low = high = start + len(queries) // 2
-        while len(searching):
-            new_low, new_high = max(0, low - _CANDIDATE_BLOCK // 2), min(len(order), high + _CANDIDATE_BLOCK // 2)
-            candidates = np.concatenate([order[new_low:low], order[high:new_high]])
-            low, high = new_low, new_high
-            found, squared = _nearest_in(points, queries[searching], candidates, test)
-            better = squared < best[searching] + np.where(found < neighbour[searching], _NOISE, -_NOISE)
-            best[searching[better]], neighbour[searching[better]] = squared[better], found[better]
-            position = diagonal[queries[searching]]
-            gap = np.minimum(position - fences[low], fences[high + 1] - position)
-            searching = searching[gap**2 < best[searching] + _NOISE]
+    for own, box in enumerate(boxes):
+        if not len(queries := box[(box >= part.start) & (box < part.stop)]):
+            continue
+        neighbour, best = _nearest_in(points, queries, box, test)
+        gaps = _squared_gaps(lows, highs, lows[:, own, None], highs[:, own, None])
+        near = np.flatnonzero(gaps <= best.max() + _NOISE)
+        near = near[near != own]
+        near = near[np.argsort(gaps[near])]
+        spots = positions.take(queries, axis=1)[:, None, :]
+        own_gaps = _squared_gaps(lows[:, near, None], highs[:, near, None], spots, spots)
+        for first in range(0, len(near), _BOXES_AT_ONCE):
+            some = slice(first, first + _BOXES_AT_ONCE)
+            if len(asking := np.flatnonzero(own_gaps[some].min(axis=0) <= best + _NOISE)):
+                candidates = np.concatenate([boxes[other] for other in near[some]])
+                found, squared = _nearest_in(points, queries[asking], candidates, test)
+                better = squared < best[asking] + np.where(found < neighbour[asking], _NOISE, -_NOISE)
+                best[asking[better]], neighbour[asking[better]] = squared[better], found[better]
         jump = np.abs(series[queries + dimension] - series[neighbour + dimension])
         distance = np.linalg.norm(points[queries] - points[neighbour], axis=1)
         paired += int(np.isfinite(best).sum())

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.domain import COMMUNE, NATION, REGION, SECTORS, WHOLE_COUNTRY, sql_list
-from wattshed.functions.numbers import percent_of
+from wattshed.domain import COMMUNE, NATION, REGION, SECTORS, WHOLE_COUNTRY, ZONE, sql_list
+from wattshed.functions.numbers import convert_energy, percent_of
 
 TOTAL = "Total"
 
@@ -32,6 +32,21 @@ def at_every_level(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"stack(3, {zones}) AS (level, zone)")
 
 
+def sum_to_every_level(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hourly series of `columns` for each commune, each region and the nation, over whoever has the hour."""
+    sums = [F.expr(f"sum({column}) AS {column}") for column in columns]
+    return at_every_level(hours).groupBy(*ZONE, "ts").agg(*sums)
+
+
+def errors_by_level(hours: DataFrame) -> DataFrame:
+    """Error and energy of commune predictions, summed to each level before the error is measured."""
+    series = sum_to_every_level(hours, ["actual_mwh", "predicted_mwh"])
+    totals = [convert_energy(f"sum({s}_mwh)", "MWh", "TWh").alias(f"{s}_twh") for s in ("actual", "predicted")]
+    errors = error_metrics(series, ZONE, F.expr("avg(actual_mwh) AS mean_mwh"), *totals)
+    errors = errors.withColumn("nrmse_pct", percent_of("rmse", "mean_mwh"))
+    return errors.select(*ZONE, "hours", "mae", "rmse", "nrmse_pct", "actual_twh", "predicted_twh")
+
+
 def best_and_worst(rows: DataFrame, metric: str, tie_break: str, k: int) -> DataFrame:
     """The `k` rows with the smallest and the `k` with the largest metric, by `side` and `place`."""
     sides = rows.selectExpr("*", f"stack(2, 'best', {metric}, 'worst', -{metric}) AS (side, standing)")
@@ -57,10 +72,11 @@ def percentage_errors(annual: DataFrame, expected: DataFrame) -> DataFrame:
 
     def by_sector(wide: DataFrame, value: str, *others: str) -> DataFrame:
         cells = [f"'{sector.upper()}', gwh_{sector}" for sector in SECTORS] + [f"'{TOTAL}', total_gwh"]
-        return wide.selectExpr("region", "year", f"stack({len(cells)}, {sql_list(cells)}) AS (sector, {value})", *others)
+        stacked = f"stack({len(cells)}, {sql_list(cells)}) AS (sector, {value})"
+        return wide.selectExpr("region", "year", stacked, *others)
 
-    kind = "IF(projected, 'projected', 'observed') AS reference_kind"
-    compared = by_sector(annual, "model_gwh").join(by_sector(expected, "reference_gwh", kind), ["region", "year", "sector"])
+    balance = by_sector(expected, "reference_gwh", "IF(projected, 'projected', 'observed') AS reference_kind")
+    compared = by_sector(annual, "model_gwh").join(balance, ["region", "year", "sector"])
     return compared.withColumn("ape_pct", percent_of("abs(model_gwh - reference_gwh)", "abs(reference_gwh)"))
 
 

@@ -31,6 +31,11 @@ def require_none(offenders: DataFrame, rule: str) -> None:
         raise DataQualityError(f"{rule}, unlike {[row.asDict() for row in examples]}")
 
 
+def not_adding_up(shares_sum: str) -> Column:
+    """Whether a sum of shares is neither 1 nor, as it is without any energy, 0."""
+    return F.expr(f"{shares_sum} != 0 AND abs({shares_sum} - 1) > 1e-9")
+
+
 def count_violations(
     rows: DataFrame, rules: Mapping[str, Column], key: Sequence[str] = (), hour: str | None = None
 ) -> DataFrame:

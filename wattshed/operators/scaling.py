@@ -52,19 +52,19 @@ def fit_extremes(rows: DataFrame, columns: Sequence[str]) -> Extremes:
     return {column: (fitted[f"{column}_min"], fitted[f"{column}_max"]) for column in columns}
 
 
-def span(low: str, high: str) -> str:
+def _span(low: str, high: str) -> str:
     """SQL for the range that scaling divides by; a zero range counts as 1."""
     return f"IF({high} = {low}, 1D, {high} - {low})"
 
 
 def scaled(value: str, low: str, high: str) -> Column:
     """Map `low` to 0 and `high` to 1, without clipping."""
-    return F.expr(f"({value} - {low}) / {span(low, high)}")
+    return F.expr(f"({value} - {low}) / {_span(low, high)}")
 
 
-def unscaled(value: str, low: str, high: str) -> Column:
-    """The inverse of `scaled`."""
-    return F.expr(f"{low} + {value} * {span(low, high)}")
+def inverse_scale(low: str, high: str) -> dict[str, Column]:
+    """The `mu` and `sigma` with which `mu + sigma * value` undoes `scaled`."""
+    return {"mu": F.expr(low), "sigma": F.expr(_span(low, high))}
 
 
 def scale_per_key(rows: DataFrame, scaler: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -72,9 +72,9 @@ def scale_per_key(rows: DataFrame, scaler: DataFrame, keys: Sequence[str], colum
     return rows.join(scaler, list(keys)).withColumns({c: scaled(c, f"{c}_min", f"{c}_max") for c in columns})
 
 
-def scale_by(rows: DataFrame, extremes: Extremes) -> DataFrame:
-    """Scale each column of `extremes` by its known minimum and maximum."""
-    return rows.withColumns({c: scaled(c, f"({low!r}D)", f"({high!r}D)") for c, (low, high) in extremes.items()})
+def scaled_columns(extremes: Extremes) -> dict[str, Column]:
+    """Each column of `extremes`, scaled by its known minimum and maximum."""
+    return {column: scaled(column, f"({low!r}D)", f"({high!r}D)") for column, (low, high) in extremes.items()}
 
 
 def shuffle_order(keys: Sequence[str], seed: int) -> Column:

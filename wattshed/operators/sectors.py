@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import BALANCE_SECTORS, OTHER_SECTOR, SECTORS, per_sector
-from wattshed.functions.numbers import row_total, share_of
+from wattshed.functions.numbers import convert_energy, row_total, share_of
 
 
 def pivot_sectors(rows: DataFrame, keys: Sequence[str], value: str, *others: Column) -> DataFrame:
@@ -35,6 +35,17 @@ def sum_sectors(rows: DataFrame, keys: Sequence[str | Column], value: str, *othe
     return rows.groupBy(*keys).agg(*sums, *others)
 
 
+def annual_gwh(rows: DataFrame, keys: Sequence[str], time: str = "ts", count: str = "hours") -> DataFrame:
+    """Total and sector GWh per key and `year`, and the `count` of rows that had a value.
+
+    Rows without a value add nothing, and nothing is scaled up for them.
+    """
+    years = sum_sectors(rows, [*keys, F.expr(f"year({time}) AS year")], "mwh", F.expr(f"count(total_mwh) AS {count}"))
+    in_mwh = {"total_gwh": "total_mwh"} | {f"gwh_{sector}": f"mwh_{sector}" for sector in SECTORS}
+    in_gwh = {gwh: convert_energy(f"coalesce({mwh}, 0D)", "MWh", "GWh") for gwh, mwh in in_mwh.items()}
+    return years.withColumns(in_gwh).drop(*in_mwh.values())
+
+
 def split_category(
     rows: DataFrame, category: str, value: str, weights: Mapping[str, Mapping[str, float]]
 ) -> DataFrame:

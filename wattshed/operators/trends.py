@@ -58,15 +58,15 @@ def with_edge_year(rows: DataFrame, history: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.least(F.greatest(F.year("ts"), first), last))
 
 
-def resolve_shares(requests: DataFrame, history: DataFrame) -> DataFrame:
+def resolve_shares(requests: DataFrame, history: DataFrame, energy: str = "mwh") -> DataFrame:
     """Answer requests of `zone, year, source` from the history of each request's source.
 
-    `history` has `source, month, zone_share` and sector energy; a yearly history dates its rows to
+    `history` has `source, month, zone_share` and sector `energy`; a yearly history dates its rows to
     January. A year that the source has is answered with just its months. Any other year gets every
     calendar month of the history, `projected`. Sector energy is projected before it is turned into
     shares, so that they still add up to 1.
     """
-    values = [*per_sector("mwh"), "zone_share"]
+    values = [*per_sector(energy), "zone_share"]
     dated = history.selectExpr("source", *_CALENDAR_MONTH, *values)
     observed = requests.join(dated, ["source", "year"]).withColumn("projected", F.lit(False))
     unobserved = requests.join(dated, ["source", "year"], "left_anti")
@@ -74,7 +74,7 @@ def resolve_shares(requests: DataFrame, history: DataFrame) -> DataFrame:
     projected = follow_trends(lines, values).withColumns(
         {"zone_share": F.expr("least(zone_share, 1D)"), "projected": F.lit(True)}
     )
-    answers = with_sector_shares(with_total(observed.unionByName(projected), "mwh"), "mwh")
+    answers = with_sector_shares(with_total(observed.unionByName(projected), energy), energy)
     return answers.selectExpr(
         "zone",
         "make_date(year, month_no, 1) AS month",

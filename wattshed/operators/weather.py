@@ -82,8 +82,8 @@ def choose_cells(masks: DataFrame, fallback: DataFrame, inventory: DataFrame) ->
     of that has a value, it uses the one cell `nearest` to its fallback point. `may_have_gaps` is false
     where the inventory alone shows that every hour of the month gets a value.
     """
-    nearest = with_lattice_position(nearest_cells(fallback, ZONE, inventory))
-    links = masks.selectExpr(*ZONE, *LATTICE, "'mask' AS method").union(nearest.selectExpr(*ZONE, *LATTICE, "'nearest'"))
+    nearest = with_lattice_position(nearest_cells(fallback, ZONE, inventory)).selectExpr(*ZONE, *LATTICE, "'nearest'")
+    links = masks.selectExpr(*ZONE, *LATTICE, "'mask' AS method").union(nearest)
     some_missing = f"bool_or(known_values < row_count) {_PER_ZONE_MONTH}"
     none_complete = f"bool_and(known_values < 24 * day(last_day(month))) {_PER_ZONE_MONTH}"
     return (

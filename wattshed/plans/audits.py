@@ -19,6 +19,13 @@ from wattshed.session import checkpoint
 _SKETCH_BITS = 14
 _PERCENTILE_ACCURACY = 2000
 
+# The time column and the measures of each hourly source.
+_HOURLY_MEASURES = {
+    "commune_demand": ("valid_time", "demanda_mwh"),
+    "system_demand": ("fecha_hora", "demanda_neta_mwh", "gen_erv_mwh"),
+    "weather_grid": ("valid_time", "t2m"),
+}
+
 
 def system_years(run: Run) -> DataFrame:
     """Completeness and energy of the national series per year."""
@@ -144,6 +151,42 @@ def balance_outliers(
     return flagged.select(*rows.columns, "median_gwh", "ratio")
 
 
+def largest_balance_records(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """List the `k` largest single values of the balance."""
+    balance = Run(spark, data_dir).source("energy_balance")
+    rows = balance.selectExpr("anio AS year", "region_code", "sector", "valor AS gwh").dropna()
+    return rows.orderBy(F.desc("gwh"), "year", "region_code", "sector").limit(k)
+
+
+def hourly_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each measure of the three hourly sources: rows, period, distinct hours, missing values and range."""
+
+    def profile(source: str) -> DataFrame:
+        time, *measures = _HOURLY_MEASURES[source]
+        values = run.source(source).unpivot(time, measures, "measure", "raw")
+        days = quality.summarise_days(
+            values.withColumn("value", F.expr("nanvl(raw, NULL)")),
+            ["measure"],
+            time,
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(value IS NULL) AS missing_values"),
+            F.expr("min(value) AS smallest"),
+            F.expr("max(value) AS largest"),
+        )
+        return days.groupBy(F.lit(source).alias("source"), "measure").agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("min(first_ts) AS first_ts"),
+            F.expr("max(last_ts) AS last_ts"),
+            F.expr("sum(bit_count(hour_mask)) AS hours"),
+            F.expr("sum(missing_values) AS missing_values"),
+            F.expr("min(smallest) AS smallest"),
+            F.expr("max(largest) AS largest"),
+        )
+
+    run = Run(spark, data_dir)
+    return stack(run.for_each(profile, _HOURLY_MEASURES))
+
+
 def commune_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sources know each commune, to find orphaned names and communes that need imputing."""
     run = Run(spark, data_dir)

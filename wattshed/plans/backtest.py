@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.domain import BOTH_LEVELS, COMMUNE, TEST_YEAR, WHOLE_COUNTRY, ZONE, per_sector
+from wattshed.domain import BOTH_LEVELS, COMMUNE, REGION, TEST_YEAR, WHOLE_COUNTRY, ZONE, per_sector
 from wattshed.functions.numbers import convert_energy, percent_of
 from wattshed.models.scoring import ShapeModel
 from wattshed.operators import disaggregation, evaluation
+from wattshed.operators.sectors import annual_gwh
 from wattshed.plans.balance import observed_balance
 from wattshed.plans.features import metered_hours
 from wattshed.plans.reconstruction import supplied_model
 from wattshed.plans.run import Run
-from wattshed.plans.territory import commune_regions
+from wattshed.plans.territory import commune_regions, region_codes
+from wattshed.session import checkpoint
 
 
 def _hours_and_model(run: Run, levels: tuple[str, ...], year: int) -> tuple[DataFrame, ShapeModel]:
@@ -36,7 +38,7 @@ def _commune_predictions(run: Run, year: int) -> DataFrame:
 def backtest_sector_demand(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Set predicted against metered demand for every zone and hour of `year`, split by sector."""
     hours, model = _hours_and_model(Run(spark, data_dir), BOTH_LEVELS, year)
-    split = disaggregation.split_by_removal(hours, model, floor_demand=False)
+    split = disaggregation.split_by_removal(hours, model, floor="sectors")
     return split.selectExpr(*ZONE, "ts", "actual_mwh", "total_mwh AS predicted_mwh", *per_sector("mwh"))
 
 
@@ -53,12 +55,32 @@ def best_worst_communes(spark: SparkSession, data_dir: str, year: int = TEST_YEA
 
 def backtest_errors_by_level(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Sum commune predictions to regions and the nation hour by hour, to show how much error cancels out."""
-    hours = evaluation.at_every_level(_commune_predictions(Run(spark, data_dir), year)).groupBy(*ZONE, "ts")
-    series = hours.agg(F.expr("sum(actual_mwh) AS actual_mwh"), F.expr("sum(predicted_mwh) AS predicted_mwh"))
-    totals = [convert_energy(f"sum({s}_mwh)", "MWh", "TWh").alias(f"{s}_twh") for s in ("actual", "predicted")]
-    errors = evaluation.error_metrics(series, ZONE, F.expr("avg(actual_mwh) AS mean_mwh"), *totals)
-    errors = errors.withColumn("nrmse_pct", percent_of("rmse", "mean_mwh"))
-    return errors.select(*ZONE, "hours", "mae", "rmse", "nrmse_pct", "actual_twh", "predicted_twh")
+    return evaluation.errors_by_level(_commune_predictions(Run(spark, data_dir), year))
+
+
+def backtest_sector_series(
+    spark: SparkSession, data_dir: str, year: int = TEST_YEAR, floor: disaggregation.Floor = "sectors"
+) -> DataFrame:
+    """Sum the communes' back-test, sectors included, to the hourly curves of each region and of the nation."""
+    run = Run(spark, data_dir)
+    split = disaggregation.split_by_removal(*_hours_and_model(run, (COMMUNE,), year), floor)
+    hours = split.selectExpr("zone AS commune", "ts", "actual_mwh", "total_mwh AS predicted_mwh", *per_sector("mwh"))
+    located = hours.join(commune_regions(run), "commune")
+    return evaluation.sum_to_every_level(located, hours.columns[2:]).where(f"level != '{COMMUNE}'")
+
+
+def backtest_sector_ape(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
+    """Compare each region's back-tested energy by sector with the balance.
+
+    Here the meters set the level and not the balance, so this tests the sector split more independently
+    than `balance_ape` does. Only the `hours` that could be scored count.
+    """
+    run = Run(spark, data_dir)
+    split = disaggregation.split_by_removal(*_hours_and_model(run, (REGION,), year), "sectors")
+    annual = checkpoint(annual_gwh(split.withColumnRenamed("zone", "region"), ["region"]))
+    expected = region_codes(run).join(observed_balance(run), "region_code").withColumn("projected", F.lit(False))
+    errors = evaluation.percentage_errors(annual, expected).drop("reference_kind")
+    return errors.join(annual.select("region", "year", "hours"), ["region", "year"])
 
 
 def three_way_validation(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.domain import SHARE_INPUTS, TARGET_YEARS, per_sector
+from wattshed.domain import SHARE_INPUTS, TARGET_YEARS, per_sector, sql_list
 from wattshed.operators import sectors
 from wattshed.operators.joins import repeat_for_each
-from wattshed.operators.quality import require_none
-from wattshed.operators.trends import add_missing_years, with_edge_year
+from wattshed.operators.quality import not_adding_up, require_none
+from wattshed.operators.trends import add_missing_years, resolve_shares, with_edge_year
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import region_codes
 from wattshed.plans.weather import weather_hours
-from wattshed.session import checkpoint
+from wattshed.session import checkpoint, small_frame
 
 
 def _with_shares(years: DataFrame) -> DataFrame:
@@ -51,13 +51,25 @@ def project_balance(spark: SparkSession, data_dir: str, years: Sequence[int] = T
     return balance.select("region_code", "year", "projected", *per_sector("gwh"), "total_gwh", *SHARE_INPUTS)
 
 
+def resolve_region_shares(
+    spark: SparkSession, data_dir: str, regions: Sequence[str], years: Sequence[int] = TARGET_YEARS
+) -> DataFrame:
+    """Give the shares of the region codes `regions` for any `years`. Regions never borrow, so unknown ones fail."""
+    observed = _with_shares(observed_balance(Run(spark, data_dir)))
+    history = observed.selectExpr("*", "region_code AS source", "make_date(year, 1, 1) AS month")
+    requests = small_frame(spark, [(code, code) for code in regions], "zone string, source string")
+    require_none(requests.join(history, "source", "left_anti"), "The balance knows every requested region")
+    answers = resolve_shares(requests.selectExpr("*", f"explode(array({sql_list(years)})) AS year"), history, "gwh")
+    return answers.selectExpr("zone AS region_code", "year(month) AS year", "projected", *SHARE_INPUTS)
+
+
 def hourly_region_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each region's yearly shares against every weather hour; regions without a code are reported."""
     run = Run(spark, data_dir, output_dir)
 
     def check_zone_shares() -> None:
         added = balance_shares(run).groupBy("year").agg(F.expr("sum(zone_share) AS added"))
-        require_none(added.where("added != 0 AND abs(added - 1) > 1e-9"), "A year's zone shares add up to 1")
+        require_none(added.where(not_adding_up("added")), "A year's zone shares add up to 1")
 
     regions = region_codes(run)
     hours, *_ = run.together(

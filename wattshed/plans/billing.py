@@ -95,7 +95,8 @@ def match_commune_names(spark: SparkSession, data_dir: str, threshold: int = DEF
     contracts = billing.parse_contract_rows(run.text_source("contract_sales"))
     rows = tariff.selectExpr("billed_name", "0D AS mwh").union(contracts.select("billed_name", "mwh"))
     spellings = rows.groupBy("billed_name").agg(F.max("mwh"))
-    names, _ = run.together(lambda: checkpoint(spellings).dropna().select("billed_name"), lambda: metered_spellings(run))
+    spellings, _ = run.together(lambda: checkpoint(spellings), lambda: metered_spellings(run))
+    names = spellings.dropna().select("billed_name")
     return names.join(_metered_names_for(run, names, threshold), "billed_name", "left")
 
 

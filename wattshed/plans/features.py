@@ -94,16 +94,15 @@ def metered_hours(
     return features.complete_hours(hours)
 
 
-def scaled_examples(run: Run, levels: tuple[str, ...], splits: Splits) -> tuple[DataFrame, Extremes]:
-    """The split model table with one temperature scaling for all zones, and the extremes of that scaling."""
+def split_examples(run: Run, levels: tuple[str, ...], splits: Splits) -> tuple[DataFrame, Extremes]:
+    """The split, unscaled model table, and the extremes of its training temperatures over all zones."""
 
     def split_hours() -> DataFrame:
         hours = metered_hours(run, levels, scaling.years_of(splits))
         return scaling.with_split(hours, splits).select(*ZONE, "ts", "split", *MODEL_INPUTS, *_DEMAND_COLUMNS)
 
     examples = run.save_or_resume("unscaled_training_set", split_hours)
-    extremes = scaling.fit_extremes(examples, TEMPERATURE_INPUTS)
-    return scaling.scale_by(examples, extremes), extremes
+    return examples, scaling.fit_extremes(examples, TEMPERATURE_INPUTS)
 
 
 def commune_examples(run: Run, splits: Splits) -> DataFrame:
@@ -169,7 +168,8 @@ def global_training_set(
     scaler is saved with the input order.
     """
     run = Run(spark, data_dir, output_dir)
-    examples, extremes = scaled_examples(run, BOTH_LEVELS, splits)
+    unscaled, extremes = split_examples(run, BOTH_LEVELS, splits)
+    examples = unscaled.withColumns(scaling.scaled_columns(extremes))
     run.note("global_scaler", {"inputs": MODEL_INPUTS, "extremes": extremes})
     order = [F.when(F.expr(f"split = '{TRAIN}'"), scaling.shuffle_order([*ZONE, "ts"], seed)), *ZONE, "ts"]
     stored, _ = run.together(

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.domain import HISTORY_YEARS, SHARE_INPUTS, TARGET_YEARS, per_sector, sql_list
+from wattshed.domain import HISTORY_YEARS, SHARE_INPUTS, TARGET_YEARS, ZONE, per_sector, sql_list
 from wattshed.functions.geometry import Box
 from wattshed.operators import donors, gaps, sectors, trends
 from wattshed.operators.donors import LEDGER_KEY
-from wattshed.operators.joins import map_codes, upsert_rows
-from wattshed.operators.quality import require_none
+from wattshed.operators.evaluation import at_every_level
+from wattshed.operators.joins import map_codes, stack, upsert_rows
+from wattshed.operators.quality import count_violations, not_adding_up, require_none
 from wattshed.operators.shapes import within_box
 from wattshed.plans.billing import sector_ledger
 from wattshed.plans.demand import national_months
@@ -133,8 +134,7 @@ def commune_monthly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share inputs of each billed commune and month, having checked that they add up."""
     shares = metered_shares(Run(spark, data_dir))
     shares = checkpoint(shares.select("commune", "month", "total_mwh", "national_mwh", *SHARE_INPUTS))
-    added = " + ".join(per_sector("share"))
-    require_none(shares.where(f"{added} != 0 AND abs({added} - 1) > 1e-9"), "Sector shares add up to 1 or 0")
+    require_none(shares.where(not_adding_up(" + ".join(per_sector("share")))), "Sector shares add up to 1 or 0")
     return shares
 
 
@@ -167,6 +167,30 @@ def resolve_commune_shares(
     return trends.resolve_shares(requests, history).withColumnRenamed("zone", "commune")
 
 
+def ledger_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the billed GWh per year and sector for each commune, each region as billed, and the nation."""
+    return sectors.annual_gwh(at_every_level(sector_ledger(Run(spark, data_dir))), ZONE, "month", "ledger_rows")
+
+
+def check_projection_invariants(spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS) -> DataFrame:
+    """Count what breaks the rules that reconstruction expects of the projected ledger, before it is run."""
+    months = projected_ledger(Run(spark, data_dir), years)
+    per_row = {
+        "sector_shares_add_up": not_adding_up(" + ".join(per_sector("share"))),
+        "energy_is_finite": F.expr("NOT coalesce(total_mwh < double('inf'), false)"),
+        "energy_is_positive": F.expr("total_mwh <= 0"),
+    }
+    per_month = months.groupBy("month").agg(F.expr("sum(zone_share) AS zone_shares"))
+    per_year = months.groupBy("commune", F.year("month")).count()
+    return stack(
+        [
+            count_violations(months, per_row),
+            count_violations(per_month, {"zone_shares_add_up": not_adding_up("zone_shares")}),
+            count_violations(per_year, {"years_have_twelve_months": F.expr("count != 12")}),
+        ]
+    )
+
+
 def mainland_energy_layer(
     spark: SparkSession,
     data_dir: str,

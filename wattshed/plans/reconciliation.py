@@ -152,8 +152,9 @@ def balance_subsets_vs_system(
     balance = run.source("energy_balance").withColumn("sector_key", normalize_key("sector"))
 
     absent_sectors = balance.agg(F.explode(F.array_except(F.lit(requested), F.collect_set("sector_key"))))
-    absent_regions = main_grid.join(balance, "region_code", "left_anti").selectExpr("'region' AS kind", "region AS name")
-    run.report("absent_from_balance", absent_regions.union(absent_sectors.selectExpr("'sector'", "col")))
+    absent_sectors = absent_sectors.selectExpr("'sector' AS kind", "col AS name")
+    absent_regions = main_grid.join(balance, "region_code", "left_anti").selectExpr("'region'", "region")
+    run.report("absent_from_balance", absent_sectors.union(absent_regions))
 
     memberships = F.array(
         F.lit("all"),

@@ -5,16 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.domain import (
-    BOTH_LEVELS,
-    COMMUNE,
-    LOAD_PARAMETERS,
-    REGION,
-    SECTORS,
-    SHARE_INPUTS,
-    TARGET_YEARS,
-    per_sector,
-)
+from wattshed.domain import BOTH_LEVELS, COMMUNE, LOAD_PARAMETERS, REGION, SHARE_INPUTS, TARGET_YEARS, per_sector
 from wattshed.functions.geometry import point_count
 from wattshed.functions.numbers import convert_energy, percent_of
 from wattshed.models.network import TrainingConfig
@@ -22,14 +13,14 @@ from wattshed.models.scoring import ShapeModel
 from wattshed.operators import features
 from wattshed.operators.disaggregation import split_by_removal
 from wattshed.operators.joins import stack
-from wattshed.operators.sectors import sum_sectors
+from wattshed.operators.sectors import annual_gwh
 from wattshed.plans.features import GLOBAL_SPLITS
 from wattshed.plans.ledger import billing_coverage, projected_ledger
 from wattshed.plans.parameters import derived_commune_parameters, derived_region_parameters
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import as_zones, commune_regions, keyed_layer, region_codes
 from wattshed.plans.training import GLOBAL_TRAINING, global_network
-from wattshed.plans.weather import wrapped_lags
+from wattshed.plans.weather import reconstruction_lags
 from wattshed.sources.database import CatalogDatabase, JdbcDatabase, publish_table
 from wattshed.sources.manifest import fingerprint
 from wattshed.sources.models import load_model
@@ -68,50 +59,38 @@ def projected_zone_months(run: Run, level: str, years: tuple[int, ...]) -> DataF
     return run.stage(as_zones(months, level, "month", "region_code", *SHARE_INPUTS, *LOAD_PARAMETERS))
 
 
-def _model_inputs(run: Run, level: str, years: Sequence[int]) -> DataFrame:
+def _model_inputs(run: Run, level: str, years: Sequence[int], wrap_lags: bool = True) -> DataFrame:
     lags, zone_months, holidays = run.together(
-        lambda: wrapped_lags(run, level, years),
+        lambda: reconstruction_lags(run, level, years, wrap_lags),
         lambda: projected_zone_months(run, level, tuple(years)),
         lambda: run.source("public_holidays"),
     )
     return features.with_model_inputs(lags, zone_months, holidays)
 
 
-def _hourly_demand(
-    run: Run, level: str, years: Sequence[int], model: ShapeModel | None = None, gaps: Observation | None = None
-) -> DataFrame:
-    """Total and sector MWh of every zone and weather hour. `gaps` counts the hours that get nulls."""
-    inputs, model, communes = run.together(
-        lambda: _model_inputs(run, level, years),
-        lambda: model or supplied_model(run),
-        lambda: commune_regions(run) if level == COMMUNE else None,
-    )
-    if gaps is not None:
-        inputs = features.count_missing_inputs(inputs, gaps, ["temperatures", "shares"])
-    hours = split_by_removal(inputs, model).selectExpr(f"zone AS {level}", "ts", *ENERGY_COLUMNS)
-    if communes is None:
-        return hours
-    return hours.join(communes, "commune", "left").select("commune", "ts", "region", *ENERGY_COLUMNS)
+def _hourly_demand(inputs: DataFrame, model: ShapeModel, level: str) -> DataFrame:
+    return split_by_removal(inputs, model).selectExpr(f"zone AS {level}", "ts", *ENERGY_COLUMNS)
+
+
+def _supplied_hourly_demand(run: Run, level: str, years: Sequence[int]) -> DataFrame:
+    return _hourly_demand(*run.together(lambda: _model_inputs(run, level, years), lambda: supplied_model(run)), level)
 
 
-def _stored_hourly_demand(run: Run, level: str, years: Sequence[int]) -> DataFrame:
+def _stored_hourly_demand(run: Run, level: str, years: Sequence[int], wrap_lags: bool = True) -> DataFrame:
+    """Write the hourly series, and note how many of its hours lack an input."""
+    inputs, model = run.together(lambda: _model_inputs(run, level, years, wrap_lags), lambda: supplied_model(run))
     gaps = Observation()
-    stored = run.save(f"{level}_hourly", _hourly_demand(run, level, years, gaps=gaps))
+    hours = _hourly_demand(features.count_missing_inputs(inputs, gaps, ["temperatures", "shares"]), model, level)
+    if level == COMMUNE:
+        hours = hours.join(commune_regions(run), "commune", "left").select("commune", "ts", "region", *ENERGY_COLUMNS)
+    stored = run.save(f"{level}_hourly", hours)
     run.note(f"{level}_hours_without_input", gaps.get)
     return stored
 
 
-def _annual_energy(hours: DataFrame, level: str) -> DataFrame:
-    """GWh per zone and year. Hours without a value add nothing, and nothing is scaled up for them."""
-    years = sum_sectors(hours, [level, F.expr("year(ts) AS year")], "mwh", F.expr("count(total_mwh) AS hours"))
-    in_mwh = {"total_gwh": "total_mwh"} | {f"gwh_{sector}": f"mwh_{sector}" for sector in SECTORS}
-    in_gwh = {gwh: convert_energy(f"coalesce({mwh}, 0D)", "MWh", "GWh") for gwh, mwh in in_mwh.items()}
-    return years.withColumns(in_gwh).drop(*in_mwh.values())
-
-
 def region_annual_energy(run: Run, years: Sequence[int]) -> DataFrame:
     """Reconstructed GWh per region and year, without storing the hours."""
-    return _annual_energy(_hourly_demand(run, REGION, years), REGION)
+    return annual_gwh(_supplied_hourly_demand(run, REGION, years), [REGION])
 
 
 def _stored_layer(run: Run, level: str, hours: DataFrame) -> DataFrame:
@@ -120,24 +99,33 @@ def _stored_layer(run: Run, level: str, hours: DataFrame) -> DataFrame:
         shapes, attributes = run.source("region_layer"), ["cod_region"]
     else:
         shapes, attributes = keyed_layer(run, "commune_layer"), ["cod_comuna", "region"]
-    layer = _annual_energy(hours, level).join(shapes, level).withColumn("points", point_count("geometry"))
+    layer = annual_gwh(hours, [level]).join(shapes, level).withColumn("points", point_count("geometry"))
     columns = [level, "year", *attributes, "hours", "total_gwh", *per_sector("gwh"), "points", "geometry"]
     return run.save(f"{level}_annual", layer.select(*columns))
 
 
 def reconstruct_region_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] = TARGET_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = TARGET_YEARS,
+    wrap_lags: bool = True,
 ) -> DataFrame:
     """Store each region's hourly demand, in total and by sector.
 
     The yearly balance sets the level, and the network gives the shape from weather and calendar.
     Hours that lack a temperature or shares get nulls, never zeros, and are counted.
+    The first hours take their lags from the end of the series, unless `wrap_lags` is turned off.
     """
-    return _stored_hourly_demand(Run(spark, data_dir, output_dir), REGION, years)
+    return _stored_hourly_demand(Run(spark, data_dir, output_dir), REGION, years, wrap_lags)
 
 
 def reconstruct_commune_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] = TARGET_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = TARGET_YEARS,
+    wrap_lags: bool = True,
 ) -> DataFrame:
     """Store each commune's hourly demand, in total and by sector.
 
@@ -146,7 +134,7 @@ def reconstruct_commune_demand(
     """
     run = Run(spark, data_dir, output_dir)
     stored, _ = run.together(
-        lambda: _stored_hourly_demand(run, COMMUNE, years),
+        lambda: _stored_hourly_demand(run, COMMUNE, years, wrap_lags),
         lambda: run.note("billed_and_imputed_communes", billing_coverage(run)),
     )
     return stored
@@ -157,7 +145,7 @@ def region_annual_layer(
 ) -> DataFrame:
     """Write the map layer of reconstructed GWh per region, year and sector, and read its figures back."""
     run = Run(spark, data_dir, output_dir)
-    return _stored_layer(run, REGION, _hourly_demand(run, REGION, years)).drop("geometry")
+    return _stored_layer(run, REGION, _supplied_hourly_demand(run, REGION, years)).drop("geometry")
 
 
 def commune_annual_layer(
@@ -165,7 +153,7 @@ def commune_annual_layer(
 ) -> DataFrame:
     """Write the map layer of reconstructed GWh per commune, year and sector, and read its figures back."""
     run = Run(spark, data_dir, output_dir)
-    return _stored_layer(run, COMMUNE, _hourly_demand(run, COMMUNE, years)).drop("geometry")
+    return _stored_layer(run, COMMUNE, _supplied_hourly_demand(run, COMMUNE, years)).drop("geometry")
 
 
 def publish_results(
@@ -219,7 +207,9 @@ def retrain_and_reconstruct(
     inputs = [locate_source(spark, data_dir, name)[0] for name in _TRAINING_SOURCES]
     run = Run(spark, data_dir, output_dir, label=fingerprint(spark, inputs, (tuple(years), config)))
     model, _ = global_network(run, config, GLOBAL_SPLITS)
-    hours = run.save_or_resume("region_hourly", lambda: _hourly_demand(run, REGION, years, model))
+    hours = run.save_or_resume(
+        "region_hourly", lambda: _hourly_demand(_model_inputs(run, REGION, years), model, REGION)
+    )
     layer = _stored_layer(run, REGION, hours).where("hours > 0")
     balance = derived_region_parameters(run, years).join(region_codes(run), "region_code")
     return (

@@ -1,5 +1,7 @@
 """Finding the schools that buy electricity as large customers, and so are not in the regulated billing."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from wattshed.operators import linkage
 from wattshed.operators.billing import parse_contract_rows
 from wattshed.operators.quality import value_counts
 from wattshed.plans.run import Run, step
-from wattshed.session import checkpoint
+from wattshed.session import checkpoint, small_frame
 
 _ROUTES = {
     "matched_schools": "matched",
@@ -98,3 +100,13 @@ def school_linkage_summary(spark: SparkSession, data_dir: str, output_dir: str |
 def registry_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all rows of the school registry by ownership code and by state."""
     return value_counts(Run(spark, data_dir).source("school_registry"), ["cod_depe2", "estado_estab"])
+
+
+def check_registry_counts(spark: SparkSession, data_dir: str, expected: Mapping[str, Mapping[int, int]]) -> DataFrame:
+    """Compare the registry with the counts that its publisher states, given by column and code."""
+    stated = [(column, code, count) for column, counts in expected.items() for code, count in counts.items()]
+    counted = value_counts(Run(spark, data_dir).source("school_registry"), list(expected))
+    compared = small_frame(spark, stated, "column_name string, code int, expected bigint").join(
+        counted.selectExpr("column_name", "code", "row_count AS observed"), ["column_name", "code"], "left"
+    )
+    return compared.fillna({"observed": 0}).withColumn("passed", F.expr("observed = expected"))

@@ -12,7 +12,7 @@ from wattshed.functions.numbers import to_celsius
 from wattshed.operators import embedding, weather
 from wattshed.operators.calendar import resample, slice_series, with_day_flags
 from wattshed.operators.joins import repeat_for_each, stack
-from wattshed.operators.lags import has_all_lags, with_circular_lags, with_row_lags
+from wattshed.operators.lags import has_all_lags, with_circular_lags, with_clock_lags, with_row_lags
 from wattshed.operators.weather import CELL
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import (
@@ -91,13 +91,22 @@ def training_temperatures(
     return weather.zonal_mean(_grid(run), chosen).drop("method")
 
 
-def wrapped_lags(run: Run, level: str, years: Sequence[int]) -> DataFrame:
-    """The lags that reconstruction uses: of urban temperatures for regions, of the centroid's cell for communes."""
+def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool = True) -> DataFrame:
+    """Lags of urban temperatures for regions, and of the centroid's cell for communes.
+
+    With `wrap`, the first hours take the last values of `years`. Without, lags are the true hours
+    before, and an hour that lacks one of them is left out.
+    """
+
+    def lagged(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return with_circular_lags(series, keys) if wrap else with_clock_lags(series, keys).where(in_years("ts", years))
+
+    read = years if wrap else [*years, *(year - 1 for year in years)]
     if level == REGION:
-        return with_circular_lags(urban_temperatures(run, (REGION,), years).drop("method"), ZONE)
+        return lagged(urban_temperatures(run, (REGION,), read).drop("method"), ZONE)
     # Communes on one cell share its lags. They are computed once and spread by day before being handed out.
     cells = _centroid_cells(run)
-    lags = with_circular_lags(_grid(run, years).drop("month").join(cells, list(CELL), "left_semi"), CELL)
+    lags = lagged(_grid(run, read).drop("month").join(cells, list(CELL), "left_semi"), CELL)
     spread = lags.repartition(task_count(run.spark), *CELL, F.to_date("ts"))
     return spread.join(cells, list(CELL)).select(*ZONE, "ts", *TEMPERATURE_INPUTS)
 
@@ -190,7 +199,7 @@ def temperature_lags(spark: SparkSession, data_dir: str, output_dir: str | None
 def circular_temperature_lags(spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS) -> DataFrame:
     """Give every zone's lags for `years`, wrapped around the ends so that reconstruction loses no hour."""
     run = Run(spark, data_dir)
-    return stack(run.together(lambda: wrapped_lags(run, REGION, years), lambda: wrapped_lags(run, COMMUNE, years)))
+    return stack(run.for_each(lambda level: reconstruction_lags(run, level, years), BOTH_LEVELS))
 
 
 def daily_commune_temperature(

@@ -3,13 +3,16 @@
 import re
 import tempfile
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Hourly series compress to about two bytes a row, so Spark's smallest default split of 4 MB
 # would give one task millions of rows while other cores idle.
@@ -30,6 +33,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(settings or {}),
@@ -75,6 +79,13 @@ def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint(frame.observe(counts, F.expr("count(*) AS rows"))), counts.get["rows"]
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few literal rows as a DataFrame. Going through Arrow, it has a known size and needs no Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """How many tasks to spread work over whose cost the size of its input does not show."""
     cores = spark.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.session import concurrently
+from wattshed.session import concurrently, small_frame
 from wattshed.sources.files import Files
 from wattshed.sources.manifest import list_data_files
 from wattshed.sources.schemas import SCHEMAS, csv_separator, ddl
@@ -63,4 +63,4 @@ def convert_csv_folder(spark: SparkSession, data_dir: str, output_dir: str, mult
     """
     entries = [entry for entry in Files(spark, data_dir).children(data_dir) if entry.lower().endswith(".csv")]
     conversions = [partial(_convert, spark, data_dir, output_dir, multiline, entry) for entry in entries]
-    return spark.createDataFrame(concurrently(spark, *conversions), _SUMMARY)
+    return small_frame(spark, concurrently(spark, *conversions), _SUMMARY)

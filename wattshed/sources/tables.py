@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattshed.operators.joins import upsert_rows
+from wattshed.session import small_frame
 from wattshed.sources.files import Files
 
 _FOLDER_NAME = re.compile(r"version=(\d+)\.(full|delta)(?:\.(\w+))?")
@@ -92,7 +93,7 @@ class Table:
         """The table as it stands. With a `schema`, none is inferred and an unwritten table reads as empty."""
         current = self._current(required=schema is None)
         if not current:
-            return self.spark.createDataFrame([], schema)
+            return small_frame(self.spark, [], schema)
         base, *deltas = current
         if not (deltas and self.key):
             rows = self._load([base, *deltas], schema)

@@ -37,7 +37,13 @@ def standalone(query: str) -> str:
         return text
 
     definitions["result"] = define_inputs(query)
-    return "WITH " + ",\n".join(f"{name} AS (\n{text}\n)" for name, text in definitions.items()) + "\nSELECT * FROM result"
+    named = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in definitions.items())
+    return f"WITH {named}\nSELECT * FROM result"
+
+
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the rows of the job `name`."""
+    return name in _QUERIES
 
 
 def statement(name: str) -> str:
