@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.text import name_key, sorted_words
+from wattshed.operators.joins import first_per_key
 
 DEFAULT_THRESHOLD = 95
 
-# With room for every unmatched character between any two of the entry's, the edit distance to the padded
-# entry is its length minus the longest common subsequence. Past `edits`, this only understates the score.
-_PADDED_ENTRY = "regexp_replace(entry_text, '', repeat('#', edits))"
+# At most `distance` characters of a name go unmatched. With room for all of them between any two of the entry's,
+# the edit distance to the padded entry is exactly its length minus the longest common subsequence.
+_PADDED_ENTRY = "regexp_replace(entry_text, '', repeat('#', distance))"
 _COMMON_LENGTH = f"(length({_PADDED_ENTRY}) - levenshtein(text, {_PADDED_ENTRY}))"
 _SCORE = f"CAST(rint(200 * {_COMMON_LENGTH} / (length(text) + length(entry_text))) AS int)"
 
@@ -56,10 +57,10 @@ def best_dictionary_match(names: DataFrame, keys: DataFrame, threshold: int = DE
     )
     scored = (
         rarest.join(grams, "piece")
-        .where("abs(start - entry_start) <= edits AND levenshtein(text, entry_text, edits) >= 0")
+        .where("abs(start - entry_start) <= edits AND abs(length(text) - length(entry_text)) <= edits")
+        .select("name", "text", "edits", "entry", "entry_text")
+        .distinct()
+        .withColumn("distance", F.expr("nullif(levenshtein(text, entry_text, edits), -1)"))
         .selectExpr("name", "entry", f"{_SCORE} AS score")
     )
-    best = scored.groupBy("name").agg(
-        F.expr("min_by(entry, struct(-score, entry)) AS entry"), F.expr("max(score) AS score")
-    )
-    return best.where(f"score >= {threshold}")
+    return first_per_key(scored, ["name"], ["score DESC NULLS LAST", "entry"]).where(f"score >= {threshold}")

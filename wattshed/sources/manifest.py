@@ -1,9 +1,11 @@
 """Sizes and checksums of data files, so that the inputs and outputs of a run can be identified later."""
 
 import hashlib
+import re
 from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -30,7 +32,8 @@ def list_data_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def _streamed_sha256(uris: pa.Array) -> pa.Array:
     digests = []
     for uri in uris.to_pylist():
-        system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        # Hadoop leaves non-ASCII characters unescaped and calls the S3 scheme `s3a`.
+        system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@%"))
         with system.open_input_file(path) as stream:
             digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
     return pa.array(digests, pa.string())
