@@ -51,7 +51,8 @@ def link_sources(data_dir: str, folder: Path, *without: str) -> str:
     """A data folder with all sample sources but `without`, which the test supplies itself."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS.keys() - set(without):
-        (folder / f"{name}.parquet").symlink_to(Path(data_dir) / f"{name}.parquet")
+        if (source := Path(data_dir) / f"{name}.parquet").exists():
+            (folder / source.name).symlink_to(source)
     return str(folder)
 
 

@@ -39,9 +39,10 @@ def test_a_hot_key_is_spread_over_tasks_without_losing_a_pair(frame):
 
 @pytest.mark.parametrize("broadcast_rows", [10, 10_000])
 @pytest.mark.parametrize("items", [0, 2500])
-def test_repeating_rows_gives_the_same_on_either_side_of_the_size_check(frame, items, broadcast_rows):
+def test_repeating_rows_gives_the_same_on_either_side_of_the_size_check(frame, monkeypatch, items, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     zones, hours = frame([("a",), ("b",)], "zone string"), frame([(n,) for n in range(items)], "n int")
-    assert rows(joins.repeat_for_each(zones, hours, "n", broadcast_rows)) == list(product("ab", range(items)))
+    assert rows(joins.repeat_for_each(zones, hours, "n")) == list(product("ab", range(items)))
 
 
 def subsequence_score(a: str, b: str) -> int:

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import month, rows
+from tests.support import link_sources, month, rows, run_sql, write_source
+from wattshed import sql
 from wattshed.domain import per_sector
 from wattshed.operators import donors, gaps, trends
 from wattshed.operators.joins import upsert_rows
 from wattshed.operators.overrides import apply_overrides
 from wattshed.operators.quality import DataQualityError
 from wattshed.plans.balance import project_balance, resolve_region_shares
+from wattshed.plans.ledger import project_commune_ledger
 
 WIDE = "month date, region string, billed_name string, commune string, " + ", ".join(
     f"{column} double" for column in (*per_sector("mwh"), "total_mwh")
@@ -109,6 +111,15 @@ def test_an_unknown_correction_is_an_error(frame):
         apply_overrides(ledger, frame([("X", "erase", None, None, None, None, None)], RULES)).collect()
 
 
+def test_corrections_in_the_data_folder_reach_the_projection(spark, data_dir, tmp_path):
+    plain = run_sql(data_dir, sql.statement("project_commune_ledger")).to_pandas().set_index(["commune", "month"])
+    commune = plain.mwh_r.idxmax()[0]
+    write_source(tmp_path, "ledger_corrections", [(commune, "blank", "R", month(2018, 1), month(2021, 12), None, None)])
+    corrected = project_commune_ledger(spark, link_sources(data_dir, tmp_path)).toPandas()
+    change = corrected.set_index(["commune", "month"])[per_sector("mwh")] - plain[per_sector("mwh")]
+    assert change.abs().sum().sum() == pytest.approx(plain.mwh_r[commune].sum())
+
+
 def test_trends_are_floored_copy_a_single_year_and_skip_blanks(frame):
     series = {"up": [10, 20, 30], "down": [30, 20, 10], "once": [7], "blanked": [10, None, 30], "known": [0] * 4 + [9]}
     history = [(name, 2018 + n, value) for name, values in series.items() for n, value in enumerate(values)]

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, physical_plan, run_sql
 from wattshed import sql
 from wattshed.domain import REGION, ZONE
+from wattshed.operators import joins
 from wattshed.operators.lags import with_circular_lags
 from wattshed.plans import audits, backtest, demand, ledger, weather
 from wattshed.plans.run import Run
@@ -31,8 +32,9 @@ def test_yearly_audit_reads_the_meters_once(spark, data_dir):
 
 
 @pytest.fixture
-def nothing_is_small(spark):
-    """As on tables so large that no side of any join passes Spark's size check."""
+def nothing_is_small(spark, monkeypatch):
+    """As on tables so large that no side of any join passes a size check."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     setting = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(setting, "-1")
     yield

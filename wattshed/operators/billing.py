@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import OTHER_SECTOR, per_sector, sql_list
@@ -32,21 +32,21 @@ COMPANY_NAME_WORDS = {
 PUBLIC_FRACTION = 0.5
 
 
-def _clean_places(respellings: Mapping[str, str] | None) -> dict[str, Column]:
-    return {
-        "region": canonical_name("region", REGION_PREFIXES, respellings),
-        "billed_name": canonical_name("comuna"),
-    }
+def _with_clean_places(rows: DataFrame, respellings: Mapping[str, str] | None) -> DataFrame:
+    """Standardise `region` and add `billed_name`, by way of a generator so that later filters do not repeat it."""
+    region = canonical_name("typed_region", REGION_PREFIXES, respellings).alias("region")
+    places = F.inline(F.array(F.struct(region, canonical_name("comuna").alias("billed_name"))))
+    return rows.withColumnRenamed("region", "typed_region").select("*", places)
 
 
 def clean_tariff_rows(feed: DataFrame, respellings: Mapping[str, str] | None = None) -> DataFrame:
-    """Repair and standardise the place names and the month of every regulated billing row.
+    """Give every regulated billing row its `month` and a repaired, standard `region` and `billed_name`.
 
-    `respellings` replaces parts of upper-case region names. Works on a stream too.
+    `respellings` replaces parts of upper-case region names.
     """
     repaired = feed.withColumns({name: repair_encoding(name) for name in ("region", "comuna")})
-    cleaned = repaired.withColumns({"month": month_start("anio", "mes"), **_clean_places(respellings)})
-    return cleaned.selectExpr(*PLACE_MONTH, "tipo_clientes AS customer_type", "energia_kwh AS kwh")
+    cleaned = _with_clean_places(repaired, respellings).withColumn("month", month_start("anio", "mes"))
+    return cleaned.withColumnsRenamed({"tipo_clientes": "customer_type", "energia_kwh": "kwh"})
 
 
 def parse_contract_rows(feed: DataFrame, respellings: Mapping[str, str] | None = None) -> DataFrame:
@@ -54,14 +54,10 @@ def parse_contract_rows(feed: DataFrame, respellings: Mapping[str, str] | None =
 
     Callers drop those rows after aggregating: a filter here would have Spark parse every row twice.
     """
-    described = "region IS NOT NULL AND sector_economico IS NOT NULL AND subsector_economico IS NOT NULL"
-    parsed = feed.withColumns(
-        {
-            "described": F.expr(described),
-            "month": month_start("anio", "nro_mes"),
-            "mwh": locale_number("retiro_energia_mwh"),
-            **_clean_places(respellings),
-        }
+    needed = ("typed_region", "billed_name", "sector_economico", "subsector_economico")
+    usable = " AND ".join(f"{column} IS NOT NULL" for column in needed)
+    parsed = _with_clean_places(feed, respellings).withColumns(
+        {"month": month_start("anio", "nro_mes"), "mwh": locale_number("retiro_energia_mwh")}
     )
     return parsed.selectExpr(
         "anio AS year",
@@ -69,7 +65,7 @@ def parse_contract_rows(feed: DataFrame, respellings: Mapping[str, str] | None =
         "razon_social_cliente AS customer",
         "sector_economico AS economic_sector",
         "subsector_economico AS subsector",
-        "IF(described AND billed_name IS NOT NULL, mwh, NULL) AS mwh",
+        f"IF({usable}, mwh, NULL) AS mwh",
     )
 
 
@@ -96,23 +92,23 @@ def with_customer_sector(sales: DataFrame) -> DataFrame:
     return sales.withColumns(compared).withColumn("sector", sector).drop(*compared)
 
 
-def tariff_weights(public_fraction: float = PUBLIC_FRACTION) -> dict[str, dict[str, float]]:
-    """How the energy of each regulated customer type is dealt out to sectors."""
-    return {"Residencial": {"R": 1.0}, "No Residencial": {"C": 1.0 - public_fraction, "P": public_fraction}}
+def tariff_energy(feed: DataFrame, public_fraction: float = PUBLIC_FRACTION) -> DataFrame:
+    """Signed `mwh` of the raw regulated feed by month, place and `sector`, with the `row_count` behind it.
+
+    Lines are summed per raw spelling first, so a spelling is cleaned once a month and not once a line.
+    """
+    spelled = feed.groupBy("anio", "mes", "region", "comuna", "tipo_clientes")
+    summed = spelled.agg(F.expr("sum(energia_kwh) AS energia_kwh"), F.expr("count(*) AS row_count"))
+    energy = clean_tariff_rows(summed).withColumn("mwh", convert_energy("coalesce(kwh, 0D)", "kWh", "MWh"))
+    weights = {"Residencial": {"R": 1.0}, "No Residencial": {"C": 1.0 - public_fraction, "P": public_fraction}}
+    return split_category(energy, "customer_type", "mwh", weights)
 
 
 def billed_energy(
     tariff_feed: DataFrame, contract_feed: DataFrame, public_fraction: float = PUBLIC_FRACTION
 ) -> DataFrame:
-    """Signed MWh of both raw feeds per month, place and sector, from all their usable rows.
-
-    Regulated billing is summed per raw spelling first, so each spelling is cleaned once a month
-    and not once a line.
-    """
-    spelled = tariff_feed.groupBy("anio", "mes", "region", "comuna", "tipo_clientes")
-    tariff = clean_tariff_rows(spelled.agg(F.expr("sum(energia_kwh) AS energia_kwh")))
-    tariff = tariff.withColumn("mwh", convert_energy("coalesce(kwh, 0D)", "kWh", "MWh"))
-    tariff = split_category(tariff, "customer_type", "mwh", tariff_weights(public_fraction))
+    """Signed MWh of both raw feeds per month, place and sector, from all their usable rows."""
+    tariff = tariff_energy(tariff_feed, public_fraction)
     contracts = with_customer_sector(parse_contract_rows(contract_feed))
     columns = (*PLACE_MONTH, "sector", "mwh")
     both = tariff.select(*columns).unionByName(contracts.select(*columns))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import cyclic_features, days_through, month_of, months_through
+from wattshed.session import checkpoint
 
 
 def with_day_flags(hours: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def resample(
         "day": (F.expr("CAST(ts AS date)"), days_through),
         "month": (month_of("ts"), months_through),
     }[grain]
-    observed = series.groupBy(*keys, period.alias("period_start")).agg(*aggregates)
-    bounds = series.groupBy(*keys).agg(F.min(period).alias("first"), F.max(period).alias("last"))
+    observed = checkpoint(series.groupBy(*keys, period.alias("period_start")).agg(*aggregates))
+    bounds = observed.groupBy(*keys).agg(F.expr("min(period_start) AS first"), F.expr("max(period_start) AS last"))
     spine = bounds.select(*keys, F.explode(periods_through("first", "last")).alias("period_start"))
     return spine.join(observed, [*keys, "period_start"], "left")

@@ -4,6 +4,8 @@ Communes come as rows of `commune, region, area_km2, x_m, y_m`, and ledgers in t
 `commune, month, sector, mwh`.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,19 +65,12 @@ def estimate_from_donors(links: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def estimate_year_end(communes: DataFrame, ledger: DataFrame, year: int, first_month: int) -> DataFrame:
-    """Estimates from `first_month` to December for the communes whose `year` is incomplete in `ledger`.
-
-    Donors are the other communes that are still billed from that month on.
-    """
-    start = f"make_date({year}, {first_month}, 1)"
-    extent = ledger.groupBy("commune").agg(
-        F.expr(f"size(collect_set(month) FILTER (WHERE year(month) = {year})) AS months"),
-        F.expr("max(month) AS last_month"),
-    )
+def year_end_donors(communes: DataFrame, ledger: DataFrame, start: date) -> DataFrame:
+    """Link the communes whose billing does not span the year of `start` to others still billed from then on."""
+    extent = ledger.groupBy("commune").agg(F.expr("min(month) AS first_month"), F.expr("max(month) AS last_month"))
     billed = communes.join(extent, "commune")
-    links = nearest_other_donors(billed.where("months < 12"), billed.where(f"last_month >= {start}"))
-    return estimate_from_donors(links, ledger.where(f"month >= {start} AND year(month) = {year}"))
+    short = billed.where(f"first_month > DATE '{start.year}-01-01' OR last_month < DATE '{start.year}-12-01'")
+    return nearest_other_donors(short, billed.where(f"last_month >= DATE '{start}'"))
 
 
 def label_changes(estimates: DataFrame, stored: DataFrame) -> DataFrame:

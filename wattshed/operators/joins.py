@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import sql_list
+from wattshed.functions.text import name_key
 from wattshed.session import counted_checkpoint, task_count
 
 # Most rows that one key of a many-to-many join may produce in one task before the key is split.
 ROWS_PER_SALT = 200_000
 
-# Longest list that `repeat_for_each` sends to every executor, and the pieces it cuts a list into.
-BROADCAST_ROWS = 250_000
+# Most rows of a narrow table that are sent to every executor, some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+# Size of the pieces that `repeat_for_each` cuts a list into.
 BLOCK_ROWS = 1024
 
 
@@ -24,6 +27,24 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def with_commune_key(rows: DataFrame, name: str = "comuna") -> DataFrame:
+    """Add `commune`, the name key by which all sources are joined.
+
+    As a plain column, Spark would copy this costly expression into every later filter and join
+    condition. Coming out of a generator, it is computed exactly once per row.
+    """
+    return rows.withColumn("commune", F.explode(F.array(name_key(name))))
+
+
+def lookup_side(lookup: DataFrame) -> DataFrame:
+    """Prepare a narrow, derived table for joining to hourly rows: counted, then broadcast only if short.
+
+    Spark cannot know its size beforehand, and would rather shuffle or even broadcast the hourly side.
+    """
+    lookup, rows = counted_checkpoint(lookup)
+    return lookup.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+
+
 def map_codes(
     frame: DataFrame, lookup: DataFrame, on_miss: Literal["null", "keep", "fail"] = "null"
 ) -> DataFrame:
@@ -79,9 +100,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int
     return dealt.repartition(task_count(left.sparkSession), key, "salt").join(copied, [key, "salt"]).drop("salt")
 
 
-def repeat_for_each(
-    frame: DataFrame, items: DataFrame, block_by: str, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def repeat_for_each(frame: DataFrame, items: DataFrame, block_by: str) -> DataFrame:
     """Repeat every row of `frame` for each row of a short list, such as the hours of a calendar.
 
     Only for results that are such a product by definition. The list is cut into blocks by the
@@ -92,6 +111,6 @@ def repeat_for_each(
     blocks = max(1, math.ceil(rows / BLOCK_ROWS))
     wanted = frame.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
     offered = items.selectExpr("*", f"pmod(hash({block_by}), {blocks}) AS block")
-    if rows > broadcast_rows:
+    if rows > BROADCAST_ROWS:
         return salted_join(wanted, offered, "block").drop("block")
     return wanted.repartition(task_count(frame.sparkSession)).join(F.broadcast(offered), "block").drop("block")

@@ -19,6 +19,9 @@ COMMERCIAL_OWNERS = (2, 3)
 # A profile lists this many of a customer's spellings and places.
 LISTED_VALUES = 8
 
+# Pairs are costly to score, so a frequent token is split far finer than an ordinary hot key.
+PAIRS_PER_SALT = 5000
+
 # From surest to weakest. The first two count as matched.
 CONFIDENCE_CLASSES = ("high", "probable", "review", "none")
 
@@ -120,6 +123,7 @@ def candidate_pairs(schools: DataFrame, customers: DataFrame) -> DataFrame:
         schools.withColumn("token", F.explode("tokens")),
         customers.where("NOT educational").withColumn("token", F.explode("customer_tokens")),
         "token",
+        PAIRS_PER_SALT,
     )
     operators = repeat_for_each(schools, customers.where("educational"), "customer_key")
     pairs = by_token.where(f"token = array_min({shared})").drop("token").unionByName(operators)

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import SHARE_INPUTS, per_sector, sql_list
 from wattshed.functions.numbers import floor_zero
-from wattshed.operators.sectors import with_sector_shares, with_total
+from wattshed.operators.sectors import pivot_sectors, with_sector_shares, with_total
 
 _CALENDAR_MONTH = ("year(month) AS year", "month(month) AS month_no")
 
 
-def fit_trends(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, a line of each value over `year`, fitted on its known points, and the `observed_years`.
+def fit_trends(history: DataFrame, keys: Sequence[str], values: Sequence[str], *others: Column) -> DataFrame:
+    """Per key, a line of each value over `year`, fitted on its known points; `others` are further aggregates.
 
     A single year gives a level line, which copies it.
     """
@@ -24,32 +24,39 @@ def fit_trends(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -
         )
         for value in values
     ]
-    return history.groupBy(*keys).agg(*lines, F.expr("collect_set(year) AS observed_years"))
+    return history.groupBy(*keys).agg(*lines, *others)
 
 
 def follow_trends(lines: DataFrame, values: Sequence[str]) -> DataFrame:
     """Replace each fitted line by its value in the row's `year`, floored at 0."""
     heights = {v: floor_zero(f"{v}.value + {v}.slope * (year - {v}.year)") for v in values}
-    return lines.withColumns(heights).drop("observed_years")
+    return lines.withColumns(heights)
 
 
 def add_missing_years(
     history: DataFrame, keys: Sequence[str], values: Sequence[str], years: Sequence[int]
 ) -> DataFrame:
     """The observed rows, plus a `projected` row for each of `years` that a key lacks."""
-    missing = F.expr(f"explode(array_except(array({sql_list(years)}), observed_years))")
-    projected = follow_trends(fit_trends(history, keys, values).withColumn("year", missing), values)
+    lacking = sql_list(f"IF(bool_or(year = {year}), NULL, {year})" for year in set(years))
+    lines = fit_trends(history, keys, values, F.expr(f"array({lacking}) AS lacking"))
+    projected = follow_trends(lines.withColumn("year", F.explode("lacking")).where("year IS NOT NULL"), values)
     columns = (*keys, "year", *values)
     observed = history.selectExpr(*columns, "false AS projected")
     return observed.unionByName(projected.selectExpr(*columns, "true AS projected"))
 
 
-def project_months(history: DataFrame, key: str, years: Sequence[int]) -> DataFrame:
-    """Monthly sector energy in `years`. Each calendar month follows its own line, which keeps the seasons."""
-    dated = history.selectExpr("*", *_CALENDAR_MONTH)
-    extended = add_missing_years(dated, [key, "month_no"], per_sector("mwh"), years)
-    wanted = extended.where(f"year IN ({sql_list(years)})")
-    return with_total(wanted.selectExpr(key, "make_date(year, month_no, 1) AS month", *per_sector("mwh")), "mwh")
+def project_months(ledger: DataFrame, key: str, years: Sequence[int]) -> DataFrame:
+    """A long ledger's months in `years`, with a column per sector.
+
+    Each sector and calendar month follows its own line, which keeps the seasons.
+    """
+    dated = ledger.selectExpr(key, "sector", "mwh", *_CALENDAR_MONTH)
+    observed = sql_list(f"struct({year} AS year, max(IF(year = {year}, mwh, NULL)) AS observed)" for year in set(years))
+    lines = fit_trends(dated, [key, "sector", "month_no"], ["mwh"], F.expr(f"array({observed}) AS wanted"))
+    months = follow_trends(lines.selectExpr("*", "inline(wanted)"), ["mwh"]).selectExpr(
+        key, "make_date(year, month_no, 1) AS month", "sector", "coalesce(observed, mwh) AS mwh"
+    )
+    return with_total(pivot_sectors(months, [key, "month"], "mwh"), "mwh")
 
 
 def with_edge_year(rows: DataFrame, history: DataFrame, name: str) -> DataFrame:

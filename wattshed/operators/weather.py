@@ -13,8 +13,10 @@ from wattshed.domain import ZONE, sql_list
 from wattshed.functions.calendar import month_of, months_through
 from wattshed.functions.geometry import area_and_centroid
 from wattshed.functions.numbers import to_celsius
+from wattshed.operators.joins import lookup_side
 from wattshed.operators.nearest import nearest_sites
 from wattshed.operators.shapes import LATTICE, touched_cells, with_lattice_position
+from wattshed.session import concurrently
 
 CELL = ("latitude", "longitude")
 
@@ -110,8 +112,11 @@ def zonal_mean(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     to its zones after the shuffle, which has spread it by hour. So a cell that a third of all zones
     share costs no more than any other.
     """
-    members = chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct()
-    users = chosen.select("footprint", "month", *ZONE, "method").distinct()
+    members, users = concurrently(
+        grid.sparkSession,
+        lambda: lookup_side(chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct()),
+        lambda: lookup_side(chosen.select("footprint", "month", *ZONE, "method").distinct()),
+    )
     hours = grid.join(members, [*CELL, "month"]).groupBy("footprint", "month", "ts")
     means = hours.agg(F.expr("avg(IF(gives_values, temp_c, NULL)) AS temp_c"), F.expr("bool_or(gives_hours) AS kept"))
     return means.where("kept").join(users, ["footprint", "month"]).select(*ZONE, "ts", "temp_c", "method")
@@ -119,7 +124,8 @@ def zonal_mean(grid: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def substitute_cells(chosen: DataFrame, cells: DataFrame) -> DataFrame:
     """Have the zones in `cells` keep their hours but take all their values from that one cell."""
-    marked = chosen.join(cells.selectExpr(*ZONE, f"struct({sql_list(CELL)}) AS substitute"), list(ZONE), "left")
+    substitutes = lookup_side(cells.selectExpr(*ZONE, f"struct({sql_list(CELL)}) AS substitute"))
+    marked = chosen.join(substitutes, list(ZONE), "left")
     marked = marked.withColumn("footprint", F.expr("xxhash64(footprint, substitute IS NULL, substitute)"))
     shared = (*ZONE, "month", "method", "footprint")
     own = marked.selectExpr(*shared, *CELL, "true AS gives_hours", "substitute IS NULL AS gives_values")

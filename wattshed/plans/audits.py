@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from wattshed.domain import COMMUNE, NATION, WHOLE_COUNTRY, ZONE
 from wattshed.functions.calendar import month_of, month_start
 from wattshed.functions.numbers import locale_number, percent_of
-from wattshed.functions.text import name_key
 from wattshed.operators import linkage, quality
-from wattshed.operators.joins import stack
+from wattshed.operators.joins import stack, with_commune_key
 from wattshed.plans.billing import sector_ledger
 from wattshed.plans.demand import metered_spellings, reading_days, system_series
 from wattshed.plans.run import Run
@@ -121,7 +120,7 @@ def commune_year_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the communes that are missing from whole years of the meter readings."""
     readings = Run(spark, data_dir).source("commune_demand")
     presence = readings.selectExpr("comuna", "year(valid_time) AS year").distinct()
-    return quality.absent_years(checkpoint(presence.withColumn("commune", name_key("comuna"))), "commune")
+    return quality.absent_years(checkpoint(with_commune_key(presence)), "commune")
 
 
 def approx_panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _metered_names_for(run: Run, billed: DataFrame, threshold: int = DEFAULT_THR
 def _matched_energy(run: Run) -> DataFrame:
     """All billed energy per month, place and sector, with the metered `commune` where one matches."""
     energy, _ = run.together(
-        lambda: checkpoint(billing.billed_energy(run.source("tariff_billing"), run.text_source("contract_sales"))),
+        lambda: checkpoint(billing.billed_energy(run.source("tariff_billing"), run.spread_source("contract_sales"))),
         lambda: metered_spellings(run),
     )
     return energy.join(_metered_names_for(run, energy), "billed_name", "left")
@@ -53,7 +53,7 @@ def clean_tariff_billing(
     """
     run = Run(spark, data_dir, output_dir)
     codes = read_lookup(spark, region_aliases, "region", "region_code") if region_aliases else region_codes(run)
-    rows = map_codes(billing.clean_tariff_rows(run.text_source("tariff_billing"), respellings), codes)
+    rows = map_codes(billing.clean_tariff_rows(run.spread_source("tariff_billing"), respellings), codes)
     clean = run.save(
         "clean_tariff_billing", rows.select("month", "region", "region_code", "billed_name", "customer_type", "kwh")
     )
@@ -68,7 +68,7 @@ def clean_contract_sales(
     """Parse the large-customer sales feed and store its usable rows; the dropped ones are counted."""
     run = Run(spark, data_dir, output_dir)
     counts = Observation()
-    parsed = billing.parse_contract_rows(run.text_source("contract_sales"), respellings)
+    parsed = billing.parse_contract_rows(run.spread_source("contract_sales"), respellings)
     rows = map_codes(parsed, region_codes(run)).observe(
         counts, F.expr("count(*) AS received"), F.expr("count_if(mwh IS NULL) AS dropped")
     )
@@ -92,7 +92,7 @@ def match_commune_names(spark: SparkSession, data_dir: str, threshold: int = DEF
     """Match each commune spelling of the billing feeds to a metered commune, despite typos and word order."""
     run = Run(spark, data_dir)
     tariff = billing.clean_tariff_rows(run.source("tariff_billing").dropDuplicates(["comuna"]))
-    contracts = billing.parse_contract_rows(run.text_source("contract_sales"))
+    contracts = billing.parse_contract_rows(run.spread_source("contract_sales"))
     rows = tariff.selectExpr("billed_name", "0D AS mwh").union(contracts.select("billed_name", "mwh"))
     spellings = rows.groupBy("billed_name").agg(F.max("mwh"))
     spellings, _ = run.together(lambda: checkpoint(spellings), lambda: metered_spellings(run))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from wattshed.domain import HISTORY_YEARS, ZONE
 from wattshed.functions.calendar import in_years, month_of
 from wattshed.functions.numbers import convert_energy
-from wattshed.functions.text import name_key
 from wattshed.operators.calendar import resample
 from wattshed.operators.evaluation import at_every_level
-from wattshed.operators.joins import stack
+from wattshed.operators.joins import stack, with_commune_key
 from wattshed.operators.moments import fit_power_law, yearly_moments
 from wattshed.operators.quality import summarise_days, summarise_years
 from wattshed.plans.run import Run, step
@@ -22,7 +21,7 @@ from wattshed.plans.territory import commune_regions, keyed_layer
 def metered_spellings(run: Run) -> DataFrame:
     """Each spelling `comuna` of the readings with its key `commune`, so that no key is computed per reading."""
     spellings = run.source("commune_demand").select("comuna").distinct()
-    return run.stage(spellings.withColumn("commune", name_key("comuna"))).where("commune IS NOT NULL")
+    return run.stage(with_commune_key(spellings)).where("commune IS NOT NULL")
 
 
 def commune_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
@@ -48,7 +47,7 @@ def national_months(run: Run) -> DataFrame:
 
 def reading_days(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """Readings reduced to one row per spelling and day, and only then given their key `commune`."""
-    return summarise_days(readings, ["comuna"], "valid_time", *aggregates).withColumn("commune", name_key("comuna"))
+    return with_commune_key(summarise_days(readings, ["comuna"], "valid_time", *aggregates))
 
 
 def system_series(system: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from wattshed.plans.parameters import metered_commune_parameters, metered_region
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import as_zones, commune_regions, region_codes
 from wattshed.plans.weather import training_temperatures
-from wattshed.session import checkpoint
 
 GLOBAL_SPLITS: Splits = {TRAIN: (2018, 2019), VAL: (2020, 2020), TEST: (2021, 2021)}
 COMMUNE_SPLITS: Splits = {TRAIN: (2020, 2020), VAL: (2021, 2021), TEST: (2022, None)}
@@ -54,7 +53,7 @@ def _metered_temperatures(run: Run, levels: tuple[str, ...], years: range | None
 
     def metered_zones() -> DataFrame:
         communes = commune_regions(run).join(metered_spellings(run), "commune", "left_semi")
-        return checkpoint(stack([as_zones(communes, level) for level in levels]))
+        return stack([as_zones(communes, level) for level in levels]).distinct()
 
     build = partial(training_temperatures, run, levels, metered_zones)
     series = run.save_or_resume("zone_temperatures", build) if run.label else build()

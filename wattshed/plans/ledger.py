@@ -1,6 +1,7 @@
 """Completing the sector ledger in time and space, and carrying it forward to later years."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from wattshed.operators import donors, gaps, sectors, trends
 from wattshed.operators.donors import LEDGER_KEY
 from wattshed.operators.evaluation import at_every_level
 from wattshed.operators.joins import map_codes, stack, upsert_rows
+from wattshed.operators.overrides import apply_overrides
 from wattshed.operators.quality import count_violations, not_adding_up, require_none
 from wattshed.operators.shapes import within_box
 from wattshed.plans.billing import sector_ledger
 from wattshed.plans.demand import national_months
 from wattshed.plans.run import Run, step
-from wattshed.plans.territory import keyed_layer, located_communes
+from wattshed.plans.territory import keyed_layer, keyed_shapes, located_communes
 from wattshed.session import checkpoint
+from wattshed.sources.readers import has_source
 
 # Some distributors stop reporting early; their communes are estimated from this month to the end of the year.
 PATCH_YEAR = HISTORY_YEARS[-1]
@@ -53,17 +56,24 @@ def _completed_ledger(run: Run) -> DataFrame:
 
 
 def _year_end_estimates(run: Run, year: int, first_month: int) -> DataFrame:
-    return checkpoint(donors.estimate_year_end(located_communes(run), _filled_ledger(run), year, first_month))
+    start = date(year, first_month, 1)
+    links = checkpoint(donors.year_end_donors(located_communes(run), sector_ledger(run), start))
+    year_end = _filled_ledger(run).where(F.col("month").between(start, date(year, 12, 1)))
+    return donors.estimate_from_donors(links, year_end)
 
 
 def projected_ledger(run: Run, years: Sequence[int]) -> DataFrame:
-    """Monthly sector energy and shares of every commune in `years`, from the completed and patched ledger."""
+    """Monthly sector energy and shares of every commune in `years`, from the completed and patched ledger.
+
+    If the data folder has `ledger_corrections`, they are applied before the trends are fitted.
+    """
     completed, estimates = run.together(
         lambda: _completed_ledger(run), lambda: _year_end_estimates(run, PATCH_YEAR, PATCH_FIRST_MONTH)
     )
     patched = upsert_rows(completed.drop("origin"), estimates.drop("donors"), LEDGER_KEY)
-    history = sectors.pivot_sectors(patched, ["commune", "month"], "mwh")
-    projected = checkpoint(trends.project_months(history, "commune", years))
+    if has_source(run.spark, run.data_dir, "ledger_corrections"):
+        patched = apply_overrides(checkpoint(patched), run.source("ledger_corrections")).where("mwh IS NOT NULL")
+    projected = checkpoint(trends.project_months(patched, "commune", years))
     return sectors.with_sector_shares(sectors.with_zone_share(projected, "month", "mwh"), "mwh")
 
 
@@ -201,5 +211,5 @@ def mainland_energy_layer(
     """Write the map of one year's billed energy. Mainland communes without billing stay on it, with nulls."""
     run = Run(spark, data_dir, output_dir)
     energy = sectors.sum_sectors(sector_ledger(run).where(F.year("month") == year), ["commune"], "mwh")
-    mainland = within_box(keyed_layer(run, "commune_layer"), box).select("commune", "region", "geometry")
+    mainland = within_box(keyed_shapes(run, "commune_layer"), box).select("commune", "region", "geometry")
     return run.save("mainland_energy_layer", mainland.join(energy, "commune", "left")).drop("geometry")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import hours_after, hours_in_year
 from wattshed.functions.numbers import convert_energy, percent_of
-from wattshed.functions.text import name_key, normalize_key
+from wattshed.functions.text import normalize_key
 from wattshed.operators.evaluation import extreme_years
-from wattshed.operators.joins import map_codes
+from wattshed.operators.joins import map_codes, with_commune_key
 from wattshed.operators.quality import hours_present
 from wattshed.plans.audits import panel_years, series_violations, system_years
 from wattshed.plans.balance import observed_balance
@@ -27,7 +27,7 @@ def _metered_years(run: Run) -> DataFrame:
     readings = run.source("commune_demand").where("demanda_mwh IS NOT NULL")
     years = readings.groupBy("comuna", F.expr("year(valid_time) AS year"))
     years = years.agg(F.expr("sum(demanda_mwh) AS metered_mwh"))
-    return checkpoint(years.withColumn("commune", name_key("comuna"))).where("commune IS NOT NULL")
+    return checkpoint(with_commune_key(years)).where("commune IS NOT NULL")
 
 
 def _yearly_comparison(run: Run) -> DataFrame:

@@ -17,7 +17,7 @@ from wattshed.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Compressed text that is worth a task of its own.
+# So much of a costly source is worth a task of its own.
 _BYTES_PER_TASK = 100_000
 
 
@@ -52,8 +52,8 @@ class Run:
         """A raw source, checked against its declared schema."""
         return self.once(("source", name), lambda: read_source(self.spark, self.data_dir, name))
 
-    def text_source(self, name: str) -> DataFrame:
-        """A raw source whose rows cost far more to clean than to read.
+    def spread_source(self, name: str) -> DataFrame:
+        """A raw source whose rows cost far more to process than to read, such as dirty text or polygons.
 
         If it comes in too few files to keep the cores busy, its rows are dealt out first.
         """

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.text import name_key
 from wattshed.operators import linkage
 from wattshed.operators.billing import parse_contract_rows
+from wattshed.operators.joins import with_commune_key
 from wattshed.operators.quality import value_counts
 from wattshed.plans.run import Run, step
 from wattshed.session import checkpoint, small_frame
@@ -25,7 +25,7 @@ def _named_schools(run: Run) -> DataFrame:
 
 @step
 def _customer_sites(run: Run) -> DataFrame:
-    sites = checkpoint(linkage.customer_sites(parse_contract_rows(run.text_source("contract_sales"))))
+    sites = checkpoint(linkage.customer_sites(parse_contract_rows(run.spread_source("contract_sales"))))
     return sites.where("customer_key != ''")
 
 
@@ -91,7 +91,7 @@ def link_schools_to_customers(spark: SparkSession, data_dir: str, output_dir: st
 def school_linkage_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write as CSV how many schools and pupils of each commune and ownership are probably on regulated tariffs."""
     run = Run(spark, data_dir, output_dir)
-    links = _links(run).withColumn("commune", name_key("nom_com_rbd"))
+    links = with_commune_key(_links(run), "nom_com_rbd")
     summary = checkpoint(linkage.summarise_links(links, ["cod_com_rbd", "commune", "ownership"]))
     run.report("school_linkage_summary", summary)
     return summary

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.domain import COMMUNE, REGION
-from wattshed.functions.text import name_key
-from wattshed.operators.joins import map_codes, stack
+from wattshed.operators.joins import map_codes, stack, with_commune_key
 from wattshed.operators.shapes import LATTICE, measure_shapes, touched_cells, with_lattice_position
 from wattshed.operators.weather import CELL, celsius_grid
 from wattshed.plans.run import Run, step
@@ -22,7 +21,13 @@ def region_codes(run: Run) -> DataFrame:
 @step
 def keyed_layer(run: Run, name: str) -> DataFrame:
     """The commune or the urban layer, with the name key `commune` in place of `comuna`."""
-    return run.source(name).withColumn("commune", name_key("comuna")).drop("comuna")
+    return with_commune_key(run.source(name)).drop("comuna")
+
+
+@step
+def keyed_shapes(run: Run, name: str) -> DataFrame:
+    """The same layer, spread over the cores for work on its polygons."""
+    return with_commune_key(run.spread_source(name)).drop("comuna")
 
 
 @step
@@ -34,7 +39,7 @@ def commune_regions(run: Run) -> DataFrame:
 @step
 def located_communes(run: Run) -> DataFrame:
     """`commune, region, area_km2, x_m, y_m` of the communes that have a shape."""
-    shapes = keyed_layer(run, "commune_layer").where("size(geometry) > 0")
+    shapes = keyed_shapes(run, "commune_layer").where("size(geometry) > 0")
     return checkpoint(measure_shapes(shapes).select("commune", "region", "area_km2", "x_m", "y_m"))
 
 
@@ -45,25 +50,25 @@ def as_zones(rows: DataFrame, level: str, *keep: str) -> DataFrame:
 
 def zone_shapes(run: Run, level: str) -> DataFrame:
     """`level, zone, geometry` of all regions or all communes."""
-    layer = run.source("region_layer") if level == REGION else keyed_layer(run, "commune_layer")
+    layer = run.source("region_layer") if level == REGION else keyed_shapes(run, "commune_layer")
     return as_zones(layer, level, "geometry")
 
 
 def urban_areas(run: Run, levels: Sequence[str]) -> DataFrame:
     """`level, zone, urbano_id, geometry`: every urban area, once under its zone of each level."""
-    layer = keyed_layer(run, "urban_layer") if COMMUNE in levels else run.source("urban_layer")
+    layer = keyed_shapes(run, "urban_layer") if COMMUNE in levels else run.spread_source("urban_layer")
     return stack([as_zones(layer, level, "urbano_id", "geometry") for level in levels])
 
 
 def commune_area_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every commune: polygons, holes, area and centroid in UTM 19 south, and centroid in degrees."""
-    return measure_shapes(keyed_layer(Run(spark, data_dir), "commune_layer").select("commune", "geometry"))
+    return measure_shapes(keyed_shapes(Run(spark, data_dir), "commune_layer").select("commune", "geometry"))
 
 
 def urban_cell_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weather cells that each urban area touches, and whether the cell ever has a value."""
     run = Run(spark, data_dir)
     cells = celsius_grid(run.source("weather_grid")).groupBy(*CELL).agg(F.expr("count(temp_c) > 0 AS has_values"))
-    touched = touched_cells(keyed_layer(run, "urban_layer"), ["urbano_id", "commune", "region"])
+    touched = touched_cells(keyed_shapes(run, "urban_layer"), ["urbano_id", "commune", "region"])
     covered = touched.join(with_lattice_position(cells), list(LATTICE))
     return covered.select("urbano_id", *CELL, "commune", "region", "has_values")

@@ -11,7 +11,7 @@ from wattshed.functions.geometry import area_and_centroid, from_utm
 from wattshed.functions.numbers import to_celsius
 from wattshed.operators import embedding, weather
 from wattshed.operators.calendar import resample, slice_series, with_day_flags
-from wattshed.operators.joins import repeat_for_each, stack
+from wattshed.operators.joins import lookup_side, repeat_for_each, stack
 from wattshed.operators.lags import has_all_lags, with_circular_lags, with_clock_lags, with_row_lags
 from wattshed.operators.weather import CELL
 from wattshed.plans.run import Run, step
@@ -51,7 +51,7 @@ def _chosen_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
         return run.for_each(lambda of: checkpoint(of(zones, areas)), [weather.urban_masks, weather.fallback_points])
 
     (masks, fallback), inventory = run.together(from_shapes, lambda: _inventory(run))
-    return run.stage(weather.choose_cells(masks, fallback, inventory))
+    return checkpoint(weather.choose_cells(masks, fallback, inventory))
 
 
 def urban_temperatures(run: Run, levels: tuple[str, ...], years: Sequence[int] | None = None) -> DataFrame:
@@ -80,14 +80,14 @@ def training_temperatures(
     """`level, zone, ts, temp_c` of all zones, or just the wanted ones, with the communes' series repaired."""
     chosen, zones, land = run.together(
         lambda: _chosen_cells(run, levels),
-        lambda: wanted_zones() if wanted_zones else None,
+        lambda: lookup_side(wanted_zones()) if wanted_zones else None,
         lambda: as_zones(_land_cells(run), COMMUNE, *CELL) if COMMUNE in levels else None,
     )
     if zones is not None:
         chosen = chosen.join(zones, list(ZONE), "left_semi")
     if land is not None:
         doubtful = weather.zonal_mean(_grid(run), chosen.where(f"level = '{COMMUNE}' AND may_have_gaps"))
-        chosen = run.stage(weather.substitute_cells(chosen, checkpoint(weather.needing_repair(land, doubtful, ZONE))))
+        chosen = weather.substitute_cells(chosen, weather.needing_repair(land, doubtful, ZONE))
     return weather.zonal_mean(_grid(run), chosen).drop("method")
 
 

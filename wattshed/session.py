@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Hourly series compress to about two bytes a row, so Spark's smallest default split of 4 MB
-# would give one task millions of rows while other cores idle.
-_DEFAULTS = {"spark.sql.files.openCostInBytes": "131072"}
-
-# Keyed stream state has no watermark to bound it, so it belongs on disk and not on the heap.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Hourly series and ledgers compress to a few bytes a row, so Spark's smallest default split (4 MB) and
+# smallest shuffle partition (1 MB) would give one task millions of rows while other cores idle.
+# Neither setting affects an input that is large enough to fill all cores.
+_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 _CONCURRENT_JOBS = 8
 
@@ -34,8 +35,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(settings or {}),
         }
     )

@@ -94,6 +94,12 @@ def locate_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     raise FileNotFoundError(f"{data_dir} holds no {name} in any of the formats {', '.join(_FORMATS)}")
 
 
+def has_source(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds an optional source."""
+    files = Files(spark, data_dir)
+    return any(files.exists(f"{data_dir}/{name}.{file_format}") for file_format in _FORMATS)
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the raw sources from a data folder."""
     path, file_format = locate_source(spark, data_dir, name)

@@ -58,6 +58,15 @@ SCHEMAS: dict[str, Schema] = {
     "commune_layer": {"cod_comuna": "bigint", "comuna": "string", "region": "string", "geometry": GEOMETRY},
     "urban_layer": {"urbano_id": "bigint", "comuna": "string", "region": "string", "geometry": GEOMETRY},
     "public_holidays": {"fecha": "date", "region_code": "string", "nombre": "string"},
+    "ledger_corrections": {
+        "commune": "string",
+        "action": "string",
+        "sector": "string",
+        "first_month": "date",
+        "last_month": "date",
+        "months_back": "int",
+        "region": "string",
+    },
     "shape_model": {
         "model_name": "string",
         "features": "array<string>",

@@ -81,13 +81,13 @@ class Table:
         if not self.has_label(label):
             self._write(rows, "delta", label)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows in place of those with the same key. Only the changed rows are written."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted")
-        self.append(rows)
+        self.append(rows, label)
         if len(self._current()) > MAX_DELTAS:
-            self.replace(self.read(rows.schema))
+            self._write(self.read(rows.schema), "full", label)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it stands. With a `schema`, none is inferred and an unwritten table reads as empty."""

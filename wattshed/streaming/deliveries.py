@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.plans.run import Run
 
@@ -19,12 +20,24 @@ def drain(run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, i
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
-def keep_up_to_date(run: Run, name: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table, and return that table.
+def keep_totals(
+    run: Run, name: str, stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """Add the sums that `summarise` makes of each batch to a stored table of totals, and return that table.
 
-    The rows are running totals and not increments, so writing a batch twice changes nothing.
-    Totals with a null in their key belong to no row of the table and are left out.
+    The table is the only state, so totals may grow with the data and stay open to late rows for good.
+    Each upsert carries its batch's number, which keeps a repeated batch from being added twice.
     """
-    table = run.table(name, key=key)
-    drain(run, name, totals, lambda changed, _: table.upsert(changed.dropna(subset=list(key))))
-    return table.read(totals.schema)
+    table, schema = run.table(name, key=key), summarise(stream).schema
+    sums = [F.expr(f"sum({column}) AS {column}") for column in schema.names if column not in key]
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        totals = summarise(batch)
+        if table.exists():
+            arrived = run.stage(totals)
+            earlier = table.read(schema).join(arrived, list(key), "left_semi")
+            totals = earlier.unionByName(arrived).groupBy(*key).agg(*sums)
+        table.upsert(totals, f"batch{batch_no}")
+
+    drain(run, name, stream, add)
+    return table.read(schema)

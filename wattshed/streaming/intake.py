@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import month_of
-from wattshed.functions.text import name_key
-from wattshed.operators.joins import stack
+from wattshed.operators.joins import stack, with_commune_key
 from wattshed.plans.run import Run
 from wattshed.sources.readers import stream_source
 from wattshed.streaming.deliveries import FILES_PER_BATCH, drain
@@ -33,7 +32,7 @@ def stream_demand_intake(
     def take_in(batch: DataFrame, batch_no: int) -> None:
         label = f"batch{batch_no}"
         counted = batch.groupBy("month", "comuna").agg(F.expr("count(*) AS received"))
-        counted = run.stage(counted.withColumn("commune", name_key("comuna")))
+        counted = run.stage(with_commune_key(counted))
         keyed = batch.join(counted.drop("received"), ["month", "comuna"], "left")
 
         def store_new_readings() -> None:

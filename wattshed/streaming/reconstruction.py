@@ -25,7 +25,7 @@ _LAG_REACH = timedelta(hours=LAG_DEPTH)
 
 
 def _urban_cells(run: Run) -> DataFrame:
-    touched = touched_cells(run.source("urban_layer"), ["urbano_id", "region"])
+    touched = touched_cells(run.spread_source("urban_layer"), ["urbano_id", "region"])
     return run.stage(touched.select("region", *LATTICE).distinct())
 
 

@@ -3,14 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.numbers import convert_energy
-from wattshed.functions.text import name_key
+from wattshed.domain import OTHER_SECTOR
 from wattshed.operators import billing
 from wattshed.operators.joins import stack
-from wattshed.plans.demand import system_series
+from wattshed.operators.sectors import pivot_sectors
+from wattshed.plans.demand import reading_days, system_series
 from wattshed.plans.run import Run
 from wattshed.sources.readers import stream_source
-from wattshed.streaming.deliveries import FILES_PER_BATCH, keep_up_to_date
+from wattshed.streaming.deliveries import FILES_PER_BATCH, drain, keep_totals
+
+
+def _daily_demand(readings: DataFrame) -> DataFrame:
+    sums = {"readings": "count(*)", "negative_readings": "count_if(demanda_mwh < 0)", "demand_mwh": "sum(demanda_mwh)"}
+    valued = readings.where("demanda_mwh IS NOT NULL")
+    spelled = reading_days(valued, *(F.expr(f"{how} AS {name}") for name, how in sums.items()))
+    days = spelled.where("commune IS NOT NULL").groupBy("commune", "day")
+    return days.agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+
+
+def _monthly_tariff_energy(feed: DataFrame) -> DataFrame:
+    energy = billing.tariff_energy(feed).where(f"sector != '{OTHER_SECTOR}'").dropna(subset=list(billing.PLACE_MONTH))
+    # A non-residential line is dealt to two sectors, so its public part is not counted again.
+    lines = F.expr("sum(row_count) FILTER (WHERE sector != 'P') AS row_count")
+    months = pivot_sectors(energy, billing.PLACE_MONTH, "mwh", lines)
+    return months.select(*billing.PLACE_MONTH, "row_count", "mwh_r", "mwh_c", "mwh_p")
 
 
 def stream_daily_commune_demand(
@@ -18,13 +34,8 @@ def stream_daily_commune_demand(
 ) -> DataFrame:
     """Keep each commune's daily demand up to date; a late reading still corrects its day."""
     run = Run(spark, data_dir, output_dir)
-    readings = stream_source(spark, data_dir, "commune_demand", files_per_batch).where("demanda_mwh IS NOT NULL")
-    days = readings.groupBy(name_key("comuna").alias("commune"), F.expr("CAST(valid_time AS date) AS day")).agg(
-        F.expr("count(*) AS readings"),
-        F.expr("count_if(demanda_mwh < 0) AS negative_readings"),
-        F.expr("sum(demanda_mwh) AS demand_mwh"),
-    )
-    return keep_up_to_date(run, "daily_commune_demand", days, ["commune", "day"])
+    readings = stream_source(spark, data_dir, "commune_demand", files_per_batch)
+    return keep_totals(run, "daily_commune_demand", readings, _daily_demand, ["commune", "day"])
 
 
 def stream_tariff_ledger(
@@ -32,18 +43,8 @@ def stream_tariff_ledger(
 ) -> DataFrame:
     """Keep the signed monthly regulated energy of each place up to date, split by sector."""
     run = Run(spark, data_dir, output_dir)
-    weights = billing.tariff_weights()
-    rows = billing.clean_tariff_rows(stream_source(spark, data_dir, "tariff_billing", files_per_batch))
-    sector_sums = [
-        convert_energy(f"{weight}D * coalesce(sum(IF(customer_type = '{kind}', kwh, 0D)), 0D)", "kWh", "MWh").alias(
-            f"mwh_{sector.lower()}"
-        )
-        for kind, by_sector in weights.items()
-        for sector, weight in by_sector.items()
-    ]
-    typed = rows.where(F.col("customer_type").isin(*weights))
-    months = typed.groupBy(*billing.PLACE_MONTH).agg(F.expr("count(*) AS row_count"), *sector_sums)
-    return keep_up_to_date(run, "tariff_ledger", months, billing.PLACE_MONTH)
+    feed = stream_source(spark, data_dir, "tariff_billing", files_per_batch)
+    return keep_totals(run, "tariff_ledger", feed, _monthly_tariff_energy, billing.PLACE_MONTH)
 
 
 def stream_system_vs_metered(
@@ -69,4 +70,7 @@ def stream_system_vs_metered(
         F.expr("sum(demanda_mwh) AS metered_mwh"),
     )
     both = totals.where("system_rows > 0 AND readings > 0").selectExpr("*", "metered_mwh - gross_mwh AS gap_mwh")
-    return keep_up_to_date(run, "system_vs_metered", both, ["ts"])
+    # The changed rows are running totals and not increments, so upserting a batch twice does no harm.
+    table = run.table("system_vs_metered", key=["ts"])
+    drain(run, "system_vs_metered", both, lambda changed, _: table.upsert(changed))
+    return table.read(both.schema)
