@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, hour, read_report, rows, run_sql, write_source
 from wattshed import sql
-from wattshed.operators.quality import DataQualityError
+from wattshed.operators.quality import DataQualityError, absent_members
 from wattshed.plans import audits, reconciliation
 
 
@@ -64,6 +64,13 @@ def test_requested_sectors_and_regions_that_the_balance_lacks_are_reported(spark
     assert dict(read_report(tmp_path, "absent_from_balance").values) == {"sector": "TRANSPORTE", "region": "SIN CÓDIGO"}
 
 
+@pytest.mark.parametrize("match, absent", [("exact", 3), ("folded", 2), ("substring", 1)])
+def test_ways_of_matching_requested_members(frame, match, absent):
+    regions = frame([("Norte",), (" sur ",), ("Isla Grande",), (None,)], "region string")
+    found = absent_members(regions, "region", ["Norte", "Sur", "Isla", "Este"], match)
+    assert rows(found) == [("Este",), ("Isla",), ("Sur",)][:absent]
+
+
 def test_strict_mode_fails_on_violations(spark, data_dir):
     with pytest.raises(DataQualityError, match="obeys its rules"):
         audits.check_source_contracts(spark, data_dir, strict=True)

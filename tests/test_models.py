@@ -116,6 +116,14 @@ def test_scaling_is_fitted_on_training_rows_only_and_inverts(frame):
     assert rows(restored) == [("a", 0, 10), ("a", 1, 20), ("a", 3, 40), ("flat", 0, 5)]
 
 
+def test_a_stuck_meter_has_no_deviation_at_all(frame):
+    readings = [("stuck", hour(n), 0.7) for n in range(997)] + [("once", hour(0), 3.0)]
+    load = frame(readings, "zone string, ts timestamp_ntz, demand_mwh double").repartition(7)
+    measured = moments.yearly_moments(load, ["zone"])
+    assert rows(measured, "mu", "sigma") == [(0.7, 0.0), (3.0, None)]
+    assert rows(moments.with_usable_sigma(measured), "sigma") == [(moments.SMALLEST_SIGMA,)] * 2
+
+
 @pytest.fixture
 def one_zone(frame):
     """A year of 100 MWh an hour, 40 of them residential, once with and once without a temperature."""

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import box, hour, read_json_report, read_report, rows, versions, write_source
+from tests.support import box, hour, read_json_report, read_report, rows, versions
 from wattshed import cli
 from wattshed.plans import demand, territory, validation
 from wattshed.sources import readers
@@ -39,7 +39,6 @@ def test_readings_as_csv_and_communes_as_json(spark, tmp_path):
     (tmp_path / "commune_demand.csv").write_text("\n".join(lines), "utf-8")
     commune = {"cod_comuna": 1, "comuna": "ÓREL", "region": "NORTE", "geometry": [[box(-70, -34, -69, -33)]]}
     (tmp_path / "commune_layer.json").write_text(json.dumps(commune))
-    write_source(tmp_path, "region_layer", [])
     assert rows(demand.regional_hourly_demand(spark, str(tmp_path), str(tmp_path))) == [("NORTE", hour(0), 4.0, 1)]
     assert read_report(tmp_path, "communes_without_region").commune.tolist() == ["SUR"]
     measured = territory.commune_area_centroid(spark, str(tmp_path))

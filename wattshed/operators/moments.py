@@ -24,9 +24,15 @@ class PowerLaw:
 
 
 def yearly_moments(load: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series and `year`: its `hours`, their mean `mu` and their sample deviation `sigma`."""
+    """Per series and `year`: its `hours`, their mean `mu` and their sample deviation `sigma`.
+
+    A stuck meter gets a deviation of exactly 0, not rounding noise that would later be divided by.
+    """
+    flat = "count(*) > 1 AND min(demand_mwh) = max(demand_mwh)"
     return load.groupBy(*keys, F.expr("year(ts) AS year")).agg(
-        F.expr("count(*) AS hours"), F.expr("avg(demand_mwh) AS mu"), F.expr("stddev_samp(demand_mwh) AS sigma")
+        F.expr("count(*) AS hours"),
+        F.expr(f"IF({flat}, min(demand_mwh), avg(demand_mwh)) AS mu"),
+        F.expr(f"IF({flat}, 0D, stddev_samp(demand_mwh)) AS sigma"),
     )
 
 

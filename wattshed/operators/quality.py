@@ -6,6 +6,7 @@ row a day in place of one per reading.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from wattshed.domain import sql_list
 from wattshed.functions.calendar import hours_after, hours_in_year
 from wattshed.functions.numbers import percent_of
+from wattshed.functions.text import normalize_key
+
+Match = Literal["exact", "folded", "substring"]
 
 _WHOLE_DAY = 2**24 - 1
 
@@ -145,6 +149,20 @@ def absent_years(presence: DataFrame, key: str) -> DataFrame:
     )
 
 
+def is_member(column: str, members: Sequence[str], match: Match = "exact") -> Column:
+    """Whether a text is one of `members`: exactly, ignoring case and padding, or containing one in any case."""
+    if match == "exact":
+        return F.col(column).isin(*members)
+    text, wanted = normalize_key(column), [member.strip().upper() for member in members]
+    return text.isin(wanted) if match == "folded" else F.exists(F.lit(wanted), text.contains)
+
+
+def absent_members(rows: DataFrame, column: str, members: Sequence[str], match: Match = "exact") -> DataFrame:
+    """The `name` of each requested member that no row has."""
+    absent = [F.when(F.count_if(is_member(column, [member], match)) == 0, member) for member in members]
+    return rows.agg(F.explode(F.array_compact(F.array(*absent))).alias("name"))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_name, code, row_count, pct` for columns of one type; null counts as a value."""
     values = rows.unpivot([], list(columns), "column_name", "code")

@@ -14,7 +14,7 @@ from wattshed.operators.joins import stack, with_commune_key
 from wattshed.operators.moments import fit_power_law, yearly_moments
 from wattshed.operators.quality import summarise_days, summarise_years
 from wattshed.plans.run import Run, step
-from wattshed.plans.territory import commune_regions, keyed_layer
+from wattshed.plans.territory import keyed_layer
 
 
 @step
@@ -33,9 +33,9 @@ def commune_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
     return hours.agg(F.expr("sum(demanda_mwh) AS demand_mwh"))
 
 
-def region_load(run: Run, load: DataFrame) -> DataFrame:
-    """`region, ts, demand_mwh, communes`: commune load summed over the communes that the layer knows."""
-    hours = load.join(commune_regions(run), "commune").groupBy("region", "ts")
+def region_load(load: DataFrame, communes: DataFrame) -> DataFrame:
+    """`region, ts, demand_mwh, communes`: commune load summed over the `communes` that have a region."""
+    hours = load.join(communes, "commune").groupBy("region", "ts")
     return hours.agg(F.expr("sum(demand_mwh) AS demand_mwh"), F.expr("count(*) AS communes"))
 
 
@@ -63,9 +63,11 @@ def system_series(system: DataFrame) -> DataFrame:
 def regional_hourly_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum the meter readings to an hourly series per region, and report the names that have no region."""
     run = Run(spark, data_dir, output_dir)
-    spellings, communes = run.together(lambda: metered_spellings(run), lambda: commune_regions(run))
+    spellings, communes = run.together(
+        lambda: metered_spellings(run), lambda: run.stage(keyed_layer(run, "commune_layer").select("commune", "region"))
+    )
     series, _ = run.together(
-        lambda: run.save("regional_hourly_demand", region_load(run, commune_load(run))),
+        lambda: run.save("regional_hourly_demand", region_load(commune_load(run), communes)),
         lambda: run.report("communes_without_region", spellings.join(communes, "commune", "left_anti")),
     )
     return series

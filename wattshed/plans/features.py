@@ -45,7 +45,7 @@ _DEMAND_COLUMNS = ("demand_mwh", "mu", "sigma", "target")
 def _hourly_load(run: Run, level: str, years: range | None) -> DataFrame:
     if level == COMMUNE:
         return run.stage(commune_load(run, years))
-    return run.stage(region_load(run, _hourly_load(run, COMMUNE, years)).drop("communes"))
+    return run.stage(region_load(_hourly_load(run, COMMUNE, years), commune_regions(run)).drop("communes"))
 
 
 def _metered_temperatures(run: Run, levels: tuple[str, ...], years: range | None) -> DataFrame:

@@ -56,8 +56,8 @@ def derived_commune_parameters(months: DataFrame, law: PowerLaw = PowerLaw()) ->
 def region_scaling_parameters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure each region's yearly load, overall and without each sector, and write the figures as CSV."""
     run = Run(spark, data_dir, output_dir)
-    load, *_ = run.together(lambda: commune_load(run), lambda: commune_regions(run), lambda: balance_shares(run))
-    parameters = checkpoint(metered_region_parameters(run, region_load(run, load)))
+    load, communes, _ = run.for_each(lambda prepare: prepare(run), [commune_load, commune_regions, balance_shares])
+    parameters = checkpoint(metered_region_parameters(run, region_load(load, communes)))
     run.report("region_scaling_parameters", parameters)
     return parameters
 

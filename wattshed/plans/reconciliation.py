@@ -1,16 +1,15 @@
 """Setting the sources against each other: billing, meters, the national series and the balance."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import hours_after, hours_in_year
 from wattshed.functions.numbers import convert_energy, percent_of
-from wattshed.functions.text import normalize_key
 from wattshed.operators.evaluation import extreme_years
 from wattshed.operators.joins import map_codes, with_commune_key
-from wattshed.operators.quality import hours_present
+from wattshed.operators.quality import absent_members, hours_present, is_member
 from wattshed.plans.audits import panel_years, series_violations, system_years
 from wattshed.plans.balance import observed_balance
 from wattshed.plans.billing import sector_ledger
@@ -19,6 +18,8 @@ from wattshed.plans.run import Run
 from wattshed.plans.territory import keyed_layer, region_codes
 from wattshed.session import checkpoint
 
+SECTOR_SUBSETS = {"industry_transport": ("Industrial", "Transporte")}
+
 _GAP_METRICS = ("balance_vs_net_pct", "balance_vs_gross_pct", "metered_minus_gross_twh", "metered_minus_balance_twh")
 
 
@@ -134,53 +135,47 @@ def metered_vs_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("error_pct", percent_of("metered_twh - balance_twh", "balance_twh"))
 
 
+def _subset_years(rows: DataFrame) -> DataFrame:
+    """Size and coverage per `subset` and year of balance rows; a row may be in several subsets."""
+    possible = rows.groupBy("subset").agg(F.expr("count(DISTINCT region_code) * count(DISTINCT sector) AS possible"))
+    years = rows.groupBy("subset", F.expr("anio AS year")).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(DISTINCT region_code) AS regions"),
+        F.expr("count(DISTINCT sector) AS sectors"),
+        F.expr("count(DISTINCT region_code, sector) AS pairs"),
+        convert_energy("coalesce(sum(valor), 0D)", "GWh", "MWh").alias("subset_mwh"),
+    )
+    return years.join(possible, "subset").selectExpr(
+        "subset", "year", "row_count", "regions", "sectors", "possible - pairs AS missing_pairs", "subset_mwh"
+    )
+
+
 def balance_subsets_vs_system(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    sectors: Sequence[str] = ("Industrial", "Transporte"),
-    sector_subset: str = "industry_transport",
+    sector_subsets: Mapping[str, Sequence[str]] = SECTOR_SUBSETS,
 ) -> DataFrame:
-    """Compare national net demand with the whole balance, some of its `sectors` and its main-grid regions.
+    """Compare national net demand with the whole balance, its main-grid regions and named sets of its sectors.
 
     Also counts the pairs of region and sector that each subset lacks in a year, and reports requested
     sectors and regions that the balance does not have at all.
     """
     run = Run(spark, data_dir, output_dir)
+    balance = run.source("energy_balance")
     main_grid = run.source("region_layer").where("interconectada").select("region", "region_code")
-    requested = [sector.strip().upper() for sector in sectors]
-    balance = run.source("energy_balance").withColumn("sector_key", normalize_key("sector"))
 
-    absent_sectors = balance.agg(F.explode(F.array_except(F.lit(requested), F.collect_set("sector_key"))))
-    absent_sectors = absent_sectors.selectExpr("'sector' AS kind", "col AS name")
+    requested = sorted({sector for sectors in sector_subsets.values() for sector in sectors})
+    absent_sectors = absent_members(balance, "sector", requested, "folded").selectExpr("'sector' AS kind", "name")
     absent_regions = main_grid.join(balance, "region_code", "left_anti").selectExpr("'region'", "region")
     run.report("absent_from_balance", absent_sectors.union(absent_regions))
 
-    memberships = F.array(
-        F.lit("all"),
-        F.when(F.col("sector_key").isin(requested), sector_subset),
-        F.expr("IF(region IS NULL, NULL, 'main_grid')"),
-    )
-    rows = balance.join(main_grid, "region_code", "left").withColumn("subset", F.explode(F.array_compact(memberships)))
-    possible = rows.groupBy("subset").agg(F.expr("count(DISTINCT region_code) * count(DISTINCT sector) AS possible"))
-    years = rows.groupBy("subset", F.expr("anio AS year")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT region_code) AS regions"),
-        F.expr("count(DISTINCT sector) AS sectors"),
-        F.expr("count(DISTINCT region_code, sector) AS pairs"),
-        convert_energy("coalesce(sum(valor), 0D)", "GWh", "MWh").alias("subset_mwh"),
-    )
+    subsets = [F.lit("all"), F.expr("IF(region IS NULL, NULL, 'main_grid')")]
+    subsets += [F.when(is_member("sector", sectors, "folded"), name) for name, sectors in sector_subsets.items()]
+    rows = balance.join(main_grid, "region_code", "left").withColumn("subset", F.explode(F.array(*subsets)))
+    years = _subset_years(rows.where("subset IS NOT NULL"))
     system = system_series(run.source("system_demand")).groupBy(F.expr("year(ts) AS year"))
-    compared = years.join(possible, "subset").join(system.agg(F.expr("coalesce(sum(net_mwh), 0D) AS net_mwh")), "year")
-    return compared.withColumn("pct_of_net", percent_of("subset_mwh", "net_mwh")).selectExpr(
-        "subset",
-        "year",
-        "row_count",
-        "regions",
-        "sectors",
-        "possible - pairs AS missing_pairs",
-        "subset_mwh",
-        "net_mwh",
-        "subset_mwh - net_mwh AS gap_mwh",
-        "pct_of_net",
+    compared = years.join(system.agg(F.expr("coalesce(sum(net_mwh), 0D) AS net_mwh")), "year")
+    return compared.select(*years.columns, "net_mwh").withColumns(
+        {"gap_mwh": F.expr("subset_mwh - net_mwh"), "pct_of_net": percent_of("subset_mwh", "net_mwh")}
     )
