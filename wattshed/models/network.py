@@ -144,22 +144,22 @@ class EarlyStopping:
 
     def __init__(self, config: TrainingConfig):
         self._config = config
-        self._flat_passes = 0
+        self.flat_passes = 0
         self.best_loss = float("inf")
         self.rate = config.learning_rate
 
     @property
     def exhausted(self) -> bool:
-        return self._flat_passes >= self._config.patience
+        return self.flat_passes >= self._config.patience
 
     def improved_by(self, loss: float) -> bool:
         """Record the validation loss after a pass, and tell whether it is the best so far."""
         if not np.isfinite(loss):
             raise FloatingPointError("the validation loss is not finite")
         if loss < self.best_loss:
-            self.best_loss, self._flat_passes = loss, 0
+            self.best_loss, self.flat_passes = loss, 0
             return True
-        self._flat_passes += 1
-        if self._config.halve_rate_after and self._flat_passes % self._config.halve_rate_after == 0:
+        self.flat_passes += 1
+        if self._config.halve_rate_after and self.flat_passes % self._config.halve_rate_after == 0:
             self.rate = max(self.rate / 2, self._config.min_learning_rate)
         return False
