@@ -75,7 +75,7 @@ def test_training_without_validation_rows_is_refused(frame):
 
 def test_many_partitions_are_summed_level_by_level(spark):
     numbers = spark.range(1000, numPartitions=11).selectExpr("'train' AS split", "id")
-    with packed_rows(numbers, 11, ["id"], np.float64) as packed:
+    with packed_rows(numbers, ["id"], np.float64) as packed:
         total = packed.sum_partitions(lambda blocks: np.array([sum(m.sum() for _, m in blocks), 1]), fan_in=3)
     assert total.tolist() == [499_500, 11]
 

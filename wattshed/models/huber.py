@@ -49,9 +49,7 @@ def fit_huber(examples: DataFrame, inputs: Sequence[str]) -> LinearFit:
     terms = [*inputs, INTERCEPT]
     train = examples.where(f"split = '{TRAIN}'").selectExpr("*", f"1D AS {INTERCEPT}")
     coefficients, previous_loss = np.zeros(len(terms)), float("inf")
-    with packed_rows(train, train.rdd.getNumPartitions(), [*terms, "target"], np.float64) as packed:
-        if packed.blocks.isEmpty():
-            raise ValueError("cannot fit without training rows")
+    with packed_rows(train, [*terms, "target"], np.float64) as packed:
         for _ in range(MAX_PASSES):
             sums = packed.sum_partitions(partial(_weighted_gram, coefficients))
             fit = LinearFit(dict(zip(terms, coefficients.tolist())), int(sums[0]), float(sums[1] / sums[0]))

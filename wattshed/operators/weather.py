@@ -16,7 +16,7 @@ from wattshed.functions.numbers import to_celsius
 from wattshed.operators.joins import lookup_side
 from wattshed.operators.nearest import nearest_sites
 from wattshed.operators.shapes import LATTICE, touched_cells, with_lattice_position
-from wattshed.session import concurrently
+from wattshed.session import concurrently, task_count
 
 CELL = ("latitude", "longitude")
 
@@ -137,11 +137,21 @@ def needing_repair(cells: DataFrame, series: DataFrame, keys: Sequence[str]) ->
     return cells.join(series.where("temp_c IS NULL").select(*keys).distinct(), list(keys), "left_semi")
 
 
+def rows_of_cells(grid: DataFrame, cells: DataFrame) -> DataFrame:
+    """`latitude, longitude, ts, temp_c` of just the cells that occur in `cells`."""
+    return grid.select(*CELL, "ts", "temp_c").join(cells.select(*CELL).distinct(), list(CELL), "left_semi")
+
+
+def hand_out(cell_rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Give each row of `cells` its cell's hourly rows, spread by day first in case many share one cell."""
+    spread = cell_rows.repartition(task_count(cells.sparkSession), *CELL, F.to_date("ts"))
+    return spread.join(cells, list(CELL))
+
+
 def resample_from_cells(series: DataFrame, keys: Sequence[str], cells: DataFrame, grid: DataFrame) -> DataFrame:
     """The hours of the series named in `cells`, with every `temp_c` taken from that series' cell."""
-    hours = series.select(*keys, "ts").join(cells.select(*keys), list(keys), "left_semi")
-    values = grid.join(cells, list(CELL)).select(*keys, "ts", "temp_c")
-    return hours.join(values, [*keys, "ts"], "left")
+    hours = series.select(*keys, "ts").join(cells, list(keys))
+    return hours.join(rows_of_cells(grid, cells).hint("merge"), [*CELL, "ts"], "left").select(*keys, "ts", "temp_c")
 
 
 def _archive_months(inventory: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from wattshed.operators.calendar import with_calendar
 from wattshed.operators.joins import stack
 from wattshed.operators.scaling import TEST, TRAIN, VAL, Extremes, Splits
 from wattshed.plans.balance import balance_shares, with_region_shares
-from wattshed.plans.demand import commune_load, metered_spellings, region_load
+from wattshed.plans.demand import commune_load, region_load
 from wattshed.plans.ledger import metered_shares
 from wattshed.plans.parameters import metered_commune_parameters, metered_region_parameters
 from wattshed.plans.run import Run, step
@@ -50,12 +50,7 @@ def _hourly_load(run: Run, level: str, years: range | None) -> DataFrame:
 
 def _metered_temperatures(run: Run, levels: tuple[str, ...], years: range | None) -> DataFrame:
     """Temperatures of the zones that have a meter. Earlier years stay, since lags reach back across any gap."""
-
-    def metered_zones() -> DataFrame:
-        communes = commune_regions(run).join(metered_spellings(run), "commune", "left_semi")
-        return stack([as_zones(communes, level) for level in levels]).distinct()
-
-    build = partial(training_temperatures, run, levels, metered_zones)
+    build = partial(training_temperatures, run, levels, metered_only=True)
     series = run.save_or_resume("zone_temperatures", build) if run.label else build()
     return series if years is None else series.where(f"year(ts) <= {years[-1]}")
 

@@ -1,6 +1,6 @@
 """Hourly temperatures of regions and communes, their lags, and the calendar that goes with them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from wattshed.operators.calendar import resample, slice_series, with_day_flags
 from wattshed.operators.joins import lookup_side, repeat_for_each, stack
 from wattshed.operators.lags import has_all_lags, with_circular_lags, with_clock_lags, with_row_lags
 from wattshed.operators.weather import CELL
+from wattshed.plans.demand import metered_spellings
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import (
     as_zones,
@@ -23,7 +24,7 @@ from wattshed.plans.territory import (
     urban_areas,
     zone_shapes,
 )
-from wattshed.session import checkpoint, task_count
+from wattshed.session import checkpoint
 from wattshed.sources.tables import Table
 
 
@@ -44,13 +45,14 @@ def weather_hours(run: Run) -> DataFrame:
 
 @step
 def _chosen_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
-    def from_shapes() -> list[DataFrame]:
-        zones, areas = run.together(
-            lambda: stack([zone_shapes(run, level) for level in levels]), lambda: urban_areas(run, levels)
-        )
-        return run.for_each(lambda of: checkpoint(of(zones, areas)), [weather.urban_masks, weather.fallback_points])
+    def shapes() -> tuple[DataFrame, DataFrame]:
+        return stack([zone_shapes(run, level) for level in levels]), urban_areas(run, levels)
 
-    (masks, fallback), inventory = run.together(from_shapes, lambda: _inventory(run))
+    masks, fallback, inventory = run.together(
+        lambda: checkpoint(weather.urban_masks(*shapes())),
+        lambda: checkpoint(weather.fallback_points(*shapes())),
+        lambda: _inventory(run),
+    )
     return checkpoint(weather.choose_cells(masks, fallback, inventory))
 
 
@@ -74,21 +76,28 @@ def _land_cells(run: Run) -> DataFrame:
     return checkpoint(weather.nearest_land_cells(checkpoint(centroids), ["commune"], _inventory(run)))
 
 
-def training_temperatures(
-    run: Run, levels: tuple[str, ...], wanted_zones: Callable[[], DataFrame] | None = None
-) -> DataFrame:
-    """`level, zone, ts, temp_c` of all zones, or just the wanted ones, with the communes' series repaired."""
-    chosen, zones, land = run.together(
-        lambda: _chosen_cells(run, levels),
-        lambda: lookup_side(wanted_zones()) if wanted_zones else None,
-        lambda: as_zones(_land_cells(run), COMMUNE, *CELL) if COMMUNE in levels else None,
-    )
-    if zones is not None:
-        chosen = chosen.join(zones, list(ZONE), "left_semi")
-    if land is not None:
-        doubtful = weather.zonal_mean(_grid(run), chosen.where(f"level = '{COMMUNE}' AND may_have_gaps"))
-        chosen = weather.substitute_cells(chosen, weather.needing_repair(land, doubtful, ZONE))
-    return weather.zonal_mean(_grid(run), chosen).drop("method")
+def _metered_zone_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
+    def metered_zones() -> DataFrame:
+        communes = commune_regions(run).join(metered_spellings(run), "commune", "left_semi")
+        return lookup_side(stack([as_zones(communes, level) for level in levels]).distinct())
+
+    chosen, zones = run.together(lambda: _chosen_cells(run, levels), metered_zones)
+    return chosen.join(zones, list(ZONE), "left_semi")
+
+
+def training_temperatures(run: Run, levels: tuple[str, ...], metered_only: bool = False) -> DataFrame:
+    """`level, zone, ts, temp_c` of all zones, or of those with a meter, with the communes' series repaired.
+
+    Only the months that may have gaps are averaged to find the broken series. Those then get their
+    substitute cell, so that the whole series is computed just once.
+    """
+    cells_of = _metered_zone_cells if metered_only else _chosen_cells
+    if COMMUNE not in levels:
+        return weather.zonal_mean(_grid(run), cells_of(run, levels)).drop("method")
+    chosen, land = run.together(lambda: cells_of(run, levels), lambda: as_zones(_land_cells(run), COMMUNE, *CELL))
+    doubtful = weather.zonal_mean(_grid(run), chosen.where(f"level = '{COMMUNE}' AND may_have_gaps"))
+    repaired = weather.substitute_cells(chosen, weather.needing_repair(land, doubtful, ZONE))
+    return weather.zonal_mean(_grid(run), repaired).drop("method")
 
 
 def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool = True) -> DataFrame:
@@ -104,11 +113,10 @@ def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool =
     read = years if wrap else [*years, *(year - 1 for year in years)]
     if level == REGION:
         return lagged(urban_temperatures(run, (REGION,), read).drop("method"), ZONE)
-    # Communes on one cell share its lags. They are computed once and spread by day before being handed out.
+    # Communes on one cell share its lags, so they are computed per cell and then handed out.
     cells = _centroid_cells(run)
-    lags = lagged(_grid(run, read).drop("month").join(cells, list(CELL), "left_semi"), CELL)
-    spread = lags.repartition(task_count(run.spark), *CELL, F.to_date("ts"))
-    return spread.join(cells, list(CELL)).select(*ZONE, "ts", *TEMPERATURE_INPUTS)
+    lags = lagged(weather.rows_of_cells(_grid(run, read), cells), CELL)
+    return weather.hand_out(lags, cells).select(*ZONE, "ts", *TEMPERATURE_INPUTS)
 
 
 def _store_urban_temperatures(run: Run, level: str, name: str) -> DataFrame:
@@ -144,7 +152,8 @@ def commune_centroid_temperature(
     """Store for each commune the series of the cell nearest its centroid; communes left without are reported."""
     run = Run(spark, data_dir, output_dir)
     cells = _centroid_cells(run)
-    series = _grid(run, years).join(cells, list(CELL)).selectExpr("zone AS commune", "ts", *CELL, "temp_c")
+    series = weather.hand_out(weather.rows_of_cells(_grid(run, years), cells), cells)
+    series = series.selectExpr("zone AS commune", "ts", *CELL, "temp_c")
     served = cells.join(_inventory(run).where(in_years("month", years)), list(CELL), "left_semi")
     unserved = zone_shapes(run, COMMUNE).join(served, list(ZONE), "left_anti").select("zone")
     stored, _ = run.together(

@@ -87,8 +87,8 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """How many tasks to spread work over whose cost the size of its input does not show."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(per_core * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(per_core * spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
