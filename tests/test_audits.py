@@ -61,7 +61,7 @@ def test_outlier_limits_are_inclusive(spark, flawed):
 
 def test_requested_sectors_and_regions_that_the_balance_lacks_are_reported(spark, flawed, tmp_path):
     reconciliation.balance_subsets_vs_system(spark, flawed, str(tmp_path))
-    assert dict(read_report(tmp_path, "absent_from_balance").values) == {"sector": "TRANSPORTE", "region": "SIN CÓDIGO"}
+    assert dict(read_report(tmp_path, "absent_from_balance").values) == {"sector": "Transporte", "region": "SIN CÓDIGO"}
 
 
 @pytest.mark.parametrize("match, absent", [("exact", 3), ("folded", 2), ("substring", 1)])

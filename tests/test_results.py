@@ -29,6 +29,11 @@ def test_true_lags_change_only_the_hours_after_a_gap(spark, data_dir, tmp_path):
     pd.testing.assert_series_equal(settled.total_mwh_x, settled.total_mwh_y, check_names=False)
 
 
+def test_a_year_without_weather_gives_no_hours(spark, data_dir, tmp_path):
+    assert reconstruction.reconstruct_commune_demand(spark, data_dir, str(tmp_path), [2030]).isEmpty()
+    assert read_json_report(tmp_path, "commune_hours_without_input")[0]["hours"] == 0
+
+
 def test_the_layer_carries_its_geometry_unchanged(spark, data_dir, tmp_path):
     reconstruction.region_annual_layer(spark, data_dir, str(tmp_path))
     written = spark.read.parquet(str(versions(tmp_path, "region_annual")[-1])).select("region", "geometry")

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, box, hour, read_report, rows, run_sql, versions, write_source
+from tests.support import assert_same_rows, box, hour, link_sources, read_report, rows, run_sql, versions, write_source
 from wattshed import sql
 from wattshed.operators import embedding, lags
 from wattshed.plans import weather
@@ -74,6 +74,14 @@ def test_repair_rewrites_only_affected_communes_and_can_be_repeated(spark, frame
     assert rows(weather.repair_stored_temperatures(run, table)) == once
 
 
+@pytest.mark.parametrize("kelvin", [280.0, math.nan])
+def test_no_urban_areas_and_either_nothing_to_repair_or_nothing_to_repair_from(spark, country, tmp_path, kelvin):
+    bare = link_sources(country, tmp_path, "urban_layer", "weather_grid")
+    write_source(tmp_path, "urban_layer", [])
+    write_source(tmp_path, "weather_grid", [(ts, -33.0, -70.0, kelvin) for ts in HOURS])
+    assert_same_rows(weather.temperature_lags(spark, bare), run_sql(bare, sql.statement("temperature_lags")))
+
+
 def test_daily_means_of_a_chosen_period_and_commune(spark, country):
     days = rows(weather.daily_commune_temperature(spark, country, "2024-01-01 10:00", "2024-03-01 00:00", ["VALLE"]))
     assert len(days) == 61

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.domain import BOTH_LEVELS, COMMUNE, LOAD_PARAMETERS, REGION, SHARE_INPUTS, TARGET_YEARS, per_sector
+from wattshed.domain import BOTH_LEVELS, COMMUNE, LOAD_PARAMETERS, REGION, SHARE_INPUTS, TARGET_YEARS, ZONE, per_sector
 from wattshed.functions.geometry import point_count
 from wattshed.functions.numbers import convert_energy, percent_of
 from wattshed.models.network import TrainingConfig
@@ -68,8 +68,8 @@ def _model_inputs(run: Run, level: str, years: Sequence[int], wrap_lags: bool =
     return features.with_model_inputs(lags, zone_months, holidays)
 
 
-def _hourly_demand(inputs: DataFrame, model: ShapeModel, level: str) -> DataFrame:
-    return split_by_removal(inputs, model).selectExpr(f"zone AS {level}", "ts", *ENERGY_COLUMNS)
+def _hourly_demand(inputs: DataFrame, model: ShapeModel, level: str, *keep: str) -> DataFrame:
+    return split_by_removal(inputs, model).selectExpr(f"zone AS {level}", "ts", *keep, *ENERGY_COLUMNS)
 
 
 def _supplied_hourly_demand(run: Run, level: str, years: Sequence[int]) -> DataFrame:
@@ -79,11 +79,12 @@ def _supplied_hourly_demand(run: Run, level: str, years: Sequence[int]) -> DataF
 def _stored_hourly_demand(run: Run, level: str, years: Sequence[int], wrap_lags: bool = True) -> DataFrame:
     """Write the hourly series, and note how many of its hours lack an input."""
     inputs, model = run.together(lambda: _model_inputs(run, level, years, wrap_lags), lambda: supplied_model(run))
+    attributes = ["region"] if level == COMMUNE else []
+    if attributes:
+        inputs = inputs.join(as_zones(commune_regions(run), level, *attributes), list(ZONE), "left")
     gaps = Observation()
-    hours = _hourly_demand(features.count_missing_inputs(inputs, gaps, ["temperatures", "shares"]), model, level)
-    if level == COMMUNE:
-        hours = hours.join(commune_regions(run), "commune", "left").select("commune", "ts", "region", *ENERGY_COLUMNS)
-    stored = run.save(f"{level}_hourly", hours)
+    counted = features.count_missing_inputs(inputs, gaps, ["temperatures", "shares"])
+    stored = run.save(f"{level}_hourly", _hourly_demand(counted, model, level, *attributes))
     run.note(f"{level}_hours_without_input", gaps.get)
     return stored
 
