@@ -94,9 +94,8 @@ class CountedCorpus:
 
 def count_ngrams(texts: DataFrame, order: int) -> CountedCorpus:
     """Count all n-grams up to `order` in the rows of `texts` (`doc_id`, `text`, `trains`) that train."""
-    blocks, figures = stage_measuring(
-        texts.mapInArrow(_blocks, _BLOCKS), all="sum(n_tokens)", tokens="sum(train_tokens)", documents="sum(train_docs)"
-    )
+    sums = {"all": "sum(n_tokens)", "tokens": "sum(train_tokens)", "documents": "sum(train_docs)"}
+    blocks, figures = stage_measuring(texts.mapInArrow(_blocks, _BLOCKS), gather=False, **sums)
     ranges = math.ceil((figures["all"] or 1) / RANGE_ENTRIES)
     # One order after the other, so that only one set of requests is on disk at a time.
     replies, types = zip(*(_look_up(blocks, n, ranges) for n in range(1, order + 1)))

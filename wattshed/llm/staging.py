@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,16 +17,32 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row can hold megabytes, so the writer checks the size of a row group from its first row on.
 _WRITE_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
 
+# A query that reads less than the first size per core is small, and each file of its result stands for the second.
+_SMALL_BYTES_PER_CORE = 16 << 20
+_BYTES_PER_FILE = 256 << 10
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle space when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    """Have Spark free a query's shuffle space when it ends, unless the session has its own choice."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the result of a small query, which would otherwise leave a tiny file per shuffle partition."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size > cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(min(cores, math.ceil((size + 1) / _BYTES_PER_FILE)))
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -34,16 +51,20 @@ def stage(rows: DataFrame) -> DataFrame:
     The result has a measured size, so Spark broadcasts it in a join only while it is below
     `spark.sql.autoBroadcastJoinThreshold`, and shuffles it beyond.
     """
-    spark = rows.sparkSession
+    return stage_measuring(rows)[0]
+
+
+def stage_measuring(rows: DataFrame, /, gather: bool = True, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `stage`, with named SQL aggregates of the rows taken on the way.
+
+    Without `gather`, each task writes its own rows. That is for rows that a repeated task might make differently.
+    """
+    spark, figures = rows.sparkSession, Observation()
+    rows = _in_few_files(rows) if gather else rows
+    if aggregates:
+        rows = rows.observe(figures, *(F.expr(text).alias(name) for name, text in aggregates.items()))
     folder = f"{shared_folder(spark)}/wattshed-{uuid.uuid4().hex}"
     Files(spark, folder).make_scratch(folder)
     with _releasing_shuffles(spark):
         rows.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-def stage_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `stage`, with named SQL aggregates of the rows taken on the way."""
-    figures = Observation()
-    staged = stage(rows.observe(figures, *(F.expr(text).alias(name) for name, text in aggregates.items())))
-    return staged, figures.get
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows"), figures.get if aggregates else {}
