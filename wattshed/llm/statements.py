@@ -8,7 +8,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), i -> array_to_string(words[i:i + 4], ' ')
+        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
     )) AS shingle
     FROM worded
     WHERE len(words) > 0
@@ -36,7 +36,8 @@ NEAR_DUPLICATE_EMBEDDINGS = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x != 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
 ), links AS (
     SELECT a.vec_id AS one, b.vec_id AS other
     FROM usable a JOIN usable b ON a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
