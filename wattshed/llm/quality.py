@@ -29,10 +29,10 @@ class Training:
     grades: int = 3
     max_rows: int = 20_000
     feature_bits: int = 20
-    steps: int = 1500
+    steps: int = 1000
     batch_rows: int = 64
-    learning_rate: float = 4.0
-    l1_penalty: float = 2e-5
+    learning_rate: float = 30.0
+    l1_penalty: float = 3e-6
     seed: int = 0
 
 
@@ -157,31 +157,42 @@ def _examples(batches: Iterable[pa.RecordBatch], slot_count: int) -> Iterator[pa
         yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], "slots": slots, "values": values})
 
 
+def _relevance(examples: pa.RecordBatch, grades: int, slot_count: int) -> np.ndarray:
+    """For each feature, from 0 to 1: how far its documents lean to one side of some threshold, if they are many."""
+    by_grade = [examples["slots"].filter(pc.equal(examples["grade"], grade)) for grade in range(grades)]
+    below = np.cumsum([np.bincount(slots.flatten().to_numpy(), minlength=slot_count) for slots in by_grade], axis=0)
+    expected = np.cumsum([len(slots) for slots in by_grade])[:, None] / len(examples) * below[-1]
+    return np.abs(below - expected).max(axis=0) / (below[-1] + 3)
+
+
 def _fit(examples: pa.Table, training: Training) -> OrdinalModel:
     """Regularised dual averaging with AdaGrad steps (Duchi et al., 2011), whose L1 term zeroes chance words.
 
-    The thresholds stay ordered because each is the one before plus the softplus of a free parameter.
+    Features are scaled by their relevance, as in the adaptive lasso, so that a rare but telling word is
+    learned before common ones can explain its documents away. The thresholds stay ordered because each is the
+    one before plus the softplus of a free parameter.
     """
     slot_count, gaps = 1 << training.feature_bits, np.zeros(training.grades - 1)
     if not len(examples):
         return OrdinalModel(np.zeros(slot_count, np.float32), gaps - np.inf)
+    examples, random = examples.combine_chunks().to_batches()[0], np.random.default_rng(training.seed)
+    scales = _relevance(examples, training.grades, slot_count)
     sums, squares, gap_squares = np.zeros(slot_count), np.zeros(slot_count), np.zeros_like(gaps)
 
     def weights(slots: np.ndarray | slice, step: int) -> np.ndarray:
         excess = np.maximum(np.abs(sums[slots]) - training.l1_penalty * training.batch_rows * step, 0)
-        return -training.learning_rate * np.sign(sums[slots]) * excess / np.sqrt(squares[slots] + 0.1)
+        return -training.learning_rate * scales[slots] * np.sign(sums[slots]) * excess / np.sqrt(squares[slots] + 0.1)
 
     def thresholds() -> np.ndarray:
         return np.cumsum(np.append(gaps[0], np.logaddexp(0, gaps[1:]) + 1e-6))
 
-    examples, random = examples.combine_chunks().to_batches()[0], np.random.default_rng(training.seed)
     for step in range(training.steps):
         batch = examples.take(random.integers(0, len(examples), training.batch_rows))
         slots, places = np.unique(batch["slots"].flatten().to_numpy(), return_inverse=True)
         features = Features(batch["slots"].offsets.to_numpy(), places, batch["values"].flatten().to_numpy())
         scores = features.times(weights(slots, step))
         by_score, by_threshold = likelihood_gradients(scores, thresholds(), batch["grade"].to_numpy())
-        by_weight = np.bincount(places, by_score[owners_of(features.offsets)] * features.values, len(slots))
+        by_weight = scales[slots] * np.bincount(places, by_score[owners_of(features.offsets)] * features.values)
         sums[slots] += by_weight
         squares[slots] += by_weight**2
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(gaps[1:]))
