@@ -119,5 +119,5 @@ def _rescale(cells: DataFrame, place: int) -> DataFrame:
     """Scale the rates of each value of a dimension by its target over what they yield now."""
     cells = _with_value(cells, place)
     ratio = f"try_divide(max(target_{place}), sum(tokens * least(rate, 1)))"
-    factors = cells.groupBy("value").agg(F.expr(f"coalesce({ratio}, 1) AS factor"))
+    factors = cells.groupBy("value").agg(F.expr(f"coalesce({ratio}, sign(max(target_{place}))) AS factor"))
     return cells.join(factors, "value").withColumn("rate", F.expr("rate * factor")).drop("value", "factor")
