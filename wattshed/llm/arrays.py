@@ -13,6 +13,10 @@ SLICE_BYTES = 2 << 20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# Words of up to this many bytes are hashed all at once, eight bytes at a time.
+_SHORT_WORD = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of several texts; those of text `i` are `values[offsets[i]:offsets[i + 1]]`."""
@@ -65,6 +69,54 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that `split_words` finds, with A to Z in lower case, and each text's offsets."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " " * 8)
+    bounds = offsets_of(pc.binary_length(spaced).to_numpy())
+    data = np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1])
+    edges = np.flatnonzero(np.diff((data == 0x20) | (data - 0x09 < 5), prepend=True))
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes, words = lengths.astype(np.uint64), slice(None)
+    for done in range(0, _SHORT_WORD, 8):
+        part = eight_bytes[starts[words] + done] & _LOW_BYTES.take(lengths[words] - done, mode="clip")
+        hashes[words] = chain(hashes[words], part)
+        words = np.flatnonzero(lengths > done + 8)
+    for word in words:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def hash_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts 64-bit hashes, and the sorted hashes.
+
+    Sorting plain numbers is several times faster than `argsort`, so each hash carries its place in its low bits.
+    Only if two hashes differ in nothing but those bits does the order need mending.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low, out=tagged).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of rows that are equal in all of some non-empty columns."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(np.concatenate([[True], changes, [True]]))
+
+
+def spread_runs(values: np.ndarray, offsets: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Give each element, in its place before sorting by `order`, the value of the run that it was sorted into."""
+    spread = np.empty(len(order), values.dtype)
+    spread[order] = np.repeat(values, np.diff(offsets))
+    return spread
+
+
 def chain(prefix: np.ndarray, item: np.ndarray) -> np.ndarray:
     """The hash of a sequence from those of its prefix and its last item, through the SplitMix64 finaliser."""
     mixed = prefix * _GOLDEN_RATIO + item

@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.arrays import columns_of, to_lists
+from wattshed.llm.arrays import columns_of, hash_order, run_offsets, spread_runs, to_lists
 from wattshed.llm.inputs import plain_text
 from wattshed.llm.ngram_counts import Block, CountedCorpus, Totals, count_ngrams
+from wattshed.llm.staging import stage
 
 # Counts have at most this many bits, so each context length has this many buckets.
 COUNT_LEVELS = 64
@@ -25,6 +26,9 @@ COUNT_LEVELS = 64
 # this many halvings on, they take four bits each, so that all events add up in a histogram of bounded size.
 _NEGLIGIBLE = 15
 
+# The estimates of so many tokens stay in the processor's cache.
+_TOKENS_AT_ONCE = 16_384
+
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -59,7 +63,7 @@ def learn_weights(corpus: CountedCorpus, order: int) -> np.ndarray:
     )
     usable = np.arange(order + 1) <= np.arange(COUNT_LEVELS * (order + 1))[:, None] // COUNT_LEVELS
     weights = usable / usable.sum(axis=1, keepdims=True)
-    for bucket, row in learned.collect():
+    for bucket, row in stage(learned).collect():
         weights[bucket] = row
     return weights
 
@@ -76,39 +80,47 @@ def expectation_maximisation(estimates: np.ndarray, events: np.ndarray, toleranc
     return weights
 
 
-def _token_counts(block: Block, counts: list[np.ndarray], deleted: bool) -> Iterator[np.ndarray]:
+def _token_counts(block: Block, counts: list[np.ndarray], deleted: bool) -> list[np.ndarray]:
     """By order, the training count of the n-gram ending at each token; if `deleted`, without its own document."""
-    owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
-    for n, totals in enumerate(counts, 1):
-        places = block.ngrams(n)[1]
+    owners = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)
+    trains, by_order = np.repeat(block.trains, block.lengths), []
+    for totals, keys in zip(counts, block.ngram_keys()):
+        order, keys = hash_order(keys)
+        found = spread_runs(totals, run_offsets(keys), order)
         if deleted:
-            _, kinds, own = np.unique(owners * len(totals) + places, return_inverse=True, return_counts=True)
-            yield totals[places] - own[kinds] * block.trains[owners]
-        else:
-            yield totals[places]
+            own_runs = run_offsets(keys, owners[order])
+            found -= spread_runs(np.diff(own_runs).astype(np.int32), own_runs, order) * trains
+        by_order.append(found)
+    return by_order
 
 
-def _estimates(block: Block, counts: list[np.ndarray], totals: Totals, deleted: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's bucket, and a row per order (0 is uniform) with its maximum-likelihood estimates."""
+def _estimates(
+    block: Block, found: list[np.ndarray], totals: Totals, deleted: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one stretch of tokens after another: their buckets, and a row of estimates per order, 0 being uniform."""
     removed = block.trains * deleted
-    contexts = np.repeat(totals.tokens - removed * block.lengths, block.lengths)
-    estimates = np.full((len(counts) + 1, len(contexts)), 1 / (totals.types + 1))
-    buckets = np.zeros(len(contexts), np.int32)
-    for n, found in enumerate(_token_counts(block, counts, deleted), 1):
-        np.divide(found, np.maximum(contexts, 1), out=estimates[n])
-        np.copyto(buckets, COUNT_LEVELS * n + np.frexp(contexts)[1], where=contexts > 0)
-        contexts = block.previous(found, totals.documents - removed)
-    return buckets, estimates
+    contexts = [np.repeat(totals.tokens - removed * block.lengths, block.lengths)]
+    contexts += [block.previous(shorter, totals.documents - removed) for shorter in found[:-1]]
+    for start in range(0, len(found[0]), _TOKENS_AT_ONCE):
+        run = slice(start, start + _TOKENS_AT_ONCE)
+        buckets = np.zeros(len(found[0][run]), np.int64)
+        estimates = np.full((len(found) + 1, len(buckets)), 1 / (totals.types + 1))
+        for n, (count, context) in enumerate(zip(found, contexts), 1):
+            np.divide(count[run], np.maximum(context[run], 1), out=estimates[n])
+            np.maximum(buckets, (COUNT_LEVELS * n + np.frexp(context[run])[1]) * (context[run] > 0), out=buckets)
+        yield buckets, estimates
 
 
 def _events(block: Block, counts: list[np.ndarray], totals: Totals) -> pa.Table:
     """The histogram of a block's training tokens, each seen with its own document deleted."""
-    buckets, estimates = _estimates(block, counts, totals, deleted=True)
-    cells, largest = buckets.astype(np.int64), estimates.max(axis=0)
-    for row in estimates[::-1]:
-        cells = cells << 4 | np.rint(-np.log2(np.maximum(row / largest, 0.5**_NEGLIGIBLE))).astype(np.int64)
-    histogram = pc.value_counts(cells[np.repeat(block.trains, block.lengths)])
-    buckets, shapes = np.divmod(histogram.field("values").to_numpy(), 1 << 4 * len(estimates))
+    cells = []
+    for cell, estimates in _estimates(block, _token_counts(block, counts, deleted=True), totals, deleted=True):
+        ratios = np.maximum(estimates / estimates.max(axis=0), 0.5**_NEGLIGIBLE, dtype=np.float32)
+        for halvings in np.rint(-np.log2(ratios[::-1])).astype(np.int64):
+            cell = cell << 4 | halvings
+        cells.append(cell)
+    histogram = pc.value_counts(np.concatenate(cells)[np.repeat(block.trains, block.lengths)])
+    buckets, shapes = np.divmod(histogram.field("values").to_numpy(), 16 ** (len(counts) + 1))
     return pa.table({"bucket": buckets, "shape": shapes, "events": histogram.field("counts")})
 
 
@@ -122,9 +134,9 @@ def _maximise(cells: pa.Table, order: int) -> pa.Table:
 
 
 def _scores(block: Block, counts: list[np.ndarray], totals: Totals, weights: np.ndarray) -> pa.Table:
-    buckets, estimates = _estimates(block, counts, totals, deleted=False)
-    mixed = sum(row * weight[buckets] for row, weight in zip(estimates, weights.T))
-    unigrams = counts[0][block.ngrams(1)[1]]
+    found = _token_counts(block, counts, deleted=False)
+    stretches, unigrams = _estimates(block, found, totals, deleted=False), found[0]
+    mixed = np.concatenate([(estimates * weights.T.take(buckets, axis=1)).sum(axis=0) for buckets, estimates in stretches])
     additive = (unigrams + 0.5) / (totals.tokens + 0.5 * (totals.types + 1))
     return pa.table(
         {

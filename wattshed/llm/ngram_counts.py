@@ -10,6 +10,7 @@ requests in step when a task is run again.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,16 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from wattshed.llm.arrays import chain, columns_of, hash_strings, offsets_of, split_words, text_slices
+from wattshed.llm.arrays import (
+    chain,
+    columns_of,
+    hash_order,
+    hash_words,
+    offsets_of,
+    run_offsets,
+    spread_runs,
+    text_slices,
+)
 from wattshed.llm.staging import stage_measuring
 from wattshed.operators.joins import stack
 
@@ -28,9 +38,9 @@ BLOCK_BYTES = 6 << 20
 # Requested n-grams that one range of hashes holds at most, on average.
 RANGE_ENTRIES = 1_000_000
 
-# No word is white space, so these cannot be mistaken for one.
-_END = "\n"
-_START_KEY = np.uint64(1)
+# What stands in for a word's hash before a document's first word and after its last.
+_START = np.uint64(1)
+_END = np.uint64(2)
 
 _BLOCKS = (
     "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, vocabulary binary, tokens binary, "
@@ -55,8 +65,8 @@ class Block:
         lists = (row[name][0].values.to_numpy(zero_copy_only=False) for name in ("doc_ids", "trains", "lengths"))
         self.doc_ids, self.trains, self.lengths = lists
         self.starts = offsets_of(self.lengths)[:-1]
-        self._vocabulary = _unpack(row["vocabulary"][0].as_py())
-        self._tokens = _unpack(row["tokens"][0].as_py()).astype(np.int32)
+        vocabulary = np.cumsum(_unpack(row["vocabulary"][0].as_py()))
+        self._words = vocabulary[_unpack(row["tokens"][0].as_py()).view(np.int64)]
 
     def previous(self, values: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
         """For each token, the value of the one before it in its document."""
@@ -64,13 +74,12 @@ class Block:
         shifted[self.starts] = at_start
         return shifted
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct keys of the n-grams, and for each token the place of the one that ends with it."""
-        keys = words = self._vocabulary[self._tokens]
-        for _ in range(n - 1):
-            keys = chain(self.previous(keys, _START_KEY), words)
-        distinct, places = np.unique(self._vocabulary if n == 1 else keys, return_inverse=True)
-        return distinct, places[self._tokens] if n == 1 else places
+    def ngram_keys(self) -> Iterator[np.ndarray]:
+        """For `n` from 1 on, the key of the n-gram that ends with each token."""
+        keys = self._words
+        while True:
+            yield keys
+            keys = chain(self.previous(keys, _START), self._words)
 
 
 @dataclass(frozen=True)
@@ -82,7 +91,7 @@ class CountedCorpus:
     totals: Totals
 
     def map_blocks(self, function: Callable[[Block, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
-        """Apply `function` to each block and, by rising `n`, the counts of the keys that `Block.ngrams` gives."""
+        """Apply `function` to each block and, by rising `n`, the counts of its distinct n-grams in key order."""
 
         def unpacked(row: pa.Table, replies: pa.Table) -> pa.Table:
             replies = replies.sort_by("range")
@@ -116,6 +125,11 @@ def _pack(numbers: np.ndarray) -> bytes:
     return bytes([len(planes)]) + zstandard.compress(planes.tobytes(), 1)
 
 
+def _pack_steps(keys: np.ndarray) -> bytes:
+    """Mostly sorted keys as the steps from one to the next, which a cumulative sum undoes."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
 def _unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     numbers = np.zeros((planes.shape[1], 8), np.uint8)
@@ -130,18 +144,22 @@ def _unpack_all(column: pa.ChunkedArray) -> list[np.ndarray]:
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(text_slices(batches, BLOCK_BYTES)):
-        words = split_words(pc.ascii_lower(batch["text"]))
-        coded = words.values.dictionary_encode()
-        vocabulary = hash_strings(pa.concat_arrays([coded.dictionary, pa.array([_END], coded.dictionary.type)]))
-        tokens = np.insert(coded.indices.to_numpy(), words.offsets[1:], len(vocabulary) - 1)
+        hashes, offsets = hash_words(batch["text"])
+        order, words = hash_order(np.insert(hashes, offsets[1:], _END))
+        runs = run_offsets(words)
+        # Frequent words get small numbers, and equally frequent ones stay sorted, so both arrays compress well.
+        by_frequency = np.argsort(~np.minimum(np.diff(runs), 0xFFFF).astype(np.uint16), kind="stable")
+        numbers = np.empty(len(by_frequency), np.uint32)
+        numbers[by_frequency] = np.arange(len(by_frequency))
+        vocabulary, tokens = words[runs[by_frequency]], spread_runs(numbers, runs, order)
         doc_ids, trains = columns_of(batch, "doc_id", "trains")
-        lengths = np.diff(words.offsets) + 1
+        lengths = np.diff(offsets) + 1
         row = {
             "block": TaskContext.get().partitionId() << 32 | number,
             "doc_ids": doc_ids,
             "trains": trains,
             "lengths": lengths,
-            "vocabulary": _pack(vocabulary),
+            "vocabulary": _pack_steps(vocabulary),
             "tokens": _pack(tokens),
             "n_tokens": len(tokens),
             "train_tokens": lengths[trains].sum(),
@@ -151,18 +169,19 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _requests(batches: Iterable[pa.RecordBatch], n: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Per block and range, its distinct keys as steps from one to the next, and how often it trains on each."""
+    """Per block and range, its distinct keys and how often it trains on each."""
     for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
         block = Block(row)
-        keys, places = block.ngrams(n)
-        counts = np.bincount(places[np.repeat(block.trains, block.lengths)], minlength=len(keys))
+        order, keys = hash_order(next(islice(block.ngram_keys(), n - 1, None)))
+        runs = run_offsets(keys)
+        keys, counts = keys[runs[:-1]], np.diff(offsets_of(np.repeat(block.trains, block.lengths)[order])[runs])
         range_of_key = ((keys >> 32) * ranges >> 32).view(np.int64)
-        starts = np.flatnonzero(np.diff(range_of_key, prepend=-1))
+        starts = run_offsets(range_of_key)[:-1]
         yield pa.record_batch(
             {
                 "block": pa.repeat(row["block"][0], len(starts)),
                 "range": range_of_key[starts],
-                "key_steps": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts[1:])],
+                "key_steps": [_pack_steps(part) for part in np.split(keys, starts[1:])],
                 "counts": [_pack(part) for part in np.split(counts, starts[1:])],
             }
         )
@@ -171,9 +190,10 @@ def _requests(batches: Iterable[pa.RecordBatch], n: int, ranges: int) -> Iterato
 def _replies(requests: pa.Table, n: int) -> pa.Table:
     """Add up one range of keys over all blocks, and tell each block the totals of the keys it sent."""
     keys = [np.cumsum(steps) for steps in _unpack_all(requests["key_steps"])]
-    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.bincount(places, np.concatenate(_unpack_all(requests["counts"]))).astype(np.int64)
-    answers = np.split(totals[places], offsets_of([len(part) for part in keys])[1:-1])
+    order, ordered = hash_order(np.concatenate(keys))
+    runs = run_offsets(ordered)
+    totals = np.diff(offsets_of(np.concatenate(_unpack_all(requests["counts"]))[order])[runs])
+    answers = np.split(spread_runs(totals, runs, order), offsets_of([len(part) for part in keys])[1:-1])
     return pa.table(
         {
             "block": requests["block"],

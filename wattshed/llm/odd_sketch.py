@@ -6,9 +6,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from wattshed.llm.arrays import chain, hash_strings, split_words
+from wattshed.llm.arrays import chain, hash_words
 
 # So many shingles times the samples stay in the processor's cache.
 _SHINGLES_AT_ONCE = 512
@@ -59,14 +58,14 @@ class Sketcher:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than a shingle has make one."""
-        words = split_words(pc.ascii_lower(texts))
-        hashes, lengths = hash_strings(words.values), np.diff(words.offsets)
-        words_left = np.repeat(words.offsets[1:], lengths) - np.arange(len(hashes))
+        hashes, offsets = hash_words(texts)
+        lengths = np.diff(offsets)
+        words_left = np.repeat(offsets[1:], lengths) - np.arange(len(hashes))
         shingles = hashes.copy()
         for step in range(1, self.shingle_words):
             np.copyto(shingles[:-step], chain(shingles[:-step], hashes[step:]), where=words_left[:-step] > step)
         counts = np.maximum(lengths - self.shingle_words + 1, lengths > 0)
-        ordered = (np.sort(shingles[start : start + count]) for start, count in zip(words.offsets, counts))
+        ordered = (np.sort(shingles[start : start + count]) for start, count in zip(offsets, counts))
         return [np.append(run[:1], run[1:][run[1:] != run[:-1]]) for run in ordered]
 
     def minhashes(self, sets: list[np.ndarray]) -> np.ndarray:
