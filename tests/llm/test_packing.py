@@ -47,7 +47,7 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
 
 
 def test_a_full_cache_changes_no_id(tokenizer, encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
+    monkeypatch.setattr(tokenizing, "CACHE_WORDS", 400)
     for seed in (1, 2, 1, 3):
         text = " ".join(words(300, seed))
         assert encoded(encoder, [text]) == [ids_of(tokenizer, text)]

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working on text takes some ten times its size, so batches are cut into slices of about this many bytes.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,6 +35,12 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def ranges_from(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs whose sizes add up to at most `limit`; a larger item stands alone."""
     offsets, start = offsets_of(sizes), 0
@@ -69,22 +75,38 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
 
 
+class WordSpans:
+    """The words that `split_words` finds, as `starts` and `lengths` in the texts' bytes, without copying them out."""
+
+    def __init__(self, texts: pa.Array):
+        spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * 8)
+        bounds = offsets_of(pc.binary_length(spaced).to_numpy())
+        self.data = np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1])
+        edges = np.flatnonzero(np.diff((self.data == 0x20) | (self.data - 0x09 < 5), prepend=True))
+        self.starts, self.lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        self.offsets = np.searchsorted(self.starts, bounds)
+
+    def spelled(self, words: np.ndarray) -> list[str]:
+        """Some of the words, by their places."""
+        data, spans = memoryview(self.data), zip(self.starts[words].tolist(), self.lengths[words].tolist())
+        return [str(data[start : start + length], "utf-8") for start, length in spans]
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        hashes, words = self.lengths.astype(np.uint64), slice(None)
+        for done in range(0, _SHORT_WORD, 8):
+            part = eight_bytes[self.starts[words] + done] & _LOW_BYTES.take(self.lengths[words] - done, mode="clip")
+            hashes[words] = chain(hashes[words], part)
+            words = np.flatnonzero(self.lengths > done + 8)
+        hashes[words] = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in self.spelled(words)), np.uint64)
+        return hashes
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word that `split_words` finds, with A to Z in lower case, and each text's offsets."""
-    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " " * 8)
-    bounds = offsets_of(pc.binary_length(spaced).to_numpy())
-    data = np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1])
-    edges = np.flatnonzero(np.diff((data == 0x20) | (data - 0x09 < 5), prepend=True))
-    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    hashes, words = lengths.astype(np.uint64), slice(None)
-    for done in range(0, _SHORT_WORD, 8):
-        part = eight_bytes[starts[words] + done] & _LOW_BYTES.take(lengths[words] - done, mode="clip")
-        hashes[words] = chain(hashes[words], part)
-        words = np.flatnonzero(lengths > done + 8)
-    for word in words:
-        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return hashes, np.searchsorted(starts, bounds)
+    """A hash of each word with A to Z in lower case, and the offsets at which those of each text lie."""
+    words = WordSpans(pc.ascii_lower(texts))
+    return words.hashes(), words.offsets
 
 
 def hash_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,15 +1,18 @@
 """Token ids of many texts, encoding each distinct word only once per task."""
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wattshed.llm.arrays import offsets_of, split_words
+from wattshed.llm.arrays import WordSpans, offsets_of, ranges_from
 
-# Past this size the cache keeps its older half, which holds the frequent words.
-CACHE_BYTES = 48 << 20
+# The cache starts afresh when it holds more words or more ids than this. Its table has two slots per word.
+CACHE_WORDS = 1 << 21
+CACHE_IDS = 12 << 20
 
+_WORDS_AT_ONCE = 1 << 15
 _WORDS_PER_CALL = 2048
 _PROBE = " It's  a\ttest:\n\ne\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x 12 34 . . ΟΔΟΣ 漢 字\r\n"
 
@@ -18,40 +21,59 @@ class WordEncoder:
     """Gives the ids that `Tokenizer.encode` gives without special tokens.
 
     A tokenizer that drops white space treats each word alike wherever it stands, and text repeats its
-    words so much that a cache saves nine tenths of the time. Any other tokenizer gets the texts whole.
+    words so much that a cache, keyed by a 64-bit hash, saves nine tenths of the time. Any other tokenizer
+    gets the texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-        self._by_word = self._encode_words(_PROBE.split()).flatten().to_pylist() == self._encode_text(_PROBE)
+        self._keys = np.zeros(2 * (CACHE_WORDS + _WORDS_AT_ONCE), np.uint64)
+        self._spans = np.zeros((len(self._keys), 2), np.int32)
+        self._ids, self._cached = array("I"), 0
+        self._by_word = self._encode_words(_PROBE.split())[0] == self._encode_text(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the offsets at which those of each text lie."""
         if not self._by_word:
-            ids = pa.array(map(self._encode_text, texts.to_pylist()), self._ids.type)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = split_words(texts.cast(pa.string()))
-        ids = self._look_up(words.values)
-        return ids.flatten().to_numpy(), offsets_of(pc.list_value_length(ids).to_numpy())[words.offsets]
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        unseen = (self._words[at : at + _WORDS_PER_CALL] for at in range(known, len(self._words), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *(self._encode_words(part.to_pylist()) for part in unseen)])
-        return self._ids.take(coded.indices[known:])
+            whole = pa.array(map(self._encode_text, texts.to_pylist()), pa.large_list(pa.uint32()))
+            return whole.flatten().to_numpy(), whole.offsets.to_numpy()
+        words, ids, counts = WordSpans(texts), [np.empty(0, np.uint32)], [np.empty(0, np.int32)]
+        hashes = np.maximum(words.hashes(), 1)
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            slots, unseen = self._claim_slots(hashes[first : first + _WORDS_AT_ONCE])
+            for start in range(0, len(unseen), _WORDS_PER_CALL):
+                some = unseen[start : start + _WORDS_PER_CALL]
+                self._store(slots[some], words.spelled(first + some))
+            starts, lengths = self._spans.take(slots, axis=0).T
+            ids.append(np.frombuffer(self._ids, np.uint32)[ranges_from(starts, lengths)])
+            counts.append(lengths)
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))[words.offsets]
+
+    def _claim_slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's slot, by linear probing, and the place of one occurrence of each word that had none."""
+        if self._cached > CACHE_WORDS or len(self._ids) > CACHE_IDS:
+            self._keys[:], self._ids, self._cached = 0, array("I"), 0
+        slots, unseen = (hashes % len(self._keys)).view(np.int64), [np.empty(0, np.int64)]
+        pending = np.flatnonzero(self._keys[slots] != hashes)
+        while len(pending):
+            free = pending[self._keys[slots[pending]] == 0]
+            unseen.append(free[np.unique(slots[free], return_index=True)[1]])
+            self._keys[slots[unseen[-1]]] = hashes[unseen[-1]]
+            pending = pending[self._keys[slots[pending]] != hashes[pending]]
+            slots[pending] = (slots[pending] + 1) % len(self._keys)
+        return slots, np.concatenate(unseen)
+
+    def _store(self, slots: np.ndarray, words: list[str]) -> None:
+        ids, offsets = self._encode_words(words)
+        self._spans[slots] = np.column_stack([len(self._ids) + offsets[:-1], np.diff(offsets)])
+        self._ids.extend(ids)
+        self._cached += len(words)
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+        return encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
