@@ -24,6 +24,9 @@ from wattshed.sources.tables import Table
 
 MASK = "[SECRET]"
 
+# Up to this many unseen blobs are picked out by a broadcast, so that no other text is shuffled.
+FEW_BLOBS = 100_000
+
 _LEDGER = "blob_id binary, rule_versions array<string>, findings array<struct<rule_version string, start int, end int>>"
 _FINDINGS = pa.list_(pa.struct({"rule_version": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -132,8 +135,10 @@ def update_ledger(versions: DataFrame, ledger_path: str | None, rules: Sequence[
     if not figures["blobs"]:
         return ledger
 
+    if figures["blobs"] <= FEW_BLOBS:
+        blobs = blobs.join(F.broadcast(due.select("blob_id")), "blob_id", "left_semi")
     # Each task sends one text per blob, however many paths share it.
-    contents = blobs.join(due, "blob_id").dropDuplicates(["blob_id"])
+    contents = blobs.dropDuplicates(["blob_id"]).join(due, "blob_id")
     entries = contents.mapInArrow(lambda batches: _scan(batches, rules), schema)
     if table is None:
         return stage(entries)
