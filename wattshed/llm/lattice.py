@@ -12,8 +12,8 @@ ROOTS = np.array(
     + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0]
 )
 
-# Unrelated vectors that a cell should hold at most. Comparing with them costs about as much as one more table.
-STRANGERS_PER_CELL = 512
+# Unrelated vectors that a cell should hold at most. Up to here, comparing with them is cheaper than more tables.
+STRANGERS_PER_CELL = 2048
 
 _TRIALS = 4000
 
@@ -51,6 +51,11 @@ class LatticeHash:
     probes: int = 2
     seed: int = 0
 
+    @property
+    def visits(self) -> int:
+        """The number of cells that each vector goes to."""
+        return self.tables * (self.probes + 1)
+
     @staticmethod
     def design(vectors: int, threshold: float, miss_rate: float) -> "LatticeHash":
         """Enough blocks to keep cells small, then enough tables to miss a pair at the threshold that rarely."""

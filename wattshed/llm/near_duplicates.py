@@ -6,7 +6,6 @@ Last, in every bucket, whatever lies outside its largest component meets all its
 could join two components is left untried. Pairs exist only inside tasks, which emit spanning forests.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,12 +14,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.arrays import bounded_runs, columns_of, offsets_of, text_slices, to_lists, to_matrix
+from wattshed.llm.arrays import bounded_runs, columns_of, offsets_of, ranges_from, text_slices, to_lists, to_matrix
 from wattshed.llm.components import connected_components, with_component
 from wattshed.llm.inputs import identified_texts
 from wattshed.llm.odd_sketch import Sketcher, sketch_distance
 from wattshed.llm.staging import stage, stage_measuring
-from wattshed.llm.tiles import tiled
+from wattshed.llm.tiles import pack_of, tiled
 from wattshed.operators.joins import first_per_key
 from wattshed.session import small_frame
 
@@ -138,10 +137,9 @@ def _links(members: DataFrame, distinct: DataFrame, texts: DataFrame, sketcher:
     so they travel in packs of about the load of a full one.
     """
     members, figures = stage_measuring(members.selectExpr("*", "true AS hosts"), load=f"sum({_MEMBER_LOAD})")
-    packs = math.ceil((figures["load"] or 1) / TILE_LOAD)
     seats = (
         tiled(members, ["bucket"], "doc_id", TILE_LOAD, _MEMBER_LOAD)
-        .withColumn("pack", F.expr(f"if(tile = 0, pmod(bucket, {packs}), xxhash64(bucket, tile))"))
+        .withColumn("pack", pack_of("bucket", (figures["load"] or 0) // TILE_LOAD))
         .join(distinct.drop("n_shingles"), "doc_id")
     )
     screened = stage(seats.groupBy("pack").applyInArrow(lambda pack: _screen(pack, sketcher), seats.schema))
@@ -160,9 +158,7 @@ def _meetings(pack: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     first = np.searchsorted(place[hosts], place[seekers])
     counts = np.searchsorted(place[hosts], place[seekers], "right") - first
     for run in bounded_runs(counts, _PAIRS_AT_ONCE):
-        offsets = offsets_of(counts[run])
-        steps = np.arange(offsets[-1]) + np.repeat(first[run] - offsets[:-1], counts[run])
-        yield np.repeat(seekers[run], counts[run]), hosts[steps]
+        yield np.repeat(seekers[run], counts[run]), hosts[ranges_from(first[run], counts[run])]
 
 
 def _candidates(pack: pa.Table, sketcher: Sketcher) -> Iterator[tuple[np.ndarray, np.ndarray]]:

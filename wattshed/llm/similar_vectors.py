@@ -4,19 +4,22 @@ Equal vectors are first reduced to one with a count. In each cell, the vectors t
 with those at home in it, tile by tile. Pairs exist only inside tasks, which emit a row per linked vector.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.arrays import columns_of, to_lists, to_matrix, unit_rows
+from wattshed.llm.arrays import columns_of, run_offsets, to_lists, to_matrix, unit_rows
 from wattshed.llm.components import connected_components, with_component
 from wattshed.llm.inputs import identified_vectors
 from wattshed.llm.lattice import LatticeHash, probes_home
 from wattshed.llm.staging import stage, stage_measuring
-from wattshed.llm.tiles import tiled
+from wattshed.llm.tiles import pack_of, tiled
 
 TILE_ROWS = 1024
+PACK_ROWS = 4096
 
 _LINKED = "vec_id long, n_links long, partner long"
 
@@ -46,8 +49,9 @@ def similar_vector_groups(rows: DataFrame, threshold: float = 0.9, miss_rate: fl
     members = visits.selectExpr("*", "true AS seeks", f"visit % {lattice.probes + 1} = 0 AS hosts")
     linked = stage(
         tiled(members, ["cell"], "vec_id", TILE_ROWS)
-        .groupBy("cell", "tile")
-        .applyInArrow(lambda tile: _link(tile, lattice, dimensions, threshold), _LINKED)
+        .withColumn("pack", pack_of("cell", figures["vectors"] * lattice.visits // PACK_ROWS))
+        .groupBy("pack")
+        .applyInArrow(lambda pack: _link(pack, lattice, dimensions, threshold), _LINKED)
     )
 
     counts = linked.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
@@ -63,31 +67,40 @@ def similar_vector_groups(rows: DataFrame, threshold: float = 0.9, miss_rate: fl
     )
 
 
-def _link(tile: pa.Table, lattice: LatticeHash, dimensions: int, threshold: float) -> pa.Table:
-    """For each vector with links in a tile, their number and the smallest id that they lead to.
+def _link(pack: pa.Table, lattice: LatticeHash, dimensions: int, threshold: float) -> pa.Table:
+    """For each vector and each tile in which it has links, their number and the smallest id that they lead to."""
+    pack = pack.sort_by([("cell", "ascending"), ("tile", "ascending")])
+    ids, copies, visits, seeks, hosts = columns_of(pack, "vec_id", "copies", "visit", "seeks_here", "hosts_here")
+    directions = unit_rows(to_matrix(pack["embedding"], dimensions))
+    cells = to_matrix(pack["cells"], lattice.visits, np.int64).reshape(len(ids), lattice.tables, -1)
+    n_links, partners = np.zeros(len(ids), np.int64), ids.copy()
+    for start, stop in pairwise(run_offsets(*columns_of(pack, "cell", "tile")).tolist()):
+        left, right = (start + side[start:stop].nonzero()[0] for side in (seeks, hosts))
+        seekers, met = ((directions[left] @ directions[right].T >= threshold) & (left[:, None] != right)).nonzero()
+        if not len(met):
+            continue
+        left, right = _counted_here(left[seekers], right[met], ids, cells, visits[start] // cells.shape[2])
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        while (partners[left] != partners[right]).any():
+            np.minimum.at(partners, left, partners[right])
+            np.minimum.at(partners, right, partners[left])
+    return pa.table({"vec_id": ids, "n_links": n_links, "partner": partners}).filter(n_links > 0)
+
+
+def _counted_here(
+    seekers: np.ndarray, hosts: np.ndarray, ids: np.ndarray, cells: np.ndarray, table: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that count in this meeting.
 
     A pair meets in many cells but counts in one: in the first table where it meets, and there, if each
     probes the home of the other, with the smaller id as the seeker.
     """
-    ids, copies, visits, seeks, hosts = columns_of(tile, "vec_id", "copies", "visit", "seeks_here", "hosts_here")
-    directions = unit_rows(to_matrix(tile["embedding"], dimensions))
-    seekers, hosts = np.flatnonzero(seeks), np.flatnonzero(hosts)
-    left, right = np.nonzero((directions[seekers] @ directions[hosts].T >= threshold) & (seekers[:, None] != hosts))
-    left, right = seekers[left], hosts[right]
-    if len(left):
-        cells = to_matrix(tile["cells"], lattice.tables * (lattice.probes + 1), np.int64).reshape(len(ids), lattice.tables, -1)
-        own_table = visits[0] // (lattice.probes + 1)
-        for table in range(own_table):
-            first, second = cells[left, table], cells[right, table]
-            is_new = ~(probes_home(first, second) | probes_home(second, first))
-            left, right = left[is_new], right[is_new]
-        counts_here = (ids[left] < ids[right]) | ~probes_home(cells[right, own_table], cells[left, own_table])
-        left, right = left[counts_here], right[counts_here]
-
-    n_links = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))).astype(np.int64)
-    partners = ids.copy()
-    while (partners[left] != partners[right]).any():
-        np.minimum.at(partners, left, partners[right])
-        np.minimum.at(partners, right, partners[left])
-    has_links = n_links > 0
-    return pa.table({"vec_id": ids[has_links], "n_links": n_links[has_links], "partner": partners[has_links]})
+    for earlier in range(table):
+        first, second = cells[seekers, earlier], cells[hosts, earlier]
+        is_new = ~(probes_home(first, second) | probes_home(second, first))
+        seekers, hosts = seekers[is_new], hosts[is_new]
+        if not len(hosts):
+            break
+    counts = (ids[seekers] < ids[hosts]) | ~probes_home(cells[hosts, table], cells[seekers, table])
+    return seekers[counts], hosts[counts]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.staging import stage
@@ -38,3 +38,11 @@ def tiled(members: DataFrame, group: Sequence[str], member: str, capacity: int,
         "seeks AND tile - tile % host_parts = row_start AS seeks_here",
         "hosts AND tile % host_parts = host_part AS hosts_here",
     )
+
+
+def pack_of(group: str, packs: int) -> Column:
+    """A key under which tiny tiles travel together, since each call of a Python function has a fixed cost.
+
+    The first tiles of all groups, whose key `group` is a hash, share `packs` packs. Any further tile is alone.
+    """
+    return F.expr(f"if(tile = 0, pmod({group}, {max(packs, 1)}), xxhash64({group}, tile))")
