@@ -11,7 +11,7 @@ from tests.llm.support import run_statement, smallest_reachable, words
 from tests.support import assert_same_rows, rows
 from wattshed.llm import near_duplicates, queries, statements
 from wattshed.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from wattshed.llm.odd_sketch import Sketcher, sketch_distance
+from wattshed.llm.odd_sketch import Sketcher
 
 STRICT = Sketcher(threshold_percent=85)
 
@@ -33,7 +33,7 @@ def edited(base: list[str], edits: int, seed: int) -> str:
 def test_population_counts_estimate_high_similarities(shared):
     elements = np.random.default_rng(shared).integers(0, 1 << 64, (200, 1000), np.uint64)
     whole, part = (STRICT.odd_sketches(STRICT.minhashes(list(elements[:, :n]))) for n in (1000, shared))
-    estimates = STRICT.similarity(sketch_distance(whole, part))
+    estimates = STRICT.similarity(whole, part)
     assert estimates.mean() == pytest.approx(shared / 1000, abs=0.006) and estimates.std() < 0.035
 
 
@@ -41,8 +41,8 @@ def test_no_pair_at_the_threshold_fails_the_bands_or_the_sketch_test():
     elements = np.random.default_rng(0).integers(0, 1 << 64, (5000, 100), np.uint64)
     whole, part, half = (STRICT.minhashes(list(elements[:, :n])) for n in (100, 85, 45))
     assert (STRICT.band_keys(whole) == STRICT.band_keys(part)).any(axis=1).all()
-    near, far = (sketch_distance(STRICT.odd_sketches(whole), STRICT.odd_sketches(other)) for other in (part, half))
-    assert near.max() <= STRICT.max_distance < far.min()
+    near, far = (STRICT.similarity(STRICT.odd_sketches(whole), STRICT.odd_sketches(other)) for other in (part, half))
+    assert near.min() >= STRICT.min_estimate > far.max()
 
 
 def test_odd_texts_and_pairs_on_either_side_of_the_threshold(corpus, cluttered):

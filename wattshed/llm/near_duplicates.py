@@ -6,6 +6,7 @@ Last, in every bucket, whatever lies outside its largest component meets all its
 could join two components is left untried. Pairs exist only inside tasks, which emit spanning forests.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from wattshed.llm.arrays import bounded_runs, columns_of, offsets_of, ranges_from, text_slices, to_lists, to_matrix
 from wattshed.llm.components import connected_components, with_component
 from wattshed.llm.inputs import identified_texts
-from wattshed.llm.odd_sketch import Sketcher, sketch_distance
+from wattshed.llm.odd_sketch import Sketcher
 from wattshed.llm.staging import stage, stage_measuring
 from wattshed.llm.tiles import pack_of, tiled
 from wattshed.operators.joins import first_per_key
 from wattshed.session import small_frame
 
+log = logging.getLogger(__name__)
+
 # Buckets with more members than this are tried against their hub first.
 CROWDED_BUCKET = 200
 
@@ -46,6 +49,7 @@ def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> D
     A null or blank text has no shingles and no links. Long texts are shingled whole. Rows without an id are
     left out; rows that share one count once, by the largest set among them. Other columns are ignored.
     """
+    log.info("%d bands; pairs estimated at %.3f or more are verified", sketcher.band_count, sketcher.min_estimate)
     texts = identified_texts(docs)
     prints = texts.mapInArrow(lambda batches: _fingerprints(batches, sketcher), _FINGERPRINTS)
     prints = stage(first_per_key(prints, ["doc_id"], ["n_shingles DESC", "set_hash"]))
@@ -169,7 +173,7 @@ def _candidates(pack: pa.Table, sketcher: Sketcher) -> Iterator[tuple[np.ndarray
     tests = (
         lambda a, b: np.where(seeks[b], component[a] < component[b], component[a] != component[b]),
         lambda a, b: 100 * np.minimum(size[a], size[b]) >= sketcher.threshold_percent * np.maximum(size[a], size[b]),
-        lambda a, b: sketch_distance(sketches[a], sketches[b]) <= sketcher.max_distance,
+        lambda a, b: sketcher.similarity(sketches[a], sketches[b]) >= sketcher.min_estimate,
         lambda a, b: (keys[a] == keys[b]).argmax(axis=1) == band[a],
     )
     for seekers, hosts in _meetings(pack):

@@ -40,8 +40,15 @@ class Sketcher:
         return self.samples // self.band_rows
 
     @cached_property
-    def max_distance(self) -> int:
-        """The largest population count of the XOR of two sketches that a pair at the threshold still explains.
+    def estimates(self) -> np.ndarray:
+        """By population count of the XOR of two sketches, the similarity it estimates; 0 once it is saturated."""
+        bits = 64 * self.sketch_words
+        unflipped = np.maximum(1 - 2 * np.arange(bits + 1) / bits, 1e-300)
+        return np.maximum(0, 1 + bits / (4 * self.samples) * np.log(unflipped))
+
+    @cached_property
+    def min_estimate(self) -> float:
+        """The lowest estimate that a pair at the threshold still explains.
 
         Equal samples cancel in the XOR, and each differing one flips two random bits of it.
         """
@@ -54,7 +61,7 @@ class Sketcher:
         chances = (set_share == 0).astype(float)
         for _ in range(self.samples):
             chances = similarity * chances + (1 - similarity) * flip(flip(chances))
-        return int(np.searchsorted(np.cumsum(chances), 1 - self.miss_rate))
+        return self.estimates[np.searchsorted(np.cumsum(chances), 1 - self.miss_rate)]
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than a shingle has make one."""
@@ -90,12 +97,6 @@ class Sketcher:
         parity = np.bincount(places.ravel(), minlength=math.prod(shape)).reshape(shape) & 1
         return np.packbits(parity, axis=1).view(np.int64)
 
-    def similarity(self, distance: np.ndarray) -> np.ndarray:
-        """The Jaccard similarity that a population count estimates; 0 where the sketch is saturated."""
-        bits = 64 * self.sketch_words
-        return np.maximum(0, 1 + bits / (4 * self.samples) * np.log(np.maximum(1 - 2 * distance / bits, 1e-300)))
-
-
-def sketch_distance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Row by row, the number of bits in which two sketches differ."""
-    return np.bitwise_count((first ^ second).view(np.uint64)).sum(axis=1)
+    def similarity(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Row by row, the Jaccard similarity that two odd sketches estimate."""
+        return self.estimates[np.bitwise_count((first ^ second).view(np.uint64)).sum(axis=1, dtype=np.int64)]
