@@ -83,7 +83,7 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, training: Training =
             "doc_id long, grade int, slots array<int>, values array<float>",
         )
     )
-    return _fit(first_per_key(examples, ["doc_id"], ["hash(slots, values)"]).toArrow().sort_by("doc_id"), training)
+    return _fit(first_per_key(examples, ["doc_id"], ["hash(slots, values)"]).toArrow(), training)
 
 
 def grade_documents(
@@ -157,11 +157,13 @@ def _examples(batches: Iterable[pa.RecordBatch], slot_count: int) -> Iterator[pa
         yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], "slots": slots, "values": values})
 
 
-def _relevance(examples: pa.RecordBatch, grades: int, slot_count: int) -> np.ndarray:
+def _relevance(examples: pa.Table, grades: int, slot_count: int) -> np.ndarray:
     """For each feature, from 0 to 1: how far its documents lean to one side of some threshold, if they are many."""
-    by_grade = [examples["slots"].filter(pc.equal(examples["grade"], grade)) for grade in range(grades)]
-    below = np.cumsum([np.bincount(slots.flatten().to_numpy(), minlength=slot_count) for slots in by_grade], axis=0)
-    expected = np.cumsum([len(slots) for slots in by_grade])[:, None] / len(examples) * below[-1]
+    below, documents = np.zeros((grades, slot_count), np.float32), np.zeros((grades, 1), np.float32)
+    for grade, slots in zip(examples["grade"].to_numpy(), examples["slots"]):
+        below[grade:, slots.values.to_numpy()] += 1
+        documents[grade:] += 1
+    expected = documents / len(examples) * below[-1]
     return np.abs(below - expected).max(axis=0) / (below[-1] + 3)
 
 
@@ -175,8 +177,8 @@ def _fit(examples: pa.Table, training: Training) -> OrdinalModel:
     slot_count, gaps = 1 << training.feature_bits, np.zeros(training.grades - 1)
     if not len(examples):
         return OrdinalModel(np.zeros(slot_count, np.float32), gaps - np.inf)
-    examples, random = examples.combine_chunks().to_batches()[0], np.random.default_rng(training.seed)
-    scales = _relevance(examples, training.grades, slot_count)
+    scales, random = _relevance(examples, training.grades, slot_count), np.random.default_rng(training.seed)
+    by_id, (examples,) = np.argsort(examples["doc_id"]), examples.combine_chunks().to_batches()
     sums, squares, gap_squares = np.zeros(slot_count), np.zeros(slot_count), np.zeros_like(gaps)
 
     def weights(slots: np.ndarray | slice, step: int) -> np.ndarray:
@@ -187,7 +189,7 @@ def _fit(examples: pa.Table, training: Training) -> OrdinalModel:
         return np.cumsum(np.append(gaps[0], np.logaddexp(0, gaps[1:]) + 1e-6))
 
     for step in range(training.steps):
-        batch = examples.take(random.integers(0, len(examples), training.batch_rows))
+        batch = examples.take(random.choice(by_id, training.batch_rows))
         slots, places = np.unique(batch["slots"].flatten().to_numpy(), return_inverse=True)
         features = Features(batch["slots"].offsets.to_numpy(), places, batch["values"].flatten().to_numpy())
         scores = features.times(weights(slots, step))
