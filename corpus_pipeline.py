@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns they were given.
+return the columns they were given, whatever their names. Every stage reads texts whole, takes a null text as
+empty, lets nulls in other columns pass, and turns an empty table into an empty one. Ties go to the smaller id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,29 +23,43 @@ def _with_original(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labels takes for junk or toxic, and texts that are null or blank."""
+    """Drop what the model of the folder's labels takes for junk or toxic, and texts that are null or blank.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     graded = grade_documents(_with_original(docs, "text"), labelled_quality_model(spark, sf_dir))
     return graded.where("kept").select("original.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles overlap by 80 percent or more, keep that with the smallest id."""
+    """Of documents whose five-word shingles overlap by 80 percent or more, keep that with the smallest id.
+
+    Blank texts resemble nothing and stay. Rows without an id go, and one stays of rows that share an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a mask in place of each secret and `n_chars` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, repeated or not, with a mask in place of each secret and `n_chars` changed by as much."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    masked = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def sample_to_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sample whose tokens have flattened shares of sources, languages and topics."""
+    """Draw the sample whose tokens have flattened shares of sources, languages and topics.
+
+    Null is a source or language like any other, and rows that share an id share their draw.
+    """
     profiled = with_tokens_and_topic(_with_original(docs, "doc_id", "text", "source", "lang")).drop("text")
     return mix_documents(profiled).where("kept").select("original.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and return their pieces with token ids and places in sequences of 4096."""
+    """Tokenise the documents, and return their pieces with token ids and places in sequences of 4096.
+
+    An empty text is one piece that holds the end id. Rows without an id go, and repeated rows are each packed.
+    """
     return pack_documents(docs, default_tokenizer_path())
 
 
