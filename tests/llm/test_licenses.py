@@ -23,7 +23,7 @@ def words_of(text: str | None) -> list[str]:
 def brute_force(text: str | None, signatures: list[Signature]) -> list[tuple]:
     normal = " ".join(words_of(text))
     found = [
-        (first := normal.count(" ", 0, match.start()), first + len(match[0].split(" ")), place, rule.label, rule.priority)
+        (normal.count(" ", 0, match.start()), normal.count(" ", 0, match.end()) + 1, place, rule.label, rule.priority)
         for place, rule in enumerate(signatures)
         for match in re.finditer(f"(?<![^ ])(?:{rule.pattern})(?![^ ])", normal)
     ]
@@ -68,7 +68,7 @@ def test_the_most_specific_statement_wins(corpus):
 def test_overlaps_of_random_rules_are_resolved_as_by_comparing_all_pairs(corpus):
     chance = random.Random(3)
     patterns = [" ".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(25)]
-    signatures = [Signature(f"r{n}", chance.choice([1, 1, 2, 2, 3]), (text[0],), text) for n, text in enumerate(patterns)]
+    signatures = [Signature(f"r{n}", chance.choice([1, 1, 2, 2, 3]), (p[0],), p) for n, p in enumerate(patterns)]
     texts = [", ".join(chance.choices("aBcd", k=chance.randint(0, 30))) for _ in range(150)]
     found = rows(detect_licenses(corpus(texts), signatures), "doc_id", "detections")
     assert found == [(n, brute_force(text, signatures)) for n, text in enumerate(texts)]

@@ -41,7 +41,8 @@ def test_probabilities_are_those_of_plain_proportional_fitting(skewed):
 
 
 def test_the_sample_meets_all_targets_even_where_a_cell_is_used_up(skewed):
-    mixed = mix_documents(skewed, replace(TARGETED, token_fraction=0.37, tolerance=1e-4)).toPandas().fillna({"lang": "-"})
+    greedy = replace(TARGETED, token_fraction=0.37, tolerance=1e-4)
+    mixed = mix_documents(skewed, greedy).toPandas().fillna({"lang": "-"})
     assert mixed.probability.max() == 1
     for weight, tolerance in ((mixed.probability, 1e-3), (mixed.kept, 0.012)):
         share = weight * mixed.n_tokens / (0.37 * mixed.n_tokens.sum())
@@ -61,7 +62,8 @@ def test_raking_that_has_not_settled_fails(skewed):
 
 
 def test_odd_rows_pass_through_and_repeats_share_their_fate(frame, cluttered):
-    records = [(None,) * 5, (1, "a", None, 0, 0), (2, "b", "en", None, -5)] + [(n, "a", "en", 1, 9) for n in range(3, 40)] * 2
+    records = [(None,) * 5, (1, "a", None, 0, 0), (2, "b", "en", None, -5)]
+    records += [(n, "a", "en", 1, 9) for n in range(3, 40)] * 2
     docs = cluttered(frame(records, PROFILE))
     mixed = mix_documents(docs)
     assert rows(mixed.drop("probability", "kept")) == rows(docs.drop("probability", "kept"))

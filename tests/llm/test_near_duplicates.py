@@ -47,7 +47,8 @@ def test_no_pair_at_the_threshold_fails_the_bands_or_the_sketch_test():
 
 def test_odd_texts_and_pairs_on_either_side_of_the_threshold(corpus, cluttered):
     first, second, long = words(104, 1), words(104, 2), words(120_000, 3)
-    texts = [None, "", " \n\t", None, "One", "oNE\n", "É", "é", "a b", "b a", "a b c d", "a b c d e", "x " * 9, "x " * 5]
+    texts = [None, "", " \n\t", None, "One", "oNE\n", "É", "é", "a b", "b a"]
+    texts += ["a b c d", "a b c d e", "x " * 9, "x " * 5]
     texts += [" ".join(run) for run in (first, first[:89], second, second[:88], long, long[:-900], long[:50_000])]
     found = rows(near_duplicate_groups(cluttered(corpus(texts)), STRICT))
     assert found == brute_force(texts, 85)

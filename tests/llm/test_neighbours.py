@@ -55,13 +55,14 @@ def test_a_third_of_all_rows_being_copies_tie_to_the_smallest_ids(vectors):
     matrix = np.random.default_rng(2).normal(size=(600, 16))
     matrix[::3] = 3 * matrix[0]
     table = vectors(matrix.tolist())
-    found = rows(nearest_neighbours(table, table.where("vec_id IN (3, 300)"), CurveSearch(k=3)), "query_id", "rank", "vec_id")
+    found = rows(nearest_neighbours(table, table.where("vec_id IN (3, 300)"), CurveSearch(k=3)))
     assert [row[2] for row in found] == [0, 6, 9, 0, 3, 6]
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come(vectors, cluttered):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], (None, [9.0, 9.0])]
-    table = cluttered(vectors([*unusable, (7, [1.0, 2.0]), (7, [1.0, 2.0]), (8, [-3.0]), (9, [0.5, 0.25, 4.0])], "float"))
+    usable = [(7, [1.0, 2.0]), (7, [1.0, 2.0]), (8, [-3.0]), (9, [0.5, 0.25, 4.0])]
+    table = cluttered(vectors(unusable + usable, "float"))
     found = nearest_neighbours(table, table.where("vec_id < 9"))
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert rows(found) == [(7, 1, 9, 1.0), (7, 2, 8, -3.0), (8, 1, 9, -1.5), (8, 2, 7, -3.0)]

@@ -18,7 +18,7 @@ from tests.support import rows
 from wattshed.llm import packing, queries, tokenizing
 from wattshed.llm.tokenizing import WordEncoder
 
-AWKWARD = ["J̌", "ΟΔΟΣ", "İ", "it's", "<|endoftext|>", "́", "\xa0", "\x1c", "\x85", " ", "\n", "\x0b", "12", "😀"]
+AWKWARD = ["J\u030c", "ΟΔΟΣ", "it's", "<|endoftext|>", "12", *"İ\u0301\xa0\x1c\x85 \n\x0b😀"]
 
 
 @pytest.fixture(scope="module")
@@ -72,14 +72,15 @@ def test_the_tree_finds_the_tightest_sequence(case):
 
 
 def test_longer_pieces_go_first(frame):
-    pieces = frame([(n, 0, length) for n, length in enumerate([2, 3, 4, 6, 7, 8])], "doc_id long, start long, length long")
-    placed = packing.pack_pieces(pieces, shards=1, window=10)
-    assert rows(placed, "sequence_id", "offset", "length") == [(0, 0, 8), (0, 8, 2), (1, 0, 7), (1, 7, 3), (2, 0, 6), (2, 6, 4)]
+    pieces = frame([(length, 0, length) for length in (2, 3, 4, 6, 7, 8)], "doc_id long, start long, length long")
+    placed = rows(packing.pack_pieces(pieces, shards=1, window=10), "sequence_id", "offset", "length")
+    assert placed == [(0, 0, 8), (0, 8, 2), (1, 0, 7), (1, 7, 3), (2, 0, 6), (2, 6, 4)]
 
 
 def test_odd_documents_come_back_from_their_sequences(corpus, cluttered, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "DOCUMENTS_PER_SHARD", 30)
-    texts = [None, "", " ", "a " * 99, "a " * 100, " ".join(words(30_000, 0))] + [" ".join(words(n, n)) for n in range(70)]
+    texts = [None, "", " ", "a " * 99, "a " * 100, " ".join(words(30_000, 0))]
+    texts += [" ".join(words(n, n)) for n in range(70)]
     docs = cluttered(corpus([*texts, (None, "lost")]))
     packed = packing.pack_documents(docs, packing.default_tokenizer_path(), window=100)
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, window=100, pad_id=7).collect()}

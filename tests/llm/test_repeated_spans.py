@@ -59,7 +59,8 @@ def test_the_first_occurrence_stays_and_short_echoes_are_left_alone(corpus):
 def test_random_texts_with_a_passage_in_a_third_of_them(corpus):
     chance, rule = random.Random(2), SpanRule(sentences=3, min_words=8, enough_words=12)
     stock = [sentences(1, n, length) for n, length in enumerate([1, 1, 2, 3, 4, 5, 7, 13])]
-    texts = ["".join(chance.choices(stock, k=chance.randint(0, 14))) + sentences(4 * (n % 3 == 0), 99) for n in range(120)]
+    texts = ["".join(chance.choices(stock, k=chance.randint(0, 14))) for _ in range(120)]
+    texts[::3] = [text + sentences(4, 99) for text in texts[::3]]
     found = rows(remove_repeated_spans(corpus(texts).repartition(4), rule))
     assert [row[1] for row in found] == brute_force(texts, rule)
     assert all(len(text) - len(row[1]) == row[2] for text, row in zip(texts, found))
@@ -76,4 +77,5 @@ def test_odd_rows(corpus, cluttered):
 
 def test_sample_matches_brute_force(spark, data_dir):
     texts = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    assert [row[1] for row in rows(queries.documents_without_repeats(spark, data_dir))] == brute_force(texts, SpanRule())
+    found = rows(queries.documents_without_repeats(spark, data_dir))
+    assert [row[1] for row in found] == brute_force(texts, SpanRule())

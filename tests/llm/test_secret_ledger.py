@@ -31,7 +31,7 @@ def base_report(doc_id: int, text: str | None) -> tuple:
 
 def test_report_of_the_sample_and_of_awkward_texts(spark, corpus, data_dir, tmp_path):
     texts = pq.read_table(f"{data_dir}/documents.parquet")["text"].to_pylist()
-    texts += [None, "", "😀é API_KEY' = \"0123456789abcdef0", "token=secret: abcdefghijklmnop", "paſſword=abcdefghijklm"]
+    texts += [None, "", "😀é API_KEY' = \"0123456789abcdef0", "token=secret: abcdefghijklm", "paſſword=abcdefghijklm"]
     texts += ["AKIA" + "A" * 13, "AKIAKIA" + "A" * 14, "f" * 15 + " " + "f" * 16, "x " * 500_000 + "passwd:" + "z" * 12]
     corpus(texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = rows(queries.secret_report(spark, str(tmp_path)))
@@ -57,7 +57,7 @@ def test_each_further_rule_finds_its_kind(corpus):
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, frame, tmp_path):
-    digits, vowels, more_vowels = SecretRule("digits", "[0-9]+"), SecretRule("vowels", "a+"), SecretRule("vowels", "[ae]+")
+    digits, vowels = SecretRule("digits", "[0-9]+"), SecretRule("vowels", "a+")
     history = [("a.py", 1, "a 12"), ("copy.py", 1, "a 12"), ("a.py", 2, "e"), ("a.py", 3, "a 12"), (None, None, None)]
 
     def scan(versions: list[tuple], *rules: SecretRule) -> tuple[dict, int]:
@@ -71,16 +71,18 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, frame, tm
     assert scan(history * 2, digits, vowels) == (first, 6)
     history.append(("new.py", 4, "7"))
     assert scan(history, digits, vowels) == (first | {"7": [("digits", 0, 1)]}, 8)
-    found, scanned = scan(history, digits, more_vowels)
+    found, scanned = scan(history, digits, SecretRule("vowels", "[ae]+"))
     assert (found["e"], found["a 12"], scanned) == ([("vowels", 0, 1)], first["a 12"], 12)
     assert scan(history[:1], digits) == ({"a 12": [("digits", 2, 4)]}, 12)
 
 
 def test_redaction_merges_overlaps_and_touches_nothing_else(corpus, cluttered):
-    docs = cluttered(corpus(["é token=0123456789abcdef01XY, AKIA" + "Q" * 16 + ".", "clean", None, "", (None, "f" * 16)]))
+    leaky = "é token=0123456789abcdef01XY, AKIA" + "Q" * 16 + "."
+    docs = cluttered(corpus([leaky, "clean", None, "", (None, "f" * 16)]))
     redacted = redact_secrets(docs)
     assert rows(redacted.drop("text")) == rows(docs.drop("text")) and redacted.columns == docs.columns
-    assert [text for _, text in rows(redacted, "doc_id", "text")] == ["[SECRET]", "é token=[SECRET], [SECRET].", "clean", None, ""]
+    texts = [text for _, text in rows(redacted, "doc_id", "text")]
+    assert texts == ["[SECRET]", "é token=[SECRET], [SECRET].", "clean", None, ""]
     assert rows(find_secrets(redacted), "secrets", "blob_id") == [([], "extra")] * 5
 
 

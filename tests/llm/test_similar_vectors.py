@@ -51,7 +51,8 @@ def test_a_crowd_copies_and_pairs_near_the_threshold(vectors, monkeypatch):
 
 def test_odd_vectors(vectors, cluttered):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [math.inf, 0.0]]
-    usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], (11, [1.0, 1.0, 0.0]), (None, [1.0, 1.0]), (12, [-1.0])]
+    usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], (11, [1.0, 1.0, 0.0])]
+    usable += [(None, [1.0, 1.0]), (12, [-1.0])]
     found = rows(similar_vector_groups(cluttered(vectors(unusable + usable))))
     assert found[:9] == [(n, 0, n, True) for n in range(9)]
     assert found[9:] == [(9, 2, 9, True), (10, 2, 9, False), (11, 2, 9, False), (12, 0, 12, True)]

@@ -99,7 +99,7 @@ class WordSpans:
             part = eight_bytes[self.starts[words] + done] & _LOW_BYTES.take(self.lengths[words] - done, mode="clip")
             hashes[words] = chain(hashes[words], part)
             words = np.flatnonzero(self.lengths > done + 8)
-        hashes[words] = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in self.spelled(words)), np.uint64)
+        hashes[words] = hash_strings(pa.array(self.spelled(words), pa.string()))
         return hashes
 
 

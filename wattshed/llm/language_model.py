@@ -29,7 +29,10 @@ _NEGLIGIBLE = 15
 # The estimates of so many tokens stay in the processor's cache.
 _TOKENS_AT_ONCE = 16_384
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_EVENTS = "bucket long, shape long, events long"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
@@ -56,7 +59,7 @@ def learn_weights(corpus: CountedCorpus, order: int) -> np.ndarray:
     of `b` bits. A bucket that no deleted document reaches weighs its usable estimates equally.
     """
     totals = corpus.totals
-    events = corpus.map_blocks(lambda block, counts: _events(block, counts, totals), "bucket long, shape long, events long")
+    events = corpus.map_blocks(lambda block, counts: _events(block, counts, totals), _EVENTS)
     histogram = events.groupBy("bucket", "shape").agg(F.sum("events").alias("events"))
     learned = histogram.groupBy("bucket").applyInArrow(
         lambda cells: _maximise(cells, order), "bucket long, weights array<double>"
@@ -136,7 +139,7 @@ def _maximise(cells: pa.Table, order: int) -> pa.Table:
 def _scores(block: Block, counts: list[np.ndarray], totals: Totals, weights: np.ndarray) -> pa.Table:
     found = _token_counts(block, counts, deleted=False)
     stretches, unigrams = _estimates(block, found, totals, deleted=False), found[0]
-    mixed = np.concatenate([(estimates * weights.T.take(buckets, axis=1)).sum(axis=0) for buckets, estimates in stretches])
+    mixed = [(estimates * weights.T.take(buckets, axis=1)).sum(axis=0) for buckets, estimates in stretches]
     additive = (unigrams + 0.5) / (totals.tokens + 0.5 * (totals.types + 1))
     return pa.table(
         {
@@ -146,6 +149,6 @@ def _scores(block: Block, counts: list[np.ndarray], totals: Totals, weights: np.
             "n_known": np.add.reduceat(unigrams > 0, block.starts, dtype=np.int64),
             "train_tokens": np.full(len(block.starts), totals.tokens),
             "base_score": np.add.reduceat(np.log10(additive), block.starts),
-            "score": np.add.reduceat(np.log10(mixed), block.starts),
+            "score": np.add.reduceat(np.log10(np.concatenate(mixed)), block.starts),
         }
     )

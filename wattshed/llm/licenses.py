@@ -102,13 +102,15 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.explode(F.array(F.array_intersect("words", keywords))).alias("present"),
     )
-    normal = F.array_join(F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0), " ")
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    normal = F.array_join(F.regexp_extract_all(lowered, F.lit(_WORD), 0), " ")
+    due = F.filter(_rule_table(signatures), lambda rule: F.arrays_overlap(rule.keywords, "present"))
     is_gated = F.size("present") > 0
     prepared = gated.select(
         "doc_id",
         "n_words",
         F.xxhash64("text").alias("version"),
-        F.when(is_gated, F.filter(_rule_table(signatures), lambda r: F.arrays_overlap(r.keywords, "present"))).alias("due"),
+        F.when(is_gated, due).alias("due"),
         F.explode(F.array(F.when(is_gated, normal))).alias("normal"),
     )
     marked = prepared.selectExpr("*", "inline_outer(filter(due, r -> normal RLIKE r.pattern))").withColumn(

@@ -106,11 +106,11 @@ def _targets(cells: DataFrame, place: int, mixture: Mixture, budget: float) -> D
     """The tokens that each value of a dimension should contribute."""
     given = mixture.shares.get(mixture.dimensions[place])
     if given is None:
-        weight = F.pow("tokens", mixture.temperature)
+        weight = F.pow(F.sum("tokens"), mixture.temperature)
     else:
         entries = ((F.array(F.lit(value).cast("string")), F.lit(float(share))) for value, share in given.items())
         weight = F.coalesce(F.try_element_at(F.create_map(*chain.from_iterable(entries)), "value"), F.lit(0.0))
-    values = _with_value(cells, place).groupBy("value").agg(F.sum("tokens").alias("tokens")).withColumn("weight", weight)
+    values = _with_value(cells, place).groupBy("value").agg(weight.alias("weight"))
     share = F.try_divide("weight", values.select(F.sum("weight")).scalar())
     return values.select("value", (F.coalesce(share, F.lit(0.0)) * budget).alias(f"target_{place}"))
 

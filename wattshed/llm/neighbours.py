@@ -146,7 +146,8 @@ def _measured_radius(points: DataFrame, placed: DataFrame, dimensions: int, sear
     origins = placed.where("is_query").selectExpr("vec_id AS query_id", "curve", "position AS origin")
     wanted = origins.join(F.broadcast(truth), "query_id")
     found = placed.where("NOT is_query").join(F.broadcast(wanted), ["vec_id", "curve"])
-    gaps = np.sort(found.groupBy("query_id", "vec_id").agg(F.expr("min(abs(position - origin)) AS gap")).toArrow()["gap"])
+    nearest = found.groupBy("query_id", "vec_id").agg(F.expr("min(abs(position - origin)) AS gap"))
+    gaps = np.sort(nearest.toArrow()["gap"])
     radius = int(gaps[: math.ceil(search.recall * len(gaps))].max(initial=search.k + 1))
     log.info("A radius of %d rows finds %d of %d true neighbours", radius, (gaps <= radius).sum(), len(gaps))
     return radius

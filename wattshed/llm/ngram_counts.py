@@ -95,8 +95,8 @@ class CountedCorpus:
 
         def unpacked(row: pa.Table, replies: pa.Table) -> pa.Table:
             replies = replies.sort_by("range")
-            by_order = (replies.filter(pc.field("n") == n) for n in np.unique(replies["n"]))
-            return function(Block(row), [np.concatenate(_unpack_all(part["counts"])).view(np.int64) for part in by_order])
+            by_order = (_unpack_all(replies.filter(pc.field("n") == n)["counts"]) for n in np.unique(replies["n"]))
+            return function(Block(row), [np.concatenate(counts).view(np.int64) for counts in by_order])
 
         return self.blocks.groupBy("block").cogroup(self.replies.groupBy("block")).applyInArrow(unpacked, schema)
 

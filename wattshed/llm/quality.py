@@ -137,7 +137,9 @@ def text_features(texts: pa.Array, slot_count: int) -> Features:
     return Features(np.searchsorted(rows, np.arange(len(texts) + 1)), slots.astype(np.int32), values.astype(np.float32))
 
 
-def likelihood_gradients(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def likelihood_gradients(
+    scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of the summed negative log-likelihood in each score, and in each threshold."""
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     lower, upper = edges[grades], edges[grades + 1]

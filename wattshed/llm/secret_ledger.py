@@ -51,7 +51,12 @@ class SecretRule:
 
 
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
@@ -84,7 +89,7 @@ def find_secrets(versions: DataFrame, ledger_path: str | None = None, rules: Seq
     kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
     ordered = F.sort_array(F.collect_set(F.struct("start", "place", "end")))
     described = F.transform(
-        ordered, lambda found: F.struct(kinds[found.place].alias("kind"), *(found[n].alias(n) for n in ("start", "end")))
+        ordered, lambda at: F.struct(kinds[at.place].alias("kind"), at.start.alias("start"), at.end.alias("end"))
     )
     by_blob = (
         ledger.select("blob_id", F.inline("findings"))
@@ -130,7 +135,8 @@ def update_ledger(versions: DataFrame, ledger_path: str | None, rules: Sequence[
     blobs = versions.select(_blob_id(), plain_text().alias("text"))
     seen = ledger.groupBy("blob_id").agg(F.expr("flatten(collect_list(rule_versions)) AS seen"))
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.expr("coalesce(seen, array())"))
-    due = blobs.select("blob_id").distinct().join(seen, "blob_id", "left").select("blob_id", unseen.alias("rule_versions"))
+    addressed = blobs.select("blob_id").distinct()
+    due = addressed.join(seen, "blob_id", "left").select("blob_id", unseen.alias("rule_versions"))
     due, figures = stage_measuring(due.where("size(rule_versions) > 0"), blobs="count(*)")
     if not figures["blobs"]:
         return ledger

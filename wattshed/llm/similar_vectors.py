@@ -45,7 +45,8 @@ def similar_vector_groups(rows: DataFrame, threshold: float = 0.9, miss_rate: fl
         keys = np.vstack([lattice.cells(unit_rows(to_matrix(part, dimensions))) for part in parts])
         return to_lists(keys.reshape(len(keys), -1))
 
-    visits = stage(distinct.withColumn("cells", cells("embedding"))).selectExpr("*", "posexplode(cells) AS (visit, cell)")
+    hashed = stage(distinct.withColumn("cells", cells("embedding")))
+    visits = hashed.selectExpr("*", "posexplode(cells) AS (visit, cell)")
     members = visits.selectExpr("*", "true AS seeks", f"visit % {lattice.probes + 1} = 0 AS hosts")
     linked = stage(
         tiled(members, ["cell"], "vec_id", TILE_ROWS)
