@@ -14,6 +14,7 @@ from wattshed.models.per_zone import ZoneNetworks, fit_zone_networks
 from wattshed.models.scoring import ShapeModel, with_prediction
 from wattshed.models.training import fit_network
 from wattshed.operators import disaggregation, moments, scaling
+from wattshed.session import small_frame
 from wattshed.sources.readers import MissingColumnsError
 
 SMALL = TrainingConfig(hidden_units=(16, 8), learning_rate=0.01, batch_rows=16, max_passes=15, patience=5)
@@ -68,6 +69,22 @@ def test_weights_depend_neither_on_test_rows_nor_on_partitioning(frame):
     np.testing.assert_array_equal(first[0].weights, second[0].weights)
 
 
+def test_weights_depend_neither_on_cores_nor_on_session_settings(spark, frame, monkeypatch):
+    records, brief = planted(lambda a, b: a - b, {"train": 4000, "val": 100}), replace(SMALL, max_passes=3)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 77)
+    first = fit_network(frame(records, EXAMPLES), ["ts"], ["a", "b"], brief)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    second = fit_network(small_frame(other, records, EXAMPLES), ["ts"], ["a", "b"], brief)
+    np.testing.assert_array_equal(first[0].weights, second[0].weights)
+
+
+def test_a_huber_fit_that_has_not_converged_fails(frame):
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_huber(frame(planted(lambda a, b: 9 * b**3, {"train": 50}), EXAMPLES), ["a", "b"], max_passes=2)
+
+
 def test_training_without_validation_rows_is_refused(frame):
     with pytest.raises(ValueError, match="0 validation rows"):
         fit_network(frame(planted(max, {"train": 5}), EXAMPLES), ["ts"], ["a", "b"], SMALL)

@@ -17,7 +17,7 @@ from wattshed.operators.scaling import TRAIN
 
 INTERCEPT = "intercept"
 
-MAX_PASSES = 200
+MAX_PASSES = 2000
 # Fitting ends when a pass lowers the loss by less than this fraction.
 TOLERANCE = 1e-7
 
@@ -44,20 +44,23 @@ def _weighted_gram(coefficients: np.ndarray, blocks: Iterator[Block]) -> np.ndar
     return np.concatenate([[rows, loss], gram.ravel()])
 
 
-def fit_huber(examples: DataFrame, inputs: Sequence[str]) -> LinearFit:
-    """Minimise the mean Huber loss of `target` over the `train` rows. Collinear inputs are fine."""
+def fit_huber(examples: DataFrame, inputs: Sequence[str], max_passes: int = MAX_PASSES) -> LinearFit:
+    """Minimise the mean Huber loss of `target` over the `train` rows. Collinear inputs are fine.
+
+    A fit whose loss still falls after `max_passes` is an error, never a result.
+    """
     terms = [*inputs, INTERCEPT]
     train = examples.where(f"split = '{TRAIN}'").selectExpr("*", f"1D AS {INTERCEPT}")
     coefficients, previous_loss = np.zeros(len(terms)), float("inf")
     with packed_rows(train, [*terms, "target"], np.float64) as packed:
-        for _ in range(MAX_PASSES):
+        for _ in range(max_passes):
             sums = packed.sum_partitions(partial(_weighted_gram, coefficients))
             fit = LinearFit(dict(zip(terms, coefficients.tolist())), int(sums[0]), float(sums[1] / sums[0]))
             if previous_loss - fit.loss <= TOLERANCE * fit.loss:
-                break
+                return fit
             gram, previous_loss = sums[2:].reshape(len(terms), -1), fit.loss
             # Inputs of very different size, such as the zone share, must not pass for collinear.
             sizes = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
             balanced = gram[:, :-1] / np.outer(sizes, sizes)
             coefficients = np.linalg.lstsq(balanced, gram[:, -1] / sizes, rcond=_COLLINEAR)[0] / sizes
-    return fit
+    raise ArithmeticError(f"the Huber fit has not converged after {max_passes} passes")

@@ -29,12 +29,17 @@ class Layer(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """Shape of a network and the rules of its training. The defaults are those of the global model."""
+    """Shape of a network and the rules of its training. The defaults are those of the global model.
+
+    A shared network is trained as `shards` copies side by side, one task each. Like the batch size, their number
+    shapes the weights, so it is a setting and never follows the data or the cluster. Raise it for large tables.
+    """
 
     hidden_units: tuple[int, ...] = (256, 128, 64, 32)
     output_activation: str = "linear"
     learning_rate: float = 0.0005
     batch_rows: int = 512
+    shards: int = 8
     max_passes: int = 200
     patience: int = 10
     halve_rate_after: int | None = None
