@@ -10,6 +10,11 @@ from wattshed.sources.schemas import SCHEMAS, Schema, csv_separator, ddl
 
 _FORMATS = ("parquet", "csv", "json")
 
+# Sources that people type into, whose quoted CSV fields may hold line breaks. Such a file is read by one task,
+# so the other sources, which are far larger, are read line by line unless the session setting names them.
+MULTILINE_SETTING = "spark.wattshed.csv.multiLineSources"
+_MULTILINE_SOURCES = "tariff_billing,contract_sales,school_registry,energy_balance,public_holidays,ledger_corrections"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
@@ -46,6 +51,16 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return coerce_types(spark.read.parquet(path), schema, path)
 
 
+def _csv_options(separator: str, multiline: bool, encoding: str = "UTF-8") -> dict[str, str | bool]:
+    """Every field of a record is parsed, wanted or not, so that one with too few or too many fails the job."""
+    strict = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
+    return {"header": True, "sep": separator, "escape": '"', "encoding": encoding, "multiLine": multiline, **strict}
+
+
+def _is_multiline(spark: SparkSession, name: str) -> bool:
+    return name in map(str.strip, spark.conf.get(MULTILINE_SETTING, _MULTILINE_SOURCES).split(","))
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -53,13 +68,14 @@ def read_delimited(
     separator: str = ",",
     encoding: str = "UTF-8",
     by_position: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header and an optional byte-order mark.
+    """Read CSV with a header and an optional byte-order mark. A malformed record fails the job.
 
     Fields are read as text and parsed once. Columns are found by name unless `by_position` is set,
-    which gives the declared names to the first columns in order.
+    which gives the declared names to the first columns in order. Quoted line breaks need `multiline`.
     """
-    text = spark.read.csv(path, header=True, sep=separator, encoding=encoding, escape='"')
+    text = spark.read.options(**_csv_options(separator, multiline, encoding)).csv(path)
     if by_position:
         text = text.withColumnsRenamed(dict(zip(text.columns, schema)))
     return coerce_types(text, schema, path)
@@ -104,7 +120,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the raw sources from a data folder."""
     path, file_format = locate_source(spark, data_dir, name)
     if file_format == "csv":
-        return read_delimited(spark, path, SCHEMAS[name], csv_separator(name))
+        return read_delimited(spark, path, SCHEMAS[name], csv_separator(name), multiline=_is_multiline(spark, name))
     if file_format == "json":
         return read_json(spark, path, SCHEMAS[name])
     return read_parquet(spark, path, SCHEMAS[name])
@@ -113,10 +129,15 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_source(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the files of a source as they arrive. A single file is a stream with one delivery."""
     path, file_format = locate_source(spark, data_dir, name)
-    if not Files(spark, path).is_folder(path):
+    files = Files(spark, path)
+    if not (is_folder := files.is_folder(path)):
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{data_dir}/{{{name}.{file_format}}}"
-    reader = spark.readStream.format(file_format).schema(ddl(SCHEMAS[name]))
-    if file_format == "csv":
-        reader = reader.options(header=True, sep=csv_separator(name), escape='"', enforceSchema=False)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    reader = spark.readStream.format(file_format).option("maxFilesPerTrigger", files_per_batch)
+    if file_format != "csv":
+        return reader.schema(ddl(SCHEMAS[name])).option("mode", "FAILFAST").load(path)
+    options = _csv_options(csv_separator(name), _is_multiline(spark, name))
+    # The header of the first delivery names the columns; before there is one, the declared names stand in.
+    is_empty = is_folder and not files.children(path)
+    header = ddl(dict.fromkeys(SCHEMAS[name], "string")) if is_empty else spark.read.options(**options).csv(path).schema
+    return coerce_types(reader.options(**options).schema(header).load(path), SCHEMAS[name], path)
