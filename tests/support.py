@@ -57,7 +57,7 @@ def link_sources(data_dir: str, folder: Path, *without: str) -> str:
 
 
 def versions(output_dir: Path, table: str) -> list[Path]:
-    return sorted((output_dir / table).glob("version=*"))
+    return sorted((output_dir / table).glob("_versions/version=*"))
 
 
 def read_report(output_dir: Path, name: str) -> pd.DataFrame:

@@ -5,8 +5,9 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support import box, hour, read_json_report, read_report, rows, versions
+from tests.support import box, hour, month, read_json_report, read_report, rows, versions
 from wattshed import cli
 from wattshed.plans import demand, territory, validation
 from wattshed.sources import readers
@@ -14,6 +15,7 @@ from wattshed.sources.convert import convert_csv_folder
 from wattshed.sources.database import CatalogDatabase, publish_table
 from wattshed.sources.manifest import Dataset, file_manifest, fingerprint
 from wattshed.sources.tables import MAX_DELTAS, Table
+from wattshed.streaming import totals
 
 PAIRS = "k int, v string"
 
@@ -45,6 +47,40 @@ def test_readings_as_csv_and_communes_as_json(spark, tmp_path):
     assert rows(measured, "commune", "lon") == [("OREL", pytest.approx(-69.5))]
 
 
+def test_batch_and_stream_read_the_same_awkward_csv(spark, tmp_path):
+    lines = [
+        "\N{BYTE ORDER MARK}mes;anio;region;comuna;tipo_clientes;remark;energia_kwh",
+        "1;2020.0;Norte;Orel;Residencial;;1000",
+        '1;2020;Norte;Orel;Residencial;"read\ntwice";2000',
+    ]
+    (tmp_path / "tariff_billing.csv").mkdir()
+    assert totals.stream_tariff_ledger(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    (tmp_path / "tariff_billing.csv" / "first.csv").write_text("\n".join(lines), "utf-8")
+    batch = readers.read_source(spark, str(tmp_path), "tariff_billing")
+    assert rows(batch, "anio", "mes", "energia_kwh") == [(2020, 1, 1000), (2020, 1, 2000)]
+    streamed = totals.stream_tariff_ledger(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows(streamed, "month", "row_count", "mwh_r") == [(month(2020, 1), 2, 3)]
+
+
+def test_a_malformed_record_fails_the_job_whichever_columns_it_reads(spark, tmp_path):
+    text = 'barra_id,comuna,valid_time,demanda_mwh\n1,"Orel\nSur",2024-01-01 00:00:00,2'
+    (tmp_path / "commune_demand.csv").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        rows(readers.read_source(spark, str(tmp_path), "commune_demand"), "barra_id")
+    tolerant = spark.newSession()
+    tolerant.conf.set(readers.MULTILINE_SETTING, "commune_demand")
+    assert rows(readers.read_source(tolerant, str(tmp_path), "commune_demand")) == [(1, hour(0), "Orel\nSur", 2)]
+
+
+def test_a_plain_read_never_mixes_versions(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for value in ("old", "new"):
+        table.replace(frame([(1, value)], PAIRS))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+    assert rows(spark.read.parquet(table.folder())) == [(1, "new")]
+
+
 def test_zone_is_taken_from_the_file_name(spark, frame, tmp_path):
     for zone in ("RÍO SUR", "A+B"):
         frame([(1, zone)], PAIRS).write.parquet(str(tmp_path / f"val_{zone}.parquet"))

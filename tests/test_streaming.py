@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, hour, link_sources, run_sql
+from tests.support import assert_same_rows, hour, link_sources, rows, run_sql, versions, write_source
 from wattshed import sql
 from wattshed.sources.tables import Table
 from wattshed.streaming import intake, reconstruction, totals
@@ -59,6 +59,22 @@ def test_shuffled_and_resent_deliveries_with_a_crash_between(spark, data_dir, tm
     assert_same_rows(job(*arguments, files_per_batch=1), run_sql(tmp_path, sql.statement(job.__name__)))
 
 
+def test_a_batch_reads_and_writes_only_the_months_that_it_touches(spark, tmp_path):
+    arguments = (spark, str(tmp_path), str(tmp_path / "out"))
+    write_source(tmp_path, "commune_demand", [(1, hour(0), "Orel", 1.0), (1, hour(0, "2024-02-01"), "Orel", 2.0)])
+    totals.stream_daily_commune_demand(*arguments)
+    (january,) = versions(tmp_path / "out", "daily_commune_demand")[0].glob("period=2024-01-01/*.parquet")
+    intact = january.read_bytes()
+    # Spoilt for the test, so that reading January would fail.
+    january.write_bytes(bytes(len(intact)))
+    write_source(tmp_path, "commune_demand", [(1, hour(5, "2024-02-01"), "orel", 4.0)], "late")
+    days = totals.stream_daily_commune_demand(*arguments)
+    january.write_bytes(intact)
+    assert rows(days, "readings", "demand_mwh") == [(1, 1), (2, 6)]
+    written = versions(tmp_path / "out", "daily_commune_demand")[-1].glob("period=*")
+    assert [folder.name for folder in written] == ["period=2024-02-01"]
+
+
 def test_lags_reach_across_deliveries_and_restarts(spark, data_dir, tmp_path):
     job = reconstruction.stream_region_reconstruction
     arguments = (spark, link_sources(data_dir, tmp_path, "weather_grid"), str(tmp_path / "out"))

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.session import apply_defaults, concurrently, shared_folder
+from wattshed.session import concurrently, shared_folder
 from wattshed.sources.files import Files
 from wattshed.sources.readers import locate_source, read_source
 from wattshed.sources.tables import Table
@@ -20,15 +20,26 @@ log = logging.getLogger(__name__)
 # So much of a costly source is worth a task of its own.
 _BYTES_PER_TASK = 100_000
 
+# Rules for `apply_overrides`, as a table or as a function that makes the table from the ledger to be corrected.
+# None stands for the data folder's `ledger_corrections`, if it has any.
+Corrections = DataFrame | Callable[[DataFrame], DataFrame] | None
+
 
 class Run:
     """One execution of a job. Nothing is carried over between runs unless they share a `label`."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = ""):
-        apply_defaults(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        label: str = "",
+        corrections: Corrections = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.label = label
+        self.corrections = corrections
         self._output_dir = output_dir
         self._results: dict[Hashable, Any] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -91,10 +102,10 @@ class Run:
         rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace an output table and read it back."""
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "") -> DataFrame:
+        """Replace an output table, under `label` or else the run's own, and read it back."""
         table = self.table(name, partition_by=partition_by)
-        table.replace(rows, self.label)
+        table.replace(rows, label or self.label)
         return table.read(rows.schema)
 
     def save_or_resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -102,6 +113,11 @@ class Run:
         table = self.table(name)
         return table.read() if table.has_label(self.label) else self.save(name, build())
 
+    def saved_together(self, *names: str) -> bool:
+        """Whether these output tables were all last written under one label, and so belong together."""
+        labels = {self.table(name).label() for name in names}
+        return len(labels) == 1 and "" not in labels
+
     def report(self, name: str, rows: DataFrame, file_format: str = "csv") -> Table:
         """Write rows for people to read, under `reports`."""
         table = self.table(f"reports/{name}", file_format=file_format)
@@ -114,6 +130,11 @@ class Run:
         self.table(f"reports/{name}").replace_with_file("figures.json", json.dumps(figures).encode())
 
 
+def new_label() -> str:
+    """A label that no earlier write has, for tables that must only be used together."""
+    return uuid.uuid4().hex
+
+
 def step(build: Callable[..., Any]) -> Callable[..., Any]:
     """Make a function of a `Run` and hashable arguments compute its result only once per run."""
 

@@ -35,19 +35,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            **_DEFAULTS,
             **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the library's tuning defaults wherever the session has no value of its own."""
-    for name, value in _DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from `spark.checkpoint.dir`.
 

@@ -3,6 +3,7 @@
 Every write goes to a new numbered folder, `version=000007.full` or `version=000008.delta`, and counts
 once Spark has put its `_SUCCESS` marker there. The table is the latest full version plus the deltas
 after it. So a job that dies leaves the earlier result whole, and a job may read the table it replaces.
+The folders lie under `_versions`, which file readers skip, so no plain read can mix old rows with new.
 A table has one writer at a time; superseded versions are left to the storage's retention rules.
 """
 
@@ -24,6 +25,8 @@ _FOLDER_NAME = re.compile(r"version=(\d+)\.(full|delta)(?:\.(\w+))?")
 
 # An upsert rewrites the table in full after this many deltas, so that reading it stays cheap.
 MAX_DELTAS = 16
+# Deltas of whole partitions cost a reader only a folder listing each, so far more may pile up.
+MAX_PARTITION_DELTAS = 1000
 
 _FORMAT_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
@@ -42,6 +45,8 @@ class _Version(NamedTuple):
 class Table:
     """A table under `path`. With a `key`, added rows replace all earlier rows that share their key.
 
+    If the key is the table's one partition column, each partition is read only from its newest version.
+
     A write may carry a `label`, such as the number of a stream batch. If the latest version has that
     label already, the write is skipped, which makes repeating it harmless.
     """
@@ -56,10 +61,14 @@ class Table:
         """Whether any write has finished."""
         return self._latest() is not None
 
+    def label(self) -> str:
+        """The label of the latest finished write; empty if there is none."""
+        latest = self._latest()
+        return latest.label if latest else ""
+
     def has_label(self, label: str) -> bool:
         """Whether the latest finished write carried `label`."""
-        latest = self._latest() if label else None
-        return latest is not None and latest.label == label
+        return bool(label) and self.label() == label
 
     def folder(self) -> str:
         """The folder of the latest finished write, for tools that read plain files."""
@@ -86,7 +95,7 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted")
         self.append(rows, label)
-        if len(self._current()) > MAX_DELTAS:
+        if len(self._current()) > (MAX_PARTITION_DELTAS if self._is_keyed_by_partition else MAX_DELTAS):
             self._write(self.read(rows.schema), "full", label)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -94,9 +103,12 @@ class Table:
         current = self._current(required=schema is None)
         if not current:
             return small_frame(self.spark, [], schema)
-        base, *deltas = current
+        base, *deltas = folders = [version.folder for version in current]
         if not (deltas and self.key):
-            rows = self._load([base, *deltas], schema)
+            rows = self._load(folders, schema)
+        elif self._is_keyed_by_partition:
+            newest = {name: f"{folder}/{name}" for folder in folders for name in self._files.children(folder)}
+            rows = self._load([*newest.values()] or [base], schema)
         else:
             changes = self._load(deltas, schema)
             if len(deltas) > 1:
@@ -109,10 +121,18 @@ class Table:
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
+    @property
+    def _root(self) -> str:
+        return f"{self.path}/_versions"
+
+    @property
+    def _is_keyed_by_partition(self) -> bool:
+        return len(self.key) == 1 and list(self.key) == list(self.partition_by)
+
     def _newest_first(self) -> list[_Version]:
         """All versions, unfinished ones included."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.children(self.path)))
-        versions = (_Version(int(m[1]), m[2] == "full", m[3] or "", f"{self.path}/{m[0]}") for m in matches)
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.children(self._root)))
+        versions = (_Version(int(m[1]), m[2] == "full", m[3] or "", f"{self._root}/{m[0]}") for m in matches)
         return sorted(versions, reverse=True)
 
     def _is_finished(self, version: _Version) -> bool:
@@ -137,13 +157,13 @@ class Table:
         name = f"version={number:06d}.{kind}" + (f".{label}" if label else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits and underscores, unlike {label!r}")
-        return f"{self.path}/{name}"
+        return f"{self._root}/{name}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS.get(self.file_format, {}))
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).save(self._next_folder(kind, label))
 
-    def _load(self, versions: Sequence[_Version], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS.get(self.file_format, {}))
-        return reader.load([version.folder for version in versions], self.file_format, schema)
+    def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.options(basePath=self._root, **_FORMAT_OPTIONS.get(self.file_format, {}))
+        return reader.load(folders, self.file_format, schema)

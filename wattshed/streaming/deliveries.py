@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.calendar import month_of
 from wattshed.plans.run import Run
 
 FILES_PER_BATCH = 1000
@@ -21,23 +22,25 @@ def drain(run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, i
 
 
 def keep_totals(
-    run: Run, name: str, stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], key: Sequence[str]
+    run: Run, name: str, stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], key: Sequence[str], time: str
 ) -> DataFrame:
     """Add the sums that `summarise` makes of each batch to a stored table of totals, and return that table.
 
-    The table is the only state, so totals may grow with the data and stay open to late rows for good.
+    The table is the only state, so totals may grow with the data and stay open to late rows for good. It is
+    partitioned by the month of the key column `time`, and a batch reads and rewrites only the months it touches.
     Each upsert carries its batch's number, which keeps a repeated batch from being added twice.
     """
-    table, schema = run.table(name, key=key), summarise(stream).schema
-    sums = [F.expr(f"sum({column}) AS {column}") for column in schema.names if column not in key]
+    table, columns = run.table(name, key=["period"], partition_by=["period"]), summarise(stream).columns
+    schema = summarise(stream).withColumn("period", month_of(time)).schema
+    sums = [F.expr(f"sum({column}) AS {column}") for column in columns if column not in key]
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        totals = summarise(batch)
+        totals = summarise(batch).withColumn("period", month_of(time))
         if table.exists():
             arrived = run.stage(totals)
-            earlier = table.read(schema).join(arrived, list(key), "left_semi")
-            totals = earlier.unionByName(arrived).groupBy(*key).agg(*sums)
-        table.upsert(totals, f"batch{batch_no}")
+            touched = F.col("period").isin(arrived.agg(F.collect_set("period")).first()[0])
+            totals = table.read(schema).where(touched).unionByName(arrived).groupBy(*key, "period").agg(*sums)
+        table.upsert(totals.hint("rebalance", "period"), f"batch{batch_no}")
 
     drain(run, name, stream, add)
-    return table.read(schema)
+    return table.read(schema).drop("period")

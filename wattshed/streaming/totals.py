@@ -35,7 +35,7 @@ def stream_daily_commune_demand(
     """Keep each commune's daily demand up to date; a late reading still corrects its day."""
     run = Run(spark, data_dir, output_dir)
     readings = stream_source(spark, data_dir, "commune_demand", files_per_batch)
-    return keep_totals(run, "daily_commune_demand", readings, _daily_demand, ["commune", "day"])
+    return keep_totals(run, "daily_commune_demand", readings, _daily_demand, ["commune", "day"], "day")
 
 
 def stream_tariff_ledger(
@@ -44,7 +44,7 @@ def stream_tariff_ledger(
     """Keep the signed monthly regulated energy of each place up to date, split by sector."""
     run = Run(spark, data_dir, output_dir)
     feed = stream_source(spark, data_dir, "tariff_billing", files_per_batch)
-    return keep_totals(run, "tariff_ledger", feed, _monthly_tariff_energy, billing.PLACE_MONTH)
+    return keep_totals(run, "tariff_ledger", feed, _monthly_tariff_energy, billing.PLACE_MONTH, "month")
 
 
 def stream_system_vs_metered(
