@@ -1,17 +1,22 @@
 """Properties of plans and sessions that decide whether the jobs hold up on a cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, box, hour, physical_plan, run_sql, write_source
 from wattshed import sql
-from wattshed.domain import REGION, ZONE
+from wattshed.domain import REGION, ZONE, per_sector
 from wattshed.operators import joins
-from wattshed.operators.lags import with_circular_lags
+from wattshed.operators.lags import with_circular_lags, with_row_lags
+from wattshed.operators.trends import resolve_shares
+from wattshed.operators.weather import CELL, hand_out, zonal_mean
 from wattshed.plans import audits, backtest, demand, ledger, weather
 from wattshed.plans.run import Run
-from wattshed.session import shared_folder
+from wattshed.session import checkpoint, shared_folder
 
 
 def test_load_is_pruned_filtered_and_summed_before_its_only_shuffle(spark, data_dir):
@@ -47,6 +52,58 @@ def test_results_do_not_depend_on_broadcasting(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql.statement(job.__name__)))
 
 
+def largest_task(result: DataFrame) -> float:
+    """The largest share of the rows that one task produces."""
+    counts = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_cell_or_donor_that_a_third_of_all_communes_share_crowds_no_task(spark, request, monkeypatch, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("nothing_is_small")
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    zones = spark.range(300).selectExpr("'commune' AS level", "string(id) AS zone", "if(id < 100, 0, id) AS site")
+    sites = spark.range(0, 300 * 96, numPartitions=1).selectExpr("id div 96 AS site", "int(id % 96) AS step")
+    cell, january = ["0D AS latitude", "double(site) AS longitude"], "DATE '2024-01-01' AS month"
+    ts = "make_timestamp_ntz(2024, 1, 1 + step div 4, step % 4, 0, 0) AS ts"
+    grid = checkpoint(sites.selectExpr(*cell, january, ts, "1D AS temp_c"))
+    flags = ["'mask' AS method", "true AS gives_hours", "true AS gives_values"]
+    chosen = checkpoint(zones.selectExpr(*ZONE, *cell, january, "site AS footprint", *flags))
+    energy = [f"1D AS {column}" for column in (*per_sector("mwh"), "zone_share")]
+    history = sites.selectExpr("string(site) AS source", "add_months(DATE '2014-01-01', step) AS month", *energy)
+    requests = zones.selectExpr("zone", "2025 AS year", "string(site) AS source")
+
+    handed_out = hand_out(grid, chosen.select(*ZONE, *CELL), years=1)
+    assert handed_out.count() == 300 * 96 and largest_task(handed_out) < 0.25
+    assert largest_task(resolve_shares(requests, history)) < 0.25
+    if not broadcasts:
+        assert largest_task(zonal_mean(grid, chosen)) < 0.25
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_raw_readings_are_never_shuffled_by_their_spelling(spark, data_dir):
+    for result in (demand.commune_load(Run(spark, data_dir)), audits.approx_panel_profile(spark, data_dir)):
+        plan = physical_plan(result)
+        assert plan.count("Exchange") == 1 and "hashpartitioning(comuna" not in plan
+
+
+def test_one_year_reads_only_its_months_and_those_that_its_lags_reach(spark, tmp_path):
+    """December is missing and November has three hours, so the first lags of 2021 reach into October."""
+    lengths = {"2019-05-01": 9, "2020-10-01": 9, "2020-11-01": 3, "2021-01-01": 9, "2022-01-01": 9}
+    hours = [hour(n, start) for start, length in lengths.items() for n in range(length)]
+    write_source(tmp_path, "weather_grid", [(ts, -33.0, -70.0, 273.15 + n) for n, ts in enumerate(hours)])
+    write_source(tmp_path, "region_layer", [(1, "NORTE", "N", True, [[box(-70.01, -33.01, -69.99, -32.99)]])])
+    write_source(tmp_path, "urban_layer", [])
+    verbose = spark.newSession()
+    verbose.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    series = weather.training_temperatures(Run(verbose, str(tmp_path)), (REGION,), years=range(2021, 2022))
+    (pushed,) = re.findall(r"PushedFilters: (.*)t2m", physical_plan(series))
+    assert "GreaterThanOrEqual(valid_time,2020-10-01" in pushed and "LessThan(valid_time,2021-02-01" in pushed
+    first = with_row_lags(series, ZONE).where("year(ts) = 2021").orderBy("ts").first()
+    assert series.count() == 21 and first[3:] == pytest.approx(range(21, 13, -1))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)

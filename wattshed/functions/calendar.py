@@ -1,6 +1,7 @@
 """Calendar arithmetic on dates and zone-less timestamps. Nothing here depends on the session time zone."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +24,24 @@ def month_of(time: str) -> Column:
 
 def in_years(time: str, years: Iterable[int]) -> Column:
     """Whether a date or timestamp lies in one of `years`, as plain ranges that a scan can push down."""
-    wanted = set(years)
-    starts = sorted(year for year in wanted if year - 1 not in wanted)
-    ends = sorted(year + 1 for year in wanted if year + 1 not in wanted)
-    new_year = "make_timestamp_ntz({}, 1, 1, 0, 0, 0)".format
-    ranges = [f"({time} >= {new_year(start)} AND {time} < {new_year(end)})" for start, end in zip(starts, ends)]
+    return _in_periods(time, set(years), 12)
+
+
+def in_months(time: str, months: Iterable[date]) -> Column:
+    """Whether a date or timestamp lies in one of `months`, as such ranges too."""
+    return _in_periods(time, {12 * month.year + month.month - 1 for month in months}, 1)
+
+
+def _in_periods(time: str, periods: set[int], months: int) -> Column:
+    """Periods last so many `months` and are numbered from the year 0."""
+
+    def start_of(period: int) -> str:
+        year, month = divmod(period * months, 12)
+        return f"make_timestamp_ntz({year}, {month + 1}, 1, 0, 0, 0)"
+
+    starts = sorted(period for period in periods if period - 1 not in periods)
+    ends = sorted(period + 1 for period in periods if period + 1 not in periods)
+    ranges = [f"({time} >= {start_of(start)} AND {time} < {start_of(end)})" for start, end in zip(starts, ends)]
     return F.expr(" OR ".join(ranges) or "false")
 
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import first_per_key
+from wattshed.operators.joins import fan_out, first_per_key
 from wattshed.operators.nearest import nearest_sites
 
 LEDGER_KEY = ("commune", "month", "sector")
@@ -17,6 +17,9 @@ LEDGER_KEY = ("commune", "month", "sector")
 DONORS = 3
 AREA_TOLERANCE = 0.3
 
+# Rows of one commune in a ledger of ten years.
+_ROWS_PER_DONOR = 600
+
 
 def _link(targets: DataFrame, donors: DataFrame, k: int, area_band: tuple[float, float] | None = None) -> DataFrame:
     place = ("x_m AS x", "y_m AS y", "area_km2 AS size")
@@ -58,7 +61,8 @@ def estimate_from_donors(links: DataFrame, ledger: DataFrame) -> DataFrame:
     Only the donors that have a month count in it; `donors` says how many those were.
     """
     weight = "1 / (distance_m + 1)"
-    donated = links.join(ledger.selectExpr("commune AS donor", "month", "sector", "mwh"), "donor")
+    offered = ledger.selectExpr("commune AS donor", "month", "sector", "mwh")
+    donated = fan_out(offered, links, ["donor"], _ROWS_PER_DONOR, spread_by="month")
     return donated.groupBy(*LEDGER_KEY, "region").agg(
         F.expr(f"sum({weight} * mwh * try_divide(area_km2, donor_area_km2)) / sum({weight}) AS mwh"),
         F.expr("CAST(count(*) AS int) AS donors"),

@@ -36,6 +36,15 @@ def with_commune_key(rows: DataFrame, name: str = "comuna") -> DataFrame:
     return rows.withColumn("commune", F.explode(F.array(name_key(name))))
 
 
+def with_known_key(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Add `commune` to a large table without shuffling it, given each spelling `comuna` in it with its key.
+
+    Few spellings are broadcast, which spares computing the key for each row. With many, it is computed.
+    """
+    spellings, count = counted_checkpoint(spellings)
+    return rows.join(F.broadcast(spellings), "comuna", "left") if count <= BROADCAST_ROWS else with_commune_key(rows)
+
+
 def lookup_side(lookup: DataFrame) -> DataFrame:
     """Prepare a narrow, derived table for joining to hourly rows: counted, then broadcast only if short.
 
@@ -91,13 +100,35 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int
         .agg(F.expr(f"least(count_if(is_left), ceil({pairs} / {rows_per_salt})) AS salts"))
         .where("salts > 1")
     )
-    dealt = left.join(hot_keys, key, "left").selectExpr(
+    return _join_by_salt(left, right, [key], hot_keys)
+
+
+def fan_out(
+    rows: DataFrame, takers: DataFrame, key: Sequence[str], rows_per_key: int, spread_by: str | None = None
+) -> DataFrame:
+    """Hand each key's `rows`, about `rows_per_key` of them, to all its `takers`, however many share one key.
+
+    The takers are counted. A short table of them is broadcast to the rows, which must lie spread over tasks by
+    more than their key or are dealt out by the expression `spread_by`. Beyond that size, the takers of a popular
+    key are dealt over salts in the join key, so that no task gives much more than `ROWS_PER_SALT` rows for it.
+    """
+    takers, count = counted_checkpoint(takers)
+    if count <= BROADCAST_ROWS:
+        spread = rows.repartition(task_count(rows.sparkSession), *key, F.expr(spread_by)) if spread_by else rows
+        return spread.join(F.broadcast(takers), list(key))
+    salts = F.expr(f"least(count(*), ceil(count(*) * {rows_per_key} / {ROWS_PER_SALT})) AS salts")
+    return _join_by_salt(takers, rows, key, lookup_side(takers.groupBy(*key).agg(salts).where("salts > 1")))
+
+
+def _join_by_salt(left: DataFrame, right: DataFrame, key: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    dealt = left.join(hot_keys, list(key), "left").selectExpr(
         *left.columns, f"pmod(xxhash64({sql_list(left.columns)}), coalesce(salts, 1)) AS salt"
     )
-    copied = right.join(hot_keys, key, "left").selectExpr(
+    copied = right.join(hot_keys, list(key), "left").selectExpr(
         *right.columns, "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
     )
-    return dealt.repartition(task_count(left.sparkSession), key, "salt").join(copied, [key, "salt"]).drop("salt")
+    tasks, salted = task_count(left.sparkSession), [*key, "salt"]
+    return dealt.repartition(tasks, *salted).join(copied.repartition(tasks, *salted), salted).drop("salt")
 
 
 def repeat_for_each(frame: DataFrame, items: DataFrame, block_by: str) -> DataFrame:

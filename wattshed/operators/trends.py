@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.domain import SHARE_INPUTS, per_sector, sql_list
 from wattshed.functions.numbers import floor_zero
+from wattshed.operators.joins import fan_out
 from wattshed.operators.sectors import pivot_sectors, with_sector_shares, with_total
 
 _CALENDAR_MONTH = ("year(month) AS year", "month(month) AS month_no")
@@ -45,6 +46,13 @@ def add_missing_years(
     return observed.unionByName(projected.selectExpr(*columns, "true AS projected"))
 
 
+def forecast_observed_years(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For every `year` in `history`, what the trend through each key's earlier years alone would have given."""
+    years = history.agg(F.collect_set("year")).scalar()
+    earlier = history.withColumn("years", years).withColumn("target", F.explode("years")).where("year < target")
+    return follow_trends(fit_trends(earlier, [*keys, "target"], values).withColumnRenamed("target", "year"), values)
+
+
 def project_months(ledger: DataFrame, key: str, years: Sequence[int]) -> DataFrame:
     """A long ledger's months in `years`, with a column per sector.
 
@@ -71,18 +79,19 @@ def resolve_shares(requests: DataFrame, history: DataFrame, energy: str = "mwh")
     `history` has `source, month, zone_share` and sector `energy`; a yearly history dates its rows to
     January. A year that the source has is answered with just its months. Any other year gets every
     calendar month of the history, `projected`. Sector energy is projected before it is turned into
-    shares, so that they still add up to 1.
+    shares, so that they still add up to 1. A source answers once, however many zones borrow from it.
     """
     values = [*per_sector(energy), "zone_share"]
     dated = history.selectExpr("source", *_CALENDAR_MONTH, *values)
-    observed = requests.join(dated, ["source", "year"]).withColumn("projected", F.lit(False))
-    unobserved = requests.join(dated, ["source", "year"], "left_anti")
+    asked = requests.select("source", "year").distinct()
+    observed = asked.join(dated, ["source", "year"]).withColumn("projected", F.lit(False))
+    unobserved = asked.join(dated, ["source", "year"], "left_anti")
     lines = unobserved.join(fit_trends(dated, ["source", "month_no"], values), "source")
     projected = follow_trends(lines, values).withColumns(
         {"zone_share": F.expr("least(zone_share, 1D)"), "projected": F.lit(True)}
     )
     answers = with_sector_shares(with_total(observed.unionByName(projected), energy), energy)
-    return answers.selectExpr(
+    return fan_out(answers, requests, ["source", "year"], 12, spread_by="month_no").selectExpr(
         "zone",
         "make_date(year, month_no, 1) AS month",
         "source",

@@ -5,24 +5,27 @@ the grid itself. The hourly rows are then read once and joined to that decision.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.domain import ZONE, sql_list
-from wattshed.functions.calendar import month_of, months_through
+from wattshed.domain import LAG_DEPTH, ZONE, sql_list
+from wattshed.functions.calendar import in_months, month_of, months_through
 from wattshed.functions.geometry import area_and_centroid
 from wattshed.functions.numbers import to_celsius
-from wattshed.operators.joins import lookup_side
+from wattshed.operators.joins import fan_out, lookup_side
 from wattshed.operators.nearest import nearest_sites
 from wattshed.operators.shapes import LATTICE, touched_cells, with_lattice_position
-from wattshed.session import concurrently, task_count
 
 CELL = ("latitude", "longitude")
 
 # No air is this hot in Celsius or this cold in kelvin, so it tells the two apart.
 KELVIN_FROM = 100
 
+_MONTH_HOURS = 31 * 24
+_YEAR_HOURS = 366 * 24
+
 _PER_ZONE_MONTH = f"OVER (PARTITION BY {sql_list(ZONE)}, month)"
 
 
@@ -97,6 +100,7 @@ def choose_cells(masks: DataFrame, fallback: DataFrame, inventory: DataFrame) ->
             "month",
             *CELL,
             "method",
+            "row_count",
             f"bit_xor(xxhash64({sql_list(LATTICE)})) {_PER_ZONE_MONTH} AS footprint",
             "true AS gives_hours",
             "true AS gives_values",
@@ -105,21 +109,43 @@ def choose_cells(masks: DataFrame, fallback: DataFrame, inventory: DataFrame) ->
     )
 
 
+def for_lags_in(chosen: DataFrame, years: range, depth: int = LAG_DEPTH) -> DataFrame:
+    """The chosen cells of `years`, and of as many of each zone's earlier months as hold `depth` of its rows."""
+    start = date(years[0], 1, 1)
+    earlier = chosen.where(F.col("month") < start).groupBy(*ZONE, "month").agg(F.expr("max(row_count) AS hours"))
+    later_hours = f"sum(hours) OVER (PARTITION BY {sql_list(ZONE)} ORDER BY month DESC) - hours AS later_hours"
+    needed = earlier.selectExpr("*", later_hours).where(f"later_hours < {depth}").select(*ZONE, "month")
+    within = chosen.where(F.year("month").between(years[0], years[-1]))
+    return within.unionByName(chosen.join(needed, [*ZONE, "month"], "left_semi"))
+
+
+def in_chosen_months(grid: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The grid in just the months that `chosen` has, as time ranges that reach the scan."""
+    return grid.where(in_months("ts", chosen.agg(F.collect_set("month")).first()[0]))
+
+
 def zonal_mean(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     """`level, zone, ts, temp_c, method`: the plain mean of the known values in each zone's chosen cells.
 
-    `footprint` is a 64-bit digest of a zone's set of cells. Each footprint is averaged once and handed
-    to its zones after the shuffle, which has spread it by hour. So a cell that a third of all zones
-    share costs no more than any other.
+    `footprint` is a 64-bit digest of a zone's set of cells. Each footprint is averaged once and then
+    fanned out to its zones, so a cell that a third of all zones share crowds no task.
     """
-    members, users = concurrently(
-        grid.sparkSession,
-        lambda: lookup_side(chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct()),
-        lambda: lookup_side(chosen.select("footprint", "month", *ZONE, "method").distinct()),
-    )
+    users = chosen.select("footprint", "month", *ZONE, "method").distinct()
+    hours = fan_out(_footprint_means(grid, chosen), users, ["footprint", "month"], _MONTH_HOURS)
+    return hours.select(*ZONE, "ts", "temp_c", "method")
+
+
+def zones_with_gaps(grid: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The zones whose `zonal_mean` has a missing value, found without handing out any hour."""
+    gaps = _footprint_means(grid, chosen).where("temp_c IS NULL").select("footprint", "month").distinct()
+    return chosen.join(gaps, ["footprint", "month"], "left_semi").select(*ZONE).distinct()
+
+
+def _footprint_means(grid: DataFrame, chosen: DataFrame) -> DataFrame:
+    members = lookup_side(chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct())
     hours = grid.join(members, [*CELL, "month"]).groupBy("footprint", "month", "ts")
     means = hours.agg(F.expr("avg(IF(gives_values, temp_c, NULL)) AS temp_c"), F.expr("bool_or(gives_hours) AS kept"))
-    return means.where("kept").join(users, ["footprint", "month"]).select(*ZONE, "ts", "temp_c", "method")
+    return means.where("kept")
 
 
 def substitute_cells(chosen: DataFrame, cells: DataFrame) -> DataFrame:
@@ -142,10 +168,11 @@ def rows_of_cells(grid: DataFrame, cells: DataFrame) -> DataFrame:
     return grid.select(*CELL, "ts", "temp_c").join(cells.select(*CELL).distinct(), list(CELL), "left_semi")
 
 
-def hand_out(cell_rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Give each row of `cells` its cell's hourly rows, spread by day first in case many share one cell."""
-    spread = cell_rows.repartition(task_count(cells.sparkSession), *CELL, F.to_date("ts"))
-    return spread.join(cells, list(CELL))
+def hand_out(cell_rows: DataFrame, cells: DataFrame, years: int) -> DataFrame:
+    """Give each row of `cells` its cell's hourly rows of so many `years`, in even tasks however many share one."""
+    # Spark normalises floating-point join keys, and would then shuffle once more and merge the small partitions.
+    rows, takers = with_lattice_position(cell_rows), with_lattice_position(cells).drop(*CELL)
+    return fan_out(rows, takers, LATTICE, years * _YEAR_HOURS, spread_by="CAST(ts AS date)").drop(*LATTICE)
 
 
 def resample_from_cells(series: DataFrame, keys: Sequence[str], cells: DataFrame, grid: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from wattshed.domain import COMMUNE, NATION, WHOLE_COUNTRY, ZONE
 from wattshed.functions.calendar import month_of, month_start
 from wattshed.functions.numbers import locale_number, percent_of
 from wattshed.operators import linkage, quality
-from wattshed.operators.joins import stack, with_commune_key
+from wattshed.operators.joins import stack, with_commune_key, with_known_key
 from wattshed.plans.billing import sector_ledger
 from wattshed.plans.demand import metered_spellings, reading_days, system_series
 from wattshed.plans.run import Run
@@ -126,7 +126,7 @@ def commune_year_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the meter readings per month with sketches, which merge without shuffling any reading."""
     run = Run(spark, data_dir)
-    readings = run.source("commune_demand").join(metered_spellings(run), "comuna", "left")
+    readings = with_known_key(run.source("commune_demand"), metered_spellings(run))
     distinct = {"meters": "barra_id", "communes": "commune", "hours": "24 * day(valid_time) + hour(valid_time)"}
     months = readings.groupBy(month_of("valid_time").alias("month")).agg(
         F.expr("count(*) AS row_count"),

@@ -10,7 +10,7 @@ from wattshed.functions.calendar import in_years, month_of
 from wattshed.functions.numbers import convert_energy
 from wattshed.operators.calendar import resample
 from wattshed.operators.evaluation import at_every_level
-from wattshed.operators.joins import stack, with_commune_key
+from wattshed.operators.joins import stack, with_commune_key, with_known_key
 from wattshed.operators.moments import fit_power_law, yearly_moments
 from wattshed.operators.quality import summarise_days, summarise_years
 from wattshed.plans.run import Run, step
@@ -29,8 +29,8 @@ def commune_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
     readings = run.source("commune_demand").where("demanda_mwh IS NOT NULL")
     if years is not None:
         readings = readings.where(in_years("valid_time", years))
-    hours = readings.join(metered_spellings(run), "comuna").groupBy("commune", F.expr("valid_time AS ts"))
-    return hours.agg(F.expr("sum(demanda_mwh) AS demand_mwh"))
+    keyed = with_known_key(readings, metered_spellings(run)).where("commune IS NOT NULL")
+    return keyed.groupBy("commune", F.expr("valid_time AS ts")).agg(F.expr("sum(demanda_mwh) AS demand_mwh"))
 
 
 def region_load(load: DataFrame, communes: DataFrame) -> DataFrame:

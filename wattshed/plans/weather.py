@@ -85,19 +85,29 @@ def _metered_zone_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
     return chosen.join(zones, list(ZONE), "left_semi")
 
 
-def training_temperatures(run: Run, levels: tuple[str, ...], metered_only: bool = False) -> DataFrame:
+def training_temperatures(
+    run: Run, levels: tuple[str, ...], metered_only: bool = False, years: range | None = None
+) -> DataFrame:
     """`level, zone, ts, temp_c` of all zones, or of those with a meter, with the communes' series repaired.
 
-    Only the months that may have gaps are averaged to find the broken series. Those then get their
-    substitute cell, so that the whole series is computed just once.
+    With `years`, only those are read, and the earlier months that their first lags reach. Whether a series is
+    broken is still decided on the whole archive, of which only the months that may have gaps are averaged.
+    A broken series then gets its substitute cell, so that every series is computed just once.
     """
     cells_of = _metered_zone_cells if metered_only else _chosen_cells
-    if COMMUNE not in levels:
-        return weather.zonal_mean(_grid(run), cells_of(run, levels)).drop("method")
-    chosen, land = run.together(lambda: cells_of(run, levels), lambda: as_zones(_land_cells(run), COMMUNE, *CELL))
-    doubtful = weather.zonal_mean(_grid(run), chosen.where(f"level = '{COMMUNE}' AND may_have_gaps"))
-    repaired = weather.substitute_cells(chosen, weather.needing_repair(land, doubtful, ZONE))
-    return weather.zonal_mean(_grid(run), repaired).drop("method")
+    chosen, land = run.together(lambda: cells_of(run, levels), lambda: _land_cells(run) if COMMUNE in levels else None)
+
+    def repaired_cells() -> DataFrame:
+        if land is None:
+            return chosen
+        doubtful = chosen.where(f"level = '{COMMUNE}' AND may_have_gaps")
+        broken = weather.zones_with_gaps(weather.in_chosen_months(_grid(run), doubtful), doubtful)
+        return weather.substitute_cells(chosen, as_zones(land, COMMUNE, *CELL).join(broken, list(ZONE), "left_semi"))
+
+    def needed_grid() -> DataFrame:
+        return _grid(run) if years is None else weather.in_chosen_months(_grid(run), weather.for_lags_in(chosen, years))
+
+    return weather.zonal_mean(*run.together(needed_grid, repaired_cells)).drop("method")
 
 
 def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool = True) -> DataFrame:
@@ -116,7 +126,7 @@ def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool =
     # Communes on one cell share its lags, so they are computed per cell and then handed out.
     cells = _centroid_cells(run)
     lags = lagged(weather.rows_of_cells(_grid(run, read), cells), CELL)
-    return weather.hand_out(lags, cells).select(*ZONE, "ts", *TEMPERATURE_INPUTS)
+    return weather.hand_out(lags, cells, len(years)).select(*ZONE, "ts", *TEMPERATURE_INPUTS)
 
 
 def _store_urban_temperatures(run: Run, level: str, name: str) -> DataFrame:
@@ -152,7 +162,7 @@ def commune_centroid_temperature(
     """Store for each commune the series of the cell nearest its centroid; communes left without are reported."""
     run = Run(spark, data_dir, output_dir)
     cells = _centroid_cells(run)
-    series = weather.hand_out(weather.rows_of_cells(_grid(run, years), cells), cells)
+    series = weather.hand_out(weather.rows_of_cells(_grid(run, years), cells), cells, len(years))
     series = series.selectExpr("zone AS commune", "ts", *CELL, "temp_c")
     served = cells.join(_inventory(run).where(in_years("month", years)), list(CELL), "left_semi")
     unserved = zone_shapes(run, COMMUNE).join(served, list(ZONE), "left_anti").select("zone")

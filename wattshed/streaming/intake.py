@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import month_of
-from wattshed.operators.joins import stack, with_commune_key
+from wattshed.operators.joins import stack, with_commune_key, with_known_key
 from wattshed.plans.run import Run
 from wattshed.sources.readers import stream_source
 from wattshed.streaming.deliveries import FILES_PER_BATCH, drain
@@ -33,7 +33,7 @@ def stream_demand_intake(
         label = f"batch{batch_no}"
         counted = batch.groupBy("month", "comuna").agg(F.expr("count(*) AS received"))
         counted = run.stage(with_commune_key(counted))
-        keyed = batch.join(counted.drop("received"), ["month", "comuna"], "left")
+        keyed = with_known_key(batch, counted.select("comuna", "commune").distinct())
 
         def store_new_readings() -> None:
             new = keyed.where(_USABLE).select(*batch.columns).distinct()
