@@ -1,6 +1,6 @@
 """Bringing demand, temperature lags, calendar and shares together as model tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from wattshed.functions.calendar import month_of
 from wattshed.operators.calendar import with_calendar
 from wattshed.operators.joins import stack
 from wattshed.operators.lags import has_all_lags, with_row_lags
-from wattshed.session import task_count
 
 # When an hour has each of the inputs that a training row needs.
 _AVAILABLE = {
@@ -22,14 +21,15 @@ _AVAILABLE = {
 
 
 def lags_with_demand(temperatures: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every temperature hour with its row lags and its `demand_mwh`, which is null where not metered.
+    """Every hour with weather or demand: its row lags and its `demand_mwh`, null on the side that lacks it.
 
-    The two series meet while their rows are still narrow, and in the same shuffle that the lags need.
+    The two series meet while their rows are still narrow, and in the same shuffle that the lags need. Hours
+    without weather are lagged apart from the others, so that they take no place in the series.
     """
     both = stack([temperatures.selectExpr(*keys, "ts", "temp_c", "true AS has_weather"), load])
-    hours = both.repartition(task_count(load.sparkSession, per_core=3), *keys).groupBy(*keys, "ts")
+    hours = both.repartition(*keys).groupBy(*keys, "ts")
     merged = hours.agg(*(F.expr(f"max({c}) AS {c}") for c in ("temp_c", "demand_mwh", "has_weather")))
-    return with_row_lags(merged.where("has_weather").drop("has_weather"), keys)
+    return with_row_lags(merged, [*keys, "has_weather"]).drop("has_weather")
 
 
 def by_month(yearly: DataFrame) -> DataFrame:
@@ -38,20 +38,26 @@ def by_month(yearly: DataFrame) -> DataFrame:
     return yearly.withColumn("month", months).drop("year")
 
 
-def with_model_inputs(hours: DataFrame, zone_months: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add the calendar, the level flag and whatever `zone_months` knows about the hour's zone and month.
+def with_zone_months(hours: DataFrame, zone_months: DataFrame) -> DataFrame:
+    """Add the level flag and whatever `zone_months` knows about the hour's zone and month.
 
     `zone_months` has one row per `level, zone, month` with `region_code`, shares and load parameters.
     Hours that it does not cover are kept, with nulls.
     """
     monthly = hours.withColumn("month", month_of("ts")).join(zone_months, [*ZONE, "month"], "left")
-    return with_calendar(monthly, holidays).withColumn("is_commune", F.expr(f"CAST(level = '{COMMUNE}' AS int)"))
+    return monthly.withColumn("is_commune", F.expr(f"CAST(level = '{COMMUNE}' AS int)"))
+
+
+def with_model_inputs(hours: DataFrame, zone_months: DataFrame, holidays: DataFrame) -> DataFrame:
+    """`with_zone_months`, and the calendar."""
+    return with_calendar(with_zone_months(hours, zone_months), holidays)
 
 
-def count_missing_inputs(hours: DataFrame, counts: Observation, inputs: Iterable[str] = _AVAILABLE) -> DataFrame:
-    """Have `counts` receive the number of hours and how many lack each input, without a pass of its own."""
+def count_missing_inputs(hours: DataFrame, counts: Observation, inputs: Collection[str] = _AVAILABLE) -> DataFrame:
+    """Have `counts` receive the number of hours and how many lack each input and any, without a pass of its own."""
     lacking = [F.expr(f"count_if(NOT ({_AVAILABLE[name]})) AS without_{name}") for name in inputs]
-    return hours.observe(counts, F.expr("count(*) AS hours"), *lacking)
+    incomplete = F.expr(f"count_if(NOT ({' AND '.join(_AVAILABLE[name] for name in inputs)})) AS incomplete")
+    return hours.observe(counts, F.expr("count(*) AS hours"), incomplete, *lacking)
 
 
 def complete_hours(hours: DataFrame) -> DataFrame:

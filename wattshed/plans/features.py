@@ -25,7 +25,7 @@ from wattshed.plans.balance import balance_shares, with_region_shares
 from wattshed.plans.demand import commune_load, region_load
 from wattshed.plans.ledger import metered_shares
 from wattshed.plans.parameters import metered_commune_parameters, metered_region_parameters
-from wattshed.plans.run import Run, step
+from wattshed.plans.run import Run, new_label, step
 from wattshed.plans.territory import as_zones, commune_regions, region_codes
 from wattshed.plans.weather import training_temperatures
 
@@ -48,11 +48,10 @@ def _hourly_load(run: Run, level: str, years: range | None) -> DataFrame:
     return run.stage(region_load(_hourly_load(run, COMMUNE, years), commune_regions(run)).drop("communes"))
 
 
-def _metered_temperatures(run: Run, levels: tuple[str, ...], years: range | None) -> DataFrame:
-    """Temperatures of the zones that have a meter. Earlier years stay, since lags reach back across any gap."""
-    build = partial(training_temperatures, run, levels, metered_only=True)
-    series = run.save_or_resume("zone_temperatures", build) if run.label else build()
-    return series if years is None else series.where(f"year(ts) <= {years[-1]}")
+def _temperatures(run: Run, levels: tuple[str, ...], years: range | None, metered_only: bool = True) -> DataFrame:
+    """Temperatures of `years` and of the rows that their lags reach back to. Zones without a meter give no example."""
+    build = partial(training_temperatures, run, levels, metered_only, years)
+    return run.save_or_resume("zone_temperatures", build) if run.label else build()
 
 
 def _zone_months(run: Run, level: str, years: range | None) -> DataFrame:
@@ -70,22 +69,25 @@ def _zone_months(run: Run, level: str, years: range | None) -> DataFrame:
 def metered_hours(
     run: Run, levels: tuple[str, ...] = BOTH_LEVELS, years: range | None = None, losses: Observation | None = None
 ) -> DataFrame:
-    """Every zone-hour that has all inputs, unscaled, with its demand, load parameters and target."""
+    """Every zone-hour that has all inputs, unscaled, with its demand, load parameters and target.
+
+    `losses` is told about all hours that have weather or demand, those of zones without a meter included.
+    """
 
     def zone_load(level: str) -> DataFrame:
         return as_zones(_hourly_load(run, level, years), level, "ts", "demand_mwh")
 
     temperatures, load, zone_months, holidays, _ = run.together(
-        lambda: _metered_temperatures(run, levels, years),
+        lambda: _temperatures(run, levels, years, metered_only=losses is None),
         lambda: stack(run.for_each(zone_load, levels)),
         lambda: stack(run.for_each(lambda level: _zone_months(run, level, years), levels)),
         lambda: run.source("public_holidays"),
         lambda: commune_regions(run),
     )
-    hours = features.with_model_inputs(features.lags_with_demand(temperatures, load, ZONE), zone_months, holidays)
+    hours = features.with_zone_months(features.lags_with_demand(temperatures, load, ZONE), zone_months)
     if losses is not None:
         hours = features.count_missing_inputs(hours, losses)
-    return features.complete_hours(hours)
+    return with_calendar(features.complete_hours(hours), holidays)
 
 
 def split_examples(run: Run, levels: tuple[str, ...], splits: Splits) -> tuple[DataFrame, Extremes]:
@@ -103,7 +105,7 @@ def commune_examples(run: Run, splits: Splits) -> DataFrame:
     """The communes' split, unscaled model table with their region's shares; billing plays no part in it."""
     years = scaling.years_of(splits)
     temperatures, load, _ = run.together(
-        lambda: _metered_temperatures(run, (COMMUNE,), years),
+        lambda: _temperatures(run, (COMMUNE,), years),
         lambda: _hourly_load(run, COMMUNE, years),
         lambda: balance_shares(run),
     )
@@ -113,25 +115,25 @@ def commune_examples(run: Run, splits: Splits) -> DataFrame:
     return run.stage(hours.select("commune", "ts", "split", *SINGLE_LEVEL_INPUTS, "demand_mwh").dropna())
 
 
-def scaled_commune_examples(run: Run, splits: Splits) -> DataFrame:
-    """`commune_examples` with temperatures and `target` scaled per commune; the scalers are saved."""
+def stored_commune_sets(run: Run, splits: Splits, label: str) -> DataFrame:
+    """`commune_examples` with temperatures and `target` scaled per commune, in one folder per split and commune.
+
+    The sets and their scalers are both saved under `label`.
+    """
     examples = commune_examples(run, splits).withColumn("demand", F.expr("demand_mwh"))
     columns = [*TEMPERATURE_INPUTS, "demand"]
-    scalers = run.save("commune_scalers", scaling.fit_scaler(examples, ["commune"], columns))
-    return scaling.scale_per_key(examples, scalers, ["commune"], columns).selectExpr(
+    scalers = run.save("commune_scalers", scaling.fit_scaler(examples, ["commune"], columns), label=label)
+    scaled = scaling.scale_per_key(examples, scalers, ["commune"], columns).selectExpr(
         "commune", "ts", "split", *SINGLE_LEVEL_INPUTS, "demand_mwh", "demand_min", "demand_max", "demand AS target"
     )
-
-
-def stored_commune_sets(run: Run, splits: Splits) -> DataFrame:
-    """`scaled_commune_examples`, stored in one folder per split and commune."""
-    return run.save("commune_training_sets", scaled_commune_examples(run, splits), ["split", "commune"])
+    return run.save("commune_training_sets", scaled, ["split", "commune"], label)
 
 
 def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one unscaled model table for regions and communes.
 
-    Notes how many weather hours of the metered zones were lost for lack of each input.
+    Notes how many hours have weather or demand in any zone, how many of them are incomplete and so lost, and
+    how many lack each input. An hour can lack several.
     """
     run = Run(spark, data_dir, output_dir)
     losses = Observation()
@@ -201,4 +203,4 @@ def commune_training_sets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, splits: Splits = COMMUNE_SPLITS
 ) -> DataFrame:
     """Build separately scaled sets for every commune, each split of which can be read alone."""
-    return stored_commune_sets(Run(spark, data_dir, output_dir), splits)
+    return stored_commune_sets(Run(spark, data_dir, output_dir), splits, new_label())
