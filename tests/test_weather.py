@@ -123,7 +123,7 @@ def test_false_neighbours_equal_searching_every_pair(frame):
     }
     values = [(name, hour(2 * n), value) for name, x in series.items() for n, value in enumerate(x)]
     found = embedding.false_neighbour_shares(
-        frame([*values, ("noise", hour(1), None)], SERIES), "zone", max_dimension=6, points_per_task=500
+        frame([*values, ("noise", hour(1), None)], SERIES), "zone", max_dimension=6, block_points=100
     )
     assert rows(found) == [
         (name, d, len(series[name]) - d, pytest.approx(false_fraction(series[name], d)))

@@ -9,21 +9,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.session import task_count
+from wattshed.domain import sql_list
+from wattshed.operators.joins import lookup_side
+from wattshed.session import checkpoint, task_count
 
 MAX_DIMENSION = 15
 ACCEPTED_FRACTION = 0.01
 
-# One task looks for the neighbours of about this many points at most.
-POINTS_PER_TASK = 65_536
-
-# Points are boxed along this many principal axes, in boxes of at most this size; so many boxes are searched at once.
-_AXES = 3
-_BOX_POINTS = 256
-_BOXES_AT_ONCE = 2
+# Points are compared in blocks of this many.
+BLOCK_POINTS = 512
 
 # Squared distances closer than this differ by floating-point noise only, and are a tie.
 _NOISE = 1e-11
@@ -38,76 +36,49 @@ class NeighbourTest:
     min_distance: float = 1e-6
 
 
-def _nearest_in(points: np.ndarray, queries: np.ndarray, candidates: np.ndarray, test: NeighbourTest):
-    """For each query, its earliest nearest admissible candidate and their squared distance."""
-    candidates = np.sort(candidates)
-    origin = points[queries[0]]
-    here, there = points.take(queries, axis=0) - origin, points.take(candidates, axis=0) - origin
-    squared = (-2 * here) @ there.T
-    squared += np.einsum("ij,ij->i", here, here)[:, None]
-    squared += np.einsum("ij,ij->i", there, there)
-    too_close = (squared <= test.min_distance**2) | (np.abs(queries[:, None] - candidates) <= test.time_window)
-    np.putmask(squared, too_close, np.inf)
-    least = squared.min(axis=1)
-    return candidates[(squared <= least[:, None] + _NOISE).argmax(axis=1)], least
-
-
-def _boxes(positions: np.ndarray) -> list[np.ndarray]:
-    """Indices of nearby points, from halving along the widest axis until every box is small."""
-
-    def halves(box: np.ndarray) -> list[np.ndarray]:
-        widest = max(positions.take(box, axis=1), key=np.ptp)
-        return np.array_split(box[np.argpartition(widest, len(box) // 2)], 2)
-
-    boxes = [np.arange(positions.shape[1], dtype=np.int32)]
-    while len(boxes[0]) > _BOX_POINTS:
-        boxes = [half for box in boxes for half in halves(box)]
-    return boxes
-
-
-def _squared_gaps(lows: np.ndarray, highs: np.ndarray, other_lows: np.ndarray, other_highs: np.ndarray) -> np.ndarray:
-    """Squared distances between boxes whose extents are given with the axis first."""
-    gaps = np.maximum(lows - other_highs, other_lows - highs, order="C").clip(0, np.inf)
-    return (gaps * gaps).sum(axis=0)
+def delay_vectors(series: DataFrame, key: str, max_dimension: int) -> DataFrame:
+    """Per `dimension` and `position`: the `vector` of so many known values from there, and the `following` one.
 
+    Series with fewer than `max_dimension` values are left out. Near the end, `following` is null.
+    """
+    in_order = f"OVER (PARTITION BY {key} ORDER BY ts)"
+    ahead = sql_list(f"lead(temp_c, {step}) {in_order}" for step in range(max_dimension + 1))
+    numbered = series.where("temp_c IS NOT NULL").selectExpr(
+        key,
+        f"row_number() {in_order} AS position",
+        f"array({ahead}) AS ahead",
+        f"count(*) OVER (PARTITION BY {key}) AS length",
+    )
+    return (
+        numbered.where(f"length >= {max_dimension}")
+        .selectExpr("*", f"explode(sequence(1, {max_dimension})) AS dimension")
+        .selectExpr("*", "slice(ahead, 1, dimension) AS vector", "ahead[dimension] AS following")
+        .drop("ahead", "length")
+    )
 
-def count_false_pairs(series: np.ndarray, dimension: int, part: range, test: NeighbourTest) -> tuple[int, int]:
-    """How many of the points in `part` have a neighbour, and for how many it is false.
 
-    The search is exact. Distance along a few principal axes never exceeds the true distance, so a
-    point skips the boxes that lie farther along them than the best neighbour it has found.
-    """
-    if len(series) <= dimension:
-        return 0, 0
-    points = np.lib.stride_tricks.sliding_window_view(series[:-1], dimension).copy()
-    centred = points - points.mean(axis=0)
-    positions = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_AXES:].T @ centred.T
-    boxes = _boxes(positions)
-    lows, highs = (np.stack([end(positions[:, box], axis=1) for box in boxes], axis=1) for end in (np.min, np.max))
-
-    paired = false = 0
-    for own, box in enumerate(boxes):
-        if not len(queries := box[(box >= part.start) & (box < part.stop)]):
-            continue
-        neighbour, best = _nearest_in(points, queries, box, test)
-        gaps = _squared_gaps(lows, highs, lows[:, own, None], highs[:, own, None])
-        near = np.flatnonzero(gaps <= best.max() + _NOISE)
-        near = near[near != own]
-        near = near[np.argsort(gaps[near])]
-        spots = positions.take(queries, axis=1)[:, None, :]
-        own_gaps = _squared_gaps(lows[:, near, None], highs[:, near, None], spots, spots)
-        for first in range(0, len(near), _BOXES_AT_ONCE):
-            some = slice(first, first + _BOXES_AT_ONCE)
-            if len(asking := np.flatnonzero(own_gaps[some].min(axis=0) <= best + _NOISE)):
-                candidates = np.concatenate([boxes[other] for other in near[some]])
-                found, squared = _nearest_in(points, queries[asking], candidates, test)
-                better = squared < best[asking] + np.where(found < neighbour[asking], _NOISE, -_NOISE)
-                best[asking[better]], neighbour[asking[better]] = squared[better], found[better]
-        jump = np.abs(series[queries + dimension] - series[neighbour + dimension])
-        distance = np.linalg.norm(points[queries] - points[neighbour], axis=1)
-        paired += int(np.isfinite(best).sum())
-        false += int((np.isfinite(best) & (jump > test.ratio * distance)).sum())
-    return paired, false
+def _nearest_in_block(visitors: pa.Table, residents: pa.Table, test: NeighbourTest) -> pa.Table:
+    """Add each visitor's earliest nearest admissible resident as `neighbour`, with `distance` and `is_false`."""
+    residents, dimension = residents.sort_by("position"), residents["dimension"][0].as_py()
+    here, there = (pc.list_flatten(side["vector"]).to_numpy().reshape(-1, dimension) for side in (visitors, residents))
+    ours, theirs = (side["position"].to_numpy() for side in (visitors, residents))
+    nearest, found = np.zeros(len(here), int), np.zeros(len(here), bool)
+    centre = there.mean(axis=0)
+    for start in range(0, len(here), 128):
+        run = slice(start, start + 128)
+        a, b = here[run] - centre, there - centre
+        squared = np.square(a).sum(axis=1)[:, None] + np.square(b).sum(axis=1) - 2 * a @ b.T
+        # The product is too coarse to tell equal points from nearly equal ones.
+        i, j = np.nonzero(squared <= test.min_distance**2 + _NOISE)
+        is_equal = np.linalg.norm(here[run][i] - there[j], axis=1) <= test.min_distance
+        squared[i[is_equal], j[is_equal]] = np.inf
+        squared[np.abs(ours[run, None] - theirs) <= test.time_window] = np.inf
+        least = squared.min(axis=1)
+        nearest[run], found[run] = (squared <= least[:, None] + _NOISE).argmax(axis=1), np.isfinite(least)
+    distance = np.where(found, np.linalg.norm(here - there[nearest], axis=1), np.inf)
+    jump = np.abs(visitors["following"].to_numpy() - residents["following"].to_numpy()[nearest])
+    added = {"neighbour": theirs[nearest], "distance": distance, "is_false": jump > test.ratio * distance}
+    return pa.table(dict(zip(visitors.column_names, visitors.columns)) | added)
 
 
 def false_neighbour_shares(
@@ -115,37 +86,42 @@ def false_neighbour_shares(
     key: str,
     max_dimension: int = MAX_DIMENSION,
     test: NeighbourTest = NeighbourTest(),
-    points_per_task: int = POINTS_PER_TASK,
+    block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
     """`key, dimension, points, fraction` over every point of each series with enough known `temp_c`.
 
-    A series is bounded by the calendar, at 70 kB a year, so it travels as one array. The search is
-    what costs, and that is dealt out by series, dimension and part.
+    The search is an exact blocked join. Points are cut into blocks by their `warmth`, the length along the
+    diagonal, in which two points never differ by more than their distance. Each point first meets its own
+    block, and then only the blocks that lie within the distance it has found there.
     """
+    group, tasks = [key, "dimension"], task_count(series.sparkSession, per_core=2)
+    delays = checkpoint(delay_vectors(series, key, max_dimension).repartition(tasks, *group))
+    rank = f"row_number() OVER (PARTITION BY {sql_list(group)} ORDER BY warmth, position) - 1"
+    points = (
+        delays.where("following IS NOT NULL")
+        .selectExpr("*", "aggregate(vector, 0D, (total, x) -> total + x) / sqrt(dimension) AS warmth")
+        .selectExpr("*", f"({rank}) div {block_points} AS block")
+    )
+    schema = points.selectExpr("*", "0 AS neighbour", "0D AS distance", "false AS is_false").schema
+    blocks = points.groupBy(*group, "block")
+    at_home = checkpoint(blocks.applyInArrow(lambda own: _nearest_in_block(own, own, test), schema))
 
-    @F.arrow_udf("array<bigint>")
-    def search(values: pa.Array, dimensions: pa.Array, starts: pa.Array) -> pa.Array:
-        counts = [
-            count_false_pairs(cell.values.to_numpy(), dimension, range(start, start + points_per_task), test)
-            for cell, dimension, start in zip(values, dimensions.to_pylist(), starts.to_pylist())
-        ]
-        return pa.array(counts, pa.list_(pa.int64()))
-
-    packed = (
-        series.where("temp_c IS NOT NULL")
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(ts, temp_c))).temp_c AS temperatures"))
-        .where(f"size(temperatures) >= {max_dimension}")
+    extents = at_home.groupBy(*group, F.col("block").alias("other")).agg(
+        F.expr("min(warmth) AS coldest"), F.expr("max(warmth) AS warmest")
     )
-    parts = (
-        packed.selectExpr("*", f"explode(sequence(1, {max_dimension})) AS dimension")
-        .selectExpr("*", "CAST(size(temperatures) - dimension AS bigint) AS points")
-        .selectExpr("*", f"explode(sequence(0, greatest(points - 1, 0), {points_per_task})) AS start")
-        .repartition(task_count(series.sparkSession, per_core=4), key, "dimension", "start")
+    visitors = (
+        at_home.join(lookup_side(extents), group)
+        .where("other != block AND greatest(coldest - warmth, warmth - warmest) <= distance + 1e-9")
+        .withColumn("block", F.col("other"))
     )
-    counted = parts.withColumn("counts", search("temperatures", "dimension", "start"))
-    fraction = F.expr("try_divide(sum(counts[1]), sum(counts[0])) AS fraction")
-    return counted.groupBy(key, "dimension", "points").agg(fraction)
+    sides = (side.selectExpr(*(f"{c} AS {c}" for c in points.columns)) for side in (visitors, at_home))
+    visiting, resident = (side.groupBy(*group, "block") for side in sides)
+    abroad = visiting.cogroup(resident).applyInArrow(lambda ours, theirs: _nearest_in_block(ours, theirs, test), schema)
+
+    verdict = "min_by(is_false, struct(rint(distance * 1e9), neighbour)) FILTER (WHERE distance < double('inf'))"
+    verdicts = at_home.unionByName(abroad).groupBy(*group, "position").agg(F.expr(f"{verdict} AS is_false"))
+    shares = verdicts.groupBy(*group).agg(F.expr("count(*) AS points"), F.expr("avg(double(is_false)) AS fraction"))
+    return delays.where("position = 1").select(*group).join(shares, group, "left").fillna({"points": 0})
 
 
 def choose_dimension(fractions: DataFrame, accepted: float = ACCEPTED_FRACTION) -> DataFrame:
