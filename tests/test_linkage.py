@@ -103,6 +103,30 @@ def test_reports_route_every_school_once_and_the_summary_agrees(spark, data_dir,
     assert len(read_report(tmp_path, "school_linkage_summary")) == len(summary)
 
 
+def test_the_evidence_names_the_customer_the_aliases_and_the_doubt(spark, tmp_path):
+    names = [" Colegio Alborada ", "Liceo Minero Quebrada", "Escuela Universidad Boreal", None]
+    registry = [(n, "2025", name, 1, "Órel", 3, 1, 10 * n or None) for n, name in enumerate(names)]
+    sales = [
+        (2019, "Colegio Alborada", "Orel", "1,5"),
+        (2021, "COLEGIO ALBORADA", "Sur", "2,5"),
+        (2020, "Minero Quebrada S.A.", "Sur", "9"),
+        (2020, "Universidad Boreal", "Sur", "7"),
+    ]
+    write_source(tmp_path, "school_registry", registry)
+    write_source(tmp_path, "contract_sales", [(y, 1, name, "Norte", at, "a", "b", mwh) for y, name, at, mwh in sales])
+    evidence = schools.school_link_evidence(spark, str(tmp_path), str(tmp_path))
+    exact, firm, college, nameless = evidence.orderBy("rbd").collect()
+    assert exact[:6] == (0, "Colegio Alborada", "OREL", "commercial", 0, "high")
+    assert exact[7:10] == ("COLEGIO ALBORADA", "COLEGIO ALBORADA | Colegio Alborada", "OREL | SUR")
+    assert exact[11:20] == (2019, 2021, 2, 4, 2, True, False, 1, "exact") and exact[22:] == (True, 1, "")
+    assert exact.school_alias == exact.customer_alias
+    assert (firm.note, firm.candidates, firm.total_mwh, college.note) == ("not educational", 2, 9, "higher education")
+    assert nameless[1:6] == ("", "OREL", "commercial", 30, "none") and set(nameless[6:13]) == {None}
+    assert nameless[13:] == (0, 0, None, False, False, 0, "none", None, None, False, 1, "")
+    review = read_report(tmp_path, "schools_to_review")
+    assert list(review.columns) == evidence.columns and "Minero Quebrada S.A." in review.customer_name.tolist()
+
+
 def test_registry_counts_are_checked_against_stated_ones(spark, tmp_path):
     write_source(tmp_path, "school_registry", [(n, "2025", "x", 1, "X", 1 + n % 2, 1, 1) for n in range(5)])
     checked = schools.check_registry_counts(spark, str(tmp_path), {"cod_depe2": {1: 3, 4: 1}})

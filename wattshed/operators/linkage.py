@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.domain import sql_list
 from wattshed.functions import names
-from wattshed.functions.text import strip
+from wattshed.functions.text import name_key, strip
 from wattshed.operators.joins import first_per_key, repeat_for_each, salted_join
 from wattshed.operators.similarity import best_alias_match
 
@@ -41,6 +41,11 @@ _CONFIDENCE = """CASE
     WHEN score >= 0.74 THEN 'review'
     ELSE 'none' END"""
 
+_NOTE = """CASE
+    WHEN higher_education THEN 'higher education'
+    WHEN NOT educational AND score >= 0.74 THEN 'not educational'
+    ELSE '' END"""
+
 
 def active_schools(registry: DataFrame) -> DataFrame:
     """The open schools, with the `norm` of their name and their `ownership`."""
@@ -131,22 +136,20 @@ def candidate_pairs(schools: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def best_customers(school_names: DataFrame, customers: DataFrame) -> DataFrame:
-    """`norm, candidates, customer_key, score, match_rule` for each distinct school name with its aliases."""
-    pairs = candidate_pairs(school_names, customers)
-    counted = pairs.groupBy("norm").agg(F.expr("count(*) AS candidates"))
-    compared = pairs.selectExpr(
+    """For each distinct school name `norm`: its `candidates`, and the best one's key, score, rule and aliases."""
+    pairs = candidate_pairs(school_names, customers).selectExpr(
         "norm AS record", "aliases", "customer_key AS candidate", "customer_aliases AS candidate_aliases"
     )
-    best = best_alias_match(compared).withColumnsRenamed({"record": "norm", "candidate": "customer_key"})
-    matched = school_names.select("norm").join(counted, "norm", "left").join(best, "norm", "left")
+    best = best_alias_match(pairs).withColumnsRenamed(
+        {"record": "norm", "candidate": "customer_key", "alias": "school_alias", "candidate_alias": "customer_alias"}
+    )
+    matched = school_names.select("norm").join(best, "norm", "left")
     return matched.fillna({"candidates": 0, "score": 0.0, "match_rule": "none"})
 
 
 def classify_matches(matches: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add `same_place`, `confidence` and `matched` to schools that carry their best customer."""
-    customers = profiles.select(
-        "customer_key", "educational", "higher_education", names.name_norm("communes").alias("customer_place")
-    )
+    """Add the customer's profile, `same_place`, `confidence`, `matched` and the `note` that says why to doubt it."""
+    customers = profiles.withColumn("customer_place", names.name_norm("communes"))
     same_place = """coalesce(
         place != '' AND customer_place != ''
         AND (contains(place, customer_place) OR contains(customer_place, place)), false)"""
@@ -154,12 +157,29 @@ def classify_matches(matches: DataFrame, profiles: DataFrame) -> DataFrame:
         matches.withColumn("place", names.name_norm("nom_com_rbd"))
         .join(customers, "customer_key", "left")
         .withColumn("same_place", F.expr(same_place))
-        .withColumn("confidence", F.expr(_CONFIDENCE))
+        .withColumns({"confidence": F.expr(_CONFIDENCE), "note": F.expr(_NOTE)})
         .withColumn("matched", F.col("confidence").isin(*CONFIDENCE_CLASSES[:2]))
         .drop("place", "customer_place")
     )
 
 
+def link_evidence(links: DataFrame) -> DataFrame:
+    """What a person needs to judge each classified link: the school, the customer, and how their names met."""
+    return links.select(
+        "rbd",
+        F.coalesce(strip("nom_rbd"), F.lit("")).alias("school_name"),
+        name_key("nom_com_rbd").alias("commune"),
+        "ownership",
+        F.col("mat_total").alias("pupils"),
+        "confidence",
+        "customer_key",
+        F.col("name").alias("customer_name"),
+        *("spellings", "communes", "regions", "first_year", "last_year", "row_count", "total_mwh", "mean_mwh"),
+        *("educational", "higher_education", "score", "match_rule", "school_alias", "customer_alias", "same_place"),
+        *("candidates", "note"),
+    ).fillna({"pupils": 0, "row_count": 0, "total_mwh": 0.0, "educational": False, "higher_education": False})
+
+
 def summarise_links(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Schools and pupils per key, and how many are unmatched and so probably on regulated tariffs."""
     counted = links.groupBy(*keys).agg(

@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.operators.joins import lookup_side
+from wattshed.session import checkpoint
+
 # A name whose words all occur in the other scores this much, and one that is a part of it at most this much.
 CONTAINED_WORDS_SCORE = 0.96
 SUBSTRING_CAP = 0.97
@@ -54,17 +57,25 @@ def _score_contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def best_alias_match(pairs: DataFrame) -> DataFrame:
-    """`record, candidate, score, match_rule` of the best pair of each record that scores above 0.
+    """Each `record` with its number of `candidates`, and the best pair of aliases if one scores above 0.
+
+    `pairs` has `record, aliases, candidate, candidate_aliases`; the best is given as `candidate, alias,
+    candidate_alias, score, match_rule`. Equal aliases score 1 (`exact`). Others take the greatest of two word
+    overlaps and two character ratios, one on the names and one on their sorted words. If one alias is a part of
+    the other the score is capped (`contains`), else the rule is `fuzzy`. Ties go to the smallest candidate, then
+    the smallest aliases.
 
-    `pairs` has `record, aliases, candidate, candidate_aliases`. Equal aliases score 1 (`exact`).
-    Others take the greatest of two word overlaps, computed in the JVM, and two character ratios, one on
-    the names and one on their sorted words. If one alias is a part of the other the score is capped
-    (`contains`), else the rule is `fuzzy`. Ties go to the smallest candidate, then the smallest aliases.
+    The word overlaps give each record a score that its best pair reaches at least, and lengths and edit distances
+    bound the character ratios from above. Both are computed in the JVM, and Python sees only pairs that may win.
     """
 
     def with_words(rows: DataFrame, side: str) -> DataFrame:
-        word_set = F.expr(f"sort_array(array_distinct(split({side}alias, ' ')))")
-        return rows.withColumn(f"{side}alias", F.explode(f"{side}aliases")).withColumn(f"{side}words", word_set)
+        aliased = rows.selectExpr("*", f"posexplode_outer({side}aliases) AS ({side}place, {side}alias)")
+        return aliased.withColumn(f"{side}words", F.expr(f"sort_array(array_distinct(split({side}alias, ' ')))"))
+
+    def may_reach_floor(a: str, b: str) -> str:
+        edits = f"CAST((1 - floor) * (length({a}) + length({b})) AS int)"
+        return f"(abs(length({a}) - length({b})) <= {edits} AND levenshtein({a}, {b}, {edits}) >= 0)"
 
     shared = "size(array_intersect(words, candidate_words))"
     dice = f"2 * {shared} / (size(words) + size(candidate_words))"
@@ -72,16 +83,26 @@ def best_alias_match(pairs: DataFrame) -> DataFrame:
     rule = """CASE
         WHEN alias = candidate_alias THEN 'exact'
         WHEN contains(alias, candidate_alias) OR contains(candidate_alias, alias) THEN 'contains'
-        ELSE 'fuzzy' END"""
+        WHEN alias != candidate_alias THEN 'fuzzy' END"""
     compared = with_words(with_words(pairs, ""), "candidate_").withColumn("match_rule", F.expr(rule))
-    measured = compared.selectExpr(
-        *_PAIR,
-        "array_join(words, ' ') AS words",
-        "array_join(candidate_words, ' ') AS candidate_words",
-        f"greatest({dice}, {contained}) AS word_score",
-        f"IF(match_rule = 'contains', {SUBSTRING_CAP}D, 1D) AS cap",
+    measured = checkpoint(
+        compared.selectExpr(
+            *_PAIR,
+            "array_join(words, ' ') AS words",
+            "array_join(candidate_words, ' ') AS candidate_words",
+            f"IF(match_rule IS NULL, 0D, greatest({dice}, {contained})) AS word_score",
+            f"IF(match_rule = 'contains', {SUBSTRING_CAP}D, 1D) AS cap",
+            "greatest(place, candidate_place, 0) = 0 AS is_first",
+        )
     )
-    scored = measured.mapInArrow(_score_contenders, ", ".join(f"{name} string" for name in _PAIR) + ", score double")
+    floor = f"max(least(word_score, cap)) - 2e-{_TIE_DECIMALS} AS floor"
+    records = checkpoint(measured.groupBy("record").agg(F.expr("count_if(is_first) AS candidates"), F.expr(floor)))
+    hopeful = f"{may_reach_floor('alias', 'candidate_alias')} OR {may_reach_floor('words', 'candidate_words')}"
+    possible = measured.where("match_rule IS NOT NULL").join(lookup_side(records), "record")
+    possible = possible.where(f"word_score >= floor OR {hopeful}")
+
+    scored = possible.mapInArrow(_score_contenders, ", ".join(f"{name} string" for name in _PAIR) + ", score double")
     standing = f"struct(-rint(score * 1e{_TIE_DECIMALS}), candidate, alias, candidate_alias)"
-    winner = F.expr(f"min_by(struct(candidate, score, match_rule), {standing}) AS winner")
-    return scored.where("score > 0").groupBy("record").agg(winner).select("record", "winner.*")
+    winner = F.expr(f"min_by(struct(candidate, alias, candidate_alias, score, match_rule), {standing}) AS winner")
+    best = scored.where("score > 0").groupBy("record").agg(winner)
+    return records.join(best, "record", "left").select("record", "candidates", "winner.*")

@@ -12,8 +12,9 @@ from wattshed.operators.quality import value_counts
 from wattshed.plans.run import Run, step
 from wattshed.session import checkpoint, small_frame
 
+_MATCHED = f"confidence IN {linkage.CONFIDENCE_CLASSES[:2]}"
 _ROUTES = {
-    "matched_schools": "matched",
+    "matched_schools": _MATCHED,
     "schools_to_review": "confidence = 'review'",
     "unmatched_schools": "confidence = 'none'",
 }
@@ -45,7 +46,10 @@ def _best_matches(run: Run) -> DataFrame:
 
 
 def _links(run: Run) -> DataFrame:
-    return linkage.classify_matches(_best_matches(run), linkage.profile_customers(_customer_sites(run)))
+    matches, profiles = run.together(
+        lambda: _best_matches(run), lambda: checkpoint(linkage.profile_customers(_customer_sites(run)))
+    )
+    return linkage.classify_matches(matches, profiles)
 
 
 def school_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,21 +75,29 @@ def best_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return _best_matches(Run(spark, data_dir)).select("rbd", "candidates", "customer_key", "score", "match_rule")
 
 
-def link_schools_to_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decide for each active school whether it is a large customer, and how sure that is.
+def school_link_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the evidence for each active school's link: the customer's profile, the aliases that met, and any doubt.
 
-    Writes CSV reports of the matched schools, those to review and the unmatched, each by class and
+    Writes it as CSV reports of the matched schools, those to review and the unmatched, each by class and
     falling score, as well as the size of each class and the schools whose ownership is unknown.
     """
     run = Run(spark, data_dir, output_dir)
-    columns = ["rbd", "ownership", "customer_key", "score", "match_rule", "same_place", "confidence", "matched"]
-    links = checkpoint(_links(run).select(*columns, "nom_rbd", "nom_com_rbd"))
+    links = checkpoint(linkage.link_evidence(_links(run)))
     order = [F.array_position(F.lit(list(linkage.CONFIDENCE_CLASSES)), F.col("confidence")), F.desc("score"), "rbd"]
     reports = {name: links.where(condition).orderBy(*order) for name, condition in _ROUTES.items()}
     reports["school_confidence_classes"] = value_counts(links, ["confidence"])
-    reports["schools_of_unknown_ownership"] = links.where("ownership = 'unknown'").select("rbd", "nom_rbd")
+    reports["schools_of_unknown_ownership"] = links.where("ownership = 'unknown'").select("rbd", "school_name")
     run.for_each(lambda name: run.report(name, reports[name]), reports)
-    return links.select(*columns)
+    return links
+
+
+def link_schools_to_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decide for each active school whether it is a large customer, and how sure that is.
+
+    Writes the same reports as `school_link_evidence`.
+    """
+    columns = ["rbd", "ownership", "customer_key", "score", "match_rule", "same_place", "confidence"]
+    return school_link_evidence(spark, data_dir, output_dir).selectExpr(*columns, f"{_MATCHED} AS matched")
 
 
 def school_linkage_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
