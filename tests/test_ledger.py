@@ -3,13 +3,12 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import link_sources, month, rows, run_sql, write_source
+from tests.support import link_sources, month, read_report, rows, run_sql, write_source
 from wattshed import sql
 from wattshed.domain import per_sector
 from wattshed.operators import donors, gaps, trends
 from wattshed.operators.joins import upsert_rows
 from wattshed.operators.overrides import apply_overrides
-from wattshed.operators.quality import DataQualityError
 from wattshed.plans.balance import project_balance, resolve_region_shares
 from wattshed.plans.ledger import project_commune_ledger
 
@@ -133,9 +132,22 @@ def test_trends_are_floored_copy_a_single_year_and_skip_blanks(frame):
     ]
 
 
-def test_regions_get_projected_shares_but_never_borrow(spark, data_dir):
-    balance = project_balance(spark, data_dir).where("year = 2025").orderBy("region_code").first()
-    (answer,) = resolve_region_shares(spark, data_dir, [balance.region_code], [2025]).collect()
+def test_regions_get_projected_shares_but_never_borrow(spark, frame, data_dir, tmp_path):
+    regions = spark.read.parquet(f"{data_dir}/region_layer.parquet")
+    balance = min(project_balance(spark, data_dir).where("year = 2025").join(regions, "region_code").collect())
+    requests = frame([(balance.region, 2025), ("NOWHERE", 2025)] * 2, "region string, year int")
+    (answer,) = resolve_region_shares(spark, data_dir, str(tmp_path), requests).collect()
     assert answer.projected and answer.share_i == pytest.approx(balance.share_i)
-    with pytest.raises(DataQualityError, match="NOWHERE"):
-        resolve_region_shares(spark, data_dir, ["NOWHERE"])
+    assert read_report(tmp_path, "unanswered_region_requests").region.tolist() == ["NOWHERE"]
+
+
+def test_a_year_is_forecast_from_earlier_years_alone(frame):
+    history = frame([("a", 2018, 10), ("a", 2019, 20), ("a", 2021, 9), ("b", 2019, 5)], "k string, year int, v double")
+    forecasts = trends.forecast_observed_years(history, ["k"], ["v"])
+    assert rows(forecasts) == [("a", 2019, 10), ("a", 2021, pytest.approx(40)), ("b", 2021, 5)]
+
+
+def test_a_month_whose_values_are_all_blanked_is_projected_as_zero(frame):
+    ledger = frame([("X", month(2021, 7), "R", "N", None), ("X", month(2021, 8), "R", "N", 4)], LONG)
+    projected = trends.project_months(ledger, "commune", [2024])
+    assert rows(projected, "month", "total_mwh") == [(month(2024, 7), 0), (month(2024, 8), 4)]

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, read_json_report, read_report, rows, run_sql, versions
+from tests.support import assert_same_rows, hour, read_json_report, read_report, rows, run_sql, versions
 from wattshed import sql
 from wattshed.domain import per_sector
 from wattshed.operators import evaluation
 from wattshed.plans import reconstruction, validation
-from wattshed.sources.database import JdbcDatabase
+from wattshed.sources.database import JdbcDatabase, publish_table
 
 YEARLY = "region string, year int, total_gwh double, " + ", ".join(f"{c} double" for c in per_sector("gwh"))
 
@@ -20,6 +21,7 @@ def test_true_lags_change_only_the_hours_after_a_gap(spark, data_dir, tmp_path):
     wrapped = reconstruction.reconstruct_region_demand(spark, data_dir, str(tmp_path), [2025]).toPandas()
     (counts,) = read_json_report(tmp_path, "region_hours_without_input")
     assert set(wrapped.ts.dt.year) == {2025} and counts["hours"] == len(wrapped)
+    assert (versions(tmp_path, "region_hourly")[-1] / "year=2025").is_dir()
     lacking = counts["without_shares"], counts["without_temperatures"]
     assert 0 < max(lacking) <= wrapped.total_mwh.isna().sum() <= sum(lacking)
 
@@ -65,6 +67,16 @@ def test_publishing_over_jdbc_replaces_earlier_tables(spark, frame, data_dir, tm
     assert "derby" not in repr(database)
 
 
+def test_hourly_tables_are_read_back_over_several_connections(spark, frame, tmp_path):
+    # An embedded database inside the test's own JVM, with a user name that is made up for the test.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    database = JdbcDatabase(spark, "jdbc:derby:memory:ranges;create=true", "app", {"user": "app"}, connections=4)
+    hours = frame([(None,), *((hour(n),) for n in range(41))], "ts timestamp_ntz")
+    published = publish_table(database, "hours", hours)
+    assert rows(published) == rows(hours)
+    assert rows(published.groupBy(F.spark_partition_id()).count()) == [(0, 11), (1, 10), (2, 10), (3, 11)]
+
+
 def test_one_undefined_error_leaves_the_mean_undefined(frame):
     annual = frame([("A", 2024, 102, 11, 5, 1, 1, 1), ("B", 2024, 96, 7, 5, 1, 1, 1)], YEARLY)
     balance = [("A", 2024, 100, 10, 0, 1, 1, 1, False), ("B", 2024, 100, 10, 5, 1, 1, 1, True)]

@@ -1,5 +1,7 @@
 """The training jobs on the sample tables, judged by accuracy on held-out years."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from wattshed import sql
 from wattshed.domain import MODEL_INPUTS, per_sector
 from wattshed.models.network import TrainingConfig, huber_loss
 from wattshed.plans import commune_networks, features, reconstruction, training
+from wattshed.sources.tables import Table
 
 
 def stated(data_dir: str, name: str) -> pd.DataFrame:
@@ -48,11 +51,24 @@ def test_regional_network_predicts_the_test_year(spark, data_dir):
     assert loss_against_zero(predictions) <= 0.4
 
 
-def test_pooled_network_beats_the_pooled_mean(spark, data_dir):
-    val = training.train_pooled_commune_network(spark, data_dir).toPandas().query("split == 'val'")
+def test_pooled_network_beats_the_pooled_mean_and_is_judged_as_saved(spark, data_dir, tmp_path):
+    val = training.train_pooled_commune_network(spark, data_dir, str(tmp_path)).toPandas().query("split == 'val'")
     constant = stated(data_dir, "commune_training_sets").query("split == 'train'").demand_mwh.mean()
     assert ((val.predicted_mwh - val.actual_mwh) ** 2).mean() < ((constant - val.actual_mwh) ** 2).mean()
 
+    saved = versions(tmp_path, "pooled_commune_network")
+    judged = training.evaluate_pooled_network(spark, data_dir, str(tmp_path)).toPandas().sort_values("zone")
+    assert versions(tmp_path, "pooled_commune_network") == saved
+    communes, nation, regions = (level for _, level in judged.groupby("level"))
+    for column, guess in (("mae", val.predicted_mwh), ("baseline_mae", constant)):
+        np.testing.assert_allclose(communes[column], (guess - val.actual_mwh).abs().groupby(val.commune).mean())
+    totals = judged.groupby("level")[["predicted_twh", *per_sector("twh")]].sum()
+    np.testing.assert_allclose(totals, totals.iloc[[0, 0, 0]], atol=1e-12)
+    assert regions.hours @ regions.mae <= 0.95 * regions.hours @ regions.baseline_mae
+    assert communes.balance_twh.isna().all() and nation.balance_twh.item() == pytest.approx(regions.balance_twh.sum())
+    hourly = [pd.read_parquet(versions(tmp_path, f"pooled_{level}_hourly")[-1]) for level in ("commune", "region")]
+    assert [hours.mwh_r.sum() / 1e6 for hours in hourly] == pytest.approx([nation.twh_r.item()] * 2)
+
 
 def test_commune_networks_are_saved_and_then_reused(spark, data_dir, tmp_path):
     sets = stated(data_dir, "commune_training_sets")
@@ -73,9 +89,30 @@ def test_commune_networks_are_saved_and_then_reused(spark, data_dir, tmp_path):
     split = commune_networks.commune_network_sectors(spark, data_dir, str(tmp_path)).toPandas()
     dealt = split[per_sector("mwh")].sum(axis=1)
     assert (np.isclose(dealt, split.predicted_mwh) | (dealt == 0)).all() and dealt.any()
+    deltas = commune_networks.commune_network_deltas(spark, data_dir, str(tmp_path)).toPandas()
+    assert len(deltas.merge(scored, on=["commune", "ts", "region", "actual_mwh", "demand_min"])) == len(scored)
+    room = deltas.predicted_mwh - deltas.demand_min.clip(lower=0)
+    assert deltas[per_sector("delta")].le(room + 1e-9, axis=0).all(axis=None) and deltas.delta_r.any()
     assert len(versions(tmp_path, "commune_networks")) == 1
 
 
+def test_sets_scalers_and_networks_of_different_runs_never_meet(spark, data_dir, tmp_path):
+    tenfold, output = link_sources(data_dir, tmp_path / "data", "commune_demand"), str(tmp_path / "out")
+    readings = spark.read.parquet(f"{data_dir}/commune_demand.parquet")
+    readings.withColumn("demanda_mwh", 10 * readings.demanda_mwh).write.parquet(f"{tenfold}/commune_demand.parquet")
+    brief = replace(commune_networks.COMMUNE_TRAINING, hidden_units=(8,), max_passes=3)
+
+    def means(folder: str) -> list[float]:
+        scored = commune_networks.score_commune_networks(spark, folder, output, brief)
+        return list(scored.selectExpr("avg(actual_mwh)", "avg(predicted_mwh)").first())
+
+    before = means(data_dir)
+    commune_networks.train_commune_networks(spark, tenfold, output, brief)
+    assert means(tenfold) == pytest.approx([10 * mean for mean in before], rel=1e-3)
+    Table(spark, f"{output}/commune_scalers").replace(spark.range(1), "other_run")
+    assert means(data_dir) == pytest.approx(before, rel=1e-3)
+
+
 def test_huber_baseline_reaches_the_least_loss(spark, data_dir):
     fitted = training.fit_huber_baseline(spark, data_dir).toPandas()
     train = stated(data_dir, "global_training_set").query("split == 'train'").assign(intercept=1.0)

@@ -38,13 +38,29 @@ def sum_to_every_level(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
     return at_every_level(hours).groupBy(*ZONE, "ts").agg(*sums)
 
 
-def errors_by_level(hours: DataFrame) -> DataFrame:
-    """Error and energy of commune predictions, summed to each level before the error is measured."""
-    series = sum_to_every_level(hours, ["actual_mwh", "predicted_mwh"])
-    totals = [convert_energy(f"sum({s}_mwh)", "MWh", "TWh").alias(f"{s}_twh") for s in ("actual", "predicted")]
-    errors = error_metrics(series, ZONE, F.expr("avg(actual_mwh) AS mean_mwh"), *totals)
+def errors_by_level(hours: DataFrame, summed: Sequence[str] = (), **others: Column) -> DataFrame:
+    """Error and energy of commune predictions, summed to each level before the error is measured.
+
+    `others` are further aggregates by name, which may read the hourly sums of the columns `summed`.
+    """
+    series = sum_to_every_level(hours, ["actual_mwh", "predicted_mwh", *summed])
+    totals = {f"{s}_twh": convert_energy(f"sum({s}_mwh)", "MWh", "TWh") for s in ("actual", "predicted")} | others
+    named = [column.alias(name) for name, column in totals.items()]
+    errors = error_metrics(series, ZONE, F.expr("avg(actual_mwh) AS mean_mwh"), *named)
     errors = errors.withColumn("nrmse_pct", percent_of("rmse", "mean_mwh"))
-    return errors.select(*ZONE, "hours", "mae", "rmse", "nrmse_pct", "actual_twh", "predicted_twh")
+    return errors.select(*ZONE, "hours", "mae", "rmse", "nrmse_pct", *totals)
+
+
+def by_sector(wide: DataFrame, keep: Sequence[str], **measures: str) -> DataFrame:
+    """A row for each `sector` and one for the total. Each measure, such as `gwh`, becomes the column it is given as."""
+    cells = [sql_list([f"'{s.upper()}'", *(f"{measure}_{s}" for measure in measures.values())]) for s in SECTORS]
+    cells.append(sql_list([f"'{TOTAL}'", *(f"total_{measure}" for measure in measures.values())]))
+    return wide.selectExpr(*keep, f"stack({len(cells)}, {sql_list(cells)}) AS (sector, {sql_list(measures)})")
+
+
+def absolute_percentage_error(found: str, expected: str) -> Column:
+    """How far `found` lies from `expected`, in percent of it; null if that is 0."""
+    return percent_of(f"abs({found} - {expected})", f"abs({expected})")
 
 
 def best_and_worst(rows: DataFrame, metric: str, tie_break: str, k: int) -> DataFrame:
@@ -69,15 +85,10 @@ def percentage_errors(annual: DataFrame, expected: DataFrame) -> DataFrame:
     Both sides have `region, year, total_gwh` and sector GWh; `expected` also has `projected`.
     The model's total is its own and not the sum of its sectors.
     """
-
-    def by_sector(wide: DataFrame, value: str, *others: str) -> DataFrame:
-        cells = [f"'{sector.upper()}', gwh_{sector}" for sector in SECTORS] + [f"'{TOTAL}', total_gwh"]
-        stacked = f"stack({len(cells)}, {sql_list(cells)}) AS (sector, {value})"
-        return wide.selectExpr("region", "year", stacked, *others)
-
-    balance = by_sector(expected, "reference_gwh", "IF(projected, 'projected', 'observed') AS reference_kind")
-    compared = by_sector(annual, "model_gwh").join(balance, ["region", "year", "sector"])
-    return compared.withColumn("ape_pct", percent_of("abs(model_gwh - reference_gwh)", "abs(reference_gwh)"))
+    key, kind = ["region", "year"], "IF(projected, 'projected', 'observed') AS reference_kind"
+    balance = by_sector(expected, [*key, "projected"], reference_gwh="gwh").selectExpr("*", kind).drop("projected")
+    compared = by_sector(annual, key, model_gwh="gwh").join(balance, [*key, "sector"])
+    return compared.withColumn("ape_pct", absolute_percentage_error("model_gwh", "reference_gwh"))
 
 
 def strict_mean_errors(errors: DataFrame, expected: DataFrame) -> DataFrame:

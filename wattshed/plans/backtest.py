@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.domain import BOTH_LEVELS, COMMUNE, REGION, TEST_YEAR, WHOLE_COUNTRY, ZONE, per_sector
+from wattshed.functions.geometry import point_count
 from wattshed.functions.numbers import convert_energy, percent_of
 from wattshed.models.scoring import ShapeModel
 from wattshed.operators import disaggregation, evaluation
@@ -12,7 +13,7 @@ from wattshed.plans.balance import observed_balance
 from wattshed.plans.features import metered_hours
 from wattshed.plans.reconstruction import supplied_model
 from wattshed.plans.run import Run
-from wattshed.plans.territory import commune_regions, region_codes
+from wattshed.plans.territory import commune_regions, keyed_layer, region_codes
 from wattshed.session import checkpoint
 
 
@@ -58,6 +59,18 @@ def backtest_errors_by_level(spark: SparkSession, data_dir: str, year: int = TES
     return evaluation.errors_by_level(_commune_predictions(Run(spark, data_dir), year))
 
 
+def commune_error_layer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = TEST_YEAR
+) -> DataFrame:
+    """Write the map layer of each commune's hourly error and read it back. Unscored communes stay, with nulls."""
+    run = Run(spark, data_dir, output_dir)
+    errors = evaluation.errors_by_level(_commune_predictions(run, year)).where(f"level = '{COMMUNE}'")
+    figures = [column for column in errors.columns if column not in ZONE]
+    layer = keyed_layer(run, "commune_layer").join(errors.withColumnRenamed("zone", "commune"), "commune", "left")
+    columns = ["commune", "cod_comuna", "region", *figures, point_count("geometry").alias("points"), "geometry"]
+    return run.save("commune_error_layer", layer.select(*columns)).drop("geometry")
+
+
 def backtest_sector_series(
     spark: SparkSession, data_dir: str, year: int = TEST_YEAR, floor: disaggregation.Floor = "sectors"
 ) -> DataFrame:

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.domain import SHARE_INPUTS, TARGET_YEARS, per_sector, sql_list
+from wattshed.domain import HISTORY_YEARS, SHARE_INPUTS, TARGET_YEARS, per_sector, sql_list
 from wattshed.operators import sectors
-from wattshed.operators.joins import repeat_for_each
+from wattshed.operators.joins import map_codes, repeat_for_each
 from wattshed.operators.quality import not_adding_up, require_none
-from wattshed.operators.trends import add_missing_years, resolve_shares, with_edge_year
+from wattshed.operators.trends import add_missing_years, forecast_observed_years, resolve_shares, with_edge_year
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import region_codes
 from wattshed.plans.weather import weather_hours
-from wattshed.session import checkpoint, small_frame
+from wattshed.session import checkpoint
 
 
 def _with_shares(years: DataFrame) -> DataFrame:
@@ -38,6 +38,12 @@ def extended_balance(run: Run, years: tuple[int, ...]) -> DataFrame:
     return _with_shares(checkpoint(sectors.with_total(extended, "gwh")))
 
 
+def forecast_balance(run: Run) -> DataFrame:
+    """Energy and shares of each published year as the years before it alone would have projected them."""
+    forecast = forecast_observed_years(observed_balance(run), ["region_code"], per_sector("gwh"))
+    return _with_shares(checkpoint(sectors.with_total(forecast, "gwh")))
+
+
 def with_region_shares(run: Run, hours: DataFrame) -> DataFrame:
     """Add the shares of each hour's `region_code`. Beyond the balance's years, its first or last one holds."""
     shares = balance_shares(run)
@@ -52,15 +58,28 @@ def project_balance(spark: SparkSession, data_dir: str, years: Sequence[int] = T
 
 
 def resolve_region_shares(
-    spark: SparkSession, data_dir: str, regions: Sequence[str], years: Sequence[int] = TARGET_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | None = None,
+    years: Sequence[int] = range(HISTORY_YEARS[0] - 1, TARGET_YEARS[-1] + 1),
 ) -> DataFrame:
-    """Give the shares of the region codes `regions` for any `years`. Regions never borrow, so unknown ones fail."""
-    observed = _with_shares(observed_balance(Run(spark, data_dir)))
+    """Answer a table of `requests` for the shares of a `region` and `year`; by default all regions in `years`.
+
+    A year that the balance lacks for a region follows its trend. Regions never borrow from each other, so
+    requests for one without any published year give no row, and are reported.
+    """
+    run = Run(spark, data_dir, output_dir)
+    if requests is None:
+        requests = region_codes(run).selectExpr("region", f"explode(array({sql_list(years)})) AS year")
+    observed = _with_shares(observed_balance(run))
     history = observed.selectExpr("*", "region_code AS source", "make_date(year, 1, 1) AS month")
-    requests = small_frame(spark, [(code, code) for code in regions], "zone string, source string")
-    require_none(requests.join(history, "source", "left_anti"), "The balance knows every requested region")
-    answers = resolve_shares(requests.selectExpr("*", f"explode(array({sql_list(years)})) AS year"), history, "gwh")
-    return answers.selectExpr("zone AS region_code", "year(month) AS year", "projected", *SHARE_INPUTS)
+    coded = map_codes(requests.select("region", "year").distinct(), region_codes(run))
+    sourced = coded.selectExpr("region AS zone", "year", "region_code AS source")
+    answers = run.stage(resolve_shares(sourced.dropna(), history, "gwh").withColumn("year", F.year("month")))
+    unanswered = coded.join(answers.withColumnRenamed("zone", "region"), ["region", "year"], "left_anti")
+    run.report("unanswered_region_requests", unanswered)
+    return answers.selectExpr("zone AS region", "year", "source AS region_code", "projected", *SHARE_INPUTS)
 
 
 def hourly_region_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

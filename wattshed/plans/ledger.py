@@ -17,7 +17,7 @@ from wattshed.operators.quality import count_violations, not_adding_up, require_
 from wattshed.operators.shapes import within_box
 from wattshed.plans.billing import sector_ledger
 from wattshed.plans.demand import national_months
-from wattshed.plans.run import Run, step
+from wattshed.plans.run import Corrections, Run, step
 from wattshed.plans.territory import keyed_layer, keyed_shapes, located_communes
 from wattshed.session import checkpoint
 from wattshed.sources.readers import has_source
@@ -62,18 +62,28 @@ def _year_end_estimates(run: Run, year: int, first_month: int) -> DataFrame:
     return donors.estimate_from_donors(links, year_end)
 
 
+def _corrected(run: Run, ledger: DataFrame) -> DataFrame:
+    rules = run.corrections
+    if rules is None and has_source(run.spark, run.data_dir, "ledger_corrections"):
+        rules = run.source("ledger_corrections")
+    if rules is None:
+        return ledger
+    ledger = run.stage(ledger)
+    return apply_overrides(ledger, rules if isinstance(rules, DataFrame) else rules(ledger))
+
+
 def projected_ledger(run: Run, years: Sequence[int]) -> DataFrame:
     """Monthly sector energy and shares of every commune in `years`, from the completed and patched ledger.
 
-    If the data folder has `ledger_corrections`, they are applied before the trends are fitted.
+    The run's corrections are applied before the trends are fitted, to a ledger whose `origin` is `billed`,
+    `imputed` or `patched`. A blanked value is skipped, and a sector with no value left is projected as 0.
     """
     completed, estimates = run.together(
         lambda: _completed_ledger(run), lambda: _year_end_estimates(run, PATCH_YEAR, PATCH_FIRST_MONTH)
     )
-    patched = upsert_rows(completed.drop("origin"), estimates.drop("donors"), LEDGER_KEY)
-    if has_source(run.spark, run.data_dir, "ledger_corrections"):
-        patched = apply_overrides(checkpoint(patched), run.source("ledger_corrections")).where("mwh IS NOT NULL")
-    projected = checkpoint(trends.project_months(patched, "commune", years))
+    patches = estimates.drop("donors").withColumn("origin", F.lit("patched"))
+    history = _corrected(run, upsert_rows(completed, patches, LEDGER_KEY))
+    projected = checkpoint(trends.project_months(history, "commune", years))
     return sectors.with_sector_shares(sectors.with_zone_share(projected, "month", "mwh"), "mwh")
 
 
@@ -134,9 +144,11 @@ def patch_ledger_months(
     return table.read(stored.schema)
 
 
-def project_commune_ledger(spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS) -> DataFrame:
-    """Project each commune's sector energy to `years`, one trend per calendar month, and derive its shares."""
-    projected = projected_ledger(Run(spark, data_dir), years)
+def project_commune_ledger(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS, corrections: Corrections = None
+) -> DataFrame:
+    """Project each commune's corrected sector energy to `years`, one trend per calendar month, and derive shares."""
+    projected = projected_ledger(Run(spark, data_dir, corrections=corrections), years)
     return projected.select("commune", "month", *per_sector("mwh"), "total_mwh", *SHARE_INPUTS)
 
 
@@ -182,9 +194,11 @@ def ledger_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.annual_gwh(at_every_level(sector_ledger(Run(spark, data_dir))), ZONE, "month", "ledger_rows")
 
 
-def check_projection_invariants(spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS) -> DataFrame:
+def check_projection_invariants(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS, corrections: Corrections = None
+) -> DataFrame:
     """Count what breaks the rules that reconstruction expects of the projected ledger, before it is run."""
-    months = projected_ledger(Run(spark, data_dir), years)
+    months = projected_ledger(Run(spark, data_dir, corrections=corrections), years)
     per_row = {
         "sector_shares_add_up": not_adding_up(" + ".join(per_sector("share"))),
         "energy_is_finite": F.expr("NOT coalesce(total_mwh < double('inf'), false)"),

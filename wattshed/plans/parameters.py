@@ -14,7 +14,7 @@ from wattshed.plans.balance import balance_shares, extended_balance
 from wattshed.plans.billing import sector_ledger
 from wattshed.plans.demand import commune_load, region_load
 from wattshed.plans.ledger import projected_ledger
-from wattshed.plans.run import Run
+from wattshed.plans.run import Corrections, Run
 from wattshed.plans.territory import commune_regions, region_codes
 from wattshed.session import checkpoint
 
@@ -41,13 +41,17 @@ def metered_commune_parameters(run: Run, load: DataFrame) -> DataFrame:
     return parameters.select("commune", "year", "hours", *LOAD_PARAMETERS)
 
 
-def derived_region_parameters(run: Run, years: Sequence[int], law: PowerLaw = PowerLaw()) -> DataFrame:
-    """Shares and parameters per `region_code` and year, from the observed or projected balance."""
-    balance = extended_balance(run, tuple(years)).where(F.col("year").isin(*years))
+def with_balance_parameters(balance: DataFrame, law: PowerLaw = PowerLaw()) -> DataFrame:
+    """Add the load parameters to rows of a `year` and its sector GWh."""
     in_mwh = balance.withColumns({f"mwh_{s}": convert_energy(f"gwh_{s}", "GWh", "MWh") for s in SECTORS})
     return moments.with_power_law_parameters(sectors.with_total(in_mwh, "mwh"), law)
 
 
+def derived_region_parameters(run: Run, years: Sequence[int], law: PowerLaw = PowerLaw()) -> DataFrame:
+    """Shares and parameters per `region_code` and year, from the observed or projected balance."""
+    return with_balance_parameters(extended_balance(run, tuple(years)).where(F.col("year").isin(*years)), law)
+
+
 def derived_commune_parameters(months: DataFrame, law: PowerLaw = PowerLaw()) -> DataFrame:
     """Parameters per commune and year, from its monthly sector energy."""
     return moments.with_power_law_parameters(_commune_years(months), law).select("commune", "year", *LOAD_PARAMETERS)
@@ -71,10 +75,14 @@ def commune_scaling_parameters(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def power_law_parameters(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS, law: PowerLaw = PowerLaw()
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = TARGET_YEARS,
+    law: PowerLaw = PowerLaw(),
+    corrections: Corrections = None,
 ) -> DataFrame:
     """Derive the load parameters of every region code and commune in `years` from yearly energy alone."""
-    run = Run(spark, data_dir)
+    run = Run(spark, data_dir, corrections=corrections)
     regions, communes = run.together(
         lambda: derived_region_parameters(run, years, law),
         lambda: derived_commune_parameters(projected_ledger(run, years), law),

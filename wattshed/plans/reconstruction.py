@@ -17,7 +17,7 @@ from wattshed.operators.sectors import annual_gwh
 from wattshed.plans.features import GLOBAL_SPLITS
 from wattshed.plans.ledger import billing_coverage, projected_ledger
 from wattshed.plans.parameters import derived_commune_parameters, derived_region_parameters
-from wattshed.plans.run import Run, step
+from wattshed.plans.run import Corrections, Run, step
 from wattshed.plans.territory import as_zones, commune_regions, keyed_layer, region_codes
 from wattshed.plans.training import GLOBAL_TRAINING, global_network
 from wattshed.plans.weather import reconstruction_lags
@@ -72,26 +72,28 @@ def _hourly_demand(inputs: DataFrame, model: ShapeModel, level: str, *keep: str)
     return split_by_removal(inputs, model).selectExpr(f"zone AS {level}", "ts", *keep, *ENERGY_COLUMNS)
 
 
-def _supplied_hourly_demand(run: Run, level: str, years: Sequence[int]) -> DataFrame:
+def supplied_hourly_demand(run: Run, level: str, years: Sequence[int]) -> DataFrame:
+    """The hourly demand of one level's zones under the supplied network, without storing it."""
     return _hourly_demand(*run.together(lambda: _model_inputs(run, level, years), lambda: supplied_model(run)), level)
 
 
 def _stored_hourly_demand(run: Run, level: str, years: Sequence[int], wrap_lags: bool = True) -> DataFrame:
-    """Write the hourly series, and note how many of its hours lack an input."""
+    """Write the hourly series in a folder per year, and note how many of its hours lack an input."""
     inputs, model = run.together(lambda: _model_inputs(run, level, years, wrap_lags), lambda: supplied_model(run))
     attributes = ["region"] if level == COMMUNE else []
     if attributes:
         inputs = inputs.join(as_zones(commune_regions(run), level, *attributes), list(ZONE), "left")
     gaps = Observation()
     counted = features.count_missing_inputs(inputs, gaps, ["temperatures", "shares"])
-    stored = run.save(f"{level}_hourly", _hourly_demand(counted, model, level, *attributes))
+    hours = _hourly_demand(counted, model, level, *attributes).withColumn("year", F.year("ts"))
+    stored = run.save(f"{level}_hourly", hours, ["year"]).drop("year")
     run.note(f"{level}_hours_without_input", gaps.get)
     return stored
 
 
 def region_annual_energy(run: Run, years: Sequence[int]) -> DataFrame:
     """Reconstructed GWh per region and year, without storing the hours."""
-    return annual_gwh(_supplied_hourly_demand(run, REGION, years), [REGION])
+    return annual_gwh(supplied_hourly_demand(run, REGION, years), [REGION])
 
 
 def _stored_layer(run: Run, level: str, hours: DataFrame) -> DataFrame:
@@ -127,13 +129,14 @@ def reconstruct_commune_demand(
     output_dir: str | None = None,
     years: Sequence[int] = TARGET_YEARS,
     wrap_lags: bool = True,
+    corrections: Corrections = None,
 ) -> DataFrame:
     """Store each commune's hourly demand, in total and by sector.
 
-    The level comes from billing, completed in time and space and projected to `years`. Notes how many
+    The level comes from billing, completed in time and space, corrected and projected to `years`. Notes how many
     communes were billed and imputed, and how many hours get nulls for lack of a temperature or shares.
     """
-    run = Run(spark, data_dir, output_dir)
+    run = Run(spark, data_dir, output_dir, corrections=corrections)
     stored, _ = run.together(
         lambda: _stored_hourly_demand(run, COMMUNE, years, wrap_lags),
         lambda: run.note("billed_and_imputed_communes", billing_coverage(run)),
@@ -146,15 +149,19 @@ def region_annual_layer(
 ) -> DataFrame:
     """Write the map layer of reconstructed GWh per region, year and sector, and read its figures back."""
     run = Run(spark, data_dir, output_dir)
-    return _stored_layer(run, REGION, _supplied_hourly_demand(run, REGION, years)).drop("geometry")
+    return _stored_layer(run, REGION, supplied_hourly_demand(run, REGION, years)).drop("geometry")
 
 
 def commune_annual_layer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] = TARGET_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = TARGET_YEARS,
+    corrections: Corrections = None,
 ) -> DataFrame:
     """Write the map layer of reconstructed GWh per commune, year and sector, and read its figures back."""
-    run = Run(spark, data_dir, output_dir)
-    return _stored_layer(run, COMMUNE, _supplied_hourly_demand(run, COMMUNE, years)).drop("geometry")
+    run = Run(spark, data_dir, output_dir, corrections=corrections)
+    return _stored_layer(run, COMMUNE, supplied_hourly_demand(run, COMMUNE, years)).drop("geometry")
 
 
 def publish_results(
@@ -165,6 +172,7 @@ def publish_results(
     jdbc_url: str | None = None,
     schema: str = "wattshed",
     properties: Mapping[str, str] | None = None,
+    corrections: Corrections = None,
 ) -> DataFrame:
     """Replace the four result tables in a database: the hourly series and the yearly layer of both levels.
 
@@ -172,7 +180,7 @@ def publish_results(
     Without, they go to `schema` in the session's own catalog. Returns rows and GWh per table and
     year, as read back from the database.
     """
-    run = Run(spark, data_dir, output_dir)
+    run = Run(spark, data_dir, output_dir, corrections=corrections)
     if jdbc_url:
         database = JdbcDatabase(spark, jdbc_url, schema, properties or {})
     else:

@@ -3,20 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wattshed.domain import TARGET_YEARS
-from wattshed.operators import evaluation
+from pyspark.sql import functions as F
+
+from wattshed.domain import COMMUNE, LOAD_PARAMETERS, REGION, SHARE_INPUTS, TARGET_YEARS, ZONE, per_sector
+from wattshed.functions.calendar import hours_in_year
+from wattshed.functions.numbers import convert_energy
+from wattshed.operators import evaluation, features, sectors
+from wattshed.operators.disaggregation import split_by_removal
+from wattshed.operators.lags import with_row_lags
 from wattshed.operators.quality import require_none
-from wattshed.plans.balance import extended_balance
-from wattshed.plans.reconstruction import region_annual_energy
-from wattshed.plans.run import Run
-from wattshed.plans.territory import region_codes
+from wattshed.plans.balance import extended_balance, forecast_balance, observed_balance
+from wattshed.plans.parameters import with_balance_parameters
+from wattshed.plans.reconstruction import ENERGY_COLUMNS, region_annual_energy, supplied_hourly_demand, supplied_model
+from wattshed.plans.run import Corrections, Run
+from wattshed.plans.territory import as_zones, commune_regions, region_codes
+from wattshed.plans.weather import training_temperatures
 from wattshed.session import checkpoint
 from wattshed.sources.manifest import Dataset, file_manifest
 from wattshed.sources.readers import locate_source
 
 MANIFEST_SOURCES = ("commune_demand", "weather_grid", "energy_balance", "region_layer", "shape_model")
 _VALIDATED_SOURCES = ("weather_grid", "region_layer", "urban_layer", "energy_balance", "public_holidays", "shape_model")
+_REGION_YEAR = ["region", "year"]
 
 
 def _source_datasets(run: Run, names: Sequence[str]) -> list[Dataset]:
@@ -87,6 +95,77 @@ def validate_against_balance(
     return verdicts
 
 
+def holdout_balance_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test how well projected years come out, by reconstructing each published year from the earlier ones alone.
+
+    Each region's mean hourly demand, by sector and in total, is set against the withheld balance. Means are
+    compared because the weather need not cover the year. Stores the hours and writes the comparison as CSV.
+    """
+    run = Run(spark, data_dir, output_dir)
+    forecast, lags, model = run.together(
+        lambda: run.stage(with_balance_parameters(forecast_balance(run)).join(region_codes(run), "region_code")),
+        lambda: with_row_lags(training_temperatures(run, (REGION,)), ZONE).dropna(),
+        lambda: supplied_model(run),
+    )
+    months = as_zones(features.by_month(forecast), REGION, "month", "region_code", *SHARE_INPUTS, *LOAD_PARAMETERS)
+    inputs = features.with_model_inputs(lags, months, run.source("public_holidays")).where("mu IS NOT NULL")
+    hours = split_by_removal(inputs, model).selectExpr("zone AS region", "ts", *ENERGY_COLUMNS, "year(ts) AS year")
+    stored = run.save("holdout_region_hourly", hours, ["year"])
+
+    years = sectors.sum_sectors(stored, _REGION_YEAR, "mwh", F.expr("count(*) AS hours")).join(
+        forecast.select(*_REGION_YEAR, "total_gwh", *per_sector("gwh")), _REGION_YEAR
+    )
+    modelled = evaluation.by_sector(years, [*_REGION_YEAR, "hours"], model_mwh="mwh", forecast_gwh="gwh")
+    published = region_codes(run).join(observed_balance(run), "region_code")
+    withheld = evaluation.by_sector(published, _REGION_YEAR, reference_gwh="gwh")
+    compared = checkpoint(
+        modelled.join(withheld, [*_REGION_YEAR, "sector"])
+        .withColumn("model_mean_mwh", F.expr("model_mwh / hours"))
+        .withColumn("balance_mean_mwh", convert_energy("reference_gwh", "GWh", "MWh") / hours_in_year("year"))
+        .withColumn("ape_pct", evaluation.absolute_percentage_error("model_mean_mwh", "balance_mean_mwh"))
+        .drop("model_mwh")
+    )
+    run.report("holdout_balance_validation", compared)
+    return compared
+
+
+def reconcile_reconstructions(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = TARGET_YEARS, corrections: Corrections = None
+) -> DataFrame:
+    """Check the communes' reconstruction, which rests on billing, against the regions', which rests on the balance.
+
+    The communes are summed per region and hour. Each year's sum is compared with the balance, and the hours that
+    both series have give `bias` and `mae` in MWh. Nothing is scaled up for missing hours or communes.
+    """
+    run = Run(spark, data_dir, corrections=corrections)
+    communes, regions = run.together(
+        lambda: run.stage(supplied_hourly_demand(run, COMMUNE, years)).where("total_mwh IS NOT NULL"),
+        lambda: run.stage(supplied_hourly_demand(run, REGION, years)),
+    )
+    communes = communes.join(commune_regions(run), "commune").withColumn("year", F.year("ts"))
+    contributing = communes.groupBy(*_REGION_YEAR).agg(F.expr("count(DISTINCT commune) AS communes"))
+    hourly, key = [*_REGION_YEAR, "ts"], [*_REGION_YEAR, "sector"]
+    summed = evaluation.by_sector(sectors.sum_sectors(communes, hourly, "mwh"), hourly, commune_mwh="mwh")
+    own = evaluation.by_sector(regions, ["region", "ts"], region_mwh="mwh")
+    yearly = (
+        summed.join(own, ["region", "ts", "sector"], "left")
+        .groupBy(*key)
+        .agg(
+            convert_energy("sum(commune_mwh)", "MWh", "GWh").alias("commune_gwh"),
+            F.expr("count(region_mwh) AS common_hours"),
+            F.expr("avg(commune_mwh - region_mwh) AS bias"),
+            F.expr("avg(abs(commune_mwh - region_mwh)) AS mae"),
+        )
+    )
+    balance = region_codes(run).join(extended_balance(run, tuple(years)), "region_code")
+    return (
+        yearly.join(contributing, _REGION_YEAR)
+        .join(evaluation.by_sector(balance, _REGION_YEAR, reference_gwh="gwh"), key, "left")
+        .withColumn("ape_pct", evaluation.absolute_percentage_error("commune_gwh", "reference_gwh"))
+        .select(*key, "communes", "commune_gwh", "reference_gwh", "ape_pct", "common_hours", "bias", "mae")
+    )
+
+
 def dataset_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: Sequence[str] = MANIFEST_SOURCES
 ) -> DataFrame:

@@ -25,15 +25,18 @@ def _expanded(text: str) -> str:
     return re.sub(r"\$(\w+)\(([\w.]+)\)", _expression, _without_comments(text))
 
 
-def standalone(query: str) -> str:
-    """`query` as one statement over the raw sources, with every query it builds on put before it."""
+def standalone(query: str, **replaced: str) -> str:
+    """`query` as one statement over the raw sources, with every query it builds on put before it.
+
+    `replaced` gives other text for some of those, by name.
+    """
     definitions: dict[str, str] = {}
 
     def define_inputs(text: str) -> str:
         text = _expanded(text)
         for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
             if name in _QUERIES and name not in definitions:
-                definitions[name] = define_inputs(_QUERIES[name].read_text("utf-8"))
+                definitions[name] = define_inputs(replaced.get(name) or _QUERIES[name].read_text("utf-8"))
         return text
 
     definitions["result"] = define_inputs(query)
@@ -46,6 +49,6 @@ def has_statement(name: str) -> bool:
     return name in _QUERIES
 
 
-def statement(name: str) -> str:
+def statement(name: str, **replaced: str) -> str:
     """The statement that gives the rows of the job `name`."""
-    return standalone(_QUERIES[name].read_text("utf-8"))
+    return standalone(_QUERIES[name].read_text("utf-8"), **replaced)
