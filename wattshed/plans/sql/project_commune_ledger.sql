@@ -1,6 +1,6 @@
 -- Each commune's sector energy in 2024 and 2025, along one line per calendar month.
 WITH lines AS (
-    SELECT commune, sector, month(month) AS month_no, avg(mwh) AS mean_mwh, avg(year(month)) AS mean_year,
+    SELECT commune, sector, month(month) AS month_no, avg(mwh) AS mean_mwh, regr_avgx(mwh, year(month)) AS mean_year,
         if(count(mwh) > 1, regr_slope(mwh, year(month)), 0) AS slope
     FROM corrected_ledger
     GROUP BY ALL
