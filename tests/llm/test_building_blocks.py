@@ -10,6 +10,7 @@ import pyarrow as pa
 from tests.llm.support import smallest_reachable
 from tests.support import rows
 from wattshed.llm.arrays import bounded_runs, hash_order, hash_words, split_words
+from wattshed.llm.blobs import compress, decompress, from_varints, to_varints
 from wattshed.llm.components import connected_components
 from wattshed.llm.inputs import identified_texts
 from wattshed.llm.staging import stage_measuring
@@ -43,6 +44,14 @@ def test_hashes_are_ordered_stably_even_if_only_their_low_bits_differ():
         assert (hash_order(hashes)[0] == np.argsort(hashes, kind="stable")).all()
 
 
+def test_numbers_of_any_size_come_back_from_their_blobs():
+    numbers = np.array([0, 1, 127, 128, 0, 16_383, 16_384, 2**63 - 1, 300, 5])
+    column = to_varints(numbers, np.array([0, 4, 4, 8, 10]))
+    assert from_varints(pa.chunked_array([column[2:], column[:2]])).tolist() == np.roll(numbers, -4).tolist()
+    assert from_varints(pa.chunked_array([column[3:]])).tolist() == [300, 5]
+    assert decompress(compress(numbers)).tolist() == numbers.tolist()
+
+
 def test_an_item_beyond_the_limit_stands_alone():
     assert list(bounded_runs(np.array([2, 3, 9, 0, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 

@@ -1,10 +1,11 @@
 """Exact corpus-wide counts of every n-gram, delivered to the tokens that need them.
 
 A row per token would cost many times the corpus in shuffles. So documents travel in blocks of about a million
-tokens, and a block asks for each of its distinct n-grams once, in compressed arrays cut by ranges of the n-gram's
+tokens, and a block asks for each of its distinct n-grams once, in packed arrays cut by ranges of the n-gram's
 64-bit hash. Spark groups the requests by range to add them up, and groups the replies by block. A frequent
 n-gram is one entry per block, so no range is hot. Blocks are written down first, which keeps replies and
-requests in step when a task is run again.
+requests in step when a task is run again. The arrays get shorter as the corpus grows, down to one entry at some
+terabytes, but Python never loops over them.
 """
 
 import math
@@ -16,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,7 @@ from wattshed.llm.arrays import (
     spread_runs,
     text_slices,
 )
+from wattshed.llm.blobs import compress, decompress, from_blobs, from_varints, to_blobs, to_varints
 from wattshed.llm.staging import stage_measuring
 from wattshed.operators.joins import stack
 
@@ -46,7 +47,7 @@ _BLOCKS = (
     "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, vocabulary binary, tokens binary, "
     "n_tokens long, train_tokens long, train_docs long"
 )
-_REQUESTS = "block long, range long, key_steps binary, counts binary"
+_REQUESTS = "block long, range long, keys binary, counts binary"
 _REPLIES = "block long, n int, range long, counts binary, new_types long"
 
 
@@ -65,8 +66,8 @@ class Block:
         lists = (row[name][0].values.to_numpy(zero_copy_only=False) for name in ("doc_ids", "trains", "lengths"))
         self.doc_ids, self.trains, self.lengths = lists
         self.starts = offsets_of(self.lengths)[:-1]
-        vocabulary = np.cumsum(_unpack(row["vocabulary"][0].as_py()))
-        self._words = vocabulary[_unpack(row["tokens"][0].as_py()).view(np.int64)]
+        vocabulary = np.cumsum(decompress(row["vocabulary"][0].as_py()))
+        self._words = vocabulary[decompress(row["tokens"][0].as_py()).view(np.int64)]
 
     def previous(self, values: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
         """For each token, the value of the one before it in its document."""
@@ -95,8 +96,8 @@ class CountedCorpus:
 
         def unpacked(row: pa.Table, replies: pa.Table) -> pa.Table:
             replies = replies.sort_by("range")
-            by_order = (_unpack_all(replies.filter(pc.field("n") == n)["counts"]) for n in np.unique(replies["n"]))
-            return function(Block(row), [np.concatenate(counts).view(np.int64) for counts in by_order])
+            counts = [from_varints(replies.filter(pc.field("n") == n)["counts"]) for n in np.unique(replies["n"])]
+            return function(Block(row), counts)
 
         return self.blocks.groupBy("block").cogroup(self.replies.groupBy("block")).applyInArrow(unpacked, schema)
 
@@ -119,29 +120,6 @@ def _look_up(blocks: DataFrame, n: int, ranges: int) -> tuple[DataFrame, int]:
     return replies, figures["types"] or 0
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers as planes of equally significant bytes, which compress far better than rows."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[: (int(numbers.max()).bit_length() + 8) // 8]
-    return bytes([len(planes)]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _pack_steps(keys: np.ndarray) -> bytes:
-    """Mostly sorted keys as the steps from one to the next, which a cumulative sum undoes."""
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<u8").ravel()
-
-
-def _unpack_all(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [_unpack(packed) for packed in column.to_pylist()]
-
-
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(text_slices(batches, BLOCK_BYTES)):
         hashes, offsets = hash_words(batch["text"])
@@ -159,8 +137,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_ids": doc_ids,
             "trains": trains,
             "lengths": lengths,
-            "vocabulary": _pack_steps(vocabulary),
-            "tokens": _pack(tokens),
+            "vocabulary": compress(np.diff(vocabulary, prepend=np.uint64(0))),
+            "tokens": compress(tokens),
             "n_tokens": len(tokens),
             "train_tokens": lengths[trains].sum(),
             "train_docs": trains.sum(),
@@ -176,30 +154,29 @@ def _requests(batches: Iterable[pa.RecordBatch], n: int, ranges: int) -> Iterato
         runs = run_offsets(keys)
         keys, counts = keys[runs[:-1]], np.diff(offsets_of(np.repeat(block.trains, block.lengths)[order])[runs])
         range_of_key = ((keys >> 32) * ranges >> 32).view(np.int64)
-        starts = run_offsets(range_of_key)[:-1]
+        parts = run_offsets(range_of_key)
         yield pa.record_batch(
             {
-                "block": pa.repeat(row["block"][0], len(starts)),
-                "range": range_of_key[starts],
-                "key_steps": [_pack_steps(part) for part in np.split(keys, starts[1:])],
-                "counts": [_pack(part) for part in np.split(counts, starts[1:])],
+                "block": pa.repeat(row["block"][0], len(parts) - 1),
+                "range": range_of_key[parts[:-1]],
+                "keys": to_blobs(keys, parts),
+                "counts": to_varints(counts, parts),
             }
         )
 
 
 def _replies(requests: pa.Table, n: int) -> pa.Table:
     """Add up one range of keys over all blocks, and tell each block the totals of the keys it sent."""
-    keys = [np.cumsum(steps) for steps in _unpack_all(requests["key_steps"])]
-    order, ordered = hash_order(np.concatenate(keys))
-    runs = run_offsets(ordered)
-    totals = np.diff(offsets_of(np.concatenate(_unpack_all(requests["counts"]))[order])[runs])
-    answers = np.split(spread_runs(totals, runs, order), offsets_of([len(part) for part in keys])[1:-1])
+    keys, parts = from_blobs(requests["keys"], np.uint64)
+    order, keys = hash_order(keys)
+    runs = run_offsets(keys)
+    totals = np.diff(offsets_of(from_varints(requests["counts"])[order])[runs])
     return pa.table(
         {
             "block": requests["block"],
-            "n": np.full(len(keys), n, np.int32),
+            "n": np.full(len(requests), n, np.int32),
             "range": requests["range"],
-            "counts": [_pack(answer) for answer in answers],
-            "new_types": np.count_nonzero(totals) * (np.arange(len(keys)) == 0),
+            "counts": to_varints(spread_runs(totals, runs, order), parts),
+            "new_types": np.count_nonzero(totals) * (np.arange(len(requests)) == 0),
         }
     )

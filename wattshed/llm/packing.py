@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import offsets_of, owners_of, text_slices
+from wattshed.llm.blobs import to_blobs
 from wattshed.llm.inputs import identified_texts
 from wattshed.llm.tokenizing import WordEncoder
 
@@ -141,14 +142,13 @@ def _cut(batches: Iterable[pa.RecordBatch], definition: str, window: int, end_id
         owners = owners_of(first_pieces)
         starts = (np.arange(len(owners)) - first_pieces[owners]) * window
         lengths = np.minimum(doc_tokens[owners] - starts, window)
-        buffers = [None, pa.py_buffer((_ID_BYTES * offsets_of(lengths)).astype(np.int32)), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": doc_tokens[owners],
-                "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
+                "ids": to_blobs(ids, offsets_of(lengths)),
             }
         )
 
