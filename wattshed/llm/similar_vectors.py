@@ -46,7 +46,7 @@ def similar_vector_groups(rows: DataFrame, threshold: float = 0.9, miss_rate: fl
         return to_lists(keys.reshape(len(keys), -1))
 
     hashed = stage(distinct.withColumn("cells", cells("embedding")))
-    visits = hashed.selectExpr("*", "posexplode(cells) AS (visit, cell)")
+    visits = hashed.selectExpr(*distinct.columns, "posexplode(cells) AS (visit, cell)")
     members = visits.selectExpr("*", "true AS seeks", f"visit % {lattice.probes + 1} = 0 AS hosts")
     linked = stage(
         tiled(members, ["cell"], "vec_id", TILE_ROWS)
@@ -73,35 +73,46 @@ def _link(pack: pa.Table, lattice: LatticeHash, dimensions: int, threshold: floa
     pack = pack.sort_by([("cell", "ascending"), ("tile", "ascending")])
     ids, copies, visits, seeks, hosts = columns_of(pack, "vec_id", "copies", "visit", "seeks_here", "hosts_here")
     directions = unit_rows(to_matrix(pack["embedding"], dimensions))
-    cells = to_matrix(pack["cells"], lattice.visits, np.int64).reshape(len(ids), lattice.tables, -1)
-    n_links, partners = np.zeros(len(ids), np.int64), ids.copy()
+    pairs = []
     for start, stop in pairwise(run_offsets(*columns_of(pack, "cell", "tile")).tolist()):
         left, right = (start + side[start:stop].nonzero()[0] for side in (seeks, hosts))
         seekers, met = ((directions[left] @ directions[right].T >= threshold) & (left[:, None] != right)).nonzero()
-        if not len(met):
-            continue
-        left, right = _counted_here(left[seekers], right[met], ids, cells, visits[start] // cells.shape[2])
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        while (partners[left] != partners[right]).any():
-            np.minimum.at(partners, left, partners[right])
-            np.minimum.at(partners, right, partners[left])
+        pairs.append((left[seekers], right[met]))
+    left, right = map(np.concatenate, zip(*pairs))
+    if len(left):
+        left, right = _counted_here(left, right, ids, visits // (lattice.probes + 1), directions, lattice)
+
+    n_links, partners = np.zeros(len(ids), np.int64), ids.copy()
+    np.add.at(n_links, left, copies[right])
+    np.add.at(n_links, right, copies[left])
+    while (partners[left] != partners[right]).any():
+        np.minimum.at(partners, left, partners[right])
+        np.minimum.at(partners, right, partners[left])
     return pa.table({"vec_id": ids, "n_links": n_links, "partner": partners}).filter(n_links > 0)
 
 
 def _counted_here(
-    seekers: np.ndarray, hosts: np.ndarray, ids: np.ndarray, cells: np.ndarray, table: int
+    left: np.ndarray,
+    right: np.ndarray,
+    ids: np.ndarray,
+    tables: np.ndarray,
+    directions: np.ndarray,
+    lattice: LatticeHash,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that count in this meeting.
+    """Those pairs of a seeker's and a host's row that count in this meeting.
 
-    A pair meets in many cells but counts in one: in the first table where it meets, and there, if each
-    probes the home of the other, with the smaller id as the seeker.
+    A pair meets in many cells but counts in one: in the first table where it meets, and there, if each probes the
+    home of the other, with the smaller id as the seeker. Hashing the few linked rows again spares carrying all
+    cells with every copy.
     """
-    for earlier in range(table):
-        first, second = cells[seekers, earlier], cells[hosts, earlier]
-        is_new = ~(probes_home(first, second) | probes_home(second, first))
-        seekers, hosts = seekers[is_new], hosts[is_new]
-        if not len(hosts):
-            break
-    counts = (ids[seekers] < ids[hosts]) | ~probes_home(cells[hosts, table], cells[seekers, table])
-    return seekers[counts], hosts[counts]
+    is_linked = np.zeros(len(ids), bool)
+    is_linked[left] = is_linked[right] = True
+    cells = np.zeros((len(ids), lattice.tables, lattice.probes + 1), np.int64)
+    cells[is_linked] = lattice.cells(directions[is_linked])
+    for table in range(lattice.tables):
+        seeker, host, own = cells[left, table], cells[right, table], tables[left]
+        is_probed = probes_home(host, seeker)
+        counts_elsewhere = (table < own) & (is_probed | probes_home(seeker, host))
+        counts_elsewhere |= (table == own) & is_probed & (ids[left] > ids[right])
+        left, right = left[~counts_elsewhere], right[~counts_elsewhere]
+    return left, right
