@@ -37,6 +37,7 @@ _PAIRS_AT_ONCE = 50_000
 
 _FINGERPRINTS = "doc_id long, n_shingles long, set_hash binary, bands array<long>, sketch array<long>"
 _FULL_SETS = "doc_id long, set_hash binary, shingles binary"
+_MEMBER = ("doc_id", "n_shingles", "component_id", "band", "bucket")
 _LINKS = "node long, component_id long"
 
 
@@ -54,12 +55,12 @@ def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> D
     prints = texts.mapInArrow(lambda batches: _fingerprints(batches, sketcher), _FINGERPRINTS)
     prints = stage(first_per_key(prints, ["doc_id"], ["n_shingles DESC", "set_hash"]))
     distinct = stage(first_per_key(prints.where("n_shingles > 0"), ["set_hash"], ["doc_id"]))
-    members, figures = stage_measuring(_shared_buckets(distinct), crowded=f"count_if(size > {CROWDED_BUCKET})")
+    sharing, figures = stage_measuring(_shared_buckets(distinct), largest="max(array_max(buckets.size))")
 
     components = small_frame(docs.sparkSession, [], _LINKS)
-    if figures["crowded"]:
-        components = connected_components(_links(_around_hubs(members), distinct, texts, sketcher))
-    further = _links(_around_largest_components(members, components), distinct, texts, sketcher)
+    if (figures["largest"] or 0) > CROWDED_BUCKET:
+        components = connected_components(_links(_around_hubs(sharing), distinct, texts, sketcher))
+    further = _links(_around_largest_components(sharing, components), distinct, texts, sketcher)
     components = connected_components(further.unionByName(components))
 
     groups = with_component(distinct, components, "doc_id").select("set_hash", "component_id")
@@ -108,22 +109,25 @@ def _full_sets(batches: Iterable[pa.RecordBatch], sketcher: Sketcher) -> Iterato
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """A row for each document and each band bucket that it does not have to itself."""
+    """The documents that do not have all their band buckets to themselves, each with the `buckets` it shares."""
     banded = distinct.selectExpr("doc_id", "n_shingles", "posexplode(bands) AS (band, bucket)")
-    return banded.join(stage(banded.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")), "bucket")
+    sizes = stage(banded.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1"))
+    listed = F.expr("collect_list(struct(band, bucket, size)) AS buckets")
+    return banded.join(sizes, "bucket").groupBy("doc_id", "n_shingles").agg(listed)
 
 
-def _around_hubs(members: DataFrame) -> DataFrame:
+def _around_hubs(sharing: DataFrame) -> DataFrame:
     """Crowded buckets, in which only the member with the most company over all its buckets seeks partners."""
+    company = "aggregate(buckets.size, 0L, (total, size) -> total + size) AS company"
+    members = sharing.selectExpr("*", "doc_id AS component_id", company).selectExpr("*", "inline(buckets)")
     crowded = members.where(f"size > {CROWDED_BUCKET}")
-    company = crowded.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    hubs = crowded.join(company, "doc_id").groupBy("bucket").agg(F.expr("min_by(doc_id, (-company, doc_id)) AS hub"))
-    return crowded.join(hubs, "bucket").selectExpr(*members.columns, "doc_id AS component_id", "doc_id = hub AS seeks")
+    hubs = crowded.groupBy("bucket").agg(F.expr("min_by(doc_id, (-company, doc_id)) AS hub"))
+    return crowded.join(hubs, "bucket").selectExpr(*_MEMBER, "doc_id = hub AS seeks")
 
 
-def _around_largest_components(members: DataFrame, components: DataFrame) -> DataFrame:
+def _around_largest_components(sharing: DataFrame, components: DataFrame) -> DataFrame:
     """Buckets that still hold several components, in which all members outside the largest seek partners."""
-    placed = with_component(members, components, "doc_id")
+    placed = with_component(sharing, components, "doc_id").selectExpr("*", "inline(buckets)")
     divided = (
         placed.groupBy("bucket", "component_id")
         .count()
@@ -131,7 +135,7 @@ def _around_largest_components(members: DataFrame, components: DataFrame) -> Dat
         .agg(F.expr("min_by(component_id, (-count, component_id)) AS largest"), F.expr("count(*) AS components"))
         .where("components > 1")
     )
-    return placed.join(divided, "bucket").selectExpr(*placed.columns, "component_id != largest AS seeks")
+    return placed.join(divided, "bucket").selectExpr(*_MEMBER, "component_id != largest AS seeks")
 
 
 def _links(members: DataFrame, distinct: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
