@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +58,13 @@ def pack_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFra
     """Add, or replace, each piece's `sequence_id` and its `offset` there; a sequence is gapless from 0.
 
     Pieces are dealt into shards by a hash of `doc_id` and `start`, so no source or long document crowds one.
-    Spark sorts each shard by falling `length`, ties by id and start, and the rows then stream past the open
-    sequences. A task keeps only their free capacities, whatever else the rows carry.
+    Each shard is one task. Spark sorts it by falling `length`, ties by id and start, and the rows then stream past
+    the open sequences. The task keeps only their free capacities, whatever else the rows carry.
     """
-    shard = F.expr(f"pmod(xxhash64(doc_id, start), {shards})")
-    dealt = pieces.drop("sequence_id", "offset").select("*", F.shiftleft(shard, 32).alias("sequence_id"))
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
-    schema = dealt.withColumn("offset", F.lit(0).cast("long")).schema
+    shard = F.expr(f"int(pmod(xxhash64(doc_id, start), {shards}))")
+    dealt = pieces.drop("sequence_id", "offset").repartitionById(shards, shard)
+    ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "start")
+    schema = dealt.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
     return ordered.mapInArrow(lambda batches: _place(batches, window), schema)
 
 
@@ -154,15 +155,8 @@ def _cut(batches: Iterable[pa.RecordBatch], definition: str, window: int, end_id
 
 
 def _place(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """On the way in, `sequence_id` is the first id of the piece's shard."""
-    current, sequences = None, None
+    first_id, sequences = TaskContext.get().partitionId() << 32, OpenSequences(window)
     for batch in batches:
-        sequence_ids, offsets = [], []
-        for first_id, length in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist()):
-            if first_id != current:
-                current, sequences = first_id, OpenSequences(window)
-            number, offset = sequences.place(length)
-            sequence_ids.append(first_id + number)
-            offsets.append(offset)
-        placed = batch.drop_columns("sequence_id").append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
-        yield placed.append_column("offset", pa.array(offsets, pa.int64()))
+        numbers, offsets = np.array([sequences.place(length) for length in batch["length"].to_pylist()]).T
+        placed = batch.append_column("sequence_id", pa.array(first_id + numbers))
+        yield placed.append_column("offset", pa.array(offsets))
