@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.arrays import chain, hash_strings, owners_of, split_words, text_runs, text_slices
+from wattshed.llm.arrays import chain, hash_strings, offsets_of, owners_of, split_words, text_runs, text_slices
 from wattshed.llm.inputs import identified_texts, plain_text
 from wattshed.llm.staging import stage
 from wattshed.operators.joins import first_per_key
@@ -159,13 +159,12 @@ def _examples(batches: Iterable[pa.RecordBatch], slot_count: int) -> Iterator[pa
         yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], "slots": slots, "values": values})
 
 
-def _relevance(examples: pa.Table, grades: int, slot_count: int) -> np.ndarray:
+def _relevance(slots_of: list[np.ndarray], grades: np.ndarray, training: Training) -> np.ndarray:
     """For each feature, from 0 to 1: how far its documents lean to one side of some threshold, if they are many."""
-    below, documents = np.zeros((grades, slot_count), np.float32), np.zeros((grades, 1), np.float32)
-    for grade, slots in zip(examples["grade"].to_numpy(), examples["slots"]):
-        below[grade:, slots.values.to_numpy()] += 1
-        documents[grade:] += 1
-    expected = documents / len(examples) * below[-1]
+    below = np.zeros((training.grades, 1 << training.feature_bits), np.float32)
+    for grade, slots in zip(grades, slots_of):
+        below[grade:, slots] += 1
+    expected = (grades <= np.arange(training.grades)[:, None]).mean(axis=1, keepdims=True, dtype=np.float32) * below[-1]
     return np.abs(below - expected).max(axis=0) / (below[-1] + 3)
 
 
@@ -179,8 +178,9 @@ def _fit(examples: pa.Table, training: Training) -> OrdinalModel:
     slot_count, gaps = 1 << training.feature_bits, np.zeros(training.grades - 1)
     if not len(examples):
         return OrdinalModel(np.zeros(slot_count, np.float32), gaps - np.inf)
-    scales, random = _relevance(examples, training.grades, slot_count), np.random.default_rng(training.seed)
-    by_id, (examples,) = np.argsort(examples["doc_id"]), examples.combine_chunks().to_batches()
+    by_id, grades = np.argsort(examples["doc_id"]), examples["grade"].to_numpy()
+    slots_of, values_of = ([row.values.to_numpy() for row in examples[name]] for name in ("slots", "values"))
+    scales, random = _relevance(slots_of, grades, training), np.random.default_rng(training.seed)
     sums, squares, gap_squares = np.zeros(slot_count), np.zeros(slot_count), np.zeros_like(gaps)
 
     def weights(slots: np.ndarray | slice, step: int) -> np.ndarray:
@@ -191,11 +191,12 @@ def _fit(examples: pa.Table, training: Training) -> OrdinalModel:
         return np.cumsum(np.append(gaps[0], np.logaddexp(0, gaps[1:]) + 1e-6))
 
     for step in range(training.steps):
-        batch = examples.take(random.choice(by_id, training.batch_rows))
-        slots, places = np.unique(batch["slots"].flatten().to_numpy(), return_inverse=True)
-        features = Features(batch["slots"].offsets.to_numpy(), places, batch["values"].flatten().to_numpy())
+        batch = random.choice(by_id, training.batch_rows)
+        slots, places = np.unique(np.concatenate([slots_of[row] for row in batch]), return_inverse=True)
+        values = [values_of[row] for row in batch]
+        features = Features(offsets_of([len(row) for row in values]), places, np.concatenate(values))
         scores = features.times(weights(slots, step))
-        by_score, by_threshold = likelihood_gradients(scores, thresholds(), batch["grade"].to_numpy())
+        by_score, by_threshold = likelihood_gradients(scores, thresholds(), grades[batch])
         by_weight = scales[slots] * np.bincount(places, by_score[owners_of(features.offsets)] * features.values)
         sums[slots] += by_weight
         squares[slots] += by_weight**2
