@@ -4,10 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, box, hour, link_sources, read_report, rows, run_sql, versions, write_source
 from wattshed import sql
+from wattshed.domain import BOTH_LEVELS, ZONE
+from wattshed.functions.calendar import month_of
 from wattshed.operators import embedding, lags
+from wattshed.operators.weather import count_hours, zonal_mean
 from wattshed.plans import weather
 from wattshed.plans.run import Run
 
@@ -101,6 +105,15 @@ def test_row_clock_and_circular_lags(frame):
     assert lagged(lags.with_circular_lags, 5)[0] == (1, 4, None, 2, 1, 4)
 
 
+@pytest.mark.parametrize("folder", ["country", "data_dir"])
+def test_hours_are_counted_as_if_each_were_lagged(spark, request, folder):
+    run = Run(spark, request.getfixturevalue(folder))
+    grid, chosen = weather._grid(run), weather._chosen_cells(run, BOTH_LEVELS)
+    hours = lags.with_row_lags(zonal_mean(grid, chosen), ZONE).groupBy(*ZONE, month_of("ts"))
+    expected = hours.agg(F.count("*"), F.expr(f"count_if(temp_lag0 IS NOT NULL AND {lags.has_all_lags()})"))
+    assert rows(count_hours(grid, chosen)) == rows(expected)
+
+
 def false_fraction(x: np.ndarray, dimension: int) -> float | None:
     points = np.array([x[i : i + dimension] for i in range(len(x) - dimension)])
     verdicts = []

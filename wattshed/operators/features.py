@@ -60,6 +60,15 @@ def count_missing_inputs(hours: DataFrame, counts: Observation, inputs: Collecti
     return hours.observe(counts, F.expr("count(*) AS hours"), incomplete, *lacking)
 
 
+def count_unmetered_losses(counts: DataFrame, zone_months: DataFrame) -> dict[str, int]:
+    """What `count_missing_inputs` would find in zones without demand, from their `hours` and `lagged_hours` a month."""
+    lost = dict.fromkeys(("hours", "incomplete", "without_demand"), "hours")
+    lost["without_temperatures"] = "hours - lagged_hours"
+    lost |= {f"without_{name}": f"IF({_AVAILABLE[name]}, 0, hours)" for name in ("shares", "parameters")}
+    months = counts.join(zone_months, [*ZONE, "month"], "left")
+    return months.selectExpr(*(f"coalesce(sum({hours}), 0) AS {name}" for name, hours in lost.items())).first().asDict()
+
+
 def complete_hours(hours: DataFrame) -> DataFrame:
     """Keep the hours that have every input and add `target`, their standardised demand."""
     complete = hours.where(" AND ".join(_AVAILABLE.values()))

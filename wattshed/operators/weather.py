@@ -141,6 +141,20 @@ def zones_with_gaps(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     return chosen.join(gaps, ["footprint", "month"], "left_semi").select(*ZONE).distinct()
 
 
+def count_hours(grid: DataFrame, chosen: DataFrame, depth: int = LAG_DEPTH) -> DataFrame:
+    """Per zone and month, the `hours` of `zonal_mean`, and as `lagged_hours` those with a value and all row lags.
+
+    No hour is handed out. A month is a string with a 1 for each known value, read after the end of those before.
+    """
+    flags = "sort_array(collect_list(struct(ts, IF(temp_c IS NULL, '0', '1') AS flag))).flag"
+    known = _footprint_means(grid, chosen).groupBy("footprint", "month").agg(F.expr(f"concat_ws('', {flags}) AS known"))
+    earlier = f"OVER (PARTITION BY {sql_list(ZONE)} ORDER BY month ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
+    before = f"right(concat_ws('', collect_list(known) {earlier}), {depth})"
+    months = chosen.select("footprint", "month", *ZONE).distinct().join(known, ["footprint", "month"])
+    lagged = f"regexp_count({before} || known, '(?<=1{{{depth}}})1') AS lagged_hours"
+    return months.selectExpr(*ZONE, "month", "length(known) AS hours", lagged)
+
+
 def _footprint_means(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     members = lookup_side(chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct())
     hours = grid.join(members, [*CELL, "month"]).groupBy("footprint", "month", "ts")

@@ -27,7 +27,7 @@ from wattshed.plans.ledger import metered_shares
 from wattshed.plans.parameters import metered_commune_parameters, metered_region_parameters
 from wattshed.plans.run import Run, new_label, step
 from wattshed.plans.territory import as_zones, commune_regions, region_codes
-from wattshed.plans.weather import training_temperatures
+from wattshed.plans.weather import training_temperatures, unmetered_hour_counts
 
 GLOBAL_SPLITS: Splits = {TRAIN: (2018, 2019), VAL: (2020, 2020), TEST: (2021, 2021)}
 COMMUNE_SPLITS: Splits = {TRAIN: (2020, 2020), VAL: (2021, 2021), TEST: (2022, None)}
@@ -48,12 +48,13 @@ def _hourly_load(run: Run, level: str, years: range | None) -> DataFrame:
     return run.stage(region_load(_hourly_load(run, COMMUNE, years), commune_regions(run)).drop("communes"))
 
 
-def _temperatures(run: Run, levels: tuple[str, ...], years: range | None, metered_only: bool = True) -> DataFrame:
+def _metered_temperatures(run: Run, levels: tuple[str, ...], years: range | None) -> DataFrame:
     """Temperatures of `years` and of the rows that their lags reach back to. Zones without a meter give no example."""
-    build = partial(training_temperatures, run, levels, metered_only, years)
+    build = partial(training_temperatures, run, levels, metered_only=True, years=years)
     return run.save_or_resume("zone_temperatures", build) if run.label else build()
 
 
+@step
 def _zone_months(run: Run, level: str, years: range | None) -> DataFrame:
     """Region code, shares and load parameters of each zone of one level, per month."""
     if level == REGION:
@@ -71,14 +72,14 @@ def metered_hours(
 ) -> DataFrame:
     """Every zone-hour that has all inputs, unscaled, with its demand, load parameters and target.
 
-    `losses` is told about all hours that have weather or demand, those of zones without a meter included.
+    `losses` is told about every hour of the metered zones that has weather or demand.
     """
 
     def zone_load(level: str) -> DataFrame:
         return as_zones(_hourly_load(run, level, years), level, "ts", "demand_mwh")
 
     temperatures, load, zone_months, holidays, _ = run.together(
-        lambda: _temperatures(run, levels, years, metered_only=losses is None),
+        lambda: _metered_temperatures(run, levels, years),
         lambda: stack(run.for_each(zone_load, levels)),
         lambda: stack(run.for_each(lambda level: _zone_months(run, level, years), levels)),
         lambda: run.source("public_holidays"),
@@ -105,7 +106,7 @@ def commune_examples(run: Run, splits: Splits) -> DataFrame:
     """The communes' split, unscaled model table with their region's shares; billing plays no part in it."""
     years = scaling.years_of(splits)
     temperatures, load, _ = run.together(
-        lambda: _temperatures(run, (COMMUNE,), years),
+        lambda: _metered_temperatures(run, (COMMUNE,), years),
         lambda: _hourly_load(run, COMMUNE, years),
         lambda: balance_shares(run),
     )
@@ -137,9 +138,17 @@ def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     run = Run(spark, data_dir, output_dir)
     losses = Observation()
-    hours = metered_hours(run, losses=losses).select(*ZONE, "ts", *MODEL_INPUTS, *_DEMAND_COLUMNS)
-    stored = run.save("model_features", hours)
-    run.note("lost_feature_hours", losses.get)
+
+    def store() -> DataFrame:
+        hours = metered_hours(run, losses=losses)
+        return run.save("model_features", hours.select(*ZONE, "ts", *MODEL_INPUTS, *_DEMAND_COLUMNS))
+
+    def count_unmetered() -> dict[str, int]:
+        counts = run.stage(unmetered_hour_counts(run, BOTH_LEVELS))
+        return features.count_unmetered_losses(counts, stack([_zone_months(run, level, None) for level in BOTH_LEVELS]))
+
+    stored, unmetered = run.together(store, count_unmetered)
+    run.note("lost_feature_hours", {name: hours + unmetered[name] for name, hours in losses.get.items()})
     return stored
 
 

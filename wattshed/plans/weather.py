@@ -76,13 +76,24 @@ def _land_cells(run: Run) -> DataFrame:
     return checkpoint(weather.nearest_land_cells(checkpoint(centroids), ["commune"], _inventory(run)))
 
 
-def _metered_zone_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
-    def metered_zones() -> DataFrame:
-        communes = commune_regions(run).join(metered_spellings(run), "commune", "left_semi")
-        return lookup_side(stack([as_zones(communes, level) for level in levels]).distinct())
+@step
+def _metered_zones(run: Run, levels: tuple[str, ...]) -> DataFrame:
+    communes = commune_regions(run).join(metered_spellings(run), "commune", "left_semi")
+    return lookup_side(stack([as_zones(communes, level) for level in levels]).distinct())
+
 
-    chosen, zones = run.together(lambda: _chosen_cells(run, levels), metered_zones)
-    return chosen.join(zones, list(ZONE), "left_semi")
+@step
+def _repaired_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
+    """The chosen cells, with a substitute for each commune whose series has a gap anywhere in the archive.
+
+    Only the months that may have gaps are read and averaged to find those.
+    """
+    if COMMUNE not in levels:
+        return _chosen_cells(run, levels)
+    chosen, land = run.together(lambda: _chosen_cells(run, levels), lambda: as_zones(_land_cells(run), COMMUNE, *CELL))
+    doubtful = chosen.where(f"level = '{COMMUNE}' AND may_have_gaps")
+    broken = weather.zones_with_gaps(weather.in_chosen_months(_grid(run), doubtful), doubtful)
+    return weather.substitute_cells(chosen, land.join(broken, list(ZONE), "left_semi"))
 
 
 def training_temperatures(
@@ -90,24 +101,24 @@ def training_temperatures(
 ) -> DataFrame:
     """`level, zone, ts, temp_c` of all zones, or of those with a meter, with the communes' series repaired.
 
-    With `years`, only those are read, and the earlier months that their first lags reach. Whether a series is
-    broken is still decided on the whole archive, of which only the months that may have gaps are averaged.
-    A broken series then gets its substitute cell, so that every series is computed just once.
+    With `years`, only those are read, and the earlier months that their first lags reach.
     """
-    cells_of = _metered_zone_cells if metered_only else _chosen_cells
-    chosen, land = run.together(lambda: cells_of(run, levels), lambda: _land_cells(run) if COMMUNE in levels else None)
-
-    def repaired_cells() -> DataFrame:
-        if land is None:
-            return chosen
-        doubtful = chosen.where(f"level = '{COMMUNE}' AND may_have_gaps")
-        broken = weather.zones_with_gaps(weather.in_chosen_months(_grid(run), doubtful), doubtful)
-        return weather.substitute_cells(chosen, as_zones(land, COMMUNE, *CELL).join(broken, list(ZONE), "left_semi"))
 
     def needed_grid() -> DataFrame:
-        return _grid(run) if years is None else weather.in_chosen_months(_grid(run), weather.for_lags_in(chosen, years))
+        if years is None:
+            return _grid(run)
+        return weather.in_chosen_months(_grid(run), weather.for_lags_in(_chosen_cells(run, levels), years))
+
+    grid, cells, zones = run.together(
+        needed_grid, lambda: _repaired_cells(run, levels), lambda: _metered_zones(run, levels) if metered_only else None
+    )
+    return weather.zonal_mean(grid, cells.join(zones, list(ZONE), "semi") if metered_only else cells).drop("method")
+
 
-    return weather.zonal_mean(*run.together(needed_grid, repaired_cells)).drop("method")
+def unmetered_hour_counts(run: Run, levels: tuple[str, ...]) -> DataFrame:
+    """Per month of each zone that `metered_only` leaves out: its `hours`, and its `lagged_hours` with all lags."""
+    cells, zones = run.together(lambda: _repaired_cells(run, levels), lambda: _metered_zones(run, levels))
+    return weather.count_hours(_grid(run), cells.join(zones, list(ZONE), "left_anti"))
 
 
 def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool = True) -> DataFrame:
