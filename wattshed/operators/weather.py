@@ -14,7 +14,7 @@ from wattshed.domain import LAG_DEPTH, ZONE, sql_list
 from wattshed.functions.calendar import in_months, month_of, months_through
 from wattshed.functions.geometry import area_and_centroid
 from wattshed.functions.numbers import to_celsius
-from wattshed.operators.joins import fan_out, lookup_side
+from wattshed.operators.joins import fan_out, lookup_side, replace_columns
 from wattshed.operators.nearest import nearest_sites
 from wattshed.operators.shapes import LATTICE, touched_cells, with_lattice_position
 
@@ -191,8 +191,8 @@ def hand_out(cell_rows: DataFrame, cells: DataFrame, years: int) -> DataFrame:
 
 def resample_from_cells(series: DataFrame, keys: Sequence[str], cells: DataFrame, grid: DataFrame) -> DataFrame:
     """The hours of the series named in `cells`, with every `temp_c` taken from that series' cell."""
-    hours = series.select(*keys, "ts").join(cells, list(keys))
-    return hours.join(rows_of_cells(grid, cells).hint("merge"), [*CELL, "ts"], "left").select(*keys, "ts", "temp_c")
+    hours = series.select(*keys, "ts", "temp_c").join(cells, list(keys))
+    return replace_columns(hours, rows_of_cells(grid, cells).hint("merge"), [*CELL, "ts"], ["temp_c"]).drop(*CELL)
 
 
 def _archive_months(inventory: DataFrame) -> DataFrame:
