@@ -83,7 +83,19 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, training: Training =
             "doc_id long, grade int, slots array<int>, values array<float>",
         )
     )
-    return _fit(first_per_key(examples, ["doc_id"], ["hash(slots, values)"]).toArrow(), training)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        model = _fit(rows, training)
+        used = np.flatnonzero(model.weights)
+        return pa.table({"slots": [used], "weights": [model.weights[used]], "thresholds": [model.thresholds]})
+
+    # One task fits the bounded sample, so that only the few weights that are not zero come back.
+    whole_sample = first_per_key(examples, ["doc_id"], ["hash(slots, values)"]).groupBy()
+    fitted = whole_sample.applyInArrow(fit, "slots array<long>, weights array<float>, thresholds array<double>")
+    model = OrdinalModel(np.zeros(1 << training.feature_bits, np.float32), np.full(training.grades - 1, -np.inf))
+    for row in fitted.collect():
+        model.weights[row.slots], model.thresholds[:] = row.weights, row.thresholds
+    return model
 
 
 def grade_documents(
@@ -176,8 +188,6 @@ def _fit(examples: pa.Table, training: Training) -> OrdinalModel:
     one before plus the softplus of a free parameter.
     """
     slot_count, gaps = 1 << training.feature_bits, np.zeros(training.grades - 1)
-    if not len(examples):
-        return OrdinalModel(np.zeros(slot_count, np.float32), gaps - np.inf)
     by_id, grades = np.argsort(examples["doc_id"]), examples["grade"].to_numpy()
     slots_of, values_of = ([row.values.to_numpy() for row in examples[name]] for name in ("slots", "values"))
     scales, random = _relevance(slots_of, grades, training), np.random.default_rng(training.seed)
