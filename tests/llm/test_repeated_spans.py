@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from tests.llm.support import words
 from tests.support import rows
 from wattshed.llm import queries
-from wattshed.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds
+from wattshed.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds, split_sentences
 
 
 def sentences(count: int, seed: int, length: int = 8) -> str:
@@ -23,7 +23,7 @@ def brute_force(texts: list[str], rule: SpanRule) -> list[str]:
     seen, cleaned = set(), []
     for text in texts:
         bounds = sentence_bounds(text)
-        parts, cut = [text[start:end] for start, end in pairwise(bounds)], set()
+        parts, cut = [text[start:end] for start, end, _ in split_sentences(text, rule)], set()
         for first in range(len(parts)):
             for last in range(first + 1, min(first + rule.enough_words, len(parts)) + 1):
                 run = parts[first:last]
@@ -66,6 +66,24 @@ def test_random_texts_with_a_passage_in_a_third_of_them(corpus):
     assert all(len(text) - len(row[1]) == row[2] for text, row in zip(texts, found))
 
 
+def test_clauses_cover_an_overlong_sentence_and_stay_short():
+    for run in (words(300, 5), ["same"] * 300, ["to", "and", "fro"] * 100):
+        text = "A short one. " + "\N{NO-BREAK SPACE} ".join(run)
+        parts = list(split_sentences(text, SpanRule()))
+        assert "".join(text[start:end] for start, end, _ in parts) == text
+        assert all(1 <= len(clause) <= SpanRule().clause_words for _, _, clause in parts)
+
+
+def test_fifty_shared_words_without_punctuation_are_always_found(corpus):
+    def around(passage: int, seed: int) -> str:
+        return " ".join([*words(seed % 11, seed), *words(50, passage), *words(seed % 13, seed + 5000)])
+
+    firsts, copies = ([around(n, offset + n) for n in range(200)] for offset in (1000, 2000))
+    found = [row[1] for row in rows(remove_repeated_spans(corpus(firsts + copies)))]
+    assert found[:200] == firsts
+    assert all(25 <= len(text.split()) - len(left.split()) <= 50 for text, left in zip(copies, found[200:]))
+
+
 def test_odd_rows(corpus, cluttered):
     passage, long = sentences(4, 1), sentences(20_000, 7)
     docs = [(0, None), (1, ""), (2, " \n"), (3, passage), (3, passage), (None, passage), (4, long + passage), (4, "x")]

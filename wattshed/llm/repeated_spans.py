@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from wattshed.llm.staging import stage
 
 # A sentence ends at a line break, at a full-width stop, or at a stop before white space, which it takes along.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[.!?…])["')\]»”’]*\s+|(?<=[。！？\n])\s*)""")
+_WORD = re.compile(r"(\S+)\s*")
 
 _CLEANED = "doc_id long, text string, n_removed_chars long, removed array<struct<start int, end int>>"
 _RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -30,11 +32,17 @@ class SpanRule:
     A run is long enough with `sentences` sentences and `min_words` words, since a few very short sentences
     recur by chance, or with `enough_words` words in however few sentences. The spans of a text are the
     shortest such run that starts at each sentence and the shortest that ends at each.
+
+    Text without punctuation has no sentences to compare. So a sentence of over `longest_sentence` words counts as
+    several of at most `clause_words`, whose ends depend only on the words nearby. Two such sentences then share
+    a span wherever they share `enough_words + 4 * (clause_words - 1) + 1` words in a row, by default 50.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    longest_sentence: int = 49
+    clause_words: int = 7
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -65,6 +73,25 @@ def sentence_bounds(text: str) -> list[int]:
     return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
 
 
+def split_sentences(text: str, rule: SpanRule) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and words of each sentence, with those that are too long cut into clauses."""
+    for start, end in pairwise(sentence_bounds(text)):
+        words = text[start:end].split()
+        if len(words) <= max(rule.longest_sentence, rule.clause_words):
+            yield start, end, words
+        else:
+            for left, right in pairwise(_clause_bounds(text, start, end, rule.clause_words)):
+                yield left, right, text[left:right].split()
+
+
+def _clause_bounds(text: str, start: int, end: int, window: int) -> list[int]:
+    """Winnowing (Schleimer et al., 2003): in every `window` words, a clause ends after that with the least hash."""
+    found = ((xxhash.xxh3_64_intdigest(word[1].encode()), word.end()) for word in _WORD.finditer(text, start, end))
+    hashes, ends = np.fromiter(found, np.dtype((np.uint64, 2))).T
+    least = sliding_window_view(hashes, window).argmin(axis=1)
+    return sorted({start, *ends[least + np.arange(len(least))].tolist(), end})
+
+
 def _runs(word_counts: np.ndarray, owners: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """First and one-past-last sentence of each span, in text order, for sentences of several documents."""
     words, places = offsets_of(word_counts), np.arange(len(word_counts) + 1)
@@ -84,13 +111,11 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[p
     for batch in text_slices(batches):
         starts, ends, hashes, word_counts, offsets = [], [], [], [], [0]
         for text in batch["text"].to_pylist():
-            bounds = sentence_bounds(text)
-            for start, end in pairwise(bounds):
-                words = text[start:end].split()
+            for start, end, words in split_sentences(text, rule):
+                starts.append(start)
+                ends.append(end)
                 hashes.append(xxhash.xxh3_64_intdigest(" ".join(words).encode()))
                 word_counts.append(len(words))
-            starts += bounds[:-1]
-            ends += bounds[1:]
             offsets.append(len(starts))
         sentences, owners = np.array(hashes, np.uint64), owners_of(np.array(offsets))
         first, last = _runs(np.array(word_counts, np.int64), owners, rule)
