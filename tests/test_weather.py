@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, box, hour, link_sources, read_report, rows, run_sql, versions, write_source
 from wattshed import sql
 from wattshed.domain import BOTH_LEVELS, ZONE
-from wattshed.functions.calendar import month_of
+from wattshed.functions.calendar import hours_after, month_of
 from wattshed.operators import embedding, lags
-from wattshed.operators.weather import count_hours, zonal_mean
+from wattshed.operators.weather import CELL, cell_inventory, celsius_grid, count_hours, substitute_cells, zonal_mean
 from wattshed.plans import weather
 from wattshed.plans.run import Run
+from wattshed.session import checkpoint
 
 SERIES = "zone string, ts timestamp_ntz, temp_c double"
 HOURS = [hour(n, start) for start in ("2024-01-01", "2024-03-01") for n in range(12)]
@@ -105,13 +106,29 @@ def test_row_clock_and_circular_lags(frame):
     assert lagged(lags.with_circular_lags, 5)[0] == (1, 4, None, 2, 1, 4)
 
 
+def assert_counted_as_if_each_hour_were_lagged(grid, chosen) -> None:
+    hours = lags.with_row_lags(zonal_mean(grid, chosen), ZONE).groupBy(*ZONE, month_of("ts"))
+    expected = hours.agg(F.count("*"), F.expr(f"count_if(temp_lag0 IS NOT NULL AND {lags.has_all_lags()})"))
+    assert rows(count_hours(grid, chosen, cell_inventory(grid))) == rows(expected)
+
+
 @pytest.mark.parametrize("folder", ["country", "data_dir"])
 def test_hours_are_counted_as_if_each_were_lagged(spark, request, folder):
     run = Run(spark, request.getfixturevalue(folder))
-    grid, chosen = weather._grid(run), weather._chosen_cells(run, BOTH_LEVELS)
-    hours = lags.with_row_lags(zonal_mean(grid, chosen), ZONE).groupBy(*ZONE, month_of("ts"))
-    expected = hours.agg(F.count("*"), F.expr(f"count_if(temp_lag0 IS NOT NULL AND {lags.has_all_lags()})"))
-    assert rows(count_hours(grid, chosen)) == rows(expected)
+    assert_counted_as_if_each_hour_were_lagged(weather._grid(run), weather._chosen_cells(run, BOTH_LEVELS))
+
+
+def test_complete_months_are_counted_like_any_other(spark):
+    """Of three cells with three whole months, the second lacks January's last value and the third a row."""
+    steps = spark.range(3 * 91 * 24).selectExpr("id % 3 AS cell", "id div 3 AS step").where("cell < 2 OR step != 900")
+    place, t2m = ["0D AS latitude", "double(cell) AS longitude"], "IF(cell = 1 AND step = 743, NULL, 280D) AS t2m"
+    timed = steps.withColumn("valid_time", hours_after("DATE '2024-01-01'", "int(step)"))
+    grid = checkpoint(celsius_grid(timed.selectExpr(*place, "valid_time", t2m)))
+    zones = spark.range(9).selectExpr("'commune' AS level", "string(id) AS zone", "id % 3 AS cell", "id div 3 AS other")
+    chosen = zones.selectExpr(*ZONE, *place, "'mask' AS method", "cell AS footprint")
+    chosen = chosen.join(grid.select(*CELL, "month").distinct(), list(CELL))
+    substitutes = zones.where("other != cell").selectExpr(*ZONE, "0D AS latitude", "double(other) AS longitude")
+    assert_counted_as_if_each_hour_were_lagged(grid, checkpoint(substitute_cells(chosen, substitutes)))
 
 
 def false_fraction(x: np.ndarray, dimension: int) -> float | None:

@@ -17,6 +17,7 @@ from wattshed.functions.numbers import to_celsius
 from wattshed.operators.joins import fan_out, lookup_side, replace_columns
 from wattshed.operators.nearest import nearest_sites
 from wattshed.operators.shapes import LATTICE, touched_cells, with_lattice_position
+from wattshed.session import checkpoint
 
 CELL = ("latitude", "longitude")
 
@@ -26,6 +27,7 @@ KELVIN_FROM = 100
 _MONTH_HOURS = 31 * 24
 _YEAR_HOURS = 366 * 24
 
+_HOURS_OF_MONTH = "24 * day(last_day(month))"
 _PER_ZONE_MONTH = f"OVER (PARTITION BY {sql_list(ZONE)}, month)"
 
 
@@ -90,7 +92,7 @@ def choose_cells(masks: DataFrame, fallback: DataFrame, inventory: DataFrame) ->
     nearest = with_lattice_position(nearest_cells(fallback, ZONE, inventory)).selectExpr(*ZONE, *LATTICE, "'nearest'")
     links = masks.selectExpr(*ZONE, *LATTICE, "'mask' AS method").union(nearest)
     some_missing = f"bool_or(known_values < row_count) {_PER_ZONE_MONTH}"
-    none_complete = f"bool_and(known_values < 24 * day(last_day(month))) {_PER_ZONE_MONTH}"
+    none_complete = f"bool_and(known_values < {_HOURS_OF_MONTH}) {_PER_ZONE_MONTH}"
     return (
         links.join(inventory, list(LATTICE))
         .withColumn("mask_has_values", F.expr(f"bool_or(method = 'mask' AND known_values > 0) {_PER_ZONE_MONTH}"))
@@ -141,13 +143,19 @@ def zones_with_gaps(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     return chosen.join(gaps, ["footprint", "month"], "left_semi").select(*ZONE).distinct()
 
 
-def count_hours(grid: DataFrame, chosen: DataFrame, depth: int = LAG_DEPTH) -> DataFrame:
+def count_hours(grid: DataFrame, chosen: DataFrame, inventory: DataFrame, depth: int = LAG_DEPTH) -> DataFrame:
     """Per zone and month, the `hours` of `zonal_mean`, and as `lagged_hours` those with a value and all row lags.
 
     No hour is handed out. A month is a string with a 1 for each known value, read after the end of those before.
+    Hours are averaged only in the months that the inventory does not show to be complete.
     """
+    complete = _complete_months(chosen, inventory)
+    doubtful = checkpoint(chosen.join(complete, ["footprint", "month"], "left_anti"))
     flags = "sort_array(collect_list(struct(ts, IF(temp_c IS NULL, '0', '1') AS flag))).flag"
-    known = _footprint_means(grid, chosen).groupBy("footprint", "month").agg(F.expr(f"concat_ws('', {flags}) AS known"))
+    averaged = _footprint_means(in_chosen_months(grid, doubtful), doubtful).groupBy("footprint", "month")
+    known = averaged.agg(F.expr(f"concat_ws('', {flags}) AS known")).unionByName(
+        complete.selectExpr("*", f"repeat('1', {_HOURS_OF_MONTH}) AS known")
+    )
     earlier = f"OVER (PARTITION BY {sql_list(ZONE)} ORDER BY month ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
     before = f"right(concat_ws('', collect_list(known) {earlier}), {depth})"
     months = chosen.select("footprint", "month", *ZONE).distinct().join(known, ["footprint", "month"])
@@ -155,6 +163,16 @@ def count_hours(grid: DataFrame, chosen: DataFrame, depth: int = LAG_DEPTH) -> D
     return months.selectExpr(*ZONE, "month", "length(known) AS hours", lagged)
 
 
+def _complete_months(chosen: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each `footprint` and `month` in which one cell alone gives every hour, and one a value for every hour."""
+    stock = inventory.selectExpr(
+        *CELL, "month", f"row_count = {_HOURS_OF_MONTH} AS all_hours", f"known_values = {_HOURS_OF_MONTH} AS all_values"
+    )
+    complete = F.expr("bool_or(gives_hours AND all_hours) AND bool_or(gives_values AND all_values) AS complete")
+    months = chosen.join(stock, [*CELL, "month"]).groupBy("footprint", "month").agg(complete)
+    return months.where("complete").drop("complete")
+
+
 def _footprint_means(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     members = lookup_side(chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct())
     hours = grid.join(members, [*CELL, "month"]).groupBy("footprint", "month", "ts")
@@ -219,7 +237,7 @@ def month_coverage(grid: DataFrame, inventory: DataFrame) -> DataFrame:
         "month",
         "hours > 0 AS present",
         "hours",
-        "24 * day(last_day(month)) AS expected_hours",
+        f"{_HOURS_OF_MONTH} AS expected_hours",
         "cells",
         "empty_cells",
         "missing_values",

@@ -118,7 +118,7 @@ def training_temperatures(
 def unmetered_hour_counts(run: Run, levels: tuple[str, ...]) -> DataFrame:
     """Per month of each zone that `metered_only` leaves out: its `hours`, and its `lagged_hours` with all lags."""
     cells, zones = run.together(lambda: _repaired_cells(run, levels), lambda: _metered_zones(run, levels))
-    return weather.count_hours(_grid(run), cells.join(zones, list(ZONE), "left_anti"))
+    return weather.count_hours(_grid(run), cells.join(zones, list(ZONE), "left_anti"), _inventory(run))
 
 
 def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool = True) -> DataFrame:
