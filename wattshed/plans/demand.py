@@ -24,13 +24,21 @@ def metered_spellings(run: Run) -> DataFrame:
     return run.stage(with_commune_key(spellings)).where("commune IS NOT NULL")
 
 
+def meter_readings(run: Run, years: Sequence[int] | None = None) -> DataFrame:
+    """`comuna, ts, demand_mwh` of every reading, or of those in `years`."""
+    readings = run.source("commune_demand").selectExpr("comuna", "valid_time AS ts", "demanda_mwh AS demand_mwh")
+    return readings if years is None else readings.where(in_years("ts", years))
+
+
+def metered_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
+    """`commune_load`, and under a null commune the hourly sums of the readings that name none."""
+    keyed = with_known_key(meter_readings(run, years).where("demand_mwh IS NOT NULL"), metered_spellings(run))
+    return keyed.groupBy("commune", "ts").agg(F.expr("sum(demand_mwh) AS demand_mwh"))
+
+
 def commune_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
     """`commune, ts, demand_mwh`: all readings of a commune and hour summed, repeated and negative ones too."""
-    readings = run.source("commune_demand").where("demanda_mwh IS NOT NULL")
-    if years is not None:
-        readings = readings.where(in_years("valid_time", years))
-    keyed = with_known_key(readings, metered_spellings(run)).where("commune IS NOT NULL")
-    return keyed.groupBy("commune", F.expr("valid_time AS ts")).agg(F.expr("sum(demanda_mwh) AS demand_mwh"))
+    return metered_load(run, years).where("commune IS NOT NULL")
 
 
 def region_load(load: DataFrame, communes: DataFrame) -> DataFrame:
@@ -39,10 +47,9 @@ def region_load(load: DataFrame, communes: DataFrame) -> DataFrame:
     return hours.agg(F.expr("sum(demand_mwh) AS demand_mwh"), F.expr("count(*) AS communes"))
 
 
-def national_months(run: Run) -> DataFrame:
-    """`month, national_mwh`: every reading summed, whether or not it names a commune."""
-    months = run.source("commune_demand").groupBy(month_of("valid_time").alias("month"))
-    return months.agg(F.expr("sum(demanda_mwh) AS national_mwh"))
+def national_months(demand: DataFrame) -> DataFrame:
+    """`month, national_mwh` from `meter_readings` or `metered_load`, whether or not they name a commune."""
+    return demand.groupBy(month_of("ts").alias("month")).agg(F.expr("sum(demand_mwh) AS national_mwh"))
 
 
 def reading_days(readings: DataFrame, *aggregates: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from wattshed.operators.calendar import with_calendar
 from wattshed.operators.joins import stack
 from wattshed.operators.scaling import TEST, TRAIN, VAL, Extremes, Splits
 from wattshed.plans.balance import balance_shares, with_region_shares
-from wattshed.plans.demand import commune_load, region_load
+from wattshed.plans.demand import metered_load, region_load
 from wattshed.plans.ledger import metered_shares
 from wattshed.plans.parameters import metered_commune_parameters, metered_region_parameters
 from wattshed.plans.run import Run, new_label, step
@@ -41,10 +41,15 @@ SHUFFLE_SEED = 42
 _DEMAND_COLUMNS = ("demand_mwh", "mu", "sigma", "target")
 
 
+@step
+def _summed_readings(run: Run, years: range | None) -> DataFrame:
+    return run.stage(metered_load(run, years))
+
+
 @step
 def _hourly_load(run: Run, level: str, years: range | None) -> DataFrame:
     if level == COMMUNE:
-        return run.stage(commune_load(run, years))
+        return _summed_readings(run, years).where("commune IS NOT NULL")
     return run.stage(region_load(_hourly_load(run, COMMUNE, years), commune_regions(run)).drop("communes"))
 
 
@@ -61,7 +66,7 @@ def _zone_months(run: Run, level: str, years: range | None) -> DataFrame:
         shares = features.by_month(region_codes(run).join(balance_shares(run), "region_code"))
         parameters = metered_region_parameters(run, _hourly_load(run, REGION, years)).drop("region_code")
     else:
-        shares = metered_shares(run).join(commune_regions(run), "commune")
+        shares = metered_shares(run, lambda run: _summed_readings(run, years)).join(commune_regions(run), "commune")
         parameters = metered_commune_parameters(run, _hourly_load(run, COMMUNE, years))
     months = shares.join(features.by_month(parameters), [level, "month"], "full")
     return run.stage(as_zones(months, level, "month", "region_code", *SHARE_INPUTS, *LOAD_PARAMETERS))

@@ -1,6 +1,6 @@
 """Completing the sector ledger in time and space, and carrying it forward to later years."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from wattshed.operators.overrides import apply_overrides
 from wattshed.operators.quality import count_violations, not_adding_up, require_none
 from wattshed.operators.shapes import within_box
 from wattshed.plans.billing import sector_ledger
-from wattshed.plans.demand import national_months
+from wattshed.plans.demand import meter_readings, national_months
 from wattshed.plans.run import Corrections, Run, step
 from wattshed.plans.territory import keyed_layer, keyed_shapes, located_communes
 from wattshed.session import checkpoint
@@ -94,9 +94,12 @@ def billing_coverage(run: Run) -> dict[str, int]:
     return communes.selectExpr("count(billed) AS billed", "count_if(billed IS NULL) AS imputed").first().asDict()
 
 
-def metered_shares(run: Run) -> DataFrame:
-    """Monthly sector shares of each billed commune, and its share of metered national demand."""
-    ledger, national = run.together(lambda: sector_ledger(run), lambda: checkpoint(national_months(run)))
+def metered_shares(run: Run, demand: Callable[[Run], DataFrame] = meter_readings) -> DataFrame:
+    """Monthly sector shares of each billed commune, and its share of metered national demand.
+
+    A job that has summed the readings already passes those sums as `demand`, and so spares a scan.
+    """
+    ledger, national = run.together(lambda: sector_ledger(run), lambda: checkpoint(national_months(demand(run))))
     return sectors.metered_zone_shares(ledger, national)
 
 
