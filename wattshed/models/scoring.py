@@ -51,15 +51,19 @@ def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray], dtype: type = np.fl
 def predict_scenarios(
     layers: Sequence[Layer], inputs: Sequence[str], own: np.ndarray, scenarios: Mapping[str, Scenario]
 ) -> pa.StructArray:
-    """The network's output on the matrix `own` under each scenario; null where an input is missing."""
-    missing = np.isnan(own).any(axis=1)
-    outputs = []
+    """The network's output on the matrix `own` under each scenario; null where an input is missing.
+
+    A row that a scenario leaves as it is, as when a sector is taken from a commune that has none, is not run again.
+    """
+    missing, as_they_are, outputs = np.isnan(own).any(axis=1), predict(layers, own), []
     for fixed in scenarios.values():
-        changed = own.copy(order="K") if fixed else own
-        for position, column in enumerate(inputs):
-            if column in fixed:
-                changed[:, position] = fixed[column]
-        outputs.append(pa.array(predict(layers, changed), mask=missing))
+        positions = [position for position, column in enumerate(inputs) if column in fixed]
+        values = np.array([fixed[inputs[position]] for position in positions], own.dtype)
+        differs = (own[:, positions] != values).any(axis=1) & ~missing
+        changed, output = own.T.compress(differs, axis=1).T, as_they_are.copy()
+        changed[:, positions] = values
+        output[differs] = predict(layers, changed)
+        outputs.append(pa.array(output, mask=missing))
     return pa.StructArray.from_arrays(outputs, list(scenarios))
 
 
