@@ -21,6 +21,9 @@ from wattshed.operators.joins import first_per_key
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¿¡…"
 
+# Cutting words to their first few letters joins inflected forms in any language, without a stemmer for it.
+_STEM_LETTERS = 4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -127,7 +130,7 @@ def grade_documents(
 
 
 def text_features(texts: pa.Array, slot_count: int) -> Features:
-    """Each word counts twice: by its bare lower-case form, and by its shape.
+    """Each word counts three times: by its bare lower-case form, by the stem that is cut from it, and by its shape.
 
     The shape is its case, its closing punctuation and whether it repeats the word before. A feature's value is
     the square root of its share of the words, so that texts of any length have the same norm.
@@ -135,14 +138,15 @@ def text_features(texts: pa.Array, slot_count: int) -> Features:
     words = split_words(texts)
     coded = words.values.dictionary_encode()
     spellings, codes, owners = coded.dictionary, coded.indices.to_numpy(), owners_of(words.offsets)
-    stems = hash_strings(pc.utf8_lower(pc.utf8_trim(spellings, _PUNCTUATION)))
+    bare = pc.utf8_lower(pc.utf8_trim(spellings, _PUNCTUATION))
+    forms, stems = hash_strings(bare), hash_strings(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS))
     last = pc.utf8_slice_codeunits(spellings, -1)
     shapes = hash_strings(pc.if_else(pc.utf8_is_alnum(last), "", last))
     for trait in (pc.utf8_is_upper, pc.utf8_is_lower, pc.utf8_is_digit):
         shapes = chain(shapes, trait(spellings).to_numpy(zero_copy_only=False))
     repeats = (np.diff(codes, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
 
-    hashes = np.stack([stems[codes], chain(shapes[codes], repeats)])
+    hashes = np.stack([forms[codes], stems[codes], chain(shapes[codes], repeats)])
     cells, counts = np.unique(owners * slot_count + (hashes % slot_count).view(np.int64), return_counts=True)
     rows, slots = np.divmod(cells, slot_count)
     values = np.sqrt(counts / np.diff(words.offsets)[rows])
