@@ -119,6 +119,18 @@ def test_the_latest_upsert_wins_also_after_compaction(spark, frame, tmp_path):
     assert [folder.suffix for folder in versions(tmp_path, "t")[-3:]] == [".full", ".delta", ".delta"]
 
 
+def test_appended_rows_are_gathered_ever_more_rarely_and_never_doubled(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattshed.sources.tables.MAX_DELTAS", 2)
+    table, added = Table(spark, str(tmp_path / "t"), partition_by=["k"]), [(n % 2, f"v{n // 4}") for n in range(8)]
+    for n, row in enumerate(added):
+        for _ in range(2):
+            table.append(frame([row], PAIRS), f"batch{n}")
+    assert rows(table.read(), "k", "v") == sorted(added)
+    gathered = [folder for folder in versions(tmp_path, "t") if ".full" in folder.suffixes]
+    assert [folder.suffix for folder in gathered] == [".batch2", ".batch6"]
+    assert len(list(gathered[-1].glob("k=*/*.parquet"))) == 2
+
+
 def test_catalog_tables_are_replaced_with_lower_case_columns(spark, frame, tmp_path):
     database = CatalogDatabase(spark, "published", str(tmp_path))
     for value in ("old", "new"):

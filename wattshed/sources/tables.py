@@ -25,8 +25,8 @@ _FOLDER_NAME = re.compile(r"version=(\d+)\.(full|delta)(?:\.(\w+))?")
 
 # An upsert rewrites the table in full after this many deltas, so that reading it stays cheap.
 MAX_DELTAS = 16
-# Deltas of whole partitions cost a reader only a folder listing each, so far more may pile up.
-MAX_PARTITION_DELTAS = 1000
+# Deltas of whole partitions or of appended rows cost a reader only a folder listing each, so far more may pile up.
+MAX_LISTED_DELTAS = 1000
 
 _FORMAT_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
@@ -86,17 +86,17 @@ class Table:
         self._files.create(f"{folder}/_SUCCESS")
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows to the table."""
+        """Add rows to the table, and gather it into one version once it has too many."""
         if not self.has_label(label):
             self._write(rows, "delta", label)
+        if self._is_scattered():
+            self._write(self.read(rows.schema).hint("rebalance", *self.partition_by), "full", label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows in place of those with the same key. Only the changed rows are written."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted")
         self.append(rows, label)
-        if len(self._current()) > (MAX_PARTITION_DELTAS if self._is_keyed_by_partition else MAX_DELTAS):
-            self._write(self.read(rows.schema), "full", label)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it stands. With a `schema`, none is inferred and an unwritten table reads as empty."""
@@ -129,6 +129,13 @@ class Table:
     def _is_keyed_by_partition(self) -> bool:
         return len(self.key) == 1 and list(self.key) == list(self.partition_by)
 
+    def _is_scattered(self) -> bool:
+        """A table without a key waits until its writes have doubled, so that a row is seldom written again."""
+        current = self._current()
+        if self.key:
+            return len(current) > (MAX_LISTED_DELTAS if self._is_keyed_by_partition else MAX_DELTAS)
+        return len(current) > min(max(current[0].number, MAX_DELTAS), MAX_LISTED_DELTAS)
+
     def _newest_first(self) -> list[_Version]:
         """All versions, unfinished ones included."""
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.children(self._root)))
