@@ -37,3 +37,12 @@ def vectors(frame):
 def cluttered():
     """Adds text columns with the names that operators use themselves."""
     return lambda rows: rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
+
+
+@pytest.fixture
+def unaided(spark):
+    """A session that neither broadcasts of its own accord nor adapts its plans, so that any skew shows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session

@@ -1,4 +1,4 @@
-"""Staging, tiles and connected components."""
+"""Staging, salted lookups, tiles and connected components."""
 
 import random
 from collections import Counter, defaultdict
@@ -6,6 +6,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.support import smallest_reachable
 from tests.support import rows
@@ -13,6 +14,7 @@ from wattshed.llm.arrays import bounded_runs, hash_order, hash_words, split_word
 from wattshed.llm.blobs import compress, decompress, from_varints, to_varints
 from wattshed.llm.components import connected_components
 from wattshed.llm.inputs import identified_texts
+from wattshed.llm.skew import look_up
 from wattshed.llm.staging import stage_measuring
 from wattshed.llm.tiles import tiled
 from wattshed.session import shared_folder
@@ -81,3 +83,12 @@ def test_components_of_a_long_chain_a_star_and_random_links(frame):
     expected = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(frame(links, "a long, b long"))
     assert rows(found) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+def test_a_key_that_half_of_all_rows_share_crowds_no_task_of_a_lookup(unaided):
+    keyed = unaided.range(4000).selectExpr("id", "if(id % 2 = 0, 0, id % 500) AS key")
+    lookup = keyed.where("key < 400").groupBy("key").agg(F.expr("count(*) AS load"), F.expr("-key AS value"))
+    found = look_up(keyed, lookup, "key", F.xxhash64("id"), 50).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(4000))
+    assert all(row.value == (-row.key if row.key < 400 else None) for row in found)
+    assert max(Counter(row.task for row in found).values()) < 1000

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from wattshed.operators.joins import first_per_key
 
 
-def plain_text() -> Column:
-    """The column `text` with null as empty, and with a replacement character for bytes that are not UTF-8."""
-    return F.expr("make_valid_utf8(coalesce(CAST(text AS string), ''))")
+def quoted(name: str) -> str:
+    """A caller's column name as Spark must be given it, whatever dots and backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def plain_text(column: str = "text") -> Column:
+    """A text column with null as empty, and with a replacement character for bytes that are not UTF-8."""
+    return F.expr(f"make_valid_utf8(coalesce(CAST({column} AS string), ''))")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
