@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.llm import packing
+from wattshed.llm import matched_packing, packing
+from wattshed.llm.conversations import repair_conversations, repaired_turns
 from wattshed.llm.language_model import score_documents
 from wattshed.llm.licenses import detect_licenses, standard_signatures
 from wattshed.llm.mixing import mix_documents, with_tokens_and_topic
@@ -15,13 +16,14 @@ from wattshed.llm.repeated_spans import remove_repeated_spans
 from wattshed.llm.secret_ledger import BASE_RULES, find_secrets
 from wattshed.llm.similar_vectors import similar_vector_groups
 from wattshed.llm.staging import stage
+from wattshed.llm.whitening import fit_whitening, whiten
 
 # The phrases whose places a license report counts, whatever more specific detection covers them.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables `documents`, `labels` and `embeddings`."""
+    """One of the tables `documents`, `labels`, `embeddings` and `conversations`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -111,3 +113,22 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 largest inner products of every twentieth embedding among all the others."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Give each embedding its coordinates of unit variance along the strongest principal directions."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, components)).select("vec_id", "whitened")
+
+
+def matched_packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every token in few sequences of 2048, and list each piece with a checksum in place of its ids."""
+    docs, window = read_table(spark, data_dir, "documents"), matched_packing.WINDOW
+    pieces = packing.cut_documents(docs, packing.default_tokenizer_path(), window, matched_packing.END_ID)
+    columns = ["doc_id", f"int(start div {window}) AS piece", "start", "length", "crc32(ids) AS ids_crc32"]
+    return matched_packing.seat_pieces(pieces.selectExpr(*columns), window)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation's turns after the cheapest edits that make its roles alternate properly."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
