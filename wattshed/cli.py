@@ -1,4 +1,4 @@
-"""Command line: `python -m wattshed JOB DATA_DIR OUTPUT_DIR [--set NAME=VALUE ...]`."""
+"""Command line: `python -m wattshed JOB DATA_DIR OUTPUT_DIR [--export DIR] [--set NAME=VALUE ...]`."""
 
 import argparse
 import ast
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from wattshed import plans, sources, streaming
 from wattshed.session import build_session
+from wattshed.sources.exports import export_parquet, require_new_folder
 from wattshed.sources.tables import Table
 
 
@@ -47,6 +48,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command.add_argument("data_dir", help="folder of the raw sources")
         command.add_argument("output_dir", help="folder for tables and reports")
         command.add_argument("--master", help="Spark master, unless spark-submit or the configuration names one")
+        command.add_argument("--export", metavar="DIR", help="a new folder to write the result to as plain Parquet")
         options = [p for p in inspect.signature(job).parameters if p not in ("spark", "data_dir", "output_dir")]
         command.add_argument(
             "--set",
@@ -66,10 +68,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark, job, settings = build_session(arguments.master), jobs[arguments.job], dict(arguments.set)
+    require_new_folder(spark, arguments.export)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.data_dir, arguments.output_dir, **settings)
     else:
         table = Table(spark, f"{arguments.output_dir}/{arguments.job}")
         table.replace(job(spark, arguments.data_dir, **settings))
         result = table.read()
-    result.show()
+    (export_parquet(result, arguments.export) if arguments.export else result).show()

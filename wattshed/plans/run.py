@@ -10,9 +10,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.session import concurrently, shared_folder
+from wattshed.session import concurrently, task_count
+from wattshed.sources import scratch
+from wattshed.sources.exports import export_parquet
 from wattshed.sources.files import Files
-from wattshed.sources.readers import locate_source, read_source
+from wattshed.sources.manifest import fingerprint
+from wattshed.sources.readers import has_source, locate_source, read_source
 from wattshed.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -20,13 +23,19 @@ log = logging.getLogger(__name__)
 # So much of a costly source is worth a task of its own.
 _BYTES_PER_TASK = 100_000
 
+# Zones fall unevenly into buckets, so each core gets several.
+_BUCKETS_PER_CORE = 2
+
 # Rules for `apply_overrides`, as a table or as a function that makes the table from the ledger to be corrected.
 # None stands for the data folder's `ledger_corrections`, if it has any.
 Corrections = DataFrame | Callable[[DataFrame], DataFrame] | None
 
 
 class Run:
-    """One execution of a job. Nothing is carried over between runs unless they share a `label`."""
+    """One execution of a job. No result is carried over between runs unless they share a `label`.
+
+    A job that `sums_all_readings` says so, and its other steps then ask those sums instead of scanning the readings.
+    """
 
     def __init__(
         self,
@@ -35,15 +44,29 @@ class Run:
         output_dir: str | None = None,
         label: str = "",
         corrections: Corrections = None,
+        sums_all_readings: bool = False,
     ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.label = label
         self.corrections = corrections
+        self.sums_all_readings = sums_all_readings
+        self.keeps_output = bool(output_dir)
+        self.zone_buckets = task_count(spark, _BUCKETS_PER_CORE)
         self._output_dir = output_dir
         self._results: dict[Hashable, Any] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
 
+    @classmethod
+    def resumable(
+        cls, spark: SparkSession, data_dir: str, output_dir: str | None, sources: Iterable[str], settings: object
+    ) -> "Run":
+        """A run that goes on from what `output_dir` holds for the same `settings` and the same files of `sources`."""
+        if not output_dir:
+            return cls(spark, data_dir)
+        paths = [locate_source(spark, data_dir, name)[0] for name in sources if has_source(spark, data_dir, name)]
+        return cls(spark, data_dir, output_dir, fingerprint(spark, paths, settings))
+
     def once(self, key: Hashable, compute: Callable[[], Any]) -> Any:
         """The result of `compute`, which runs only for the first caller with this key."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -76,13 +99,7 @@ class Run:
     @property
     def scratch_dir(self) -> str:
         """This run's own folder under `spark.checkpoint.dir`."""
-
-        def create() -> str:
-            folder = f"{shared_folder(self.spark)}/wattshed-{uuid.uuid4().hex}"
-            Files(self.spark, folder).make_scratch(folder)
-            return folder
-
-        return self.once("scratch", create)
+        return self.once("scratch", lambda: scratch.scratch_folder(self.spark))
 
     @property
     def output_dir(self) -> str:
@@ -93,14 +110,16 @@ class Run:
         return Table(self.spark, f"{self.output_dir}/{name}", **layout)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once into the scratch folder.
+        """Compute rows once into a scratch table, whose measured size lets Spark choose how to join it."""
+        return scratch.stage(rows)
 
-        Unlike a checkpoint, the result is columnar and has a measured size. Spark broadcasts it in a
-        join only while that size is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles beyond.
-        """
-        folder = f"{self.scratch_dir}/stage-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def stage_by_zone(self, days: DataFrame) -> DataFrame:
+        """Compute daily curves once, bucketed and sorted by `zone`, so that all such tables meet without a shuffle."""
+        return scratch.stage_in_buckets(days, "zone", self.zone_buckets, ["level", "day"])
+
+    def export(self, name: str, rows: DataFrame, folder: str | None) -> DataFrame:
+        """Write plain Parquet to a new `folder`, by default one under `exports`, and read it back."""
+        return export_parquet(rows, folder or f"{self.output_dir}/exports/{name}-{new_label()}")
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "") -> DataFrame:
         """Replace an output table, under `label` or else the run's own, and read it back."""
