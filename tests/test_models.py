@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import hour, rows
 from wattshed.domain import SECTORS, per_sector
-from wattshed.models.blocks import packed_rows
+from wattshed.models.blocks import FixedPoint, PackedRows, packed_rows
 from wattshed.models.huber import fit_huber
 from wattshed.models.network import EarlyStopping, Layer, Learner, TrainingConfig, huber_loss, predict
 from wattshed.models.per_zone import ZoneNetworks, fit_zone_networks
@@ -15,7 +16,9 @@ from wattshed.models.scoring import ShapeModel, with_prediction
 from wattshed.models.training import fit_network
 from wattshed.operators import disaggregation, moments, scaling
 from wattshed.session import small_frame
+from wattshed.sources.models import ProgressTable
 from wattshed.sources.readers import MissingColumnsError
+from wattshed.sources.tables import Table
 
 SMALL = TrainingConfig(hidden_units=(16, 8), learning_rate=0.01, batch_rows=16, max_passes=15, patience=5)
 EXAMPLES = "zone string, ts timestamp_ntz, split string, a double, b double, target double"
@@ -52,7 +55,7 @@ def test_flat_passes_halve_the_rate_and_then_stop_training():
     assert [exhausted for _, _, exhausted in history] == [False] * 6 + [True]
 
 
-def test_averaged_shards_learn_a_shape_that_no_line_can(frame):
+def test_averaged_copies_learn_a_shape_that_no_line_can(frame):
     records = planted(lambda a, b: 3 * a * b, {"train": 3000, "val": 300, "test": 300})
     saved = []
     layers = fit_network(frame(records, EXAMPLES), ["ts"], ["a", "b"], SMALL, saved.append)
@@ -80,6 +83,55 @@ def test_weights_depend_neither_on_cores_nor_on_session_settings(spark, frame, m
     np.testing.assert_array_equal(first[0].weights, second[0].weights)
 
 
+def test_coded_terms_add_up_alike_in_any_grouping():
+    terms = np.random.default_rng(0).normal(size=1000) * np.logspace(-9, 1, 1000)
+    codes = FixedPoint(len(terms), 256)
+    sums = {sum(codes.encode(part).sum() for part in np.array_split(terms, parts)) for parts in (1, 7, 1000)}
+    assert [codes.decode(total) for total in sums] == [pytest.approx(terms.sum(), abs=1e-9)]
+    with pytest.raises(FloatingPointError, match="diverges"):
+        codes.encode(float("nan"))
+
+
+@pytest.mark.parametrize("round_blocks", [100, 10])
+def test_more_tasks_each_get_fewer_blocks_and_give_the_same_weights(frame, monkeypatch, round_blocks):
+    examples = frame(planted(lambda a, b: a * b, {"train": 21 * 64, "val": 3 * 64}), EXAMPLES)
+    config, fullest = replace(SMALL, max_passes=2, block_batches=4, round_blocks=round_blocks), {}
+    only = PackedRows.only
+
+    def watching(packed: PackedRows, *numbers: range) -> PackedRows:
+        if packed.partitions not in fullest:
+            fullest[packed.partitions] = max(rows(packed.blocks.groupBy(F.spark_partition_id()).count(), "count"))[0]
+        return only(packed, *numbers)
+
+    monkeypatch.setattr(PackedRows, "only", watching)
+    first, *others = (fit_network(examples, ["ts"], ["a", "b"], config, tasks=tasks) for tasks in (1, 5, 12))
+    assert fullest == {1: 24, 5: 5, 12: 2}
+    for layers in others:
+        np.testing.assert_equal(layers, first)
+
+
+def test_a_stopped_training_goes_on_from_its_last_pass_to_the_same_weights(spark, frame, tmp_path):
+    examples = frame(planted(lambda a, b: a * b, {"train": 600, "val": 60}), EXAMPLES)
+    config = replace(SMALL, max_passes=6, block_batches=8, learning_rate=0.3, halve_rate_after=1)
+    table, passes = Table(spark, str(tmp_path)), []
+
+    class Failing(ProgressTable):
+        def save(self, progress) -> None:
+            passes.append(progress.passes)
+            if passes == [1, 2, 3, 4]:
+                raise InterruptedError
+            super().save(progress)
+
+    with pytest.raises(InterruptedError):
+        fit_network(examples, ["ts"], ["a", "b"], config, journal=Failing(table, "run"), tasks=2)
+    resumed = fit_network(examples, ["ts"], ["a", "b"], config, journal=Failing(table, "run"))
+    assert passes == [1, 2, 3, 4, 4, 5, 6, 6]
+    np.testing.assert_equal(resumed, fit_network(examples, ["ts"], ["a", "b"], config))
+    finished = fit_network(examples.limit(0), ["ts"], ["a", "b"], config, journal=ProgressTable(table, "run"))
+    np.testing.assert_equal(finished, resumed)
+    assert ProgressTable(table, "another_run").load() is None
+
+
 def test_a_huber_fit_that_has_not_converged_fails(frame):
     with pytest.raises(ArithmeticError, match="not converged"):
         fit_huber(frame(planted(lambda a, b: 9 * b**3, {"train": 50}), EXAMPLES), ["a", "b"], max_passes=2)

@@ -31,15 +31,16 @@ class Layer(NamedTuple):
 class TrainingConfig:
     """Shape of a network and the rules of its training. The defaults are those of the global model.
 
-    A shared network is trained as `shards` copies side by side, one task each. Like the batch size, their number
-    shapes the weights, so it is a setting and never follows the data or the cluster. Raise it for large tables.
+    A shared network is trained on blocks of `block_batches` batches, side by side, and the copies of up to
+    `round_blocks` blocks are averaged at a time. Like the batch size these shape the weights; the cluster does not.
     """
 
     hidden_units: tuple[int, ...] = (256, 128, 64, 32)
     output_activation: str = "linear"
     learning_rate: float = 0.0005
     batch_rows: int = 512
-    shards: int = 8
+    block_batches: int = 32
+    round_blocks: int = 65_536
     max_passes: int = 200
     patience: int = 10
     halve_rate_after: int | None = None
@@ -106,7 +107,11 @@ class Learner:
 
     def snapshot(self) -> list[Layer]:
         """A copy of the current weights that further training leaves alone."""
-        return self._as_layers(self.state[0].astype(np.float64))
+        return self.layers_of(self.state[0])
+
+    def layers_of(self, weights: np.ndarray) -> list[Layer]:
+        """A copy of some weights, laid out like `state[0]`, as layers."""
+        return self._as_layers(weights.astype(np.float64))
 
     def total_loss(self, examples: np.ndarray) -> float:
         """Summed Huber loss of examples, which are rows of inputs followed by the target."""
@@ -147,11 +152,13 @@ class Learner:
 class EarlyStopping:
     """Follows the validation loss to tell when to keep weights, to lower the rate and to stop."""
 
-    def __init__(self, config: TrainingConfig):
+    def __init__(
+        self, config: TrainingConfig, rate: float | None = None, best_loss: float = np.inf, flat_passes: int = 0
+    ):
         self._config = config
-        self.flat_passes = 0
-        self.best_loss = float("inf")
-        self.rate = config.learning_rate
+        self.flat_passes = flat_passes
+        self.best_loss = best_loss
+        self.rate = config.learning_rate if rate is None else rate
 
     @property
     def exhausted(self) -> bool:

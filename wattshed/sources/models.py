@@ -1,13 +1,16 @@
-"""A network, its scaler and its input order, stored together as a table of one row."""
+"""Tables of one row: a network with its scaler and input order, and the progress of its training."""
 
 import io
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from wattshed.domain import TEMPERATURE_INPUTS
 from wattshed.models.scoring import LAYERS_TYPE, ShapeModel, layers_from_records, layers_to_records
+from wattshed.models.training import Progress
 from wattshed.sources.tables import Table
 
 
@@ -31,6 +34,28 @@ def save_model(table: Table, model: ShapeModel, label: str = "") -> None:
         "temp_max": [highs],
         "layers": pa.array([layers_to_records(model.layers)], LAYERS_TYPE),
     }
+    _save_row(table, "model.parquet", row, label)
+
+
+@dataclass(frozen=True)
+class ProgressTable:
+    """The journal of the training that `label` names. What another training has left there is ignored."""
+
+    table: Table
+    label: str
+
+    def load(self) -> Progress | None:
+        if not self.table.has_label(self.label):
+            return None
+        fields = self.table.read().first().asDict()
+        vectors = {name: np.array(value, np.float32) for name, value in fields.items() if isinstance(value, list)}
+        return Progress(**fields | vectors)
+
+    def save(self, progress: Progress) -> None:
+        _save_row(self.table, "progress.parquet", {name: [value] for name, value in vars(progress).items()}, self.label)
+
+
+def _save_row(table: Table, file_name: str, row: dict, label: str) -> None:
     content = io.BytesIO()
     pq.write_table(pa.table(row), content, use_dictionary=False)
-    table.replace_with_file("model.parquet", content.getvalue(), label)
+    table.replace_with_file(file_name, content.getvalue(), label)
