@@ -10,6 +10,7 @@ from wattshed.functions import names
 from wattshed.functions.text import name_key, strip
 from wattshed.operators.joins import first_per_key, repeat_for_each, salted_join
 from wattshed.operators.similarity import best_alias_match
+from wattshed.session import checkpoint, concurrently
 
 # Registry codes: the state of a school that is open, and who runs a school.
 ACTIVE = "estado_estab = 1"
@@ -19,9 +20,12 @@ COMMERCIAL_OWNERS = (2, 3)
 # A profile lists this many of a customer's spellings and places.
 LISTED_VALUES = 8
 
-# Pairs are costly to score, so a frequent token is split far finer than an ordinary hot key.
+# The pairs of a frequent token are wide rows, so it is split finer than an ordinary hot key.
 PAIRS_PER_SALT = 5000
 
+# No name has this token. Every school asks for it, and school operators are listed under it alone.
+_ANY_SCHOOL = "'*'"
+
 # From surest to weakest. The first two count as matched.
 CONFIDENCE_CLASSES = ("high", "probable", "review", "none")
 
@@ -135,16 +139,45 @@ def candidate_pairs(schools: DataFrame, customers: DataFrame) -> DataFrame:
     return pairs.withColumn("shared_tokens", F.expr(f"size({shared})"))
 
 
+def count_candidates(school_names: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each `norm`, the number of `candidates` that `candidate_pairs` would give it, without making the pairs.
+
+    The lengths of its tokens' lists count a customer once per shared token. Only customers that share two are
+    looked at, to take away all but their first, and names with the same tokens are counted together.
+    """
+    asked = school_names.selectExpr("norm", "sort_array(tokens) AS tokens")
+    sets = asked.select("tokens").distinct()
+    others = customers.where("NOT educational").groupBy(F.expr("sort_array(customer_tokens) AS theirs")).count()
+
+    def by_two_tokens(rows: DataFrame, tokens: str) -> DataFrame:
+        firsts = rows.selectExpr("*", f"posexplode({tokens}) AS (place, first)")
+        both = f"explode(transform(slice({tokens}, place + 2, size({tokens})), second -> first || ' ' || second))"
+        return firsts.selectExpr(*rows.columns, f"{both} AS two_tokens")
+
+    lists = others.selectExpr("explode(theirs) AS token", "count").groupBy("token").agg(F.expr("sum(count) AS count"))
+    listed = sets.withColumn("token", F.explode("tokens")).join(lists, "token").select("tokens", "count")
+    twice = salted_join(by_two_tokens(sets, "tokens"), by_two_tokens(others, "theirs"), "two_tokens")
+    excess = twice.where("split_part(two_tokens, ' ', 1) = array_min(array_intersect(tokens, theirs))")
+    sharing = listed.union(excess.selectExpr("tokens", "-count")).groupBy("tokens").agg(F.expr("sum(count) AS sharing"))
+    operators = customers.agg(F.expr("count_if(educational)")).scalar()
+    counted = asked.join(sharing, "tokens", "left")
+    return counted.select("norm", (F.expr("coalesce(sharing, 0)") + operators).alias("candidates"))
+
+
 def best_customers(school_names: DataFrame, customers: DataFrame) -> DataFrame:
     """For each distinct school name `norm`: its `candidates`, and the best one's key, score, rule and aliases."""
-    pairs = candidate_pairs(school_names, customers).selectExpr(
-        "norm AS record", "aliases", "customer_key AS candidate", "customer_aliases AS candidate_aliases"
+    records = school_names.selectExpr("norm AS record", "aliases", f"array_append(tokens, {_ANY_SCHOOL}) AS tokens")
+    tokens = f"IF(educational, array({_ANY_SCHOOL}), customer_tokens) AS tokens"
+    candidates = customers.selectExpr("customer_key AS candidate", "customer_aliases AS aliases", tokens)
+    counts, best = concurrently(
+        customers.sparkSession,
+        lambda: checkpoint(count_candidates(school_names, customers)),
+        lambda: best_alias_match(records, candidates),
     )
-    best = best_alias_match(pairs).withColumnsRenamed(
+    best = best.withColumnsRenamed(
         {"record": "norm", "candidate": "customer_key", "alias": "school_alias", "candidate_alias": "customer_alias"}
     )
-    matched = school_names.select("norm").join(best, "norm", "left")
-    return matched.fillna({"candidates": 0, "score": 0.0, "match_rule": "none"})
+    return counts.join(best, "norm", "left").fillna({"score": 0.0, "match_rule": "none"})
 
 
 def classify_matches(matches: DataFrame, profiles: DataFrame) -> DataFrame:

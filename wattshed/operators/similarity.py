@@ -1,108 +1,127 @@
-"""Scoring candidate pairs by the similarity of their names and keeping each record's best."""
+"""An exact top-1 similarity join of names, in which no pair of names is ever a row.
+
+Candidates' aliases are listed in an index under keys, long lists being cut by length. Records' aliases are sent
+to the lists that they have to see, and `alias_scores` picks each record's best there. The search runs twice, and
+what a record finds first becomes the floor that keeps it away from most lengths afterwards:
+
+1. By words. A pair that shares a word besides its token meets under both together. Of the pairs that share only
+   their token, those with equally many words score alike, so one entry per word count stands for them all.
+2. By characters. A pair meets under its token, but only if the two lengths allow a ratio that reaches the floor.
+"""
 
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattshed.operators.joins import lookup_side
-from wattshed.session import checkpoint
+from wattshed.operators.alias_scores import MATCHES, TIE, best_matches
+from wattshed.operators.joins import lookup_side, stack
+from wattshed.session import checkpoint, task_count
 
-# A name whose words all occur in the other scores this much, and one that is a part of it at most this much.
-CONTAINED_WORDS_SCORE = 0.96
-SUBSTRING_CAP = 0.97
+# About so many entries of a list meet so many of its probes in one cell. Longer sides are cut.
+CELL_ENTRIES = 256
+CELL_PROBES = 1024
 
-# Scores that agree to this many decimals are a tie.
-_TIE_DECIMALS = 9
+# Each band of a long list holds lengths up to this many times its shortest.
+_BAND_RATIO = 1.1
+_SLICE_ROWS = 2048
 
-_PAIR = ["record", "candidate", "alias", "candidate_alias", "match_rule"]
+_WORDS = "array_distinct(split(alias, ' '))"
+_WORDS_LENGTH = f"length(array_join({_WORDS}, ' '))"
 
 
-def _ratio_bound(a: str, b: str, positions: dict[str, dict[str, int]]) -> float:
-    """The ratio by longest common subsequence, which no Ratcliff-Obershelp ratio exceeds.
+def best_alias_match(records: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each record's best `candidate` with `alias, candidate_alias, score, match_rule`, if any scores above 0.
 
-    Bit-parallel (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004). `positions`
-    remembers where each character occurs in the strings seen so far.
+    `records` has `record, aliases, tokens` and `candidates` has `candidate, aliases, tokens`. A record considers
+    the candidates that share one of its tokens, however many those are. Equal aliases score 1 (`exact`). Others
+    take the greatest of two word overlaps and two character ratios, one on the names and one on their sorted words.
+    If one alias is a part of the other the score is capped (`contains`), else the rule is `fuzzy`. Ties go to the
+    smallest candidate, then the smallest aliases.
     """
-    if (masks := positions.get(a)) is None:
-        masks = positions[a] = {}
-        for index, character in enumerate(a):
-            masks[character] = masks.get(character, 0) | 1 << index
-    row = everything = (1 << len(a)) - 1
-    for character in b:
-        hits = row & masks.get(character, 0)
-        row = (row + hits) | (row - hits)
-    return 2 * (len(a) - (row & everything).bit_count()) / (len(a) + len(b))
-
-
-def _score_contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score the alias pairs of each batch, leaving out those that provably lose to another of their record."""
-    for batch in batches:
-        columns = batch.select(["record", "alias", "candidate_alias", "words", "candidate_words", "word_score", "cap"])
-        positions, hopes = {}, []
-        for index, (record, a, b, sorted_a, sorted_b, word_score, cap) in enumerate(zip(*columns.to_pydict().values())):
-            for texts in {(a, b), (sorted_a, sorted_b)}:
-                bound = min(cap, max(word_score, _ratio_bound(*texts, positions)))
-                hopes.append((bound, index, record, texts, word_score, cap))
-        best, scores = {}, {}
-        for bound, index, record, texts, word_score, cap in sorted(hopes, key=lambda hope: -hope[0]):
-            if bound >= best.get(record, 0.0) - 10**-_TIE_DECIMALS:
-                ratio = SequenceMatcher(None, *texts, autojunk=False).ratio() if bound > word_score else 0.0
-                scores[index] = min(cap, max(word_score, ratio, scores.get(index, 0.0)))
-                best[record] = max(best.get(record, 0.0), scores[index])
-        contenders = batch.select(_PAIR).take(pa.array(list(scores), pa.int64()))
-        yield contenders.append_column("score", pa.array(list(scores.values()), pa.float64()))
-
-
-def best_alias_match(pairs: DataFrame) -> DataFrame:
-    """Each `record` with its number of `candidates`, and the best pair of aliases if one scores above 0.
-
-    `pairs` has `record, aliases, candidate, candidate_aliases`; the best is given as `candidate, alias,
-    candidate_alias, score, match_rule`. Equal aliases score 1 (`exact`). Others take the greatest of two word
-    overlaps and two character ratios, one on the names and one on their sorted words. If one alias is a part of
-    the other the score is capped (`contains`), else the rule is `fuzzy`. Ties go to the smallest candidate, then
-    the smallest aliases.
-
-    The word overlaps give each record a score that its best pair reaches at least, and lengths and edit distances
-    bound the character ratios from above. Both are computed in the JVM, and Python sees only pairs that may win.
+    probes, entries = _by_token(records, "record"), _by_token(candidates, "candidate")
+    with_other_word = F.expr(f"explode(transform(array_remove({_WORDS}, key), word -> key || ' ' || word))")
+    stand_ins = entries.where(f"array_contains({_WORDS}, key)").groupBy("key", F.expr(f"size({_WORDS})"))
+    stand_ins = stand_ins.agg(F.expr("min(struct(owner, alias)) AS least")).select("key", "least.*")
+    by_words = _search(
+        stack([probes, probes.withColumn("key", with_other_word)]).withColumn("floor", F.lit(0.0)),
+        stack([stand_ins, entries.withColumn("key", with_other_word)]),
+    )
+    by_words = checkpoint(_best(by_words))
+    floors = by_words.selectExpr("record", "score AS floor")
+    raised = records.join(floors, "record", "left").fillna({"floor": 0.0})
+    return _best(by_words.unionByName(_search(_by_token(raised, "record", "floor"), entries)))
+
+
+def seat_in_cells(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Both sides in cells of bounded size, so that a probe meets every entry of its `key` that may reach its `floor`.
+
+    Most lists are one cell. A long one is cut into bands of length and those into parts, and the probes of a popular
+    one are dealt over salts. Only such crowded keys are looked up, which are few.
     """
 
-    def with_words(rows: DataFrame, side: str) -> DataFrame:
-        aliased = rows.selectExpr("*", f"posexplode_outer({side}aliases) AS ({side}place, {side}alias)")
-        return aliased.withColumn(f"{side}words", F.expr(f"sort_array(array_distinct(split({side}alias, ' ')))"))
-
-    def may_reach_floor(a: str, b: str) -> str:
-        edits = f"CAST((1 - floor) * (length({a}) + length({b})) AS int)"
-        return f"(abs(length({a}) - length({b})) <= {edits} AND levenshtein({a}, {b}, {edits}) >= 0)"
-
-    shared = "size(array_intersect(words, candidate_words))"
-    dice = f"2 * {shared} / (size(words) + size(candidate_words))"
-    contained = f"{CONTAINED_WORDS_SCORE}D * ({shared} / least(size(words), size(candidate_words)))"
-    rule = """CASE
-        WHEN alias = candidate_alias THEN 'exact'
-        WHEN contains(alias, candidate_alias) OR contains(candidate_alias, alias) THEN 'contains'
-        WHEN alias != candidate_alias THEN 'fuzzy' END"""
-    compared = with_words(with_words(pairs, ""), "candidate_").withColumn("match_rule", F.expr(rule))
-    measured = checkpoint(
-        compared.selectExpr(
-            *_PAIR,
-            "array_join(words, ' ') AS words",
-            "array_join(candidate_words, ' ') AS candidate_words",
-            f"IF(match_rule IS NULL, 0D, greatest({dice}, {contained})) AS word_score",
-            f"IF(match_rule = 'contains', {SUBSTRING_CAP}D, 1D) AS cap",
-            "greatest(place, candidate_place, 0) = 0 AS is_first",
-        )
+    def band(length: str) -> str:
+        return f"floor(log({_BAND_RATIO}, greatest({length}, 1)))"
+
+    banded = entries.selectExpr("*", f"array_distinct(array({band('length(alias)')}, {band(_WORDS_LENGTH)})) AS bands")
+    sides = stack([banded.selectExpr("key", "explode(bands) AS band"), probes.select("key")])
+    sizes = sides.groupBy("key", "band").count().groupBy("key")
+    layout = sizes.agg(
+        F.expr(f"ceil(sum(count) FILTER (WHERE band IS NULL) / {CELL_PROBES}) AS salts"),
+        F.expr(f"ceil(max(count) FILTER (WHERE band IS NOT NULL) / {CELL_ENTRIES}) AS parts"),
+        F.expr(f"sum(count) FILTER (WHERE band IS NOT NULL) > {CELL_ENTRIES} AS is_long"),
+        F.expr("collect_list(band) AS filled"),
+    )
+    crowded = lookup_side(layout.where("salts > 1 OR is_long").fillna(0))
+
+    def laid_out(rows: DataFrame, bands: str, copies: str) -> DataFrame:
+        met = rows.join(crowded, "key", "left").fillna(1, ["salts", "parts"]).where("salts * parts > 0")
+        in_bands = met.withColumn("band", F.expr(f"explode(IF(is_long, {bands}, array(0L)))"))
+        return in_bands.withColumn("copy", F.expr(f"explode(sequence(0L, {copies} - 1))"))
+
+    # A ratio of f needs the shorter text to have f / (2 - f) of the longer one's length.
+    least_share = f"greatest((floor - {2 * TIE}D) / (2 - floor), {TIE}D)"
+    reach = f"band BETWEEN {band(f'{_WORDS_LENGTH} * {least_share}')} AND {band(f'length(alias) / {least_share}')}"
+    listed = laid_out(banded, "bands", "salts").selectExpr(
+        "key", "xxhash64(key, band, pmod(xxhash64(owner), parts), copy) AS cell", "owner", "alias"
     )
-    floor = f"max(least(word_score, cap)) - 2e-{_TIE_DECIMALS} AS floor"
-    records = checkpoint(measured.groupBy("record").agg(F.expr("count_if(is_first) AS candidates"), F.expr(floor)))
-    hopeful = f"{may_reach_floor('alias', 'candidate_alias')} OR {may_reach_floor('words', 'candidate_words')}"
-    possible = measured.where("match_rule IS NOT NULL").join(lookup_side(records), "record")
-    possible = possible.where(f"word_score >= floor OR {hopeful}")
-
-    scored = possible.mapInArrow(_score_contenders, ", ".join(f"{name} string" for name in _PAIR) + ", score double")
-    standing = f"struct(-rint(score * 1e{_TIE_DECIMALS}), candidate, alias, candidate_alias)"
+    asking = laid_out(probes, f"filter(filled, band -> {reach})", "parts").selectExpr(
+        "key", "xxhash64(key, band, copy, pmod(xxhash64(owner), salts)) AS cell", "owner", "alias", "floor"
+    )
+    return stack([listed, asking])
+
+
+def _by_token(names: DataFrame, owner: str, *keep: str) -> DataFrame:
+    listed = names.selectExpr(f"{owner} AS owner", "aliases", "explode(tokens) AS key", *keep)
+    return listed.selectExpr("key", "owner", "explode(aliases) AS alias", *keep).where("alias != ''")
+
+
+def _search(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    seated = seat_in_cells(probes, entries).repartition(task_count(probes.sparkSession), "cell")
+    ordered = seated.sortWithinPartitions("cell", F.expr("floor IS NOT NULL"), "owner")
+    return ordered.mapInArrow(_search_cells, from_arrow_schema(MATCHES))
+
+
+def _search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come by cell, entries first, so a slice needs from the one before only the entries of its last cell."""
+    carried = []
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            rows = pa.Table.from_batches([*carried, batch[start : start + _SLICE_ROWS]])
+            entries, probes = rows.filter(rows["floor"].is_null()), rows.filter(rows["floor"].is_valid())
+            carried = entries.filter(pc.equal(entries["cell"], rows["cell"][-1])).to_batches()
+            probes = probes.filter(pc.is_in(probes["cell"], entries["cell"].combine_chunks()))
+            entries = entries.filter(pc.is_in(entries["cell"], probes["cell"].combine_chunks()))
+            if len(probes):
+                pairs = np.nonzero(probes["cell"].to_numpy()[:, None] == entries["cell"].to_numpy())
+                yield pa.RecordBatch.from_pylist(list(best_matches(probes, entries, *pairs)), MATCHES)
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    standing = f"struct(-rint(score / {TIE}D), candidate, alias, candidate_alias)"
     winner = F.expr(f"min_by(struct(candidate, alias, candidate_alias, score, match_rule), {standing}) AS winner")
-    best = scored.where("score > 0").groupBy("record").agg(winner)
-    return records.join(best, "record", "left").select("record", "candidates", "winner.*")
+    return matches.groupBy("record").agg(winner).select("record", "winner.*")

@@ -12,6 +12,9 @@ from wattshed.operators.quality import value_counts
 from wattshed.plans.run import Run, step
 from wattshed.session import checkpoint, small_frame
 
+# What the registry's publisher states for the present edition: schools per ownership code, and open schools.
+PUBLISHED_COUNTS = {"cod_depe2": {1: 4696, 2: 7658, 3: 2183, 4: 70, 5: 2161}, "estado_estab": {1: 12038}}
+
 _MATCHED = f"confidence IN {linkage.CONFIDENCE_CLASSES[:2]}"
 _ROUTES = {
     "matched_schools": _MATCHED,
@@ -114,11 +117,17 @@ def registry_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(Run(spark, data_dir).source("school_registry"), ["cod_depe2", "estado_estab"])
 
 
-def check_registry_counts(spark: SparkSession, data_dir: str, expected: Mapping[str, Mapping[int, int]]) -> DataFrame:
-    """Compare the registry with the counts that its publisher states, given by column and code."""
+def check_registry_counts(
+    spark: SparkSession, data_dir: str, expected: Mapping[str, Mapping[int, int]] = PUBLISHED_COUNTS
+) -> DataFrame:
+    """Compare the registry with the counts that its publisher states, given by column and code.
+
+    A difference points to an incomplete download or another edition. It is shown, and does not stop the job.
+    """
     stated = [(column, code, count) for column, counts in expected.items() for code, count in counts.items()]
     counted = value_counts(Run(spark, data_dir).source("school_registry"), list(expected))
     compared = small_frame(spark, stated, "column_name string, code int, expected bigint").join(
         counted.selectExpr("column_name", "code", "row_count AS observed"), ["column_name", "code"], "left"
     )
-    return compared.fillna({"observed": 0}).withColumn("passed", F.expr("observed = expected"))
+    columns = ["column_name", "code", "observed", "expected", "observed = expected AS passed"]
+    return compared.fillna({"observed": 0}).selectExpr(*columns)
