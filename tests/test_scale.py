@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, box, hour, physical_plan, run_sql, write_source
 from wattshed import sql
-from wattshed.domain import REGION, ZONE, per_sector
+from wattshed.domain import BOTH_LEVELS, REGION, ZONE, per_sector
 from wattshed.operators import joins
 from wattshed.operators.lags import with_circular_lags, with_row_lags
 from wattshed.operators.trends import resolve_shares
 from wattshed.operators.weather import CELL, hand_out, zonal_mean
-from wattshed.plans import audits, backtest, demand, ledger, weather
+from wattshed.plans import audits, backtest, demand, features, ledger, run, weather
 from wattshed.plans.run import Run
 from wattshed.session import checkpoint, shared_folder
 
+HOURLY_SOURCES = ("commune_demand", "weather_grid")
+
 
 def test_load_is_pruned_filtered_and_summed_before_its_only_shuffle(spark, data_dir):
     plan = physical_plan(demand.commune_load(Run(spark, data_dir), [2021]))
@@ -32,6 +34,26 @@ def test_the_grid_is_scanned_once_for_means_and_lags(spark, data_dir):
     assert plan.count("Exchange hashpartitioning(level") == 1 and "Python" not in plan
 
 
+def test_features_take_one_scan_of_the_readings_and_two_of_the_grid(spark, data_dir, monkeypatch):
+    read, scanned = run.read_source, {name: spark.sparkContext.accumulator(0) for name in HOURLY_SOURCES}
+
+    def counting(session, folder: str, name: str) -> DataFrame:
+        rows, counter = read(session, folder, name), scanned.get(name)
+        if counter is None:
+            return rows
+        return rows.mapInArrow(lambda batches: (counter.add(len(batch)) or batch for batch in batches), rows.schema)
+
+    monkeypatch.setattr(run, "read_source", counting)
+    features.assemble_features(spark, data_dir)
+    scans = {name: counter.value / read(spark, data_dir, name).count() for name, counter in scanned.items()}
+    assert scans == {"commune_demand": 1, "weather_grid": 2}
+
+
+def test_load_and_temperatures_meet_and_are_lagged_without_an_exchange(spark, data_dir):
+    plan = physical_plan(features.lagged_load(Run(spark, data_dir), BOTH_LEVELS))
+    assert plan.count("Bucketed: true") == 3 and "Window" in plan and "Exchange" not in plan
+
+
 def test_yearly_audit_reads_the_meters_once(spark, data_dir):
     assert physical_plan(audits.panel_year_completeness(spark, data_dir)).count("FileScan") == 1
 

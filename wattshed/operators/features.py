@@ -8,28 +8,40 @@ from pyspark.sql import functions as F
 from wattshed.domain import COMMUNE, ZONE
 from wattshed.functions.calendar import month_of
 from wattshed.operators.calendar import with_calendar
+from wattshed.operators.curves import as_hours
 from wattshed.operators.joins import stack
 from wattshed.operators.lags import has_all_lags, with_row_lags
 
+HAS_TEMPERATURES = f"temp_lag0 IS NOT NULL AND {has_all_lags()}"
+
 # When an hour has each of the inputs that a training row needs.
 _AVAILABLE = {
-    "temperatures": f"temp_lag0 IS NOT NULL AND {has_all_lags()}",
+    "temperatures": HAS_TEMPERATURES,
     "demand": "demand_mwh IS NOT NULL",
     "shares": "zone_share IS NOT NULL",
     "parameters": "coalesce(sigma != 0, false)",
 }
 
 
-def lags_with_demand(temperatures: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every hour with weather or demand: its row lags and its `demand_mwh`, null on the side that lacks it.
+def lags_with_demand(temperatures: DataFrame, loads: Sequence[DataFrame]) -> DataFrame:
+    """Every zone's hours with weather or demand: its row lags and its `demand_mwh`, null on the side that lacks it.
 
-    The two series meet while their rows are still narrow, and in the same shuffle that the lags need. Hours
-    without weather are lagged apart from the others, so that they take no place in the series.
+    Both come as daily curves, the temperatures with a mask of the `hours` that they have. If all tables are
+    bucketed alike by zone, neither their meeting nor the lags need a shuffle. Hours without weather are lagged
+    apart from the others, so that they take no place in the series.
     """
-    both = stack([temperatures.selectExpr(*keys, "ts", "temp_c", "true AS has_weather"), load])
-    hours = both.repartition(*keys).groupBy(*keys, "ts")
-    merged = hours.agg(*(F.expr(f"max({c}) AS {c}") for c in ("temp_c", "demand_mwh", "has_weather")))
-    return with_row_lags(merged, [*keys, "has_weather"]).drop("has_weather")
+    sides = [temperatures, *(load.withColumnRenamed("curve", "load") for load in loads)]
+    days = stack(sides).groupBy(*ZONE, "day")
+    days = days.agg(
+        F.expr("coalesce(max(curve), array_repeat(double(NULL), 24)) AS curve"),
+        F.expr("coalesce(max(hours), 0) AS hours"),
+        F.expr("max(load) AS load"),
+    )
+    hours = as_hours(days, "temp_c").selectExpr(
+        *ZONE, "ts", "temp_c", "load[hour] AS demand_mwh", "getbit(hours, hour) = 1 AS has_weather"
+    )
+    known = hours.where("has_weather OR demand_mwh IS NOT NULL")
+    return with_row_lags(known, [*ZONE, "has_weather"]).drop("has_weather")
 
 
 def by_month(yearly: DataFrame) -> DataFrame:

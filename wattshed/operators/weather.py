@@ -1,19 +1,21 @@
 """From the hourly weather grid to temperature series per zone.
 
-Which cells feed which zone is decided on a monthly inventory of the grid, some 700 times smaller than
-the grid itself. The hourly rows are then read once and joined to that decision.
+Which cells feed which zone is decided on a monthly inventory of the grid, with some 700 times fewer rows. It has
+a bit for each hour, so it also tells which series have gaps and how many hours each loses. The hourly rows are
+then read once and joined to that decision.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import LAG_DEPTH, ZONE, sql_list
-from wattshed.functions.calendar import in_months, month_of, months_through
+from wattshed.functions.calendar import month_of, months_through
 from wattshed.functions.geometry import area_and_centroid
 from wattshed.functions.numbers import to_celsius
+from wattshed.operators.curves import curve_of, with_day_and_hour
 from wattshed.operators.joins import fan_out, lookup_side, replace_columns
 from wattshed.operators.nearest import nearest_sites
 from wattshed.operators.shapes import LATTICE, touched_cells, with_lattice_position
@@ -27,25 +29,54 @@ KELVIN_FROM = 100
 _MONTH_HOURS = 31 * 24
 _YEAR_HOURS = 366 * 24
 
+# A mask has a bit for every hour of a month, in so many words of 64.
+_MASK_WORDS = 12
+
+_MEAN = "avg(IF(gives_values, temp_c, NULL))"
 _HOURS_OF_MONTH = "24 * day(last_day(month))"
 _PER_ZONE_MONTH = f"OVER (PARTITION BY {sql_list(ZONE)}, month)"
 
 
-def celsius_grid(grid: DataFrame) -> DataFrame:
-    """The raw grid as `latitude, longitude, ts, month, temp_c`, with every missing value as null."""
+def celsius_grid(grid: DataFrame, *keep: str) -> DataFrame:
+    """The raw grid as `latitude, longitude, ts, month, temp_c` and `keep`, with every missing value as null."""
     columns = {"ts": F.expr("valid_time"), "month": month_of("valid_time"), "temp_c": to_celsius("t2m")}
-    return grid.withColumns(columns).select(*CELL, *columns)
+    return grid.withColumns(columns).select(*CELL, *columns, *keep)
 
 
-def cell_inventory(grid: DataFrame) -> DataFrame:
-    """Per cell and month: its rows, its known values, and the first hour of each."""
-    counted = grid.groupBy(*CELL, "month").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(temp_c) AS known_values"),
-        F.expr("min(ts) AS first_ts"),
-        F.expr("min(ts) FILTER (WHERE temp_c IS NOT NULL) AS first_known_ts"),
-    )
-    return with_lattice_position(counted)
+def cell_inventory(grid: DataFrame, *parts: str) -> DataFrame:
+    """Per cell and month: masks of its `hours` and of the `known` ones, their counts, and the first hour of each.
+
+    Rows that differ in the columns `parts` are kept apart, for `merge_inventories` to unite.
+    """
+    bits = "shiftleft(1L, hour_no) AS hour_bit", "shiftleft(bigint(temp_c IS NOT NULL), hour_no) AS known_bit"
+    numbered = grid.selectExpr("*", "24 * (day(ts) - 1) + hour(ts) AS hour_no")
+    placed = numbered.selectExpr("*", "hour_no div 64 AS word", *bits)
+    masks = [
+        F.expr(f"array({sql_list(f'bit_or(IF(word = {word}, {bit}, 0))' for word in range(_MASK_WORDS))}) AS {name}")
+        for name, bit in (("hours", "hour_bit"), ("known", "known_bit"))
+    ]
+    firsts = F.expr("min(ts) AS first_ts"), F.expr("min(ts) FILTER (WHERE temp_c IS NOT NULL) AS first_known_ts")
+    return _counted(placed.groupBy(*parts, *CELL, "month").agg(*masks, *firsts))
+
+
+def merge_inventories(parts: DataFrame) -> DataFrame:
+    """One inventory from those of several parts of the grid. An hour that several have counts once."""
+    firsts = (F.min(column).alias(column) for column in ("first_ts", "first_known_ts"))
+    return _counted(parts.dropna(subset="month").groupBy(*CELL, "month").agg(*map(_union, ("hours", "known")), *firsts))
+
+
+def _union(mask: str, wanted: str = "true") -> Column:
+    words = (f"bit_or(IF({wanted}, {mask}[{word}], 0))" for word in range(_MASK_WORDS))
+    return F.expr(f"array({sql_list(words)}) AS {mask}")
+
+
+def _bits_in(mask: str) -> str:
+    return f"aggregate({mask}, 0L, (bits, word) -> bits + bit_count(word))"
+
+
+def _counted(masks: DataFrame) -> DataFrame:
+    counts = f"{_bits_in('hours')} AS row_count", f"{_bits_in('known')} AS known_values"
+    return with_lattice_position(masks.selectExpr("*", *counts))
 
 
 def nearest_cells(points: DataFrame, keys: Sequence[str], cells: DataFrame) -> DataFrame:
@@ -86,13 +117,10 @@ def choose_cells(masks: DataFrame, fallback: DataFrame, inventory: DataFrame) ->
     """The cells that feed each zone in each month, with the `method` that chose them.
 
     Demand follows the weather where people live, so a zone uses its `mask`. In a month in which no cell
-    of that has a value, it uses the one cell `nearest` to its fallback point. `may_have_gaps` is false
-    where the inventory alone shows that every hour of the month gets a value.
+    of that has a value, it uses the one cell `nearest` to its fallback point.
     """
     nearest = with_lattice_position(nearest_cells(fallback, ZONE, inventory)).selectExpr(*ZONE, *LATTICE, "'nearest'")
     links = masks.selectExpr(*ZONE, *LATTICE, "'mask' AS method").union(nearest)
-    some_missing = f"bool_or(known_values < row_count) {_PER_ZONE_MONTH}"
-    none_complete = f"bool_and(known_values < {_HOURS_OF_MONTH}) {_PER_ZONE_MONTH}"
     return (
         links.join(inventory, list(LATTICE))
         .withColumn("mask_has_values", F.expr(f"bool_or(method = 'mask' AND known_values > 0) {_PER_ZONE_MONTH}"))
@@ -106,7 +134,6 @@ def choose_cells(masks: DataFrame, fallback: DataFrame, inventory: DataFrame) ->
             f"bit_xor(xxhash64({sql_list(LATTICE)})) {_PER_ZONE_MONTH} AS footprint",
             "true AS gives_hours",
             "true AS gives_values",
-            f"{some_missing} AND {none_complete} AS may_have_gaps",
         )
     )
 
@@ -121,11 +148,6 @@ def for_lags_in(chosen: DataFrame, years: range, depth: int = LAG_DEPTH) -> Data
     return within.unionByName(chosen.join(needed, [*ZONE, "month"], "left_semi"))
 
 
-def in_chosen_months(grid: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The grid in just the months that `chosen` has, as time ranges that reach the scan."""
-    return grid.where(in_months("ts", chosen.agg(F.collect_set("month")).first()[0]))
-
-
 def zonal_mean(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     """`level, zone, ts, temp_c, method`: the plain mean of the known values in each zone's chosen cells.
 
@@ -137,25 +159,30 @@ def zonal_mean(grid: DataFrame, chosen: DataFrame) -> DataFrame:
     return hours.select(*ZONE, "ts", "temp_c", "method")
 
 
-def zones_with_gaps(grid: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The zones whose `zonal_mean` has a missing value, found without handing out any hour."""
-    gaps = _footprint_means(grid, chosen).where("temp_c IS NULL").select("footprint", "month").distinct()
+def zonal_curves(grid: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`zonal_mean` as `level, zone, day, curve`, with a bit in `hours` for each hour that the series has."""
+    members = with_day_and_hour(grid).join(lookup_side(_members(chosen)), [*CELL, "month"])
+    days = members.groupBy("footprint", "month", "day").agg(
+        curve_of(_MEAN), F.expr("bit_or(shiftleft(int(gives_hours), hour)) AS hours")
+    )
+    users = chosen.select("footprint", "month", *ZONE).distinct()
+    own_hours = "transform(curve, (temp_c, hour) -> IF(getbit(hours, hour) = 1, temp_c, NULL))"
+    curve = f"IF(bit_count(hours) = 24, curve, {own_hours}) AS curve"
+    return fan_out(days, users, ["footprint", "month"], _MONTH_HOURS // 24).selectExpr(*ZONE, "day", curve, "hours")
+
+
+def zones_with_gaps(chosen: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The zones whose `zonal_mean` has a missing value, found without reading the grid."""
+    gaps = _footprint_hours(chosen, inventory).where("contains(known, '0')")
     return chosen.join(gaps, ["footprint", "month"], "left_semi").select(*ZONE).distinct()
 
 
-def count_hours(grid: DataFrame, chosen: DataFrame, inventory: DataFrame, depth: int = LAG_DEPTH) -> DataFrame:
+def count_hours(chosen: DataFrame, inventory: DataFrame, depth: int = LAG_DEPTH) -> DataFrame:
     """Per zone and month, the `hours` of `zonal_mean`, and as `lagged_hours` those with a value and all row lags.
 
-    No hour is handed out. A month is a string with a 1 for each known value, read after the end of those before.
-    Hours are averaged only in the months that the inventory does not show to be complete.
+    The grid is not read. Each month's string of known values is searched, after the end of those before.
     """
-    complete = _complete_months(chosen, inventory)
-    doubtful = checkpoint(chosen.join(complete, ["footprint", "month"], "left_anti"))
-    flags = "sort_array(collect_list(struct(ts, IF(temp_c IS NULL, '0', '1') AS flag))).flag"
-    averaged = _footprint_means(in_chosen_months(grid, doubtful), doubtful).groupBy("footprint", "month")
-    known = averaged.agg(F.expr(f"concat_ws('', {flags}) AS known")).unionByName(
-        complete.selectExpr("*", f"repeat('1', {_HOURS_OF_MONTH}) AS known")
-    )
+    known = _footprint_hours(chosen, inventory)
     earlier = f"OVER (PARTITION BY {sql_list(ZONE)} ORDER BY month ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
     before = f"right(concat_ws('', collect_list(known) {earlier}), {depth})"
     months = chosen.select("footprint", "month", *ZONE).distinct().join(known, ["footprint", "month"])
@@ -163,20 +190,23 @@ def count_hours(grid: DataFrame, chosen: DataFrame, inventory: DataFrame, depth:
     return months.selectExpr(*ZONE, "month", "length(known) AS hours", lagged)
 
 
-def _complete_months(chosen: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each `footprint` and `month` in which one cell alone gives every hour, and one a value for every hour."""
-    stock = inventory.selectExpr(
-        *CELL, "month", f"row_count = {_HOURS_OF_MONTH} AS all_hours", f"known_values = {_HOURS_OF_MONTH} AS all_values"
-    )
-    complete = F.expr("bool_or(gives_hours AND all_hours) AND bool_or(gives_values AND all_values) AS complete")
-    months = chosen.join(stock, [*CELL, "month"]).groupBy("footprint", "month").agg(complete)
-    return months.where("complete").drop("complete")
+def _members(chosen: DataFrame) -> DataFrame:
+    return chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct()
+
+
+def _footprint_hours(chosen: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per `footprint` and `month`, the string `known`: for each hour that it has, 1 if with a value and else 0."""
+    stock = _members(chosen).join(inventory, [*CELL, "month"]).groupBy("footprint", "month")
+    masks = stock.agg(_union("hours", "gives_hours"), _union("known", "gives_values"))
+    flag = "IF(getbit(hours[hour div 64], hour % 64) = 1, string(getbit(known[hour div 64], hour % 64)), '')"
+    spelled = f"array_join(transform(sequence(0, {_MONTH_HOURS - 1}), hour -> {flag}), '')"
+    all_known = f"repeat('1', int({_bits_in('hours')}))"
+    return masks.selectExpr("footprint", "month", f"IF(known = hours, {all_known}, {spelled}) AS known")
 
 
 def _footprint_means(grid: DataFrame, chosen: DataFrame) -> DataFrame:
-    members = lookup_side(chosen.select("footprint", "month", *CELL, "gives_hours", "gives_values").distinct())
-    hours = grid.join(members, [*CELL, "month"]).groupBy("footprint", "month", "ts")
-    means = hours.agg(F.expr("avg(IF(gives_values, temp_c, NULL)) AS temp_c"), F.expr("bool_or(gives_hours) AS kept"))
+    hours = grid.join(lookup_side(_members(chosen)), [*CELL, "month"]).groupBy("footprint", "month", "ts")
+    means = hours.agg(F.expr(f"{_MEAN} AS temp_c"), F.expr("bool_or(gives_hours) AS kept"))
     return means.where("kept")
 
 

@@ -9,7 +9,7 @@ from wattshed.domain import HISTORY_YEARS
 from wattshed.operators import billing
 from wattshed.operators.fuzzy import DEFAULT_THRESHOLD, best_dictionary_match
 from wattshed.operators.joins import map_codes
-from wattshed.plans.demand import metered_spellings
+from wattshed.plans.demand import metered_communes
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import region_codes
 from wattshed.session import checkpoint
@@ -19,7 +19,7 @@ from wattshed.sources.readers import read_lookup
 def _metered_names_for(run: Run, billed: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """`billed_name, commune, score` of the billed names that match a metered commune."""
     names = billed.selectExpr("billed_name AS name").where("name IS NOT NULL").distinct()
-    dictionary = metered_spellings(run).selectExpr("commune AS entry").distinct()
+    dictionary = metered_communes(run).selectExpr("commune AS entry").distinct()
     return best_dictionary_match(names, dictionary, threshold).toDF("billed_name", "commune", "score")
 
 
@@ -28,7 +28,7 @@ def _matched_energy(run: Run) -> DataFrame:
     """All billed energy per month, place and sector, with the metered `commune` where one matches."""
     energy, _ = run.together(
         lambda: checkpoint(billing.billed_energy(run.source("tariff_billing"), run.spread_source("contract_sales"))),
-        lambda: metered_spellings(run),
+        lambda: metered_communes(run),
     )
     return energy.join(_metered_names_for(run, energy), "billed_name", "left")
 
@@ -95,7 +95,7 @@ def match_commune_names(spark: SparkSession, data_dir: str, threshold: int = DEF
     contracts = billing.parse_contract_rows(run.spread_source("contract_sales"))
     rows = tariff.selectExpr("billed_name", "0D AS mwh").union(contracts.select("billed_name", "mwh"))
     spellings = rows.groupBy("billed_name").agg(F.max("mwh"))
-    spellings, _ = run.together(lambda: checkpoint(spellings), lambda: metered_spellings(run))
+    spellings, _ = run.together(lambda: checkpoint(spellings), lambda: metered_communes(run))
     names = spellings.dropna().select("billed_name")
     return names.join(_metered_names_for(run, names, threshold), "billed_name", "left")
 

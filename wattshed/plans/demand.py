@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.domain import HISTORY_YEARS, ZONE
+from wattshed.domain import COMMUNE, HISTORY_YEARS, ZONE
 from wattshed.functions.calendar import in_years, month_of
 from wattshed.functions.numbers import convert_energy
+from wattshed.operators import curves
 from wattshed.operators.calendar import resample
 from wattshed.operators.evaluation import at_every_level
 from wattshed.operators.joins import stack, with_commune_key, with_known_key
 from wattshed.operators.moments import fit_power_law, yearly_moments
 from wattshed.operators.quality import summarise_days, summarise_years
 from wattshed.plans.run import Run, step
-from wattshed.plans.territory import keyed_layer
+from wattshed.plans.territory import as_zones, keyed_layer
 
 
 @step
@@ -30,15 +31,31 @@ def meter_readings(run: Run, years: Sequence[int] | None = None) -> DataFrame:
     return readings if years is None else readings.where(in_years("ts", years))
 
 
-def metered_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
-    """`commune_load`, and under a null commune the hourly sums of the readings that name none."""
+def commune_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
+    """`commune, ts, demand_mwh`: all readings of a commune and hour summed, repeated and negative ones too."""
     keyed = with_known_key(meter_readings(run, years).where("demand_mwh IS NOT NULL"), metered_spellings(run))
-    return keyed.groupBy("commune", "ts").agg(F.expr("sum(demand_mwh) AS demand_mwh"))
+    return keyed.where("commune IS NOT NULL").groupBy("commune", "ts").agg(F.expr("sum(demand_mwh) AS demand_mwh"))
 
 
-def commune_load(run: Run, years: Sequence[int] | None = None) -> DataFrame:
-    """`commune, ts, demand_mwh`: all readings of a commune and hour summed, repeated and negative ones too."""
-    return metered_load(run, years).where("commune IS NOT NULL")
+@step
+def summed_readings(run: Run, years: range | None) -> DataFrame:
+    """`commune_load` as a table of `level, zone, day, curve` that is bucketed by zone, from a single scan.
+
+    Readings are reduced to a curve per spelling and day before they are shuffled or given a key. Those that name
+    no commune are kept, under a null zone.
+    """
+    readings = curves.with_day_and_hour(meter_readings(run, years))
+    spelled = readings.groupBy("comuna", "day").agg(curves.curve_of("sum(demand_mwh)"))
+    keyed = as_zones(with_commune_key(spelled), COMMUNE, "day", "curve").repartition(run.zone_buckets, "zone")
+    return run.stage_by_zone(keyed.groupBy(*ZONE, "day").agg(curves.sum_of_curves()))
+
+
+@step
+def metered_communes(run: Run) -> DataFrame:
+    """The key `commune` of every name in the readings of any year, possibly more than once."""
+    if not run.sums_all_readings:
+        return metered_spellings(run).select("commune")
+    return run.stage(summed_readings(run, None).selectExpr("zone AS commune").dropna().distinct())
 
 
 def region_load(load: DataFrame, communes: DataFrame) -> DataFrame:
@@ -48,7 +65,7 @@ def region_load(load: DataFrame, communes: DataFrame) -> DataFrame:
 
 
 def national_months(demand: DataFrame) -> DataFrame:
-    """`month, national_mwh` from `meter_readings` or `metered_load`, whether or not they name a commune."""
+    """`month, national_mwh` from `meter_readings` or their sums, whether or not they name a commune."""
     return demand.groupBy(month_of("ts").alias("month")).agg(F.expr("sum(demand_mwh) AS national_mwh"))
 
 

@@ -17,17 +17,17 @@ from wattshed.domain import (
     TEMPERATURE_INPUTS,
     ZONE,
 )
-from wattshed.operators import features, scaling
+from wattshed.operators import curves, features, scaling
 from wattshed.operators.calendar import with_calendar
 from wattshed.operators.joins import stack
 from wattshed.operators.scaling import TEST, TRAIN, VAL, Extremes, Splits
 from wattshed.plans.balance import balance_shares, with_region_shares
-from wattshed.plans.demand import metered_load, region_load
+from wattshed.plans.demand import summed_readings
 from wattshed.plans.ledger import metered_shares
 from wattshed.plans.parameters import metered_commune_parameters, metered_region_parameters
 from wattshed.plans.run import Run, new_label, step
 from wattshed.plans.territory import as_zones, commune_regions, region_codes
-from wattshed.plans.weather import training_temperatures, unmetered_hour_counts
+from wattshed.plans.weather import training_curves, unmetered_hour_counts
 
 GLOBAL_SPLITS: Splits = {TRAIN: (2018, 2019), VAL: (2020, 2020), TEST: (2021, 2021)}
 COMMUNE_SPLITS: Splits = {TRAIN: (2020, 2020), VAL: (2021, 2021), TEST: (2022, None)}
@@ -42,21 +42,31 @@ _DEMAND_COLUMNS = ("demand_mwh", "mu", "sigma", "target")
 
 
 @step
-def _summed_readings(run: Run, years: range | None) -> DataFrame:
-    return run.stage(metered_load(run, years))
+def _load_curves(run: Run, level: str, years: range | None) -> DataFrame:
+    """`level, zone, day, curve` of one level's metered zones, bucketed and sorted by zone."""
+    communes = summed_readings(run, years).where("zone IS NOT NULL")
+    if level == COMMUNE:
+        return communes
+    regions = as_zones(communes.join(commune_regions(run), F.expr("zone = commune")), REGION, "day", "curve")
+    return run.stage_by_zone(regions.groupBy(*ZONE, "day").agg(curves.sum_of_curves()))
 
 
-@step
-def _hourly_load(run: Run, level: str, years: range | None) -> DataFrame:
-    if level == COMMUNE:
-        return _summed_readings(run, years).where("commune IS NOT NULL")
-    return run.stage(region_load(_hourly_load(run, COMMUNE, years), commune_regions(run)).drop("communes"))
+def _load_values(run: Run, level: str, years: range | None) -> DataFrame:
+    return curves.as_values(_load_curves(run, level, years), "demand_mwh").withColumnRenamed("zone", level)
+
 
+def lagged_load(run: Run, levels: tuple[str, ...], years: range | None = None, metered_only: bool = True) -> DataFrame:
+    """The zones' hours with their lags and demand. Both come bucketed by zone, and meet without a shuffle.
 
-def _metered_temperatures(run: Run, levels: tuple[str, ...], years: range | None) -> DataFrame:
-    """Temperatures of `years` and of the rows that their lags reach back to. Zones without a meter give no example."""
-    build = partial(training_temperatures, run, levels, metered_only=True, years=years)
-    return run.save_or_resume("zone_temperatures", build) if run.label else build()
+    With `years`, only those are read, and the temperatures that their lags reach back to.
+    """
+
+    def temperatures() -> DataFrame:
+        build = partial(training_curves, run, levels, years, metered_only)
+        return run.stage_by_zone(run.save_or_resume("zone_temperatures", build) if run.label else build())
+
+    weather, *loads = run.together(temperatures, *(partial(_load_curves, run, level, years) for level in levels))
+    return features.lags_with_demand(weather, loads)
 
 
 @step
@@ -64,10 +74,11 @@ def _zone_months(run: Run, level: str, years: range | None) -> DataFrame:
     """Region code, shares and load parameters of each zone of one level, per month."""
     if level == REGION:
         shares = features.by_month(region_codes(run).join(balance_shares(run), "region_code"))
-        parameters = metered_region_parameters(run, _hourly_load(run, REGION, years)).drop("region_code")
+        parameters = metered_region_parameters(run, _load_values(run, REGION, years)).drop("region_code")
     else:
-        shares = metered_shares(run, lambda run: _summed_readings(run, years)).join(commune_regions(run), "commune")
-        parameters = metered_commune_parameters(run, _hourly_load(run, COMMUNE, years))
+        shares = metered_shares(run, lambda run: curves.as_values(summed_readings(run, years), "demand_mwh"))
+        shares = shares.join(commune_regions(run), "commune")
+        parameters = metered_commune_parameters(run, _load_values(run, COMMUNE, years))
     months = shares.join(features.by_month(parameters), [level, "month"], "full")
     return run.stage(as_zones(months, level, "month", "region_code", *SHARE_INPUTS, *LOAD_PARAMETERS))
 
@@ -79,44 +90,40 @@ def metered_hours(
 
     `losses` is told about every hour of the metered zones that has weather or demand.
     """
-
-    def zone_load(level: str) -> DataFrame:
-        return as_zones(_hourly_load(run, level, years), level, "ts", "demand_mwh")
-
-    temperatures, load, zone_months, holidays, _ = run.together(
-        lambda: _metered_temperatures(run, levels, years),
-        lambda: stack(run.for_each(zone_load, levels)),
+    lagged, zone_months, holidays, _ = run.together(
+        lambda: lagged_load(run, levels, years),
         lambda: stack(run.for_each(lambda level: _zone_months(run, level, years), levels)),
         lambda: run.source("public_holidays"),
         lambda: commune_regions(run),
     )
-    hours = features.with_zone_months(features.lags_with_demand(temperatures, load, ZONE), zone_months)
+    hours = features.with_zone_months(lagged, zone_months)
     if losses is not None:
         hours = features.count_missing_inputs(hours, losses)
     return with_calendar(features.complete_hours(hours), holidays)
 
 
-def split_examples(run: Run, levels: tuple[str, ...], splits: Splits) -> tuple[DataFrame, Extremes]:
-    """The split, unscaled model table, and the extremes of its training temperatures over all zones."""
+def split_hours(run: Run, levels: tuple[str, ...], splits: Splits) -> DataFrame:
+    """The stored model table, split by year and unscaled."""
 
-    def split_hours() -> DataFrame:
+    def build() -> DataFrame:
         hours = metered_hours(run, levels, scaling.years_of(splits))
         return scaling.with_split(hours, splits).select(*ZONE, "ts", "split", *MODEL_INPUTS, *_DEMAND_COLUMNS)
 
-    examples = run.save_or_resume("unscaled_training_set", split_hours)
+    return run.save_or_resume("unscaled_training_set", build)
+
+
+def split_examples(run: Run, levels: tuple[str, ...], splits: Splits) -> tuple[DataFrame, Extremes]:
+    """`split_hours`, and the extremes of its training temperatures over all zones."""
+    examples = split_hours(run, levels, splits)
     return examples, scaling.fit_extremes(examples, TEMPERATURE_INPUTS)
 
 
 def commune_examples(run: Run, splits: Splits) -> DataFrame:
     """The communes' split, unscaled model table with their region's shares; billing plays no part in it."""
     years = scaling.years_of(splits)
-    temperatures, load, _ = run.together(
-        lambda: _metered_temperatures(run, (COMMUNE,), years),
-        lambda: _hourly_load(run, COMMUNE, years),
-        lambda: balance_shares(run),
-    )
-    lagged = features.lags_with_demand(temperatures.withColumnRenamed("zone", "commune"), load, ["commune"])
-    located = scaling.with_split(lagged, splits).join(commune_regions(run), "commune")
+    lagged, _ = run.together(lambda: lagged_load(run, (COMMUNE,), years), lambda: balance_shares(run))
+    split = scaling.with_split(lagged.withColumnRenamed("zone", "commune"), splits)
+    located = split.join(commune_regions(run), "commune")
     hours = with_calendar(with_region_shares(run, located), run.source("public_holidays"))
     return run.stage(hours.select("commune", "ts", "split", *SINGLE_LEVEL_INPUTS, "demand_mwh").dropna())
 
@@ -139,9 +146,10 @@ def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store one unscaled model table for regions and communes.
 
     Notes how many hours have weather or demand in any zone, how many of them are incomplete and so lost, and
-    how many lack each input. An hour can lack several.
+    how many lack each input. An hour can lack several. The readings are scanned once, and the weather grid once for
+    its values and once for the files that its inventory lacks.
     """
-    run = Run(spark, data_dir, output_dir)
+    run = Run(spark, data_dir, output_dir, sums_all_readings=True)
     losses = Observation()
 
     def store() -> DataFrame:

@@ -1,12 +1,12 @@
 """Hourly temperatures of regions and communes, their lags, and the calendar that goes with them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.domain import BOTH_LEVELS, CALENDAR_INPUTS, COMMUNE, REGION, TARGET_YEARS, TEMPERATURE_INPUTS, ZONE
-from wattshed.functions.calendar import cyclic_features, in_years
+from wattshed.functions.calendar import cyclic_features, in_months, in_years
 from wattshed.functions.geometry import area_and_centroid, from_utm
 from wattshed.functions.numbers import to_celsius
 from wattshed.operators import embedding, weather
@@ -14,7 +14,7 @@ from wattshed.operators.calendar import resample, slice_series, with_day_flags
 from wattshed.operators.joins import lookup_side, repeat_for_each, stack
 from wattshed.operators.lags import has_all_lags, with_circular_lags, with_clock_lags, with_row_lags
 from wattshed.operators.weather import CELL
-from wattshed.plans.demand import metered_spellings
+from wattshed.plans.demand import metered_communes
 from wattshed.plans.run import Run, step
 from wattshed.plans.territory import (
     as_zones,
@@ -25,17 +25,46 @@ from wattshed.plans.territory import (
     zone_shapes,
 )
 from wattshed.session import checkpoint
+from wattshed.sources.archive import only_files, summaries_by_file
+from wattshed.sources.readers import locate_source
 from wattshed.sources.tables import Table
 
+# Names a table in which all jobs of a session keep the weather inventory. By default a job's output folder has it.
+INVENTORY_SETTING = "spark.wattshed.weather.inventory"
 
-def _grid(run: Run, years: Sequence[int] | None = None) -> DataFrame:
-    grid = weather.celsius_grid(run.source("weather_grid"))
-    return grid if years is None else grid.where(in_years("ts", years))
+
+@step
+def _file_inventory(run: Run) -> DataFrame | None:
+    """The lasting inventory of each file of the grid, for which only new files are read; None if it has no place."""
+    path = run.spark.conf.get(INVENTORY_SETTING, None)
+    if not (path or run.keeps_output):
+        return None
+    return summaries_by_file(
+        Table(run.spark, path) if path else run.table("weather_inventory"),
+        locate_source(run.spark, run.data_dir, "weather_grid")[0],
+        run.source("weather_grid"),
+        lambda rows: weather.cell_inventory(weather.celsius_grid(rows, "stamp"), "stamp"),
+    )
 
 
 @step
 def _inventory(run: Run) -> DataFrame:
-    return checkpoint(weather.cell_inventory(_grid(run)))
+    by_file = _file_inventory(run)
+    return checkpoint(weather.cell_inventory(_grid(run)) if by_file is None else weather.merge_inventories(by_file))
+
+
+def _grid_within(run: Run, in_period: Callable[[str], Column]) -> DataFrame:
+    """The grid in some months. The filter reaches the scan, and a lasting inventory keeps other files closed."""
+    raw, by_file = run.source("weather_grid"), _file_inventory(run)
+    if by_file is not None:
+        raw = only_files(raw, by_file.where(in_period("month")))
+    return weather.celsius_grid(raw).where(in_period("ts"))
+
+
+def _grid(run: Run, years: Sequence[int] | None = None) -> DataFrame:
+    if years is None:
+        return weather.celsius_grid(run.source("weather_grid"))
+    return _grid_within(run, lambda time: in_years(time, years))
 
 
 def weather_hours(run: Run) -> DataFrame:
@@ -61,12 +90,17 @@ def urban_temperatures(run: Run, levels: tuple[str, ...], years: Sequence[int] |
     return weather.zonal_mean(_grid(run, years), _chosen_cells(run, levels))
 
 
+def commune_centroids(run: Run) -> DataFrame:
+    """`level, zone, lon, lat` of every commune."""
+    centroids = zone_shapes(run, COMMUNE).withColumn("centroid", area_and_centroid("geometry"))
+    return centroids.selectExpr(*ZONE, "centroid.x AS lon", "centroid.y AS lat")
+
+
 @step
 def _centroid_cells(run: Run) -> DataFrame:
     """Each commune zone with the cell nearest to its centroid."""
-    centroids = zone_shapes(run, COMMUNE).withColumn("centroid", area_and_centroid("geometry"))
-    points = checkpoint(centroids.selectExpr(*ZONE, "centroid.x AS lon", "centroid.y AS lat"))
-    return run.stage(weather.nearest_cells(points, ZONE, _inventory(run)))
+    points, inventory = run.together(lambda: checkpoint(commune_centroids(run)), lambda: _inventory(run))
+    return run.stage(weather.nearest_cells(points, ZONE, inventory))
 
 
 @step
@@ -78,47 +112,54 @@ def _land_cells(run: Run) -> DataFrame:
 
 @step
 def _metered_zones(run: Run, levels: tuple[str, ...]) -> DataFrame:
-    communes = commune_regions(run).join(metered_spellings(run), "commune", "left_semi")
+    communes = commune_regions(run).join(metered_communes(run), "commune", "left_semi")
     return lookup_side(stack([as_zones(communes, level) for level in levels]).distinct())
 
 
 @step
 def _repaired_cells(run: Run, levels: tuple[str, ...]) -> DataFrame:
-    """The chosen cells, with a substitute for each commune whose series has a gap anywhere in the archive.
-
-    Only the months that may have gaps are read and averaged to find those.
-    """
+    """The chosen cells, with a substitute for each commune whose series has a gap anywhere in the archive."""
     if COMMUNE not in levels:
         return _chosen_cells(run, levels)
     chosen, land = run.together(lambda: _chosen_cells(run, levels), lambda: as_zones(_land_cells(run), COMMUNE, *CELL))
-    doubtful = chosen.where(f"level = '{COMMUNE}' AND may_have_gaps")
-    broken = weather.zones_with_gaps(weather.in_chosen_months(_grid(run), doubtful), doubtful)
+    broken = weather.zones_with_gaps(chosen.where(f"level = '{COMMUNE}'"), _inventory(run))
     return weather.substitute_cells(chosen, land.join(broken, list(ZONE), "left_semi"))
 
 
-def training_temperatures(
-    run: Run, levels: tuple[str, ...], metered_only: bool = False, years: range | None = None
-) -> DataFrame:
-    """`level, zone, ts, temp_c` of all zones, or of those with a meter, with the communes' series repaired.
-
-    With `years`, only those are read, and the earlier months that their first lags reach.
-    """
+def _training_inputs(
+    run: Run, levels: tuple[str, ...], metered_only: bool, years: range | None
+) -> tuple[DataFrame, DataFrame]:
+    """The part of the grid that `years` and their first lags need, and the repaired choice of cells."""
 
     def needed_grid() -> DataFrame:
         if years is None:
             return _grid(run)
-        return weather.in_chosen_months(_grid(run), weather.for_lags_in(_chosen_cells(run, levels), years))
+        (months,) = weather.for_lags_in(_chosen_cells(run, levels), years).agg(F.collect_set("month")).first()
+        return _grid_within(run, lambda time: in_months(time, months))
 
     grid, cells, zones = run.together(
         needed_grid, lambda: _repaired_cells(run, levels), lambda: _metered_zones(run, levels) if metered_only else None
     )
-    return weather.zonal_mean(grid, cells.join(zones, list(ZONE), "semi") if metered_only else cells).drop("method")
+    return grid, cells.join(zones, list(ZONE), "semi") if metered_only else cells
+
+
+def training_temperatures(run: Run, levels: tuple[str, ...], years: range | None = None) -> DataFrame:
+    """`level, zone, ts, temp_c` of all zones, with the communes' series repaired.
+
+    With `years`, only those are read, and the earlier months that their first lags reach.
+    """
+    return weather.zonal_mean(*_training_inputs(run, levels, False, years)).drop("method")
+
+
+def training_curves(run: Run, levels: tuple[str, ...], years: range | None, metered_only: bool) -> DataFrame:
+    """`training_temperatures` as daily curves, of all zones or of those with a meter."""
+    return weather.zonal_curves(*_training_inputs(run, levels, metered_only, years))
 
 
 def unmetered_hour_counts(run: Run, levels: tuple[str, ...]) -> DataFrame:
     """Per month of each zone that `metered_only` leaves out: its `hours`, and its `lagged_hours` with all lags."""
     cells, zones = run.together(lambda: _repaired_cells(run, levels), lambda: _metered_zones(run, levels))
-    return weather.count_hours(_grid(run), cells.join(zones, list(ZONE), "left_anti"), _inventory(run))
+    return weather.count_hours(cells.join(zones, list(ZONE), "left_anti"), _inventory(run))
 
 
 def reconstruction_lags(run: Run, level: str, years: Sequence[int], wrap: bool = True) -> DataFrame:
