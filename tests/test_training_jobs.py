@@ -11,6 +11,7 @@ from wattshed import sql
 from wattshed.domain import MODEL_INPUTS, per_sector
 from wattshed.models.network import TrainingConfig, huber_loss
 from wattshed.plans import commune_networks, features, reconstruction, training
+from wattshed.sources.models import ProgressTable
 from wattshed.sources.tables import Table
 
 
@@ -43,6 +44,43 @@ def test_global_network_predicts_the_test_year_and_can_replace_the_supplied_one(
     assert reconstruction.region_annual_layer(spark, swapped).toPandas().total_gwh.sum() > 0
 
 
+def test_a_stopped_job_neither_rebuilds_its_rows_nor_repeats_a_pass(spark, data_dir, tmp_path, monkeypatch):
+    brief, save = TrainingConfig(hidden_units=(8,), max_passes=5), ProgressTable.save
+
+    def stop_after_three(journal: ProgressTable, progress) -> None:
+        save(journal, progress)
+        if progress.passes == 3:
+            raise InterruptedError
+
+    monkeypatch.setattr(ProgressTable, "save", stop_after_three)
+    with pytest.raises(InterruptedError):
+        training.train_regional_network(spark, data_dir, str(tmp_path), brief)
+    assert versions(tmp_path, "regional_network")
+    assert not training.train_regional_network(spark, data_dir, str(tmp_path), brief).isEmpty()
+    saved = [pd.read_parquet(version).passes.item() for version in versions(tmp_path, "regional_network_progress")]
+    assert saved == [1, 2, 3, 4, 5, 5] and len(versions(tmp_path, "unscaled_training_set")) == 1
+
+
+def test_the_load_shape_carries_over_to_withheld_regions(spark, data_dir, tmp_path):
+    predictions = training.validate_unseen_regions(spark, data_dir, str(tmp_path)).toPandas()
+    assert len(predictions) == (stated(data_dir, "global_training_set").split == "test").sum()
+    assert loss_against_zero(predictions) <= 0.7
+
+    examples = Table(spark, str(tmp_path / "unscaled_training_set")).read().toPandas()
+    parents = run_sql(data_dir, sql.statement("keyed_communes")).to_pandas().set_index("commune").region
+    regions = examples.zone.where(examples.level == "region", examples.zone.map(parents))
+    for fold in range(3):
+        withheld = sorted(set(regions))[fold::3]
+        assert set(predictions.region[predictions.fold == fold]) <= set(withheld)
+        listed, model = (versions(tmp_path, f"fold_{fold}_network{part}")[-1] for part in ("_withheld_regions", ""))
+        assert sorted(pd.read_parquet(listed).region) == withheld
+        seen = examples[(examples.split == "train") & ~regions.isin(withheld)]
+        assert pd.read_parquet(model).temp_max[0][0] == seen.temp_lag0.max()
+    errors = read_report(tmp_path, "unseen_zone_errors")
+    reported = errors.hours @ errors.loss / (errors.hours @ errors.baseline_loss)
+    assert reported == pytest.approx(loss_against_zero(predictions))
+
+
 def test_regional_network_predicts_the_test_year(spark, data_dir):
     predictions = training.train_regional_network(spark, data_dir).toPandas()
     expected = stated(data_dir, "regional_training_cases").query("case_no == 3 and split == 'test'")
