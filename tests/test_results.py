@@ -31,6 +31,12 @@ def test_true_lags_change_only_the_hours_after_a_gap(spark, data_dir, tmp_path):
     pd.testing.assert_series_equal(settled.total_mwh_x, settled.total_mwh_y, check_names=False)
 
 
+def test_exported_hours_open_in_pandas(spark, data_dir, tmp_path):
+    hours = reconstruction.reconstruct_region_demand(spark, data_dir, export_dir=str(tmp_path / "hours"))
+    exported = pd.read_parquet(tmp_path / "hours")
+    assert list(exported.columns) == hours.columns and len(exported) == hours.count() > 0
+
+
 def test_a_year_without_weather_gives_no_hours(spark, data_dir, tmp_path):
     assert reconstruction.reconstruct_commune_demand(spark, data_dir, str(tmp_path), [2030]).isEmpty()
     assert read_json_report(tmp_path, "commune_hours_without_input")[0]["hours"] == 0
@@ -58,7 +64,7 @@ def test_publishing_over_jdbc_replaces_earlier_tables(spark, frame, data_dir, tm
     # An embedded database inside the test's own JVM, with a user name that is made up for the test.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = JdbcDatabase(spark, "jdbc:derby:memory:results;create=true", "app", {"user": "app"})
-    database.replace("region_hourly", frame([(1,)], "outdated int"))
+    database.replace({"region_hourly": frame([(1,)], "outdated int")})
     summary = reconstruction.publish_results(
         spark, data_dir, jdbc_url=database.url, schema=database.schema, properties=database.properties
     )
@@ -67,6 +73,35 @@ def test_publishing_over_jdbc_replaces_earlier_tables(spark, frame, data_dir, tm
     assert "derby" not in repr(database)
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_publication_that_fails_at_any_point_leaves_all_earlier_tables_whole(spark, tmp_path, monkeypatch, in_place):
+    # An embedded database inside the test's own JVM, with a user name that is made up for the test.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:swap{in_place};create=true"
+    database, swap = JdbcDatabase(spark, url, "app", {"user": "app"}, in_place=in_place), JdbcDatabase._swap
+
+    def contents() -> dict[str, int]:
+        listed = spark.read.jdbc(url, "sys.systables", properties={"user": "app"}).where("tabletype = 'T'")
+        return {name.lower(): database.read(name).count() for (name,) in rows(listed, "tablename")}
+
+    database.replace({"series": spark.range(5), "layer": spark.range(2)})
+    failing = spark.range(0, 30_000, 1, 1).selectExpr("IF(id < 25000, id, raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost"):
+        database.replace({"layer": spark.range(9), "series": failing})
+    assert contents() == {"series": 5, "layer": 2}
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="NOWHERE"):
+        patch.setattr(JdbcDatabase, "_swap", lambda *arguments: [*swap(*arguments), "DELETE FROM nowhere"])
+        database.replace({"layer": spark.range(9), "series": spark.range(9)})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="18 rows were loaded"):
+        patch.setattr(type(failing), "count", lambda _: 9)
+        database.replace({"layer": spark.range(18)})
+    assert contents() == {"series": 5, "layer": 2}
+
+    database.replace({"series": spark.range(3), "layer": spark.range(4)})
+    assert contents() == {"series": 3, "layer": 4}
+
+
 def test_hourly_tables_are_read_back_over_several_connections(spark, frame, tmp_path):
     # An embedded database inside the test's own JVM, with a user name that is made up for the test.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

@@ -25,10 +25,15 @@ def observed_balance(run: Run) -> DataFrame:
     return sectors.widen_balance(run.source("energy_balance"))
 
 
+def published_balance(run: Run) -> DataFrame:
+    """`observed_balance` with its shares."""
+    return _with_shares(observed_balance(run))
+
+
 @step
 def balance_shares(run: Run) -> DataFrame:
     """The share inputs per `region_code` and published `year`."""
-    return run.stage(_with_shares(observed_balance(run)).select("region_code", "year", *SHARE_INPUTS))
+    return run.stage(published_balance(run).select("region_code", "year", *SHARE_INPUTS))
 
 
 @step
@@ -72,7 +77,7 @@ def resolve_region_shares(
     run = Run(spark, data_dir, output_dir)
     if requests is None:
         requests = region_codes(run).selectExpr("region", f"explode(array({sql_list(years)})) AS year")
-    observed = _with_shares(observed_balance(run))
+    observed = published_balance(run)
     history = observed.selectExpr("*", "region_code AS source", "make_date(year, 1, 1) AS month")
     coded = map_codes(requests.select("region", "year").distinct(), region_codes(run))
     sourced = coded.selectExpr("region AS zone", "year", "region_code AS source")

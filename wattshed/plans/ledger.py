@@ -72,19 +72,29 @@ def _corrected(run: Run, ledger: DataFrame) -> DataFrame:
     return apply_overrides(ledger, rules if isinstance(rules, DataFrame) else rules(ledger))
 
 
-def projected_ledger(run: Run, years: Sequence[int]) -> DataFrame:
-    """Monthly sector energy and shares of every commune in `years`, from the completed and patched ledger.
+def corrected_ledger(run: Run) -> DataFrame:
+    """The completed and patched ledger after the run's corrections.
 
-    The run's corrections are applied before the trends are fitted, to a ledger whose `origin` is `billed`,
-    `imputed` or `patched`. A blanked value is skipped, and a sector with no value left is projected as 0.
+    Those are given a ledger whose `origin` is `billed`, `imputed` or `patched`.
     """
     completed, estimates = run.together(
         lambda: _completed_ledger(run), lambda: _year_end_estimates(run, PATCH_YEAR, PATCH_FIRST_MONTH)
     )
     patches = estimates.drop("donors").withColumn("origin", F.lit("patched"))
-    history = _corrected(run, upsert_rows(completed, patches, LEDGER_KEY))
-    projected = checkpoint(trends.project_months(history, "commune", years))
-    return sectors.with_sector_shares(sectors.with_zone_share(projected, "month", "mwh"), "mwh")
+    return _corrected(run, upsert_rows(completed, patches, LEDGER_KEY))
+
+
+def with_ledger_shares(months: DataFrame) -> DataFrame:
+    """Add the share inputs to each commune's monthly sector and total MWh."""
+    return sectors.with_sector_shares(sectors.with_zone_share(checkpoint(months), "month", "mwh"), "mwh")
+
+
+def projected_ledger(run: Run, years: Sequence[int]) -> DataFrame:
+    """Monthly sector energy and shares of every commune in `years`, along the trends of the corrected ledger.
+
+    A blanked value is skipped, and a sector with no value left is projected as 0.
+    """
+    return with_ledger_shares(trends.project_months(corrected_ledger(run), "commune", years))
 
 
 def billing_coverage(run: Run) -> dict[str, int]:

@@ -19,27 +19,14 @@ from wattshed.plans.ledger import billing_coverage, projected_ledger
 from wattshed.plans.parameters import derived_commune_parameters, derived_region_parameters
 from wattshed.plans.run import Corrections, Run, step
 from wattshed.plans.territory import as_zones, commune_regions, keyed_layer, region_codes
-from wattshed.plans.training import GLOBAL_TRAINING, global_network
+from wattshed.plans.training import GLOBAL_TRAINING, global_network, training_run
 from wattshed.plans.weather import reconstruction_lags
-from wattshed.sources.database import CatalogDatabase, JdbcDatabase, publish_table
-from wattshed.sources.manifest import fingerprint
+from wattshed.sources.database import CatalogDatabase, JdbcDatabase, publish_tables
+from wattshed.sources.exports import export_parquet, require_new_folder
 from wattshed.sources.models import load_model
-from wattshed.sources.readers import locate_source
 
 ENERGY_COLUMNS = ("total_mwh", *per_sector("mwh"))
 
-_TRAINING_SOURCES = (
-    "commune_demand",
-    "tariff_billing",
-    "contract_sales",
-    "energy_balance",
-    "weather_grid",
-    "public_holidays",
-    "region_layer",
-    "commune_layer",
-    "urban_layer",
-)
-
 
 @step
 def supplied_model(run: Run) -> ShapeModel:
@@ -47,16 +34,27 @@ def supplied_model(run: Run) -> ShapeModel:
     return load_model(run.source("shape_model"))
 
 
+def _as_zone_months(run: Run, months: DataFrame, level: str) -> DataFrame:
+    return run.stage(as_zones(months, level, "month", "region_code", *SHARE_INPUTS, *LOAD_PARAMETERS))
+
+
+def region_months(run: Run, balance: DataFrame) -> DataFrame:
+    """Each region's code, shares and load parameters per month, from those of its code per year."""
+    return _as_zone_months(run, features.by_month(balance.join(region_codes(run), "region_code")), REGION)
+
+
+def commune_months(run: Run, ledger: DataFrame) -> DataFrame:
+    """The same for each commune, from its monthly energy and shares."""
+    months = ledger.withColumn("year", F.year("month")).join(derived_commune_parameters(ledger), ["commune", "year"])
+    return _as_zone_months(run, months.join(commune_regions(run), "commune"), COMMUNE)
+
+
 @step
 def projected_zone_months(run: Run, level: str, years: tuple[int, ...]) -> DataFrame:
     """Region code, shares and derived load parameters of each zone of one level, per month of `years`."""
     if level == REGION:
-        months = features.by_month(derived_region_parameters(run, years).join(region_codes(run), "region_code"))
-    else:
-        ledger = projected_ledger(run, years).withColumn("year", F.year("month"))
-        months = ledger.join(derived_commune_parameters(ledger), ["commune", "year"])
-        months = months.join(commune_regions(run), "commune")
-    return run.stage(as_zones(months, level, "month", "region_code", *SHARE_INPUTS, *LOAD_PARAMETERS))
+        return region_months(run, derived_region_parameters(run, years))
+    return commune_months(run, projected_ledger(run, years))
 
 
 def _model_inputs(run: Run, level: str, years: Sequence[int], wrap_lags: bool = True) -> DataFrame:
@@ -113,14 +111,18 @@ def reconstruct_region_demand(
     output_dir: str | None = None,
     years: Sequence[int] = TARGET_YEARS,
     wrap_lags: bool = True,
+    export_dir: str | None = None,
 ) -> DataFrame:
     """Store each region's hourly demand, in total and by sector.
 
     The yearly balance sets the level, and the network gives the shape from weather and calendar.
     Hours that lack a temperature or shares get nulls, never zeros, and are counted.
     The first hours take their lags from the end of the series, unless `wrap_lags` is turned off.
+    With `export_dir`, the hours also go to that new folder as plain Parquet, for other tools.
     """
-    return _stored_hourly_demand(Run(spark, data_dir, output_dir), REGION, years, wrap_lags)
+    require_new_folder(spark, export_dir)
+    stored = _stored_hourly_demand(Run(spark, data_dir, output_dir), REGION, years, wrap_lags)
+    return export_parquet(stored, export_dir) if export_dir else stored
 
 
 def reconstruct_commune_demand(
@@ -130,18 +132,21 @@ def reconstruct_commune_demand(
     years: Sequence[int] = TARGET_YEARS,
     wrap_lags: bool = True,
     corrections: Corrections = None,
+    export_dir: str | None = None,
 ) -> DataFrame:
     """Store each commune's hourly demand, in total and by sector.
 
     The level comes from billing, completed in time and space, corrected and projected to `years`. Notes how many
     communes were billed and imputed, and how many hours get nulls for lack of a temperature or shares.
+    With `export_dir`, the hours also go to that new folder as plain Parquet, for other tools.
     """
+    require_new_folder(spark, export_dir)
     run = Run(spark, data_dir, output_dir, corrections=corrections)
     stored, _ = run.together(
         lambda: _stored_hourly_demand(run, COMMUNE, years, wrap_lags),
         lambda: run.note("billed_and_imputed_communes", billing_coverage(run)),
     )
-    return stored
+    return export_parquet(stored, export_dir) if export_dir else stored
 
 
 def region_annual_layer(
@@ -173,30 +178,33 @@ def publish_results(
     schema: str = "wattshed",
     properties: Mapping[str, str] | None = None,
     corrections: Corrections = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Replace the four result tables in a database: the hourly series and the yearly layer of both levels.
 
-    With `jdbc_url`, they go to `schema` over that connection, and `properties` carry the credentials.
-    Without, they go to `schema` in the session's own catalog. Returns rows and GWh per table and
-    year, as read back from the database.
+    With `jdbc_url`, they go to `schema` over that connection, and `properties` carry the credentials. All four
+    are loaded beside the old ones and swapped in by one transaction, which keeps their views and grants if
+    `in_place` is set. Without a URL, they go to `schema` in the session's own catalog. A failed load changes
+    nothing. Returns rows and GWh per table and year, as read back from the database.
     """
     run = Run(spark, data_dir, output_dir, corrections=corrections)
     if jdbc_url:
-        database = JdbcDatabase(spark, jdbc_url, schema, properties or {})
+        database = JdbcDatabase(spark, jdbc_url, schema, properties or {}, in_place=in_place)
     else:
         database = CatalogDatabase(spark, schema, f"{run.output_dir}/published")
 
-    def publish(level: str) -> DataFrame:
+    def results(level: str) -> dict[str, DataFrame]:
         hours = _stored_hourly_demand(run, level, years)
-        series, layer = run.together(
-            lambda: publish_table(database, f"{level}_hourly", hours),
-            lambda: publish_table(database, f"{level}_annual", _stored_layer(run, level, hours)),
-        )
-        series = series.withColumn("total_gwh", convert_energy("total_mwh", "MWh", "GWh"))
-        series = series.selectExpr(f"'{level}_hourly' AS table_name", "year(ts) AS year", "total_gwh")
-        return series.union(layer.selectExpr(f"'{level}_annual'", "year", "total_gwh"))
-
-    published = stack(run.for_each(publish, BOTH_LEVELS)).groupBy("table_name", "year")
+        return {f"{level}_hourly": hours, f"{level}_annual": _stored_layer(run, level, hours)}
+
+    def by_year(name: str, rows: DataFrame) -> DataFrame:
+        if "ts" in rows.columns:
+            rows = rows.withColumns({"year": F.year("ts"), "total_gwh": convert_energy("total_mwh", "MWh", "GWh")})
+        return rows.selectExpr(f"'{name}' AS table_name", "year", "total_gwh")
+
+    regions, communes = run.for_each(results, BOTH_LEVELS)
+    read_back = publish_tables(database, regions | communes)
+    published = stack([by_year(name, rows) for name, rows in read_back.items()]).groupBy("table_name", "year")
     return published.agg(F.expr("count(*) AS row_count"), F.expr("coalesce(sum(total_gwh), 0D) AS total_gwh"))
 
 
@@ -211,10 +219,10 @@ def retrain_and_reconstruct(
 
     Stores the ledger, the temperatures, the training set, the model, the hourly series and the yearly
     layer. Run again into the same `output_dir`, it skips every stage that has finished for the same
-    input files and settings. Returns how far each region's mean load drifts from the balance.
+    input files and settings, and training goes on from its last pass. Returns how far each region's mean load
+    drifts from the balance.
     """
-    inputs = [locate_source(spark, data_dir, name)[0] for name in _TRAINING_SOURCES]
-    run = Run(spark, data_dir, output_dir, label=fingerprint(spark, inputs, (tuple(years), config)))
+    run = training_run(spark, data_dir, output_dir, tuple(years), config)
     model, _ = global_network(run, config, GLOBAL_SPLITS)
     hours = run.save_or_resume(
         "region_hourly", lambda: _hourly_demand(_model_inputs(run, REGION, years), model, REGION)
