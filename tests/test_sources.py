@@ -4,10 +4,11 @@ import hashlib
 import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import box, hour, month, read_json_report, read_report, rows, versions
+from tests.support import box, hour, month, read_json_report, read_report, rows, run_sql, versions
 from wattshed import cli
 from wattshed.plans import demand, territory, validation
 from wattshed.sources import readers
@@ -81,13 +82,6 @@ def test_a_plain_read_never_mixes_versions(spark, frame, tmp_path):
     assert rows(spark.read.parquet(table.folder())) == [(1, "new")]
 
 
-def test_zone_is_taken_from_the_file_name(spark, frame, tmp_path):
-    for zone in ("RÍO SUR", "A+B"):
-        frame([(1, zone)], PAIRS).write.parquet(str(tmp_path / f"val_{zone}.parquet"))
-    read = readers.read_keyed_files(spark, f"{tmp_path}/val_*.parquet", "zone", r"/val_([^/]+)\.parquet")
-    assert rows(read, "v", "zone") == [("A+B", "A+B"), ("RÍO SUR", "RÍO SUR")]
-
-
 def test_a_failed_write_leaves_the_earlier_table_and_no_write_deletes_a_file(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(frame([(1, "old")], PAIRS))
@@ -138,7 +132,7 @@ def test_catalog_tables_are_replaced_with_lower_case_columns(spark, frame, tmp_p
     assert (published.columns, rows(published)) == (["total_gwh"], [("new",)])
     published.write.saveAsTable("published.managed")
     with pytest.raises(ValueError, match="would delete"):
-        database.replace("managed", published)
+        database.replace({"managed": published})
 
 
 def test_conversion_keeps_odd_values_and_carries_on_past_bad_files(spark, tmp_path):
@@ -188,6 +182,10 @@ def test_fingerprint_changes_with_the_files(spark, tmp_path):
     assert fingerprint(spark, [str(tmp_path)], "settings") != before
 
 
-def test_command_line_stores_the_result_of_a_job(spark, data_dir, tmp_path):
-    cli.main(["largest_balance_records", data_dir, str(tmp_path), "--set", "k=3"])
+def test_command_line_stores_the_result_of_a_job_and_exports_it_for_other_tools(spark, data_dir, tmp_path):
+    for k in (5, 3):
+        cli.main(["largest_balance_records", data_dir, str(tmp_path), "--set", f"k={k}", "--export", f"{tmp_path}/{k}"])
     assert Table(spark, str(tmp_path / "largest_balance_records")).read().count() == 3
+    assert len(pd.read_parquet(tmp_path / "3")) == len(run_sql(tmp_path, f"FROM '{tmp_path}/3/**/*.parquet'")) == 3
+    with pytest.raises(FileExistsError):
+        cli.main(["largest_balance_records", data_dir, str(tmp_path), "--export", f"{tmp_path}/3"])

@@ -29,12 +29,17 @@ def list_data_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
 
+def open_file(uri: str) -> pa.NativeFile:
+    """Open, inside a task, a file that Spark has listed."""
+    # Hadoop leaves non-ASCII characters unescaped and calls the S3 scheme `s3a`.
+    system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@%"))
+    return system.open_input_file(path)
+
+
 def _streamed_sha256(uris: pa.Array) -> pa.Array:
     digests = []
     for uri in uris.to_pylist():
-        # Hadoop leaves non-ASCII characters unescaped and calls the S3 scheme `s3a`.
-        system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@%"))
-        with system.open_input_file(path) as stream:
+        with open_file(uri) as stream:
             digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
     return pa.array(digests, pa.string())
 

@@ -94,12 +94,6 @@ def read_lookup(spark: SparkSession, path: str, key: str, value: str) -> DataFra
     return document.select(F.explode(pairs).alias(key, value))
 
 
-def read_keyed_files(spark: SparkSession, pattern: str, key: str, key_regex: str) -> DataFrame:
-    """Scan one Parquet file per zone at once, taking `key` from the first group of `key_regex` in its path."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return spark.read.parquet(pattern).withColumn(key, F.regexp_extract(path, key_regex, 1))
-
-
 def locate_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """Path and format of a source: the file or folder `name.parquet`, `name.csv` or `name.json`."""
     files = Files(spark, data_dir)
