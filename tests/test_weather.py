@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, box, hour, link_sources, read_report, rows, run_sql, versions, write_source
@@ -109,7 +110,7 @@ def test_row_clock_and_circular_lags(frame):
 def assert_counted_as_if_each_hour_were_lagged(grid, chosen) -> None:
     hours = lags.with_row_lags(zonal_mean(grid, chosen), ZONE).groupBy(*ZONE, month_of("ts"))
     expected = hours.agg(F.count("*"), F.expr(f"count_if(temp_lag0 IS NOT NULL AND {lags.has_all_lags()})"))
-    assert rows(count_hours(grid, chosen, cell_inventory(grid))) == rows(expected)
+    assert rows(count_hours(chosen, cell_inventory(grid))) == rows(expected)
 
 
 @pytest.mark.parametrize("folder", ["country", "data_dir"])
@@ -162,6 +163,17 @@ def test_false_neighbours_equal_searching_every_pair(frame):
     ]
 
 
+def test_several_projections_give_the_same_fractions_from_far_fewer_visits(frame):
+    chance, steps = np.random.default_rng(4), np.arange(2500)
+    weather_like = 6 * np.sin(steps * np.pi / 12) + chance.normal(0, 0.2, len(steps)).cumsum()
+    series = frame([("zone", hour(n), value) for n, value in enumerate(weather_like)], SERIES)
+    one, four = Observation(), Observation()
+    by_warmth = embedding.false_neighbour_shares(series, "zone", block_points=40, axes=["warmth"], effort=one)
+    assert rows(embedding.false_neighbour_shares(series, "zone", block_points=40, effort=four)) == rows(by_warmth)
+    print(one.get, four.get)
+    assert four.get["longest_vector_visits"] < 0.6 * one.get["longest_vector_visits"]
+
+
 def test_lag_depth_on_the_sample_is_what_searching_every_pair_gives(spark, data_dir):
     temperatures = run_sql(data_dir, sql.statement("region_temperature")).to_pandas().dropna().sort_values("ts")
     summary = weather.select_lag_depth(spark, data_dir).toPandas().set_index("dimension").sort_index()

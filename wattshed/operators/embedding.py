@@ -5,16 +5,18 @@ geometrical construction", 1992. Two stretches of `dimension` values that look a
 neighbours if the values after them differ by far more than the stretches do.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshed.domain import sql_list
-from wattshed.operators.joins import lookup_side
+from wattshed.operators.joins import lookup_side, stack
 from wattshed.session import checkpoint, task_count
 
 MAX_DIMENSION = 15
@@ -23,6 +25,15 @@ ACCEPTED_FRACTION = 0.01
 # Points are compared in blocks of this many.
 BLOCK_POINTS = 512
 
+# A vector's lengths along the first four Walsh functions, from the running `sums` of its values. These directions
+# are orthogonal, so two points differ along all of them together by no more than their distance.
+_PROJECTIONS = {
+    "warmth": "sums[dimension] / sqrt(dimension)",
+    "slope": "(sums[half] + sums[dimension - half] - sums[dimension]) / sqrt(greatest(2 * half, 1))",
+    "bend": "(opening + closing) / sqrt(greatest(4 * quarter, 1))",
+    "twist": "(opening - closing) / sqrt(greatest(4 * quarter, 1))",
+}
+
 # Squared distances closer than this differ by floating-point noise only, and are a tie.
 _NOISE = 1e-11
 
@@ -39,7 +50,8 @@ class NeighbourTest:
 def delay_vectors(series: DataFrame, key: str, max_dimension: int) -> DataFrame:
     """Per `dimension` and `position`: the `vector` of so many known values from there, and the `following` one.
 
-    Series with fewer than `max_dimension` values are left out. Near the end, `following` is null.
+    Series with fewer than `max_dimension` values are left out. Near the end, `following` is null. Each row also has
+    its series' `length` and the vector's projections.
     """
     in_order = f"OVER (PARTITION BY {key} ORDER BY ts)"
     ahead = sql_list(f"lead(temp_c, {step}) {in_order}" for step in range(max_dimension + 1))
@@ -49,14 +61,44 @@ def delay_vectors(series: DataFrame, key: str, max_dimension: int) -> DataFrame:
         f"array({ahead}) AS ahead",
         f"count(*) OVER (PARTITION BY {key}) AS length",
     )
+    sums = "aggregate(ahead, array(0D), (sums, x) -> array_append(sums, element_at(sums, -1) + x)) AS sums"
+    opening = "2 * sums[quarter] - sums[2 * quarter] AS opening"
+    closing = "sums[dimension] - 2 * sums[dimension - quarter] + sums[dimension - 2 * quarter] AS closing"
     return (
         numbered.where(f"length >= {max_dimension}")
+        .selectExpr("*", sums)
         .selectExpr("*", f"explode(sequence(1, {max_dimension})) AS dimension")
-        .selectExpr("*", "slice(ahead, 1, dimension) AS vector", "ahead[dimension] AS following")
-        .drop("ahead", "length")
+        .selectExpr("*", "dimension div 2 AS half", "dimension div 4 AS quarter")
+        .selectExpr("*", opening, closing)
+        .selectExpr(
+            *(key, "position", "length", "dimension"),
+            *("slice(ahead, 1, dimension) AS vector", "ahead[dimension] AS following"),
+            *(f"{projection} AS {axis}" for axis, projection in _PROJECTIONS.items()),
+        )
     )
 
 
+def _in_blocks(points: DataFrame, group: Sequence[str], axes: Sequence[str], block_points: int) -> DataFrame:
+    """Add `block`: points are cut into slabs along the first axis, each slab along the next, and so on.
+
+    This is sort-tile-recursive packing (Leutenegger, Lopez and Edgington, 1997). An axis is cut in proportion to
+    the points' spread along it, so that blocks come out about as wide as long.
+    """
+    first, *later = axes[:3]
+    spreads = [f"spread_{axis}" for axis in axes[:3]]
+    measured = (f"stddev_pop({axis}) OVER (PARTITION BY {sql_list(group)}) AS spread_{axis}" for axis in axes[:3])
+    sides = (f"pow({' * '.join(spreads[:n])} * {block_points} / length, 1 / {n})" for n in range(1, len(spreads) + 1))
+    side = f"greatest({sql_list(sides)}, 1e-9D)"
+    fans = (f"bigint(greatest(1, least(rint(spread_{axis} / {side}), length))) AS fan_{axis}" for axis in later)
+    cut = points.selectExpr("*", *measured).selectExpr(*points.columns, *fans)
+    for depth, axis in enumerate(axes[:3]):
+        slab, outer = (group, "0") if axis == first else ([*group, "block"], f"block * fan_{axis}")
+        rank = f"(row_number() OVER (PARTITION BY {sql_list(slab)} ORDER BY {axis}, position) - 1)"
+        size = " * ".join([str(block_points), *(f"fan_{inner}" for inner in later[depth:])])
+        cut = cut.withColumn("block", F.expr(f"{outer} + {rank} div ({size})"))
+    return cut.select(*points.columns, "block")
+
+
 def _nearest_in_block(visitors: pa.Table, residents: pa.Table, test: NeighbourTest) -> pa.Table:
     """Add each visitor's earliest nearest admissible resident as `neighbour`, with `distance` and `is_false`."""
     residents, dimension = residents.sort_by("position"), residents["dimension"][0].as_py()
@@ -87,39 +129,43 @@ def false_neighbour_shares(
     max_dimension: int = MAX_DIMENSION,
     test: NeighbourTest = NeighbourTest(),
     block_points: int = BLOCK_POINTS,
+    axes: Sequence[str] = tuple(_PROJECTIONS),
+    effort: Observation | None = None,
 ) -> DataFrame:
     """`key, dimension, points, fraction` over every point of each series with enough known `temp_c`.
 
-    The search is an exact blocked join. Points are cut into blocks by their `warmth`, the length along the
-    diagonal, in which two points never differ by more than their distance. Each point first meets its own
-    block, and then only the blocks that lie within the distance it has found there.
+    The search is an exact blocked join. Points are cut into blocks that are compact along several projections,
+    the `axes`. Each point first meets its own block, and then only the blocks whose bounding box along all axes lies
+    within the distance it has found there. `effort` is told the number of those further `visits`.
     """
+
+    def searched(points: DataFrame) -> StructType:
+        return points.selectExpr("*", "0 AS neighbour", "0D AS distance", "false AS is_false").schema
+
     group, tasks = [key, "dimension"], task_count(series.sparkSession, per_core=2)
     delays = checkpoint(delay_vectors(series, key, max_dimension).repartition(tasks, *group))
-    rank = f"row_number() OVER (PARTITION BY {sql_list(group)} ORDER BY warmth, position) - 1"
-    points = (
-        delays.where("following IS NOT NULL")
-        .selectExpr("*", "aggregate(vector, 0D, (total, x) -> total + x) / sqrt(dimension) AS warmth")
-        .selectExpr("*", f"({rank}) div {block_points} AS block")
-    )
-    schema = points.selectExpr("*", "0 AS neighbour", "0D AS distance", "false AS is_false").schema
+    points = _in_blocks(delays.where("following IS NOT NULL"), group, axes, block_points).drop("length")
     blocks = points.groupBy(*group, "block")
-    at_home = checkpoint(blocks.applyInArrow(lambda own: _nearest_in_block(own, own, test), schema))
+    at_home = checkpoint(blocks.applyInArrow(lambda own: _nearest_in_block(own, own, test), searched(points)))
 
-    extents = at_home.groupBy(*group, F.col("block").alias("other")).agg(
-        F.expr("min(warmth) AS coldest"), F.expr("max(warmth) AS warmest")
-    )
+    extents = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in axes for end in ("min", "max"))
+    boxes = at_home.groupBy(*group, F.col("block").alias("other")).agg(*extents)
+    gaps = [f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in axes]
     visitors = (
-        at_home.join(lookup_side(extents), group)
-        .where("other != block AND greatest(coldest - warmth, warmth - warmest) <= distance + 1e-9")
+        at_home.join(lookup_side(boxes), group)
+        .where(f"other != block AND sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) <= distance + 1e-9")
         .withColumn("block", F.col("other"))
     )
-    sides = (side.selectExpr(*(f"{c} AS {c}" for c in points.columns)) for side in (visitors, at_home))
-    visiting, resident = (side.groupBy(*group, "block") for side in sides)
-    abroad = visiting.cogroup(resident).applyInArrow(lambda ours, theirs: _nearest_in_block(ours, theirs, test), schema)
+    if effort is not None:
+        longest = F.expr(f"count_if(dimension = {max_dimension}) AS longest_vector_visits")
+        visitors = visitors.observe(effort, F.expr("count(*) AS visits"), longest)
+    needed = [f"{column} AS {column}" for column in (*group, "block", "position", "vector", "following")]
+    visiting, resident = (side.selectExpr(*needed) for side in (visitors, at_home))
+    met = visiting.groupBy(*group, "block").cogroup(resident.groupBy(*group, "block"))
+    abroad = met.applyInArrow(lambda ours, theirs: _nearest_in_block(ours, theirs, test), searched(visiting))
 
     verdict = "min_by(is_false, struct(rint(distance * 1e9), neighbour)) FILTER (WHERE distance < double('inf'))"
-    verdicts = at_home.unionByName(abroad).groupBy(*group, "position").agg(F.expr(f"{verdict} AS is_false"))
+    verdicts = stack([at_home, abroad]).groupBy(*group, "position").agg(F.expr(f"{verdict} AS is_false"))
     shares = verdicts.groupBy(*group).agg(F.expr("count(*) AS points"), F.expr("avg(double(is_false)) AS fraction"))
     return delays.where("position = 1").select(*group).join(shares, group, "left").fillna({"points": 0})
 
