@@ -1,12 +1,25 @@
 """Jobs on a country so small that every expected value is worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests.support import box, hour, read_json_report, read_report, rows, write_source
 from wattshed.operators import evaluation, trends
-from wattshed.plans import audits, backtest, balance, demand, features, ledger, parameters, reconciliation
+from wattshed.plans import (
+    audits,
+    backtest,
+    balance,
+    demand,
+    features,
+    history,
+    ledger,
+    parameters,
+    reconciliation,
+    validation,
+)
 
 MONDAY = "2021-01-04"
 
@@ -15,10 +28,9 @@ def close(*expected: tuple) -> list:
     return [pytest.approx(row) for row in expected]
 
 
-@pytest.fixture(scope="module")
-def country(spark, tmp_path_factory):
+def write_country(folder: Path, **replaced: list[tuple]) -> str:
     """Ten hours of weather. OREL is metered and billed, LAGO only metered, VALE neither, and FUERA unmapped."""
-    folder, land = tmp_path_factory.mktemp("worked"), [[box(-70.01, -33.01, -69.99, -32.99)]]
+    land = [[box(-70.01, -33.01, -69.99, -32.99)]]
     readings = {"Órel": {7: 10, 8: 30, 12: 20}, "Lago": {7: 60, 8: 80, 9: 100}, None: {7: 100}, "Fuera": {-999: 5}}
     billed_kwh = {"Residencial": 60_000, "No Residencial": 20_000}
     balance_gwh = [("N", "Residencial", 0.03), ("N", "Industrial", 0.02), ("S", "Industrial", 0.2)]
@@ -37,11 +49,27 @@ def country(spark, tmp_path_factory):
         "public_holidays": [(date.fromisoformat(MONDAY), "S", "Fiesta")] * 2,
         "shape_model": [("line", ["share_r", "is_holiday"], [0.0] * 8, [1.0] * 8, [line])],
     }
-    for name, records in tables.items():
+    for name, records in (tables | replaced).items():
         write_source(folder, name, records)
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def country(spark, tmp_path_factory):
+    return write_country(tmp_path_factory.mktemp("worked"))
+
+
+def flat_country(folder: Path, mwh_in_2021: float) -> str:
+    """Demand is flat. OREL is billed 1 MWh an hour, and NORTE's balance grew from 1 to 2 MWh an hour before 2021."""
+    flat = {"activation": "linear", "weights": [[0.0]], "bias": [0.0]}
+    return write_country(
+        folder,
+        tariff_billing=[(2021, 1, "Norte", "Orel", "Residencial", 8_760_000)],
+        energy_balance=[(2019 + n, "N", "Residencial", 8.76 * mwh) for n, mwh in enumerate([1, 2, mwh_in_2021])],
+        shape_model=[("flat", ["share_r"], [0.0] * 8, [1.0] * 8, [flat])],
+    )
+
+
 def test_every_lost_hour_is_counted_and_holidays_are_regional(spark, country, tmp_path):
     assembled = features.assemble_features(spark, country, str(tmp_path))
     assert rows(assembled, "zone", "target", "is_holiday", "is_working_day") == [
@@ -108,6 +136,50 @@ def test_the_back_test_predicts_27_and_a_half_for_orel(spark, country, tmp_path)
     assert rows(deltas, "predicted_mwh", "delta_r", "delta_i") == [(27.5, -2.5, 0)] * 2
 
 
+def test_the_back_test_by_sector_and_on_the_map(spark, country, tmp_path):
+    """Without its residents OREL has 5 MWh, and without either of its other two sectors 17.5 + 8.75 * 0.75."""
+    series = backtest.backtest_sector_series(spark, country)
+    assert rows(series, "zone", "actual_mwh", "predicted_mwh", "mwh_r", "mwh_c", "mwh_i") == [
+        (zone, actual, 27.5, 22.5, 3.4375, 0) for zone in ("ALL", "NORTE") for actual in (10, 30)
+    ]
+    # NORTE is predicted 26 MWh in each of two hours: 18 for its residents and 10.4 for its industry.
+    errors = dict(rows(backtest.backtest_sector_ape(spark, country).where("region = 'NORTE'"), "sector", "ape_pct"))
+    assert errors == pytest.approx({"Total": 4, "R": 20, "I": 4, "C": None, "P": None, "T": None})
+    layer = rows(backtest.commune_error_layer(spark, country, str(tmp_path)), "commune", "mae", "rmse", "points")
+    assert layer == [("LAGO", None, None, 5), ("OREL", 10, 12.5, 5), ("VALE", None, None, 5)]
+
+
+def test_billed_totals_are_the_same_at_every_level(spark, country):
+    totals = rows(ledger.ledger_annual_totals(spark, country), "zone", "year", "total_gwh", "gwh_r", "gwh_c", "gwh_i")
+    assert totals == close(*((zone, 2021, 0.08, 0.06, 0.01, 0) for zone in ("ALL", "NORTE", "OREL")))
+
+
+@pytest.mark.parametrize("withheld, error", [(4, 25), (2, 50)])
+def test_a_withheld_balance_changes_its_year_s_error_but_not_its_forecast(spark, tmp_path, withheld, error):
+    compared = validation.holdout_balance_validation(spark, flat_country(tmp_path, withheld)).where("sector = 'Total'")
+    columns = ["region", "year", "hours", "forecast_gwh", "model_mean_mwh", "balance_mean_mwh", "ape_pct"]
+    assert rows(compared, *columns) == close(("NORTE", 2021, 3, 26.28, 3, withheld, error))
+
+
+def test_a_billed_and_an_imputed_commune_make_up_half_of_their_region(spark, tmp_path):
+    reconciled = validation.reconcile_reconstructions(spark, flat_country(tmp_path, 4), [2021])
+    columns = ["region", "communes", "commune_gwh", "reference_gwh", "common_hours", "bias", "mae"]
+    assert rows(reconciled.where("sector = 'Total'"), *columns) == close(
+        ("NORTE", 2, 0.02, 35.04, 10, -2, 2), ("SUR", 1, 0.01, None, 0, None, None)
+    )
+
+
+def test_a_flat_reconstruction_misses_the_level_and_the_peaks_of_the_meters(spark, tmp_path):
+    errors = history.validate_against_meters(spark, flat_country(tmp_path, 4), str(tmp_path), f"{tmp_path}/history")
+    assert rows(errors.drop("level", "year")) == close(
+        ("LAGO", 3, 79, 100 * (19523 / 3) ** 0.5 / 80, -98.75, -99, 2),
+        ("NORTE", 2, 16, 100 * 356**0.5 / 20, -80, -260 / 3, 1),
+        ("OREL", 2, 19, 100 * 461**0.5 / 20, -95, -290 / 3, 1),
+    )
+    assert pd.read_parquet(tmp_path / "history").query("zone == 'VALE'").total_mwh.tolist() == pytest.approx([1] * 3)
+    assert len(read_report(tmp_path, "errors_against_meters")) == 3
+
+
 def test_one_billed_month_breaks_only_the_rule_of_whole_years(spark, country):
     checked = ledger.check_projection_invariants(spark, country)
     assert rows(checked.where("NOT passed")) == [("years_have_twelve_months", 6, 6, False)]

@@ -13,6 +13,9 @@ TOTAL = "Total"
 # A sector passes validation when its mean error across regions is below this many percent.
 MAPE_LIMIT_PCT = 35.0
 
+# Hours this close to a day's maximum are all its peak.
+PEAK_TIE_MWH = 1e-6
+
 
 def error_metrics(hours: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """`hours, mae, rmse, bias` of `predicted_mwh` against `actual_mwh`; `others` are further aggregates."""
@@ -123,3 +126,40 @@ def sector_verdicts(mean_errors: DataFrame, year: int, limit_pct: float = MAPE_L
         f"100 * sectors_passing / {len(SECTORS)} AS passing_pct",
         f"2 * sectors_passing > {len(SECTORS)} AS majority",
     )
+
+
+def curve_errors(hours: DataFrame, keys: Sequence[str], modelled: str, metered: str) -> DataFrame:
+    """Per series and `year`, over the hours that have both values: the errors in level, energy and peaks.
+
+    Percentages are of the metered mean or maximum, and null unless that is positive. `peak_hour_error` is the mean
+    distance between the hours at which the two curves first reach each day's maximum.
+    """
+
+    def peak_hour(curve: str) -> str:
+        return f"min(hour(ts)) FILTER (WHERE {curve} >= highest_{curve} - {PEAK_TIE_MWH}D)"
+
+    def percent(part: str, whole: str) -> str:
+        return f"IF({whole} > 0, 100 * ({part}) / ({whole}), NULL)"
+
+    known = hours.dropna(subset=[modelled, metered])
+    both = known.selectExpr("*", "date(ts) AS day", f"{modelled} - {metered} AS error")
+    highest = [f"max({c}) OVER (PARTITION BY {', '.join(keys)}, day) AS highest_{c}" for c in (modelled, metered)]
+    days = both.selectExpr("*", *highest).groupBy(*keys, "day")
+    days = days.agg(
+        F.expr("count(*) AS hours"),
+        F.expr("sum(error) AS error"),
+        F.expr("sum(abs(error)) AS absolute"),
+        F.expr("sum(error * error) AS squared"),
+        F.expr(f"sum({metered}) AS energy"),
+        F.expr(f"max({modelled}) AS modelled_peak"),
+        F.expr(f"max({metered}) AS metered_peak"),
+        F.expr(f"abs({peak_hour(modelled)} - {peak_hour(metered)}) AS shift"),
+    )
+    return days.groupBy(*keys, F.expr("year(day) AS year")).agg(
+        F.expr("sum(hours) AS hours"),
+        F.expr("sum(absolute) / sum(hours) AS mae"),
+        F.expr(f"{percent('sqrt(sum(squared) / sum(hours))', 'sum(energy) / sum(hours)')} AS nrmse_pct"),
+        F.expr(f"{percent('sum(error)', 'sum(energy)')} AS bias_pct"),
+        F.expr(f"{percent('max(modelled_peak) - max(metered_peak)', 'max(metered_peak)')} AS peak_error_pct"),
+        F.expr("avg(shift) AS peak_hour_error"),
+    )
