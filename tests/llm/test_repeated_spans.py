@@ -10,11 +10,26 @@ from tests.support import rows
 from wattshed.llm import queries
 from wattshed.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds, split_sentences
 
+CLAUSES = SpanRule(clause_words=7)
+
 
 def sentences(count: int, seed: int, length: int = 8) -> str:
     return "".join(" ".join(words(length, 1000 * seed + n)) + ". " for n in range(count))
 
 
+def plain_sentences(text: str) -> list[str]:
+    """Character by character, sharing nothing with the library's splitter."""
+    parts = []
+    for character in text.lstrip():
+        visible = parts[-1].rstrip() if parts else ""
+        gap = parts[-1][len(visible) :] if parts else "\n"
+        stops = gap and visible.rstrip("\"')]»”’").endswith(tuple(".!?…"))
+        if not character.isspace() and (stops or "\n" in gap or visible.endswith(tuple("。！？"))):
+            parts.append("")
+        parts[-1] += character
+    return parts
+
+
 def brute_force(texts: list[str], rule: SpanRule) -> list[str]:
     def long_enough(run: list[str]) -> bool:
         count = sum(len(sentence.split()) for sentence in run)
@@ -22,8 +37,7 @@ def brute_force(texts: list[str], rule: SpanRule) -> list[str]:
 
     seen, cleaned = set(), []
     for text in texts:
-        bounds = sentence_bounds(text)
-        parts, cut = [text[start:end] for start, end, _ in split_sentences(text, rule)], set()
+        parts, cut, indent = plain_sentences(text), set(), len(text) - len(text.lstrip())
         for first in range(len(parts)):
             for last in range(first + 1, min(first + rule.enough_words, len(parts)) + 1):
                 run = parts[first:last]
@@ -31,7 +45,7 @@ def brute_force(texts: list[str], rule: SpanRule) -> list[str]:
                     span = tuple(tuple(sentence.split()) for sentence in run)
                     cut.update(range(first, last) if span in seen else ())
                     seen.add(span)
-        cleaned.append(text[: bounds[0]] + "".join(part for place, part in enumerate(parts) if place not in cut))
+        cleaned.append(text[:indent] + "".join(part for place, part in enumerate(parts) if place not in cut))
     return cleaned
 
 
@@ -66,12 +80,26 @@ def test_random_texts_with_a_passage_in_a_third_of_them(corpus):
     assert all(len(text) - len(row[1]) == row[2] for text, row in zip(texts, found))
 
 
+def test_sentences_of_any_length_go_whole_or_stay_whole(corpus):
+    shared = words(40, 1)
+    texts = [" ".join([*words(length - 40, length), *shared]) + "." for length in (45, 49, 50, 400)]
+    found = rows(remove_repeated_spans(corpus(texts * 2)), "doc_id", "text")
+    assert [text for _, text in found] == [*texts, "", "", "", ""]
+
+
+def test_a_repeated_text_without_spaces_is_cut(corpus):
+    # Made-up sentences of ten Han characters.
+    text = "".join("".join(chr(0x4E00 + 10 * n + i) for i in range(10)) + "。" for n in range(15))
+    found = rows(remove_repeated_spans(corpus([text, "你好。" + text, "你好。再见。", "你好。再见。"])), "doc_id", "text")
+    assert [kept for _, kept in found] == [text, "你好。", "你好。再见。", "你好。再见。"]
+
+
 def test_clauses_cover_an_overlong_sentence_and_stay_short():
     for run in (words(300, 5), ["same"] * 300, ["to", "and", "fro"] * 100):
         text = "A short one. " + "\N{NO-BREAK SPACE} ".join(run)
-        parts = list(split_sentences(text, SpanRule()))
+        parts = list(split_sentences(text, CLAUSES))
         assert "".join(text[start:end] for start, end, _ in parts) == text
-        assert all(1 <= len(clause) <= SpanRule().clause_words for _, _, clause in parts)
+        assert all(1 <= len(clause) <= CLAUSES.clause_words for _, _, clause in parts)
 
 
 def test_fifty_shared_words_without_punctuation_are_always_found(corpus):
@@ -79,7 +107,7 @@ def test_fifty_shared_words_without_punctuation_are_always_found(corpus):
         return " ".join([*words(seed % 11, seed), *words(50, passage), *words(seed % 13, seed + 5000)])
 
     firsts, copies = ([around(n, offset + n) for n in range(200)] for offset in (1000, 2000))
-    found = [row[1] for row in rows(remove_repeated_spans(corpus(firsts + copies)))]
+    found = [row[1] for row in rows(remove_repeated_spans(corpus(firsts + copies), CLAUSES))]
     assert found[:200] == firsts
     assert all(25 <= len(text.split()) - len(left.split()) <= 50 for text, left in zip(copies, found[200:]))
 

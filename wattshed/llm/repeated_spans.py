@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from wattshed.llm.arrays import chain, offsets_of, owners_of, text_slices
 from wattshed.llm.inputs import identified_texts
 from wattshed.llm.ranges import merge_ranges, replace_ranges
+from wattshed.llm.skew import look_up
 from wattshed.llm.staging import stage
 
 # A sentence ends at a line break, at a full-width stop, or at a stop before white space, which it takes along.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[.!?…])["')\]»”’]*\s+|(?<=[。！？\n])\s*)""")
 _WORD = re.compile(r"(\S+)\s*")
 
+# Thai, Lao, Myanmar, Khmer, kana and Han, which are written without spaces.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+
 _CLEANED = "doc_id long, text string, n_removed_chars long, removed array<struct<start int, end int>>"
 _RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -31,18 +35,18 @@ class SpanRule:
 
     A run is long enough with `sentences` sentences and `min_words` words, since a few very short sentences
     recur by chance, or with `enough_words` words in however few sentences. The spans of a text are the
-    shortest such run that starts at each sentence and the shortest that ends at each.
+    shortest such run that starts at each sentence and the shortest that ends at each. In scripts that are written
+    without spaces, each character counts as a word.
 
-    Text without punctuation has no sentences to compare. So a sentence of over `longest_sentence` words counts as
-    several of at most `clause_words`, whose ends depend only on the words nearby. Two such sentences then share
-    a span wherever they share `enough_words + 4 * (clause_words - 1) + 1` words in a row, by default 50.
+    Sentences of any length are compared and removed whole. For a corpus without punctuation, `clause_words` cuts
+    every sentence into clauses of at most so many words, whose ends depend only on the words nearby. Two texts then
+    share a span wherever they share `enough_words + 4 * (clause_words - 1) + 1` words in a row.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
-    longest_sentence: int = 49
-    clause_words: int = 7
+    clause_words: int | None = None
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -59,9 +63,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     schema = "doc_id long, version int, span long, start int, end int, is_echo boolean"
     spans = stage(texts.mapInArrow(lambda batches: _hash_spans(batches, rule), schema))
     # Aggregating first leaves one row per task of a span that a third of the corpus holds.
-    shared = spans.groupBy("span").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    shared = stage(shared.where("first_doc < last_doc").drop("last_doc"))
-    later = spans.join(shared, "span", "left").where("is_echo OR doc_id > first_doc")
+    holders = F.expr("min(doc_id) AS first_doc"), F.expr("max(doc_id) AS last_doc"), F.expr("count(*) AS load")
+    shared = spans.groupBy("span").agg(*holders).where("first_doc < last_doc").drop("last_doc")
+    later = look_up(spans, shared, "span", F.xxhash64("doc_id", "start")).where("is_echo OR doc_id > first_doc")
     cuts = stage(later.groupBy("doc_id", "version").agg(F.expr("sort_array(collect_set(array(start, end))) AS cuts")))
     return texts.join(cuts, ["doc_id", "version"], "left").mapInArrow(_apply_cuts, _CLEANED)
 
@@ -74,10 +78,10 @@ def sentence_bounds(text: str) -> list[int]:
 
 
 def split_sentences(text: str, rule: SpanRule) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and words of each sentence, with those that are too long cut into clauses."""
+    """Start, end and words of each sentence, or of each clause if the rule asks for those."""
     for start, end in pairwise(sentence_bounds(text)):
         words = text[start:end].split()
-        if len(words) <= max(rule.longest_sentence, rule.clause_words):
+        if rule.clause_words is None or len(words) <= rule.clause_words:
             yield start, end, words
         else:
             for left, right in pairwise(_clause_bounds(text, start, end, rule.clause_words)):
@@ -111,11 +115,12 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[p
     for batch in text_slices(batches):
         starts, ends, hashes, word_counts, offsets = [], [], [], [], [0]
         for text in batch["text"].to_pylist():
+            has_unspaced = not text.isascii() and _UNSPACED.search(text)
             for start, end, words in split_sentences(text, rule):
                 starts.append(start)
                 ends.append(end)
                 hashes.append(xxhash.xxh3_64_intdigest(" ".join(words).encode()))
-                word_counts.append(len(words))
+                word_counts.append(max(len(words), len(_UNSPACED.findall(text, start, end)) if has_unspaced else 0))
             offsets.append(len(starts))
         sentences, owners = np.array(hashes, np.uint64), owners_of(np.array(offsets))
         first, last = _runs(np.array(word_counts, np.int64), owners, rule)
