@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import chain, hash_strings, offsets_of, owners_of, split_words, text_runs, text_slices
 from wattshed.llm.inputs import identified_texts, plain_text
+from wattshed.llm.lasso import minimise
 from wattshed.llm.staging import stage
 from wattshed.operators.joins import first_per_key
 
@@ -24,18 +25,26 @@ _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¿¡…"
 # Cutting words to their first few letters joins inflected forms in any language, without a stemmer for it.
 _STEM_LETTERS = 4
 
+# Features that the solver starts with, and rows whose features are multiplied out at a time.
+_FIRST_FEATURES = 512
+_ROWS_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. At most `max_rows` rated documents, chosen by a hash of their id, are used."""
+    """How a model is fitted. At most `max_rows` rated documents, chosen by a hash of their id, are used.
+
+    Every step uses all of those. Fitting ends when the mean loss has settled to within `tolerance`, and fails if
+    that takes more than `max_steps`.
+    """
 
     grades: int = 3
     max_rows: int = 20_000
     feature_bits: int = 20
-    steps: int = 1000
-    batch_rows: int = 64
-    learning_rate: float = 30.0
     l1_penalty: float = 3e-6
+    l2_penalty: float = 1e-7
+    tolerance: float = 1e-6
+    max_steps: int = 5000
     seed: int = 0
 
 
@@ -49,6 +58,10 @@ class Features(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(owners_of(self.offsets), weights[self.slots] * self.values, len(self.offsets) - 1)
 
+    def column_sums(self, by_row: np.ndarray, columns: int) -> np.ndarray:
+        """Each column's values, weighted by their rows."""
+        return np.bincount(self.slots, np.repeat(by_row, np.diff(self.offsets)) * self.values, columns)
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -153,6 +166,13 @@ def text_features(texts: pa.Array, slot_count: int) -> Features:
     return Features(np.searchsorted(rows, np.arange(len(texts) + 1)), slots.astype(np.int32), values.astype(np.float32))
 
 
+def likelihood_loss(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> float:
+    """The summed negative log-likelihood of the grades."""
+    edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    lower, upper = edges[grades], edges[grades + 1]
+    return (np.logaddexp(0, lower - scores) + np.logaddexp(0, scores - upper) - np.log(-np.expm1(lower - upper))).sum()
+
+
 def likelihood_gradients(
     scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -175,46 +195,80 @@ def _examples(batches: Iterable[pa.RecordBatch], slot_count: int) -> Iterator[pa
         yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], "slots": slots, "values": values})
 
 
-def _relevance(slots_of: list[np.ndarray], grades: np.ndarray, training: Training) -> np.ndarray:
+def _relevance(parts: list[Features], grades: np.ndarray, training: Training) -> np.ndarray:
     """For each feature, from 0 to 1: how far its documents lean to one side of some threshold, if they are many."""
-    below = np.zeros((training.grades, 1 << training.feature_bits), np.float32)
-    for grade, slots in zip(grades, slots_of):
-        below[grade:, slots] += 1
-    expected = (grades <= np.arange(training.grades)[:, None]).mean(axis=1, keepdims=True, dtype=np.float32) * below[-1]
-    return np.abs(below - expected).max(axis=0) / (below[-1] + 3)
+    present = [part._replace(values=np.float32(1)) for part in parts]
+    sides = (grades <= grade for grade in range(training.grades - 1))
+    leanings = [np.abs(_column_sums(present, side - side.mean(), training)) for side in sides]
+    return np.maximum.reduce(leanings) / (_column_sums(present, np.ones(len(grades)), training) + 3)
+
+
+def _column_sums(parts: list[Features], by_row: np.ndarray, training: Training) -> np.ndarray:
+    rows = np.split(by_row, offsets_of([len(part.offsets) - 1 for part in parts])[1:-1])
+    return sum(part.column_sums(own, 1 << training.feature_bits) for part, own in zip(parts, rows))
+
+
+def _only_columns(parts: list[Features], chosen: np.ndarray) -> Features:
+    """All rows as one matrix of just the `chosen` columns, which are numbered anew."""
+    numbers, kept = np.cumsum(chosen) - 1, [chosen[part.slots] for part in parts]
+    lengths = np.concatenate([np.diff(offsets_of(keep)[part.offsets]) for part, keep in zip(parts, kept)])
+    slots = np.concatenate([numbers[part.slots[keep]] for part, keep in zip(parts, kept)])
+    return Features(offsets_of(lengths), slots, np.concatenate([part.values[keep] for part, keep in zip(parts, kept)]))
 
 
 def _fit(examples: pa.Table, training: Training) -> OrdinalModel:
-    """Regularised dual averaging with AdaGrad steps (Duchi et al., 2011), whose L1 term zeroes chance words.
+    """Minimise the mean loss plus an elastic net on each weight over its feature's relevance.
+
+    As in the adaptive lasso, that makes a rare but telling word cheap and a common one dear. Most weights stay at
+    zero, so the solver works on a set of features, which grows until no other one could lower the loss.
+    """
+    parts, grades = [], examples["grade"].to_numpy()
+    for batch in examples.to_batches(_ROWS_AT_ONCE):
+        slots, values = (batch[name].flatten().to_numpy() for name in ("slots", "values"))
+        parts.append(Features(offsets_of(batch["slots"].value_lengths()), slots, values))
+    relevance = _relevance(parts, grades, training)
+    chosen, weights = np.zeros(len(relevance), bool), np.zeros(len(relevance))
+    thresholds = np.arange(training.grades - 1.0)
+    while True:
+        features = _only_columns(parts, chosen)
+        start = OrdinalModel(weights[chosen], thresholds)
+        weights[chosen], thresholds = _solve(features, grades, relevance[chosen], start, training)
+        by_score, _ = likelihood_gradients(features.times(weights[chosen]), thresholds, grades)
+        pull = np.abs(_column_sums(parts, by_score, training)) * relevance / len(grades)
+        wanted = np.flatnonzero((pull > training.l1_penalty) & ~chosen)
+        if not len(wanted):
+            return OrdinalModel(weights.astype(np.float32), thresholds)
+        chosen[wanted[np.argsort(-pull[wanted])[: max(_FIRST_FEATURES, chosen.sum())]]] = True
+
+
+def _solve(
+    features: Features, grades: np.ndarray, relevance: np.ndarray, start: OrdinalModel, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best weights of some features, and the thresholds.
 
-    Features are scaled by their relevance, as in the adaptive lasso, so that a rare but telling word is
-    learned before common ones can explain its documents away. The thresholds stay ordered because each is the
-    one before plus the softplus of a free parameter.
+    The solver sees each feature centred and scaled, which changes only how fast it gets there. The thresholds stay
+    ordered because each is the one before plus the square of a free parameter.
     """
-    slot_count, gaps = 1 << training.feature_bits, np.zeros(training.grades - 1)
-    by_id, grades = np.argsort(examples["doc_id"]), examples["grade"].to_numpy()
-    slots_of, values_of = ([row.values.to_numpy() for row in examples[name]] for name in ("slots", "values"))
-    scales, random = _relevance(slots_of, grades, training), np.random.default_rng(training.seed)
-    sums, squares, gap_squares = np.zeros(slot_count), np.zeros(slot_count), np.zeros_like(gaps)
-
-    def weights(slots: np.ndarray | slice, step: int) -> np.ndarray:
-        excess = np.maximum(np.abs(sums[slots]) - training.l1_penalty * training.batch_rows * step, 0)
-        return -training.learning_rate * scales[slots] * np.sign(sums[slots]) * excess / np.sqrt(squares[slots] + 0.1)
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum(np.append(gaps[0], np.logaddexp(0, gaps[1:]) + 1e-6))
-
-    for step in range(training.steps):
-        batch = random.choice(by_id, training.batch_rows)
-        slots, places = np.unique(np.concatenate([slots_of[row] for row in batch]), return_inverse=True)
-        values = [values_of[row] for row in batch]
-        features = Features(offsets_of([len(row) for row in values]), places, np.concatenate(values))
-        scores = features.times(weights(slots, step))
-        by_score, by_threshold = likelihood_gradients(scores, thresholds(), grades[batch])
-        by_weight = scales[slots] * np.bincount(places, by_score[owners_of(features.offsets)] * features.values)
-        sums[slots] += by_weight
-        squares[slots] += by_weight**2
-        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(gaps[1:]))
-        gap_squares += by_gap**2
-        gaps -= by_gap / np.sqrt(gap_squares + 0.1)
-    return OrdinalModel(weights(slice(None), training.steps).astype(np.float32), thresholds())
+    rows, columns = len(grades), len(relevance)
+    means, ridge = features.column_sums(np.full(rows, 1 / rows), columns), training.l2_penalty / relevance**2
+    variances = np.bincount(features.slots, features.values**2, columns) / rows - means**2
+    scales = np.sqrt(np.maximum(variances, 1e-9) + 100 * ridge)
+
+    def model_at(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, (first, *gaps) = point[:columns] / scales, point[columns:]
+        return weights, means @ weights + np.cumsum([first, *(gap**2 + 1e-9 for gap in gaps)])
+
+    def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = model_at(point)
+        scores = features.times(weights)
+        by_score, by_threshold = likelihood_gradients(scores, thresholds, grades)
+        by_weight = (features.column_sums(by_score, columns) + means * by_threshold.sum()) / rows + ridge * weights
+        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, 2 * point[columns + 1 :]) / rows
+        loss = likelihood_loss(scores, thresholds, grades) / rows + ridge @ weights**2 / 2
+        return loss, np.append(by_weight / scales, by_gap)
+
+    first, gaps = start.thresholds[0] - means @ start.weights, np.sqrt(np.diff(start.thresholds))
+    point = np.concatenate([start.weights * scales, [first], gaps])
+    penalties = np.append(training.l1_penalty / relevance / scales, np.zeros(training.grades - 1))
+    with np.errstate(over="ignore"):
+        return model_at(minimise(smooth, point, penalties, training.tolerance, training.max_steps))
