@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from wattshed.llm import ngram_counts, queries
-from wattshed.llm.language_model import COUNT_LEVELS, expectation_maximisation, learn_weights, score_documents
+from wattshed.llm.language_model import COUNT_LEVELS, learn_weights, maximisation, score_documents, tally_tokens
 from wattshed.llm.ngram_counts import count_ngrams
 
 
@@ -41,6 +41,14 @@ class PlainCounts:
         return len(counts), sum(map(bool, counts)), total, pytest.approx(score)
 
 
+def plain_expectation_maximisation(estimates: np.ndarray) -> np.ndarray:
+    weights, change = np.full(estimates.shape[1], 1 / estimates.shape[1]), np.inf
+    while change > 1e-10:
+        expected = weights * ((1 / (estimates @ weights)) @ estimates) + 1
+        weights, change = expected / expected.sum(), np.abs(expected / expected.sum() - weights).max()
+    return weights
+
+
 def markov_text(seed: int) -> str:
     """Made-up words of which each mostly follows from the two before."""
     chance, states = random.Random(seed), [seed % 7, seed % 5]
@@ -54,27 +62,32 @@ def test_weights_and_scores_over_many_blocks_and_ranges(corpus, monkeypatch):
     monkeypatch.setattr(ngram_counts, "RANGE_ENTRIES", 1500)
     texts = [markov_text(n) for n in range(300)]
     training, docs = [text for n, text in enumerate(texts) if n % 5], corpus(texts)
-    weights = learn_weights(count_ngrams(docs.withColumn("trains", F.expr("doc_id % 5 > 0")), 3), 3)
+    counted = count_ngrams(docs.withColumn("trains", F.expr("doc_id % 5 > 0")), 3)
+    weights = learn_weights(tally_tokens(counted), counted.totals, 3)
     counts, nothing, deleted = PlainCounts(training), PlainCounts([]), defaultdict(list)
     for text, own in ((text, PlainCounts([text])) for text in training):
         for bucket, estimates in (counts.event(gram, own) for gram in trigrams(text)):
             deleted[bucket].append(estimates)
     np.testing.assert_allclose(weights.sum(axis=1), 1)
     for bucket, estimates in ((bucket, np.array(events)) for bucket, events in deleted.items()):
-        exact = expectation_maximisation(estimates, np.ones(len(estimates)))
-        np.testing.assert_allclose(weights[bucket, : len(exact)], exact, atol=0.05)
+        exact = plain_expectation_maximisation(estimates)
+        np.testing.assert_allclose(weights[bucket, : len(exact)], exact, atol=1e-5)
 
     found = rows(score_documents(docs.repartition(3), F.expr("doc_id % 5 = 0")))
     for text, row in zip(texts, found, strict=True):
         events = (counts.event(gram, nothing) for gram in trigrams(text))
         score = sum(math.log10(weights[bucket, : len(estimates)] @ estimates) for bucket, estimates in events)
-        assert row[2:] == (*counts.base(text), pytest.approx(score))
+        assert row[2:] == (*counts.base(text), pytest.approx(score), pytest.approx(score / row[2]))
     assert sum(row[6] for row in found if row[1]) > 0.7 * sum(row[5] for row in found if row[1])
 
 
 def test_expectation_maximisation_recovers_a_planted_mixture():
     dice = np.array([[0.8, 0.1], [0.1, 0.1], [0.1, 0.8]])
-    np.testing.assert_allclose(expectation_maximisation(dice, 1e7 * dice @ [0.3, 0.7]), [0.3, 0.7], atol=1e-4)
+    events, weights = 1e7 * dice @ [0.3, 0.7], np.array([[0.5, 0.5]])
+    for _ in range(4):
+        responsibilities = dice * weights / (dice @ weights.T)
+        weights = maximisation(weights, (responsibilities.T * events @ responsibilities)[None])
+    np.testing.assert_allclose(weights, [[0.3, 0.7]], atol=1e-4)
 
 
 def test_odd_rows(corpus, cluttered):
@@ -86,7 +99,7 @@ def test_odd_rows(corpus, cluttered):
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(corpus):
-    assert rows(score_documents(corpus(["a b"]), F.lit(True))) == [(0, True, 3, 0, 0, 0, 0)]
+    assert rows(score_documents(corpus(["a b"]), F.lit(True))) == [(0, True, 3, 0, 0, 0, 0, 0)]
     assert rows(score_documents(corpus([]), F.lit(False))) == []
 
 

@@ -3,33 +3,41 @@
 A token's probability mixes the uniform distribution with the maximum-likelihood estimates of every order. The
 weights depend on a bucket: the longest context seen in training, and the binary logarithm of its count. They are
 learned by expectation-maximisation on held-out counts: each training document in turn is deleted from the counts
-and predicted from all the others. No n-gram is pruned and no document is sampled.
+and predicted from all the others. No n-gram is pruned, no document is sampled and no estimate is rounded.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.arrays import columns_of, hash_order, run_offsets, spread_runs, to_lists
+from wattshed.llm.arrays import hash_order, run_offsets, spread_runs
+from wattshed.llm.blobs import compress, decompress
 from wattshed.llm.inputs import plain_text
-from wattshed.llm.ngram_counts import Block, CountedCorpus, Totals, count_ngrams
+from wattshed.llm.ngram_counts import Block, CountedCorpus, Documents, Totals, count_ngrams
 from wattshed.llm.staging import stage
 
+log = logging.getLogger(__name__)
+
 # Counts have at most this many bits, so each context length has this many buckets.
 COUNT_LEVELS = 64
 
-# Only the ratios between an event's estimates matter to the weights. Rounded to powers of two, and to zero from
-# this many halvings on, they take four bits each, so that all events add up in a histogram of bounded size.
-_NEGLIGIBLE = 15
+# Learning ends with a pass that moves no weight by this much, and fails if none of so many does.
+TOLERANCE = 1e-4
+MAX_PASSES = 100
+
+# A pass leaves a weight at least this share of what it was, since the curvature that it measures holds only nearby.
+_LEAST_FACTOR = 1 / 16
 
 # The estimates of so many tokens stay in the processor's cache.
 _TOKENS_AT_ONCE = 16_384
 
-_EVENTS = "bucket long, shape long, events long"
+_TALLIES = "doc_ids array<long>, trains array<boolean>, lengths array<long>, elsewhere array<binary>, own array<binary>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -40,7 +48,8 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. A row has
     `doc_id`, `held_out`, `n_tokens`, `n_known` (seen in training), `train_tokens`, `score` (the text's log10
-    probability) and, for comparison, `base_score` (the same under unigram counts with a half added to each).
+    probability), `base_score` (the same under unigram counts with a half added to each), and `token_score`, the
+    score per token, by which texts of different lengths can be compared.
 
     A null or empty text is just the end token, and long texts are scored whole. With nothing to learn from, both
     scores are 0. Rows without an id are left out, repeated rows each count, and other columns are ignored.
@@ -48,57 +57,79 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
     trains = ~F.coalesce(held_out, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), plain_text().alias("text"), trains.alias("trains"))
     corpus = count_ngrams(texts.where("doc_id IS NOT NULL"), order)
-    weights, totals = learn_weights(corpus, order), corpus.totals
-    return corpus.map_blocks(lambda block, counts: _scores(block, counts, totals, weights), _SCORES)
+    tallies, totals = tally_tokens(corpus), corpus.totals
+    weights = learn_weights(tallies, totals, order)
+    scored = tallies.mapInArrow(lambda batches: (_scores(row, totals, weights) for row in _rows(batches)), _SCORES)
+    return scored.withColumn("token_score", F.expr("score / n_tokens"))
+
 
+def tally_tokens(corpus: CountedCorpus) -> DataFrame:
+    """A row per block: how often the n-grams that end at each token train `elsewhere`, and in its `own` document."""
+    return stage(corpus.map_blocks(_tally, _TALLIES))
 
-def learn_weights(corpus: CountedCorpus, order: int) -> np.ndarray:
+
+def learn_weights(tallies: DataFrame, totals: Totals, order: int) -> np.ndarray:
     """A row per bucket with the weights of the uniform estimate and of each order.
 
     Bucket `COUNT_LEVELS * n + b` is for tokens whose longest usable estimate has order `n`, with a context count
-    of `b` bits. A bucket that no deleted document reaches weighs its usable estimates equally.
+    of `b` bits. A bucket that no deleted document reaches weighs its usable estimates equally. Every pass sums the
+    exact responsibilities of all training tokens.
     """
-    totals = corpus.totals
-    events = corpus.map_blocks(lambda block, counts: _events(block, counts, totals), _EVENTS)
-    histogram = events.groupBy("bucket", "shape").agg(F.sum("events").alias("events"))
-    learned = histogram.groupBy("bucket").applyInArrow(
-        lambda cells: _maximise(cells, order), "bucket long, weights array<double>"
-    )
     usable = np.arange(order + 1) <= np.arange(COUNT_LEVELS * (order + 1))[:, None] // COUNT_LEVELS
     weights = usable / usable.sum(axis=1, keepdims=True)
-    for bucket, row in stage(learned).collect():
-        weights[bucket] = row
-    return weights
-
-
-def expectation_maximisation(estimates: np.ndarray, events: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
-    """The mixture of the columns of `estimates` under which its rows, counted `events` times, are likeliest.
-
-    One imagined event for each column keeps every weight above zero, and makes the optimum unique.
+    for number in range(1, MAX_PASSES + 1):
+        sums = tallies.drop("own").mapInArrow(partial(_expectation, totals, weights), "cell long, moment double")
+        moments = np.zeros((*weights.shape, order + 1))
+        for cell, moment in sums.groupBy("cell").sum("moment").collect():
+            moments.flat[cell] = moment
+        before, weights = weights, maximisation(weights, moments)
+        if np.abs(weights - before).max() < TOLERANCE:
+            log.info("The interpolation weights settled after %d passes", number)
+            return weights
+    raise ArithmeticError(f"the interpolation weights have not settled after {MAX_PASSES} passes")
+
+
+def maximisation(weights: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Each bucket's next weights, from the summed products of every two responsibilities under the present ones.
+
+    The plain step makes the weights proportional to their summed responsibilities, here with one imagined event
+    each, which keeps them above zero. It would need hundreds of passes over the corpus. The products also give the
+    likelihood's curvature, so this step goes on to the top of that parabola. Both steps have the same fixed point.
     """
-    weights, change = np.full(estimates.shape[1], 1 / estimates.shape[1]), np.inf
-    while change > tolerance:
-        expected = weights * ((events / (estimates @ weights)) @ estimates) + 1
-        weights, change = expected / expected.sum(), np.abs(expected / expected.sum() - weights).max()
-    return weights
-
-
-def _token_counts(block: Block, counts: list[np.ndarray], deleted: bool) -> list[np.ndarray]:
-    """By order, the training count of the n-gram ending at each token; if `deleted`, without its own document."""
+    responsibilities, factors = moments.sum(axis=2), np.ones_like(weights)
+    events = (responsibilities + (weights > 0)).sum(axis=1, keepdims=True)
+    for k in list(range(weights.shape[1])) * 300:
+        curvature = moments[:, k, k]
+        others = (moments[:, k] * factors).sum(axis=1) - curvature * factors[:, k]
+        slope = 2 * responsibilities[:, k] - (events * weights)[:, k] - others
+        # The positive root of `curvature * x**2 - slope * x - 1`, in whichever form does not cancel.
+        far = np.abs(slope) + np.sqrt(slope**2 + 4 * curvature) + 1e-100
+        factors[:, k] = np.where(slope > 0, far / (2 * curvature + 1e-100), 2 / far).clip(_LEAST_FACTOR)
+    return weights * factors / (weights * factors).sum(axis=1, keepdims=True)
+
+
+def _tally(block: Block, counts: list[np.ndarray]) -> pa.Table:
     owners = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)
-    trains, by_order = np.repeat(block.trains, block.lengths), []
+    trains, row = np.repeat(block.trains, block.lengths), {"elsewhere": [], "own": []}
     for totals, keys in zip(counts, block.ngram_keys()):
         order, keys = hash_order(keys)
-        found = spread_runs(totals, run_offsets(keys), order)
-        if deleted:
-            own_runs = run_offsets(keys, owners[order])
-            found -= spread_runs(np.diff(own_runs).astype(np.int32), own_runs, order) * trains
-        by_order.append(found)
-    return by_order
+        own_runs = run_offsets(keys, owners[order])
+        own = spread_runs(np.diff(own_runs).astype(np.int32), own_runs, order) * trains
+        row["elsewhere"].append(compress(spread_runs(totals, run_offsets(keys), order) - own))
+        row["own"].append(compress(own))
+    return pa.Table.from_pylist([{"doc_ids": block.doc_ids, "trains": block.trains, "lengths": block.lengths} | row])
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[place : place + 1] for batch in batches for place in range(len(batch)))
+
+
+def _counts(row: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
+    return (decompress(blob).view(np.int64) for blob in row[column][0].as_py())
 
 
 def _estimates(
-    block: Block, found: list[np.ndarray], totals: Totals, deleted: bool
+    block: Documents, found: list[np.ndarray], totals: Totals, deleted: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For one stretch of tokens after another: their buckets, and a row of estimates per order, 0 being uniform."""
     removed = block.trains * deleted
@@ -114,34 +145,28 @@ def _estimates(
         yield buckets, estimates
 
 
-def _events(block: Block, counts: list[np.ndarray], totals: Totals) -> pa.Table:
-    """The histogram of a block's training tokens, each seen with its own document deleted."""
-    cells = []
-    for cell, estimates in _estimates(block, _token_counts(block, counts, deleted=True), totals, deleted=True):
-        ratios = np.maximum(estimates / estimates.max(axis=0), 0.5**_NEGLIGIBLE, dtype=np.float32)
-        for halvings in np.rint(-np.log2(ratios[::-1])).astype(np.int64):
-            cell = cell << 4 | halvings
-        cells.append(cell)
-    histogram = pc.value_counts(np.concatenate(cells)[np.repeat(block.trains, block.lengths)])
-    buckets, shapes = np.divmod(histogram.field("values").to_numpy(), 16 ** (len(counts) + 1))
-    return pa.table({"bucket": buckets, "shape": shapes, "events": histogram.field("counts")})
-
-
-def _maximise(cells: pa.Table, order: int) -> pa.Table:
-    buckets, shapes, events = columns_of(cells.sort_by("shape"), "bucket", "shape", "events")
-    usable = buckets[0] // COUNT_LEVELS + 1
-    halvings = shapes[:, None] >> 4 * np.arange(usable) & 15
-    weights = np.zeros((1, order + 1))
-    weights[0, :usable] = expectation_maximisation(np.where(halvings < _NEGLIGIBLE, 0.5**halvings, 0), events)
-    return pa.table({"bucket": buckets[:1], "weights": to_lists(weights)})
-
-
-def _scores(block: Block, counts: list[np.ndarray], totals: Totals, weights: np.ndarray) -> pa.Table:
-    found = _token_counts(block, counts, deleted=False)
+def _expectation(totals: Totals, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums that `maximisation` needs, over a task's training tokens, each seen with its own document deleted."""
+    moments = np.zeros((*weights.shape, weights.shape[1]))
+    for row in _rows(batches):
+        block = Documents(row)
+        trains = np.split(np.repeat(block.trains, block.lengths), range(0, block.lengths.sum(), _TOKENS_AT_ONCE)[1:])
+        stretches = _estimates(block, list(_counts(row, "elsewhere")), totals, deleted=True)
+        for counted, (buckets, estimates) in zip(trains, stretches):
+            estimates *= weights.T.take(buckets, axis=1)
+            estimates *= counted / estimates.sum(axis=0)
+            for j, k in combinations_with_replacement(range(len(estimates)), 2):
+                moments[:, j, k] += np.bincount(buckets, estimates[j] * estimates[k], len(weights))
+    moments = np.maximum(moments, moments.transpose(0, 2, 1))
+    yield pa.record_batch({"cell": np.flatnonzero(moments), "moment": moments[moments > 0]})
+
+
+def _scores(row: pa.RecordBatch, totals: Totals, weights: np.ndarray) -> pa.RecordBatch:
+    block, found = Documents(row), list(map(np.add, _counts(row, "elsewhere"), _counts(row, "own")))
     stretches, unigrams = _estimates(block, found, totals, deleted=False), found[0]
     mixed = [(estimates * weights.T.take(buckets, axis=1)).sum(axis=0) for buckets, estimates in stretches]
     additive = (unigrams + 0.5) / (totals.tokens + 0.5 * (totals.types + 1))
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_id": block.doc_ids,
             "held_out": ~block.trains,

@@ -59,15 +59,13 @@ class Totals(NamedTuple):
     documents: int
 
 
-class Block:
-    """Whole documents as one run of tokens, each document closed by the end token."""
+class Documents:
+    """Where whole documents lie in one run of tokens, each closed by the end token."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
         lists = (row[name][0].values.to_numpy(zero_copy_only=False) for name in ("doc_ids", "trains", "lengths"))
         self.doc_ids, self.trains, self.lengths = lists
         self.starts = offsets_of(self.lengths)[:-1]
-        vocabulary = np.cumsum(decompress(row["vocabulary"][0].as_py()))
-        self._words = vocabulary[decompress(row["tokens"][0].as_py()).view(np.int64)]
 
     def previous(self, values: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
         """For each token, the value of the one before it in its document."""
@@ -75,6 +73,15 @@ class Block:
         shifted[self.starts] = at_start
         return shifted
 
+
+class Block(Documents):
+    """Documents with their tokens."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        super().__init__(row)
+        vocabulary = np.cumsum(decompress(row["vocabulary"][0].as_py()))
+        self._words = vocabulary[decompress(row["tokens"][0].as_py()).view(np.int64)]
+
     def ngram_keys(self) -> Iterator[np.ndarray]:
         """For `n` from 1 on, the key of the n-gram that ends with each token."""
         keys = self._words
