@@ -59,6 +59,17 @@ def test_a_third_of_all_rows_being_copies_tie_to_the_smallest_ids(vectors):
     assert [row[2] for row in found] == [0, 6, 9, 0, 3, 6]
 
 
+@pytest.mark.parametrize("noise", [0, 1e-4])
+def test_a_crowd_of_copies_does_not_lower_the_recall_of_the_other_queries(vectors, noise):
+    random = np.random.default_rng(3)
+    matrix, is_copy = random.normal(size=(6000, 64)), np.arange(6000) >= 1200
+    matrix[is_copy] = matrix[-1] + noise * matrix[is_copy]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    table = vectors(matrix.tolist())
+    found = rows(nearest_neighbours(table, table.where("vec_id % 20 = 0")).where("query_id < 1200"))
+    assert recall(found, matrix, range(0, 1200, 20), 20) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_all_come(vectors, cluttered):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], (None, [9.0, 9.0])]
     usable = [(7, [1.0, 2.0]), (7, [1.0, 2.0]), (8, [-3.0]), (9, [0.5, 0.25, 4.0])]

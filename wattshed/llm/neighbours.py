@@ -4,9 +4,11 @@ Each curve orders a different random projection of the vectors. Spark range-part
 their keys, which numbers them along every curve. A query's candidates are the rows within a radius of its own
 positions, and they are reranked on the original vectors.
 
-The radius is not guessed: a bounded sample of the queries is answered by brute force, and the radius is the
-smallest that holds the wanted share of those answers. It is small for vectors with structure. For vectors that
-fill many dimensions evenly it nears the whole curve, and the search then costs as much as a blocked scan.
+The radius is not guessed: two bounded samples of the queries are answered by brute force, and the radius is the
+smallest that holds the wanted share of either's answers. One is drawn from all queries alike. The other has one query
+per occupied cell of a curve, so that a crowd of exact or near copies cannot hide the rest. The radius is small for
+vectors with structure. For vectors that fill many dimensions evenly it nears the whole curve, and the search then
+costs as much as a blocked scan.
 """
 
 import logging
@@ -94,7 +96,7 @@ def curve_keys(points: np.ndarray, search: CurveSearch) -> np.ndarray:
 
 
 def _along_curves(points: DataFrame, rows: int, dimensions: int, longest: float, search: CurveSearch) -> DataFrame:
-    """Each point on each `curve` with its `position`, the number of indexed rows before it."""
+    """Each point on each `curve` with its coarse `cell` and its `position`, the count of indexed rows before it."""
 
     @F.arrow_udf("array<binary>")
     def keys(embeddings: pa.Array, is_query: pa.Array) -> pa.Array:
@@ -106,19 +108,19 @@ def _along_curves(points: DataFrame, rows: int, dimensions: int, longest: float,
         flat = pa.array(map(bytes, curve_keys(lifted, search).reshape(-1, search.axes)), pa.binary())
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * search.curves, flat)
 
-    order = ["curve", "key", "vec_id", "is_query"]
+    order, cell = ["curve", "key", "vec_id", "is_query"], f"substring(key, 1, {math.ceil(search.axes / 8)}) AS cell"
     ordered = (
         stage(points.withColumn("keys", keys("embedding", "is_query")))
         .selectExpr(*points.columns, "posexplode(keys) AS (curve, key)")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(*points.columns, "curve", F.spark_partition_id().alias("part"))
+        .selectExpr(*points.columns, "curve", cell, "spark_partition_id() AS part")
     )
     numbered = stage(ordered.mapInArrow(_count_rows, ordered.selectExpr("*", "0L AS before").schema))
     parts, sizes = zip(*sorted(numbered.groupBy("part").agg(F.expr("count_if(NOT is_query)")).collect()))
     starts = small_frame(points.sparkSession, zip(parts, accumulate(sizes, initial=0)), "part int, start long")
     return numbered.join(F.broadcast(starts), "part").selectExpr(
-        *points.columns, "curve", f"start + before - curve * {rows}L AS position"
+        *points.columns, "curve", "cell", f"start + before - curve * {rows}L AS position"
     )
 
 
@@ -132,9 +134,13 @@ def _count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _measured_radius(points: DataFrame, placed: DataFrame, dimensions: int, search: CurveSearch) -> int:
-    """The smallest radius, `k` at least, within which the sampled queries find the wanted share of their answers."""
-    asked = points.where("is_query").orderBy(F.xxhash64("vec_id", F.lit(search.seed))).limit(search.sample_queries)
-    sample = asked.selectExpr("vec_id", "embedding", "0L AS position", "double('-Infinity') AS floor").toArrow()
+    """The smallest radius, `k` at least, within which each sample of queries finds the wanted share of its answers."""
+    asked = placed.where("is_query AND curve = 0").withColumn("draw", F.xxhash64("vec_id", F.lit(search.seed)))
+    columns = ["vec_id", "embedding", "0L AS position", "double('-Infinity') AS floor"]
+    pools = asked, first_per_key(asked, ["cell"], ["draw"])
+    samples = [pool.orderBy("draw").limit(search.sample_queries).selectExpr(*columns).toArrow() for pool in pools]
+    both = pa.concat_tables(samples)
+    sample = both.take(np.unique(both["vec_id"], return_index=True)[1])
 
     def exhaustive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,8 +153,9 @@ def _measured_radius(points: DataFrame, placed: DataFrame, dimensions: int, sear
     wanted = origins.join(F.broadcast(truth), "query_id")
     found = placed.where("NOT is_query").join(F.broadcast(wanted), ["vec_id", "curve"])
     nearest = found.groupBy("query_id", "vec_id").agg(F.expr("min(abs(position - origin)) AS gap"))
-    gaps = np.sort(nearest.toArrow()["gap"])
-    radius = int(gaps[: math.ceil(search.recall * len(gaps))].max(initial=search.k + 1))
+    queries, gaps = columns_of(nearest.toArrow(), "query_id", "gap")
+    by_sample = (np.sort(gaps[np.isin(queries, one["vec_id"])]) for one in samples)
+    radius = max(int(own[: math.ceil(search.recall * len(own))].max(initial=search.k + 1)) for own in by_sample)
     log.info("A radius of %d rows finds %d of %d true neighbours", radius, (gaps <= radius).sum(), len(gaps))
     return radius
 
