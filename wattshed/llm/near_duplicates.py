@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import bounded_runs, columns_of, offsets_of, ranges_from, text_slices, to_lists, to_matrix
 from wattshed.llm.components import connected_components, with_component
-from wattshed.llm.inputs import identified_texts
+from wattshed.llm.inputs import identified_texts, quoted
 from wattshed.llm.odd_sketch import Sketcher
 from wattshed.llm.staging import stage, stage_measuring
 from wattshed.llm.tiles import pack_of, tiled
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> Da
     """
     copies = stage(near_duplicate_groups(docs, sketcher).where("NOT kept").select("doc_id"))
     rows = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    boxed = rows.select("doc_id", F.struct(*(f"`{name}`" for name in docs.columns)).alias("doc"))
+    boxed = rows.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("doc"))
     return first_per_key(boxed, ["doc_id"], ["length(doc.text) DESC", "xxhash64(doc.text)"]).select("doc.*")
 
 

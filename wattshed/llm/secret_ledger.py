@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattshed.llm.arrays import text_runs, text_slices
-from wattshed.llm.inputs import plain_text
+from wattshed.llm.inputs import plain_text, quoted
 from wattshed.llm.ranges import merge_ranges, replace_ranges
 from wattshed.llm.staging import stage, stage_measuring
 from wattshed.session import small_frame
@@ -61,10 +61,14 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+# The body of a PEM or PGP private key is all up to its end line. Where that is missing, it is the run of
+# header lines, base64 and line breaks, escaped or not, that follows its first line.
+_KEY_BODY = r"(?:[^-]++|-(?!----))*+(?=-----END )|(?:\s|\\++[nr/]|[\w-]++: [^\n\\]*+|[A-Za-z0-9+/=]++)*+"
+
 # The published formats of widely used credentials.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s*([A-Za-z0-9+/=\s]+)", 1, 32),
+    SecretRule("private_key", rf"-----BEGIN [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----\s*+({_KEY_BODY})", 1, 32),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("gitlab", r"glpat-[\w-]{20,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -100,7 +104,7 @@ def find_secrets(versions: DataFrame, ledger_path: str | None = None, rules: Seq
     )
     # Numbered names keep the caller's columns apart from ours, and still let Spark prune them.
     names = versions.drop("secrets").columns
-    rows = versions.select(_blob_id(), *(F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(names)))
+    rows = versions.select(_blob_id(), *(F.col(quoted(name)).alias(f"c{i}") for i, name in enumerate(names)))
     return rows.join(stage(by_blob), "blob_id", "left").select(
         *(F.col(f"c{i}").alias(name) for i, name in enumerate(names)), F.expr("coalesce(secrets, array()) AS secrets")
     )
@@ -115,7 +119,7 @@ def redact_secrets(
     def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
         return pa.concat_arrays([_mask(texts[run], secrets[run], mask) for run in text_runs(texts)])
 
-    others = F.struct(*(f"`{name}`" for name in docs.columns if name != "text"), F.lit(0).alias("text"))
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"), F.lit(0).alias("text"))
     found = find_secrets(docs.select("text", others.alias("others")), ledger_path, rules)
     # Python gets only the texts that need it.
     has_secrets = F.size("secrets") > 0
