@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 CLASHING = (
     *("component_id", "kept", "n_shingles", "bucket", "version", "start", "length", "offset", "sequence_id", "ids"),
     *("blob_id", "secrets", "others", "grade", "expected_grade", "words", "rule", "score", "cell", "probability"),
-    *("tokens", "held_out", "block", "copies", "place", "rank", "query_id", "original", "doc", "c0", "a.b"),
+    *("tokens", "held_out", "block", "copies", "place", "rank", "query_id", "original", "doc", "c0", "a.b", "a`b"),
 )
 
 

@@ -1,11 +1,13 @@
 """Raking against iterative proportional fitting of a plain array, and the sample that it draws."""
 
+import random
 import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from tests.llm.support import words
 from tests.support import physical_plan, rows
 from wattshed.llm import queries
 from wattshed.llm.mixing import Mixture, mix_documents, rake, with_tokens_and_topic
@@ -30,7 +32,7 @@ def skewed(spark):
 def test_probabilities_are_those_of_plain_proportional_fitting(skewed):
     values = [[None if value is None else str(value) for value in shares] for shares in SHARES.values()]
     tokens, found = np.zeros((2, 3, 2, 2))
-    for cell, *figures in rake(skewed, TARGETED).collect():
+    for cell, *figures in rake(skewed, TARGETED).select("cell", "tokens", "probability").collect():
         place = tuple(known.index(value) for known, value in zip(values, cell))
         tokens[place], found[place] = figures
     fitted = tokens.copy()
@@ -56,6 +58,27 @@ def test_temperature_flattens_and_unlisted_values_are_left_out(frame):
     assert [row[1] for row in rows(mixed, "doc_id", "probability")] == pytest.approx([150 / 900, 50 / 100, 0])
 
 
+def test_a_scarce_source_shrinks_the_sample_and_not_its_share(frame):
+    docs = frame([(0, "web", "en", 0, 95_000), (1, "books", "en", 0, 5000)], PROFILE)
+    mixed = mix_documents(docs, Mixture(shares={"source": {"web": 1, "books": 1}}), with_shares=True)
+    found = rows(mixed, "probability", "source_target_share", "source_achieved_share")
+    assert found == [pytest.approx((5 / 95, 0.5, 0.5)), pytest.approx((1, 0.5, 0.5))]
+    with pytest.raises(ValueError, match="has no tokens"):
+        rake(docs, Mixture(shares={"source": {"web": 1, "code": 1}}))
+
+
+def test_shares_that_hang_on_one_small_cell_are_met_and_impossible_ones_fail(frame):
+    """Books are half of the sample and German a fifth, so the 100 tokens of English books are 30 percent of it."""
+    cells = [(0, "web", "en", 0, 1000), (1, "books", "de", 0, 1000), (2, "books", "en", 0, 100)]
+    shares = {"source": {"web": 1, "books": 1}, "lang": {"en": 4, "de": 1}}
+    mixture = Mixture(("source", "lang"), shares, token_fraction=0.18)
+    raked = rake(frame(cells, PROFILE), mixture).selectExpr("tokens * probability AS sampled", "*").toPandas()
+    assert 270 < raked.sampled.sum() < 335
+    assert sorted(raked.sampled / raked.sampled.sum()) == pytest.approx([0.2, 0.3, 0.5], abs=2e-3)
+    with pytest.raises(ValueError, match="contradict"):
+        rake(frame(cells[:2], PROFILE), mixture)
+
+
 def test_raking_that_has_not_settled_fails(skewed):
     with pytest.raises(RuntimeError, match="not settled"):
         rake(skewed, replace(TARGETED, max_sweeps=1))
@@ -77,9 +100,20 @@ def test_tokens_and_topics(corpus):
     assert [row[3] for row in found[:3]] == [None] * 3 and found[3][3] == found[4][3] in range(8)
 
 
+def test_planted_topics_are_recovered_and_a_very_long_text_is_read_whole(corpus, cluttered):
+    chance, common = random.Random(0), words(300, 9)
+    texts = [" ".join(chance.choices(words(120, n % 3), k=150) + chance.choices(common, k=60)) for n in range(240)]
+    found = with_tokens_and_topic(cluttered(corpus([*texts, "of " * 300_000 + texts[1]])), topics=6).toPandas()
+    planted, long = found.query("doc_id < 240"), found.query("doc_id == 240").iloc[0]
+    assert (planted.doc_id % 3).groupby(planted.topic).agg(lambda own: own.value_counts().max()).sum() >= 236
+    assert (long.n_tokens, long.topic) == (300_211, found.query("doc_id == 1").topic.item())
+
+
 def test_sample_is_mixed_to_its_budget_without_python(spark, data_dir):
     mixed = queries.balanced_mixture(spark, data_dir)
     found = mixed.toPandas()
     assert len(found) == queries.read_table(spark, data_dir, "documents").count()
     assert np.average(found.probability, weights=found.n_tokens) == pytest.approx(Mixture().token_fraction, abs=0.01)
+    for dimension in Mixture().dimensions:
+        np.testing.assert_allclose(found[f"{dimension}_achieved_share"], found[f"{dimension}_target_share"], atol=0.01)
     assert not re.search("Python|Arrow|Pandas", physical_plan(mixed))

@@ -19,8 +19,9 @@ def results(spark, frame, cluttered, data_dir):
     docs = queries.read_table(spark, data_dir, "documents")
     labelled = docs.join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     clean = labelled.where("quality = 1 AND toxic = 0 AND n_chars > 2000").orderBy("doc_id").first().text
-    # A near copy, a made-up password, made-up junk, and texts that are missing.
+    # A near copy, a made-up password, made-up junk, texts that are missing, and one of a megabyte.
     texts = [clean + " End.", clean[:900] + " password=NotARealOne123", "BUY!! NOW!! " * 40, None, ""]
+    texts.append(" ".join(text for (text,) in rows(labelled.where("quality = 1 AND toxic = 0"), "text") * 8))
     planted = frame([(1000 + n, text, None, None, None) for n, text in enumerate(texts)] * 2, docs.schema)
     results = {"input": cluttered(docs.union(planted))}
     for name, function in corpus_pipeline.STAGES:
@@ -36,13 +37,13 @@ def test_all_stages_but_the_last_return_the_columns_they_got(results):
 
 def test_junk_goes_and_clean_documents_stay(spark, data_dir, results):
     labels, kept = queries.read_table(spark, data_dir, "labels"), ids(results["quality"])
-    assert ids(labels.where("quality = 1 AND toxic = 0")) | {1000, 1001} <= kept
+    assert ids(labels.where("quality = 1 AND toxic = 0")) | {1000, 1001, 1005} <= kept
     assert not kept & (ids(labels.where("quality = 0 OR toxic = 1")) | {1002, 1003, 1004})
 
 
 def test_one_of_each_group_stays(results):
     kept = results["near_duplicates"]
-    assert 1000 not in ids(kept) and 1001 in ids(kept)
+    assert 1000 not in ids(kept) and {1001, 1005} <= ids(kept)
     assert kept.count() == kept.select("text").distinct().count() > 0.8 * results["quality"].count()
 
 
@@ -53,6 +54,12 @@ def test_secrets_are_masked_and_no_document_is_lost(results):
     assert find_secrets(masked).where("size(secrets) > 0 OR n_chars != length(text)").isEmpty()
 
 
+def test_masking_needs_no_length_column(spark, data_dir, corpus):
+    # The password is made up for the test.
+    masked = corpus_pipeline.mask_secrets(spark, corpus(["password=NotARealOne123"]), data_dir)
+    assert rows(masked) == [(0, "password=[SECRET]")]
+
+
 def test_the_drawn_documents_are_packed(results):
     assert ids(results["packing"]) == ids(results["mixing"]) < ids(results["secrets"])
 

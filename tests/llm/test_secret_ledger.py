@@ -1,11 +1,12 @@
 """Secret scans against plain regular expressions, and what the ledger spares. All credentials here are made up."""
 
 import hashlib
+import json
 import re
 
 import pyarrow.parquet as pq
 
-from tests.support import rows
+from tests.support import rows, versions
 from wattshed.llm import queries
 from wattshed.llm.secret_ledger import RULES, SecretRule, find_secrets, redact_secrets
 from wattshed.sources.tables import Table
@@ -56,6 +57,26 @@ def test_each_further_rule_finds_its_kind(corpus):
     assert rows(found, "doc_id", "secrets.kind") == [(n, [kind]) for n, kind in enumerate(examples)]
 
 
+def test_no_part_of_a_private_key_survives_in_any_layout(corpus):
+    def armoured(kind: str, *headers: str) -> str:
+        return "\n".join([f"-----BEGIN {kind}-----", *headers, *["QUJD+/" * 10] * 3, "=QUJD", f"-----END {kind}-----"])
+
+    keys = [
+        json.dumps({"key": armoured("PRIVATE KEY")}).replace("/", "\\/"),
+        armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,QUJD", ""),
+        armoured("PGP PRIVATE KEY BLOCK", "Version: Made up 1.0 (test)", ""),
+    ]
+    texts = [*keys, *(key.split("-----END")[0] for key in keys), keys[1].replace("\n", '" +\n  "')]
+    redacted = redact_secrets(corpus([f"Before. {text}. After." for text in texts]))
+    for (text,) in rows(redacted, "text"):
+        assert "QUJD" not in text and re.fullmatch(r"(?s)Before\. .*\[SECRET].*\. After\.", text)
+
+
+def test_a_second_report_with_the_same_ledger_scans_nothing(spark, data_dir, tmp_path):
+    first, second = (rows(queries.secret_report(spark, data_dir, str(tmp_path / "ledger"))) for _ in range(2))
+    assert first == second and len(versions(tmp_path, "ledger")) == 1
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, frame, tmp_path):
     digits, vowels = SecretRule("digits", "[0-9]+"), SecretRule("vowels", "a+")
     history = [("a.py", 1, "a 12"), ("copy.py", 1, "a 12"), ("a.py", 2, "e"), ("a.py", 3, "a 12"), (None, None, None)]

@@ -12,20 +12,27 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.inputs import plain_text
+from wattshed.llm.inputs import plain_text, quoted
 from wattshed.llm.staging import stage, stage_measuring
+from wattshed.llm.topics import with_topics
 
 log = logging.getLogger(__name__)
 
+# Raking is stuck when a sweep moves less than this share of what a target is still missed by.
+_STUCK = 0.1
+
+# What is left of a budget at which cells that are used up keep given shares out of reach.
+_SHRINK = 0.9
+
 
 @dataclass(frozen=True)
 class Mixture:
     """What the sample should look like.
 
-    It holds `token_fraction` of the corpus. `shares` gives a dimension's values their relative weights; a
-    value that it does not list is left out. In any other dimension a value weighs its tokens to the power
-    `temperature`, which flattens the natural shares. Raking ends when a sweep over all dimensions moves less
-    than `tolerance` of the corpus, and fails if that takes more than `max_sweeps`.
+    It holds `token_fraction` of the corpus. `shares` gives a dimension's values their relative weights; a value
+    that it does not list is left out. Given shares are met to within `tolerance`, by a smaller sample if need be.
+    In any other dimension a value weighs its tokens to the power `temperature`, which flattens the natural shares,
+    but is never asked for more than it has. Raking fails if it takes more than `max_sweeps` over all dimensions.
     """
 
     dimensions: Sequence[str] = ("source", "lang", "topic")
@@ -38,63 +45,85 @@ class Mixture:
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add, or replace, `n_tokens` (words, and one for the end) and `topic`, for a corpus that has neither.
-
-    The topic is a MinHash bucket of the text's long words: two texts fall together at least as often as
-    their vocabularies overlap. A text without long words has a null topic.
-    """
-    words = F.regexp_extract_all(F.lower(plain_text()), F.lit(r"\p{L}{6,}"), 0)
-    return docs.withColumns(
-        {
-            "n_tokens": F.regexp_count(plain_text(), F.lit(r"\S+")).cast("long") + 1,
-            "topic": F.pmod(F.array_min(F.transform(words, lambda word: F.xxhash64(word))), topics).cast("int"),
-        }
-    )
+    """Add, or replace, `n_tokens` (a whole text's words, and one for the end) and the `topic` of `with_topics`."""
+    counted = docs.withColumn("n_tokens", F.regexp_count(plain_text(), F.lit(r"\S+")).cast("long") + 1)
+    return with_topics(counted, topics, "lang" if "lang" in docs.columns else None)
 
 
 def rake(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Each `cell` (its values as text, in the order of the dimensions) with its `tokens` and `probability`.
 
-    No document is repeated, so a probability stops at 1 and the other cells make up for it. If the targets
-    cannot all be met that way, raking settles as near as it gets, and the shortfall is logged.
+    For each dimension, `<dimension>_target_share` and `<dimension>_achieved_share` are those of the cell's value.
+
+    No document is repeated, so a probability stops at 1 and the other cells make up for it. Where that keeps given
+    shares out of reach, the flattening of the other dimensions gives way first, and then the budget shrinks. Given
+    shares that contradict each other, or name a value without tokens, are an error.
     """
     sizes = docs.groupBy(_cell(mixture).alias("cell")).agg(F.expr("sum(greatest(n_tokens, 0)) AS tokens"))
     cells, figures = stage_measuring(sizes, tokens="sum(tokens)")
-    total = figures["tokens"] or 0
-    budget, places = total * mixture.token_fraction, range(len(mixture.dimensions))
-    for place, targets in [(place, _targets(cells, place, mixture, budget)) for place in places]:
-        cells = _with_value(cells, place).join(targets, "value").drop("value")
-    cells = stage(cells.withColumn("rate", F.lit(float(mixture.token_fraction))))
-
+    total, places = figures["tokens"] or 0, list(range(len(mixture.dimensions)))
+    given = [place for place in places if mixture.dimensions[place] in mixture.shares]
+    for place, shares in [(place, _shares(cells, place, mixture)) for place in places]:
+        cells = _with_value(cells, place).join(shares, "value").drop("value")
+    limits = {f"most_{place}": f"min(try_divide(supply_{place}, share_{place}))" for place in given}
+    limits |= {f"present_{place}": _over_values(f"share_{place}", place) for place in given}
+    cells, figures = stage_measuring(cells.withColumn("rate", F.lit(float(mixture.token_fraction))), **limits)
+    if total and any(figures[f"present_{place}"] < 1 - 1e-9 for place in given):
+        raise ValueError("a share is given to a value that has no tokens")
+    budget = min([total * mixture.token_fraction, *(figures[f"most_{place}"] or 0 for place in given)])
+
+    # What the values that are used up cannot give, the others of their dimension are asked for, by its `lift`.
+    raked, lifts = places, dict.fromkeys(places, 1.0)
     for sweep in range(1, mixture.max_sweeps + 1):
-        cells = cells.withColumn("before", F.least("rate", F.lit(1.0)))
-        for place in places:
+        targets = {f"target_{p}": F.expr(f"least(supply_{p}, share_{p} * {budget * lifts[p]!r}D)") for p in places}
+        cells = cells.withColumns({"before": F.least("rate", F.lit(1.0)), **targets})
+        for place in raked:
             cells = _rescale(cells, place)
         cells, figures = stage_measuring(
-            cells, moved="sum(tokens * abs(least(rate, 1) - before))", sampled="sum(tokens * least(rate, 1))"
+            cells,
+            moved="coalesce(sum(tokens * abs(least(rate, 1) - before)), 0)",
+            missed=f"coalesce(max(greatest(0, 0{''.join(f', abs(yield_{p} - target_{p})' for p in given)})), 0)",
+            used_up="bool_or(rate >= 1 AND tokens > 0)",
+            **{name: _over_values(name, place) for place, name in enumerate(targets)},
         )
-        if (figures["moved"] or 0) <= mixture.tolerance * total:
-            log.info("Raking settled after %d sweeps at %.0f of %.0f tokens", sweep, figures["sampled"] or 0, budget)
-            return cells.selectExpr("cell", "tokens", "least(rate, 1) AS probability")
+        lifts = {p: lifts[p] * budget / figures[f"target_{p}"] if budget else 1.0 for p in places}
+        if figures["missed"] <= mixture.tolerance * budget:
+            if figures["moved"] <= mixture.tolerance * total:
+                log.info("Raking settled after %d sweeps with a budget of %.0f of %d tokens", sweep, budget, total)
+                return _with_shares(cells, mixture, budget)
+        elif figures["moved"] <= _STUCK * figures["missed"]:
+            if raked == given and not figures["used_up"]:
+                raise ValueError("the given shares contradict each other in this corpus")
+            budget, raked = budget * _SHRINK if raked == given else budget, given
+            log.warning("The given shares are out of reach; raking only them, to %.0f tokens", budget)
+            cells = cells.withColumn("rate", F.least("rate", F.lit(1.0)))
     raise RuntimeError(f"raking has not settled after {mixture.max_sweeps} sweeps")
 
 
-def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), with_shares: bool = False) -> DataFrame:
     """Add, or replace, each document's calibrated `probability` and `kept`, the outcome of its draw.
 
-    `docs` has `doc_id`, `n_tokens` and the dimensions. The draw is a hash of the id, so it is the same on any
-    cluster and after any retry, and repeated rows share their fate. Null is a value like any other in a dimension
-    or an id, and null tokens weigh nothing. All rows and other columns pass through.
+    `docs` has `doc_id`, `n_tokens` and the dimensions. `with_shares` also adds the target and achieved shares that
+    `rake` gives. The draw is a hash of the id, so it is the same on any cluster and after any retry, and repeated
+    rows share their fate. A very long document is drawn whole like any other. Null is a value like any other in a
+    dimension or an id, and null tokens weigh nothing. All rows and other columns pass through.
     """
-    cells = rake(docs, mixture).select("cell", "probability").alias("cells")
-    names = [f"docs.`{name}`" for name in docs.drop("probability", "kept").columns]
+    cells = rake(docs, mixture).drop("tokens")
+    cells = stage(cells if with_shares else cells.select("cell", "probability")).alias("cells")
+    added = [f"cells.{quoted(name)}" for name in cells.columns[1:]]
+    names = [f"docs.{quoted(name)}" for name in docs.drop(*cells.columns[1:], "kept").columns]
     joined = docs.alias("docs").join(cells, _cell(mixture, "docs.") == F.col("cells.cell"), "left")
     draw = F.shiftrightunsigned(F.xxhash64("docs.doc_id", F.lit(f"mixture {mixture.seed}")), 11) / 2**53
-    return joined.select(*names, "cells.probability", (draw < F.col("cells.probability")).alias("kept"))
+    return joined.select(*names, *added, (draw < F.col("cells.probability")).alias("kept"))
 
 
 def _cell(mixture: Mixture, qualifier: str = "") -> Column:
-    return F.array(*(F.col(f"{qualifier}`{name}`").cast("string") for name in mixture.dimensions))
+    return F.array(*(F.col(qualifier + quoted(name)).cast("string") for name in mixture.dimensions))
+
+
+def _over_values(figure: str, place: int) -> str:
+    """SQL that adds up, over the cells, a figure that all cells of one value share."""
+    return f"coalesce(sum({figure} * try_divide(tokens, supply_{place})), 0)"
 
 
 def _with_value(cells: DataFrame, place: int) -> DataFrame:
@@ -102,22 +131,37 @@ def _with_value(cells: DataFrame, place: int) -> DataFrame:
     return cells.withColumn("value", F.slice("cell", place + 1, 1))
 
 
-def _targets(cells: DataFrame, place: int, mixture: Mixture, budget: float) -> DataFrame:
-    """The tokens that each value of a dimension should contribute."""
+def _shares(cells: DataFrame, place: int, mixture: Mixture) -> DataFrame:
+    """The share that each value of a dimension should have, and its supply of tokens."""
     given = mixture.shares.get(mixture.dimensions[place])
     if given is None:
         weight = F.pow(F.sum("tokens"), mixture.temperature)
     else:
         entries = ((F.array(F.lit(value).cast("string")), F.lit(float(share))) for value, share in given.items())
         weight = F.coalesce(F.try_element_at(F.create_map(*chain.from_iterable(entries)), "value"), F.lit(0.0))
-    values = _with_value(cells, place).groupBy("value").agg(weight.alias("weight"))
-    share = F.try_divide("weight", values.select(F.sum("weight")).scalar())
-    return values.select("value", (F.coalesce(share, F.lit(0.0)) * budget).alias(f"target_{place}"))
+    supply = F.sum("tokens").alias(f"supply_{place}")
+    values = _with_value(cells, place).groupBy("value").agg(weight.alias("weight"), supply)
+    whole = values.select(F.sum("weight")).scalar() if given is None else F.lit(float(sum(given.values())))
+    return values.withColumn(f"share_{place}", F.coalesce(F.try_divide("weight", whole), F.lit(0.0))).drop("weight")
+
+
+def _with_yield(cells: DataFrame, place: int, source: DataFrame) -> DataFrame:
+    """Add the tokens that the cell's value of one dimension yields at the rates in `source`."""
+    sampled = F.expr(f"sum(tokens * least(rate, 1)) AS yield_{place}")
+    yields = _with_value(source, place).groupBy("value").agg(sampled)
+    return _with_value(cells.drop(f"yield_{place}"), place).join(yields, "value", "left").drop("value")
 
 
 def _rescale(cells: DataFrame, place: int) -> DataFrame:
     """Scale the rates of each value of a dimension by its target over what they yield now."""
-    cells = _with_value(cells, place)
-    ratio = f"try_divide(max(target_{place}), sum(tokens * least(rate, 1)))"
-    factors = cells.groupBy("value").agg(F.expr(f"coalesce({ratio}, sign(max(target_{place}))) AS factor"))
-    return cells.join(factors, "value").withColumn("rate", F.expr("rate * factor")).drop("value", "factor")
+    factor = f"coalesce(try_divide(target_{place}, yield_{place}), sign(target_{place}))"
+    return _with_yield(cells, place, cells).withColumn("rate", F.expr(f"rate * {factor}"))
+
+
+def _with_shares(cells: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
+    sampled, measured, shares = cells.selectExpr("sum(tokens * least(rate, 1))").scalar(), cells, []
+    for place, name in enumerate(mixture.dimensions):
+        measured = _with_yield(measured, place, cells)
+        shares.append(F.try_divide(f"target_{place}", F.lit(budget)).alias(f"{name}_target_share"))
+        shares.append(F.try_divide(f"yield_{place}", sampled).alias(f"{name}_achieved_share"))
+    return measured.select("cell", "tokens", F.expr("least(rate, 1) AS probability"), *shares)

@@ -51,8 +51,11 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(checked, packing.shard_count(docs))
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as `kind:start:end`, with counts and a digest of the three base kinds."""
+def secret_report(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """List each document's secrets as `kind:start:end`, with counts and a digest of the three base kinds.
+
+    With a `ledger_path`, texts that an earlier run has scanned are not scanned again.
+    """
 
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -61,7 +64,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"), ledger_path).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -100,7 +103,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the sampling probability that flattens sources, languages and topics, and draw."""
     profiled = with_tokens_and_topic(read_table(spark, data_dir, "documents"))
-    return mix_documents(stage(profiled.select("doc_id", "source", "lang", "topic", "n_tokens")))
+    return mix_documents(stage(profiled.select("doc_id", "source", "lang", "topic", "n_tokens")), with_shares=True)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
