@@ -39,10 +39,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, repeated or not, with a mask in place of each secret and `n_chars` changed by as much."""
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Keep every row, repeated or not, with a mask in place of each secret and any `n_chars` changed by as much.
+
+    With a `ledger_path`, texts that an earlier run has scanned are not scanned again.
+    """
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs, ledger_path)
     length = F.coalesce(F.length("text"), F.lit(0))
-    masked = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    masked = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), ledger_path)
     return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
