@@ -19,7 +19,6 @@ from wattshed.operators.curves import curve_of, with_day_and_hour
 from wattshed.operators.joins import fan_out, lookup_side, replace_columns
 from wattshed.operators.nearest import nearest_sites
 from wattshed.operators.shapes import LATTICE, touched_cells, with_lattice_position
-from wattshed.session import checkpoint
 
 CELL = ("latitude", "longitude")
 
