@@ -20,7 +20,7 @@ from wattshed.sources.models import ProgressTable
 from wattshed.sources.readers import MissingColumnsError
 from wattshed.sources.tables import Table
 
-SMALL = TrainingConfig(hidden_units=(16, 8), learning_rate=0.01, batch_rows=16, max_passes=15, patience=5)
+SMALL = TrainingConfig((16, 8), learning_rate=0.01, batch_rows=16, block_batches=32, max_passes=15, patience=5)
 EXAMPLES = "zone string, ts timestamp_ntz, split string, a double, b double, target double"
 
 

@@ -39,8 +39,8 @@ class TrainingConfig:
     output_activation: str = "linear"
     learning_rate: float = 0.0005
     batch_rows: int = 512
-    block_batches: int = 32
-    round_blocks: int = 65_536
+    block_batches: int = 128
+    round_blocks: int = 16_384
     max_passes: int = 200
     patience: int = 10
     halve_rate_after: int | None = None
