@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.llm.skew import is_heavy, look_up
 from wattshed.llm.staging import stage_measuring
 
 
-def _lowest_parents(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node on the lowest parent of its parent."""
-    return edges.join(_lowest_parents(edges, "parent"), "parent", "left").selectExpr(
-        "node", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved"
+    upward, downward = edges.selectExpr("node", "parent", "0 AS children"), edges.selectExpr("parent", "NULL", "1")
+    nodes = upward.union(downward).groupBy("node").agg(F.expr("min(parent) AS lowest"), F.expr("sum(children) AS load"))
+    parents = nodes.where(F.expr("load > 0 AND lowest IS NOT NULL") | is_heavy()).withColumnRenamed("node", "parent")
+    return look_up(edges, parents, "parent", F.xxhash64("node")).selectExpr(
+        "node", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved", "xxhash64(parent) AS spread"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents on its lowest parent."""
-    hung = edges.join(_lowest_parents(edges, "node"), "node").selectExpr(
+    forks = edges.groupBy("node").agg(F.expr("min(parent) AS lowest"), F.expr("count(*) AS load")).where("load > 1")
+    found = look_up(edges, forks, "node", F.col("spread")).withColumn("lowest", F.coalesce("lowest", "parent"))
+    hung = found.selectExpr(
         "if(parent = lowest, node, parent) AS node", "lowest AS parent", "moved OR parent != lowest AS moved"
     )
     return hung.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
@@ -29,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component_id`, the smallest id it can reach, for each node that can reach a smaller id.
 
     `links` has two columns of ids, in any order and with any repeats. The edges never grow in number, the
-    passes grow with the logarithm of the longest chain, and no neighbourhood is gathered in one place.
+    passes grow with the logarithm of the longest chain, and the edges of a node with very many neighbours are
+    dealt over several tasks.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges, figures = stage_measuring(ends.where("node != parent").distinct(), moved="count(*)")

@@ -19,6 +19,7 @@ from wattshed.llm.arrays import bounded_runs, columns_of, offsets_of, ranges_fro
 from wattshed.llm.components import connected_components, with_component
 from wattshed.llm.inputs import identified_texts, quoted
 from wattshed.llm.odd_sketch import Sketcher
+from wattshed.llm.skew import is_heavy, look_up
 from wattshed.llm.staging import stage, stage_measuring
 from wattshed.llm.tiles import pack_of, tiled
 from wattshed.operators.joins import first_per_key
@@ -63,10 +64,12 @@ def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> D
     further = _links(_around_largest_components(sharing, components), distinct, texts, sketcher)
     components = connected_components(further.unionByName(components))
 
-    groups = with_component(distinct, components, "doc_id").select("set_hash", "component_id")
+    joined = distinct.join(components.withColumnRenamed("node", "doc_id"), "doc_id").select("set_hash", "component_id")
+    copies = F.expr("min(doc_id) FILTER (WHERE n_shingles > 0) AS first_copy"), F.expr("count(*) AS load")
+    groups = prints.groupBy("set_hash").agg(*copies).join(joined, "set_hash", "left")
     return (
-        prints.join(groups, "set_hash", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
+        look_up(prints, groups.where("load > 1 OR component_id IS NOT NULL"), "set_hash", F.xxhash64("doc_id"))
+        .selectExpr("doc_id", "n_shingles", "coalesce(component_id, first_copy, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id = component_id"))
     )
 
@@ -111,9 +114,9 @@ def _full_sets(batches: Iterable[pa.RecordBatch], sketcher: Sketcher) -> Iterato
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The documents that do not have all their band buckets to themselves, each with the `buckets` it shares."""
     banded = distinct.selectExpr("doc_id", "n_shingles", "posexplode(bands) AS (band, bucket)")
-    sizes = stage(banded.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1"))
-    listed = F.expr("collect_list(struct(band, bucket, size)) AS buckets")
-    return banded.join(sizes, "bucket").groupBy("doc_id", "n_shingles").agg(listed)
+    sizes = banded.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("count(*) AS load")).where("size > 1")
+    shared = look_up(banded, sizes, "bucket", F.xxhash64("doc_id")).where("size > 1")
+    return shared.groupBy("doc_id", "n_shingles").agg(F.expr("collect_list(struct(band, bucket, size)) AS buckets"))
 
 
 def _around_hubs(sharing: DataFrame) -> DataFrame:
@@ -121,33 +124,37 @@ def _around_hubs(sharing: DataFrame) -> DataFrame:
     company = "aggregate(buckets.size, 0L, (total, size) -> total + size) AS company"
     members = sharing.selectExpr("*", "doc_id AS component_id", company).selectExpr("*", "inline(buckets)")
     crowded = members.where(f"size > {CROWDED_BUCKET}")
-    hubs = crowded.groupBy("bucket").agg(F.expr("min_by(doc_id, (-company, doc_id)) AS hub"))
-    return crowded.join(hubs, "bucket").selectExpr(*_MEMBER, "doc_id = hub AS seeks")
+    hub = F.expr("min_by(doc_id, (-company, doc_id)) AS hub")
+    hubs = crowded.groupBy("bucket").agg(hub, F.expr("count(*) AS load"))
+    return look_up(crowded, hubs, "bucket", F.xxhash64("doc_id")).selectExpr(*_MEMBER, "doc_id = hub AS seeks")
 
 
 def _around_largest_components(sharing: DataFrame, components: DataFrame) -> DataFrame:
     """Buckets that still hold several components, in which all members outside the largest seek partners."""
     placed = with_component(sharing, components, "doc_id").selectExpr("*", "inline(buckets)")
-    divided = (
+    largest = F.expr("min_by(component_id, (-count, component_id)) AS largest")
+    buckets = (
         placed.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("min_by(component_id, (-count, component_id)) AS largest"), F.expr("count(*) AS components"))
-        .where("components > 1")
+        .agg(largest, F.expr("count(*) > 1 AS is_divided"), F.expr("sum(count) AS load"))
+        .where(F.col("is_divided") | is_heavy())
     )
-    return placed.join(divided, "bucket").selectExpr(*_MEMBER, "component_id != largest AS seeks")
+    divided = look_up(placed.drop("buckets"), buckets, "bucket", F.xxhash64("doc_id")).where("is_divided")
+    return divided.selectExpr(*_MEMBER, "component_id != largest AS seeks")
 
 
 def _links(members: DataFrame, distinct: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Confirmed links between the components of seekers and of the other members of their buckets.
 
     Only documents that pass the sketch test with some partner are shingled again. Most tiles are tiny,
-    so they travel in packs of about the load of a full one.
+    so they travel in packs of at most about the load of a full one, and in at least one pack per core.
     """
     members, figures = stage_measuring(members.selectExpr("*", "true AS hosts"), load=f"sum({_MEMBER_LOAD})")
+    packs = max((figures["load"] or 0) // TILE_LOAD, members.sparkSession.sparkContext.defaultParallelism)
     seats = (
         tiled(members, ["bucket"], "doc_id", TILE_LOAD, _MEMBER_LOAD)
-        .withColumn("pack", pack_of("bucket", (figures["load"] or 0) // TILE_LOAD))
+        .withColumn("pack", pack_of("bucket", packs))
         .join(distinct.drop("n_shingles"), "doc_id")
     )
     screened = stage(seats.groupBy("pack").applyInArrow(lambda pack: _screen(pack, sketcher), seats.schema))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from wattshed.llm.arrays import text_runs, text_slices
 from wattshed.llm.inputs import plain_text, quoted
 from wattshed.llm.ranges import merge_ranges, replace_ranges
+from wattshed.llm.skew import is_heavy, look_up, row_hash
 from wattshed.llm.staging import stage, stage_measuring
 from wattshed.session import small_frame
 from wattshed.sources.tables import Table
@@ -88,7 +89,8 @@ def find_secrets(versions: DataFrame, ledger_path: str | None = None, rules: Seq
     has no findings, and long texts are scanned whole. The ledger under `ledger_path` is read and extended.
     Without a path it starts empty and ends with the application.
     """
-    ledger = update_ledger(versions, ledger_path, rules)
+    addresses = stage(_addresses(versions))
+    ledger = _extend_ledger(versions, addresses, ledger_path, rules)
     in_force = F.lit([rule.version for rule in rules]).cast("array<string>")
     kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
     ordered = F.sort_array(F.collect_set(F.struct("start", "place", "end")))
@@ -101,11 +103,12 @@ def find_secrets(versions: DataFrame, ledger_path: str | None = None, rules: Seq
         .where("place >= 0")
         .groupBy("blob_id")
         .agg(described.alias("secrets"))
+        .join(addresses.where(is_heavy()), "blob_id", "full")
     )
     # Numbered names keep the caller's columns apart from ours, and still let Spark prune them.
     names = versions.drop("secrets").columns
     rows = versions.select(_blob_id(), *(F.col(quoted(name)).alias(f"c{i}") for i, name in enumerate(names)))
-    return rows.join(stage(by_blob), "blob_id", "left").select(
+    return look_up(rows, by_blob, "blob_id", row_hash(rows)).select(
         *(F.col(f"c{i}").alias(name) for i, name in enumerate(names)), F.expr("coalesce(secrets, array()) AS secrets")
     )
 
@@ -132,6 +135,17 @@ def update_ledger(versions: DataFrame, ledger_path: str | None, rules: Sequence[
 
     A run's entries are added in one write that counts only once complete, so a failed run is simply repeated.
     """
+    return _extend_ledger(versions, _addresses(versions), ledger_path, rules)
+
+
+def _addresses(versions: DataFrame) -> DataFrame:
+    """Each distinct `blob_id`, with the kilobytes that all its versions hold as `load`."""
+    return versions.groupBy(_blob_id()).agg(F.sum(1 + F.shiftright(F.octet_length(plain_text()), 10)).alias("load"))
+
+
+def _extend_ledger(
+    versions: DataFrame, addresses: DataFrame, ledger_path: str | None, rules: Sequence[SecretRule]
+) -> DataFrame:
     spark, schema = versions.sparkSession, StructType.fromDDL(_LEDGER)
     table = Table(spark, ledger_path) if ledger_path else None
     ledger = table.read(schema) if table else small_frame(spark, [], schema)
@@ -139,8 +153,7 @@ def update_ledger(versions: DataFrame, ledger_path: str | None, rules: Sequence[
     blobs = versions.select(_blob_id(), plain_text().alias("text"))
     seen = ledger.groupBy("blob_id").agg(F.expr("flatten(collect_list(rule_versions)) AS seen"))
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.expr("coalesce(seen, array())"))
-    addressed = blobs.select("blob_id").distinct()
-    due = addressed.join(seen, "blob_id", "left").select("blob_id", unseen.alias("rule_versions"))
+    due = addresses.join(seen, "blob_id", "left").select("blob_id", unseen.alias("rule_versions"))
     due, figures = stage_measuring(due.where("size(rule_versions) > 0"), blobs="count(*)")
     if not figures["blobs"]:
         return ledger

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.staging import stage
+from wattshed.llm.skew import is_heavy, look_up
 
 
 def tiled(members: DataFrame, group: Sequence[str], member: str, capacity: int, load: str = "1") -> DataFrame:
@@ -19,10 +19,11 @@ def tiled(members: DataFrame, group: Sequence[str], member: str, capacity: int,
     parts = members.groupBy(*group).agg(
         F.expr(f"greatest(1, ceil(sum({load}) FILTER (WHERE seeks) / {capacity})) AS seeker_parts"),
         F.expr(f"greatest(1, ceil(sum({load}) FILTER (WHERE hosts) / {capacity})) AS host_parts"),
+        F.expr("count(*) AS load"),
     )
-    crowded = stage(parts.where("seeker_parts > 1 OR host_parts > 1"))
+    crowded = parts.where(F.expr("seeker_parts > 1 OR host_parts > 1") | is_heavy())
     dealt = (
-        members.join(crowded, list(group), "left")
+        look_up(members, crowded, group, F.xxhash64(member))
         .fillna(1, ["seeker_parts", "host_parts"])
         .selectExpr(
             "*",
