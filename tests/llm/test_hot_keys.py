@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import words
 from tests.support import rows
-from wattshed.llm import components, near_duplicates, secret_ledger, skew, tiles
+from wattshed.llm import components, near_duplicates, secret_ledger, similar_vectors, skew, tiles
 from wattshed.session import small_frame
 
 # Of eight tasks, one would take more than half of the rows if the hot key stayed together.
@@ -26,7 +26,7 @@ def shares(monkeypatch):
         return joined
 
     monkeypatch.setattr(skew, "LOAD_PER_SALT", 10)
-    for module in (components, near_duplicates, secret_ledger, tiles):
+    for module in (components, near_duplicates, secret_ledger, similar_vectors, tiles):
         monkeypatch.setattr(module, "look_up", watched)
     return found
 
@@ -52,6 +52,13 @@ def test_exact_copies_near_copies_and_blank_texts(unaided, shares):
     assert {"bucket", "set_hash"} <= set(shares) and max(shares.values()) < LARGEST_SHARE
 
 
+def test_one_vector_many_times_and_many_null_vectors(unaided, shares):
+    vectors = unaided.range(1000).selectExpr("id AS vec_id", "if(id % 2 = 0, array(1D, 2D), NULL) AS embedding")
+    found = rows(similar_vectors.similar_vector_groups(vectors))
+    assert found == [(n, 0, n, True) if n % 2 else (n, 499, 0, n == 0) for n in range(1000)]
+    assert shares["content"] < LARGEST_SHARE
+
+
 def test_blobs_with_and_without_findings_beside_columns_that_have_no_hash(unaided, shares):
     # A credential that is made up for the test.
     text = "if(id % 2 = 0, 'token=madeup-madeup-1', 'plain') AS text"

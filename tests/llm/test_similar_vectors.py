@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import run_statement, smallest_reachable
 from tests.support import assert_same_rows, rows
-from wattshed.llm import lattice, queries, similar_vectors, statements
+from wattshed.llm import direction_codes, lattice, queries, similar_vectors, statements
 from wattshed.llm.arrays import unit_rows
 from wattshed.llm.lattice import ROOTS, LatticeHash, nearest_e8, probes_home
 from wattshed.llm.similar_vectors import similar_vector_groups
@@ -35,7 +36,29 @@ def test_designs_keep_their_recall_at_the_threshold_and_their_cells_small(size):
     assert size * np.mean(own[1:, :, 0] == own[:-1, :, 0]) < 2 * lattice.STRANGERS_PER_CELL
 
 
+def passes_screen(one: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:
+    codes, slacks = zip(*map(direction_codes.encode, (one, other)))
+    first, second = (direction_codes.decode(pa.chunked_array([side])) for side in codes)
+    return (first * second).sum(axis=1) >= direction_codes.least_cosines(sum(slacks), threshold, first.shape[1])
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 64, 769])
+@pytest.mark.parametrize("threshold", [-0.99, 0.5, 0.9, 1.0])
+def test_codes_never_rule_out_a_pair_at_the_threshold(dimensions, threshold):
+    random = np.random.default_rng(dimensions)
+    directions = unit_rows(np.vstack([random.standard_cauchy((2000, dimensions)), np.eye(dimensions)]))
+    assert passes_screen(directions, at_cosine(directions, threshold, random), threshold).all()
+
+
+def test_codes_take_half_a_byte_a_dimension_and_rule_out_distant_pairs_despite_outlying_entries():
+    random = np.random.default_rng(3)
+    directions = unit_rows(random.standard_cauchy((2000, 64)))
+    assert {len(code) for code in direction_codes.encode(directions)[0].to_pylist()} == {32}
+    assert passes_screen(directions, at_cosine(directions, 0.7, random), 0.9).mean() < 0.01
+
+
 def test_a_crowd_copies_and_pairs_near_the_threshold(vectors, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "TABLES_AT_ONCE", 4)
     monkeypatch.setattr(similar_vectors, "TILE_ROWS", 64)
     monkeypatch.setattr(lattice, "STRANGERS_PER_CELL", 20)
     random = np.random.default_rng(2)

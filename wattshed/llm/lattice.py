@@ -51,11 +51,6 @@ class LatticeHash:
     probes: int = 2
     seed: int = 0
 
-    @property
-    def visits(self) -> int:
-        """The number of cells that each vector goes to."""
-        return self.tables * (self.probes + 1)
-
     @staticmethod
     def design(vectors: int, threshold: float, miss_rate: float) -> "LatticeHash":
         """Enough blocks to keep cells small, then enough tables to miss a pair at the threshold that rarely."""
@@ -65,10 +60,10 @@ class LatticeHash:
         meets = np.clip(replace(single, blocks=blocks).meeting_chances(threshold)[1], 1 / _TRIALS, 0.99)
         return replace(single, blocks=blocks, tables=math.ceil(math.log(miss_rate) / math.log(1 - meets)))
 
-    def cells(self, directions: np.ndarray) -> np.ndarray:
-        """Keys by unit vector, table and probe; probe 0 is the home cell."""
+    def cells(self, directions: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """Keys by unit vector, table and probe, in some `tables` or in all; probe 0 is the home cell."""
         keys = []
-        for table in range(self.tables):
+        for table in tables or range(self.tables):
             random = np.random.default_rng([self.seed, table])
             projection = random.normal(size=(directions.shape[1], 8 * self.blocks)) / self.width
             points = directions @ projection + random.uniform(0, 2, 8 * self.blocks)

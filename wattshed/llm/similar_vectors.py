@@ -1,26 +1,37 @@
 """Groups of near-duplicate embeddings: E8 lattice cells propose pairs, and their cosine decides.
 
-Equal vectors are first reduced to one with a count. In each cell, the vectors that probe it are multiplied
-with those at home in it, tile by tile. Pairs exist only inside tasks, which emit a row per linked vector.
+Equal vectors are first reduced to one with a count. Each then sends a short code to its cells, where those that
+probe a cell are multiplied with those at home in it, tile by tile. Only where the codes cannot rule out a link does
+the whole vector follow. Pairs exist only inside tasks, which emit a row per linked vector.
 """
 
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.llm import direction_codes
 from wattshed.llm.arrays import columns_of, run_offsets, to_lists, to_matrix, unit_rows
 from wattshed.llm.components import connected_components, with_component
 from wattshed.llm.inputs import identified_vectors
 from wattshed.llm.lattice import LatticeHash, probes_home
+from wattshed.llm.skew import look_up
 from wattshed.llm.staging import stage, stage_measuring
 from wattshed.llm.tiles import pack_of, tiled
+from wattshed.operators.joins import stack
 
 TILE_ROWS = 1024
 PACK_ROWS = 4096
+CODED_PACK_ROWS = 16_384
 
+# The shuffle of so many tables is on disk at a time.
+TABLES_AT_ONCE = 16
+
+# Two hashes of a vector stand for it when results are handed back to its copies.
+_CONTENT = "struct(xxhash64(embedding) AS low, xxhash64(1, embedding) AS high)"
+_SEATS = "vec_id long, cell long, table int, tile long, seeks_here boolean, hosts_here boolean"
 _LINKED = "vec_id long, n_links long, partner long"
 
 
@@ -34,53 +45,105 @@ def similar_vector_groups(rows: DataFrame, threshold: float = 0.9, miss_rate: fl
     A vector that is null, empty, zero or not finite has no links, and a shorter one is padded with zeros. Rows
     without an id are left out, rows that share one count once, and other columns are ignored.
     """
-    vectors = stage(identified_vectors(rows))
-    classes = vectors.dropna().groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.expr("count(*) AS copies"))
-    distinct, figures = stage_measuring(classes, vectors="count(*)", dimensions="max(size(embedding))")
-    lattice, dimensions = LatticeHash.design(figures["vectors"], threshold, miss_rate), figures["dimensions"]
-
-    @F.arrow_udf("array<long>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        parts = (embeddings[start : start + TILE_ROWS] for start in range(0, len(embeddings), TILE_ROWS))
-        keys = np.vstack([lattice.cells(unit_rows(to_matrix(part, dimensions))) for part in parts])
-        return to_lists(keys.reshape(len(keys), -1))
-
-    hashed = stage(distinct.withColumn("cells", cells("embedding")))
-    visits = hashed.selectExpr(*distinct.columns, "posexplode(cells) AS (visit, cell)")
-    members = visits.selectExpr("*", "true AS seeks", f"visit % {lattice.probes + 1} = 0 AS hosts")
-    linked = stage(
-        tiled(members, ["cell"], "vec_id", TILE_ROWS)
-        .withColumn("pack", pack_of("cell", figures["vectors"] * lattice.visits // PACK_ROWS))
-        .groupBy("pack")
-        .applyInArrow(lambda pack: _link(pack, lattice, dimensions, threshold), _LINKED)
+    vectors = stage(identified_vectors(rows).selectExpr("*", f"{_CONTENT} AS content"))
+    counts = F.expr("min(vec_id) AS vec_id"), F.expr("count(*) AS copies")
+    classes, figures = stage_measuring(
+        vectors.groupBy("content", "embedding").agg(*counts),
+        vectors="count(embedding)",
+        dimensions="max(array_size(embedding))",
     )
-
-    counts = linked.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    distinct, dimensions = classes.dropna().drop("content"), figures["dimensions"]
+    lattice = LatticeHash.design(figures["vectors"], threshold, miss_rate)
+
+    passes = []
+    for first in range(0, lattice.tables, TABLES_AT_ONCE):
+        tables = range(lattice.tables)[first : first + TABLES_AT_ONCE]
+        seats = _seats(distinct, figures["vectors"], dimensions, lattice, tables)
+        screened = seats.groupBy("pack").applyInArrow(lambda pack: _screen(pack, threshold), _SEATS)
+        passes.append(_confirmed(screened, distinct, dimensions, lattice, threshold))
+    linked = stack(passes)
+
+    links = linked.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = (
-        with_component(distinct, connected_components(linked.select("vec_id", "partner")), "vec_id")
-        .join(counts, "vec_id", "left")
-        .selectExpr("embedding", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id")
+        with_component(classes, connected_components(linked.select("vec_id", "partner")), "vec_id")
+        .join(links, "vec_id", "left")
+        .where("copies > 1 OR n_links > 0")
+        .selectExpr("content", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id", "copies AS load")
     )
+    named = vectors.selectExpr("vec_id", "content", "embedding IS NOT NULL AS usable")
     return (
-        vectors.join(stage(groups), "embedding", "left")
-        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
+        look_up(named, groups, "content", F.xxhash64("vec_id"))
+        .selectExpr(
+            "vec_id",
+            "if(usable AND n_links > 0, n_links, 0) AS n_links",
+            "if(usable AND n_links > 0, component_id, vec_id) AS component_id",
+        )
         .withColumn("kept", F.expr("vec_id = component_id"))
     )
 
 
+def _seats(distinct: DataFrame, count: int, dimensions: int, lattice: LatticeHash, tables: range) -> DataFrame:
+    """A row with the code of a vector for each tile that it has to be in, in some consecutive tables."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(start, TILE_ROWS) for batch in batches for start in range(0, len(batch), TILE_ROWS)):
+            directions = unit_rows(to_matrix(part["embedding"], dimensions))
+            codes, slacks = direction_codes.encode(directions)
+            cells = to_lists(lattice.cells(directions, tables).reshape(len(part), -1))
+            yield pa.record_batch({"vec_id": part["vec_id"], "code": codes, "slack": slacks, "cells": cells})
+
+    per_table = lattice.probes + 1
+    coded = stage(distinct.mapInArrow(hashed, "vec_id long, code binary, slack float, cells array<long>"))
+    members = coded.selectExpr("vec_id", "code", "slack", "posexplode(cells) AS (visit, cell)").selectExpr(
+        "* EXCEPT (visit)",
+        f"int({tables[0]} + visit div {per_table}) AS table",
+        "true AS seeks",
+        f"visit % {per_table} = 0 AS hosts",
+    )
+    seats = tiled(members, ["cell"], "vec_id", TILE_ROWS).drop("seeks", "hosts")
+    return seats.withColumn("pack", pack_of("cell", count * len(tables) * per_table // CODED_PACK_ROWS))
+
+
+def _confirmed(
+    screened: DataFrame, distinct: DataFrame, dimensions: int, lattice: LatticeHash, threshold: float
+) -> DataFrame:
+    """The links among the seats that screening has left, from their whole vectors."""
+    screened, figures = stage_measuring(screened, seats="count(*)")
+    whole = screened.join(distinct, "vec_id").withColumn("pack", pack_of("cell", figures["seats"] // PACK_ROWS))
+    return stage(whole.groupBy("pack").applyInArrow(lambda pack: _link(pack, lattice, dimensions, threshold), _LINKED))
+
+
+def _tiles(pack: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the seekers and of the hosts of each tile."""
+    cells, tiles, seeks, hosts = columns_of(pack, "cell", "tile", "seeks_here", "hosts_here")
+    order = np.lexsort([tiles, cells])
+    for members in np.split(order, run_offsets(cells[order], tiles[order])[1:-1]):
+        yield members[seeks[members]], members[hosts[members]]
+
+
+def _screen(pack: pa.Table, threshold: float) -> pa.Table:
+    """The seats for which the codes cannot rule out a link in their tile."""
+    directions, slacks = direction_codes.decode(pack["code"]), pack["slack"].to_numpy()
+    floors = direction_codes.least_cosines(slacks + slacks.max(), threshold, directions.shape[1])
+    has_partner = np.zeros(len(pack), bool)
+    for left, right in _tiles(pack):
+        seekers, met = (directions[left] @ directions[right].T >= floors[left, None]).nonzero()
+        left, right = left[seekers], right[met]
+        has_partner[left[left != right]] = has_partner[right[left != right]] = True
+    return pack.drop_columns(["code", "slack", "pack"]).filter(has_partner)
+
+
 def _link(pack: pa.Table, lattice: LatticeHash, dimensions: int, threshold: float) -> pa.Table:
     """For each vector and each tile in which it has links, their number and the smallest id that they lead to."""
-    pack = pack.sort_by([("cell", "ascending"), ("tile", "ascending")])
-    ids, copies, visits, seeks, hosts = columns_of(pack, "vec_id", "copies", "visit", "seeks_here", "hosts_here")
+    ids, copies, tables = columns_of(pack, "vec_id", "copies", "table")
     directions = unit_rows(to_matrix(pack["embedding"], dimensions))
     pairs = []
-    for start, stop in pairwise(run_offsets(*columns_of(pack, "cell", "tile")).tolist()):
-        left, right = (start + side[start:stop].nonzero()[0] for side in (seeks, hosts))
+    for left, right in _tiles(pack):
         seekers, met = ((directions[left] @ directions[right].T >= threshold) & (left[:, None] != right)).nonzero()
         pairs.append((left[seekers], right[met]))
     left, right = map(np.concatenate, zip(*pairs))
     if len(left):
-        left, right = _counted_here(left, right, ids, visits // (lattice.probes + 1), directions, lattice)
+        left, right = _counted_here(left, right, ids, tables, directions, lattice)
 
     n_links, partners = np.zeros(len(ids), np.int64), ids.copy()
     np.add.at(n_links, left, copies[right])
