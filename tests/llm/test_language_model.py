@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,32 @@ def test_weights_and_scores_over_many_blocks_and_ranges(corpus, monkeypatch):
     assert sum(row[6] for row in found if row[1]) > 0.7 * sum(row[5] for row in found if row[1])
 
 
+@pytest.mark.parametrize("fan_out, hops", [(4, 2), (3, 3)])
+def test_relays_deliver_the_same_counts(corpus, monkeypatch, fan_out, hops):
+    monkeypatch.setattr(ngram_counts, "RANGE_ENTRIES", 1500)
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
+    texts = [markov_text(n) for n in range(300)]
+    assert ngram_counts.route(math.ceil(sum(len(trigrams(text)) for text in texts) / 1500)) == (hops, fan_out)
+    counted = count_ngrams(corpus(texts).repartition(20).withColumn("trains", F.expr("doc_id % 5 > 0")), 2)
+
+    def per_token(block, counts):
+        places = (np.unique(keys, return_inverse=True)[1] for keys in block.ngram_keys())
+        words, pairs = (totals[place].astype(np.int64) for totals, place in zip(counts, places))
+        return pa.table({"doc_id": np.repeat(block.doc_ids, block.lengths), "words": words, "pairs": pairs})
+
+    plain = PlainCounts([text for n, text in enumerate(texts) if n % 5])
+    grams = ((n, gram) for n, text in enumerate(texts) for gram in trigrams(text))
+    expected = sorted((n, plain.grams[gram[2:]], plain.grams[gram[1:]]) for n, gram in grams)
+    assert rows(counted.map_blocks(per_token, "doc_id long, words long, pairs long")) == expected
+    assert counted.totals == (plain.contexts[()], plain.types, 240)
+
+
+@pytest.mark.parametrize("ranges", [1, 10_000, 10_001, 30_000_000, 10**8 + 1])
+def test_routes_reach_every_range_within_the_fan_out(ranges):
+    hops, fan = ngram_counts.route(ranges)
+    assert fan <= ngram_counts.FAN_OUT and ranges <= fan**hops < 1.1 * ranges
+
+
 def test_expectation_maximisation_recovers_a_planted_mixture():
     dice = np.array([[0.8, 0.1], [0.1, 0.1], [0.1, 0.8]])
     events, weights = 1e7 * dice @ [0.3, 0.7], np.array([[0.5, 0.5]])

@@ -4,8 +4,11 @@ A row per token would cost many times the corpus in shuffles. So documents trave
 tokens, and a block asks for each of its distinct n-grams once, in packed arrays cut by ranges of the n-gram's
 64-bit hash. Spark groups the requests by range to add them up, and groups the replies by block. A frequent
 n-gram is one entry per block, so no range is hot. Blocks are written down first, which keeps replies and
-requests in step when a task is run again. The arrays get shorter as the corpus grows, down to one entry at some
-terabytes, but Python never loops over them.
+requests in step when a task is run again.
+
+Blocks and ranges both grow with the corpus, so a message from each to each would grow with its square. No sender
+therefore addresses more than `FAN_OUT` ranges. Where there are more, relays merge the requests of a team of senders
+for one wide range, ask on their behalf in narrower ones, and hand the totals back. The counts are the same.
 """
 
 import math
@@ -19,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import (
     chain,
@@ -39,6 +43,10 @@ BLOCK_BYTES = 6 << 20
 # Requested n-grams that one range of hashes holds at most, on average.
 RANGE_ENTRIES = 1_000_000
 
+# Ranges that one sender addresses at most. A relay moves its keys once more, which pays only where messages would
+# otherwise hold fewer than about a hundred.
+FAN_OUT = 10_000
+
 # What stands in for a word's hash before a document's first word and after its last.
 _START = np.uint64(1)
 _END = np.uint64(2)
@@ -121,12 +129,32 @@ def count_ngrams(texts: DataFrame, order: int) -> CountedCorpus:
 
 def _look_up(blocks: DataFrame, n: int, ranges: int) -> tuple[DataFrame, int]:
     """The replies for one order, and the number of distinct n-grams in training."""
-    requests = blocks.mapInArrow(lambda batches: _requests(batches, n, ranges), _REQUESTS)
-    replies = requests.groupBy("range").applyInArrow(lambda group: _replies(group, n), _REPLIES)
-    replies, figures = stage_measuring(replies, types="sum(new_types)")
+    hops, fan = route(ranges)
+    requests = blocks.mapInArrow(lambda batches: _requests(batches, n, fan), _REQUESTS)
+    replies, figures = stage_measuring(_answer(requests, n, fan, fan, hops - 1), types="sum(new_types)")
     return replies, figures["types"] or 0
 
 
+def route(ranges: int) -> tuple[int, int]:
+    """The fewest hops that reach so many ranges, and how many ranges each sender then addresses."""
+    hops = 1
+    while FAN_OUT**hops < ranges:
+        hops += 1
+    return hops, math.ceil(ranges ** (1 / hops))
+
+
+def _answer(requests: DataFrame, n: int, ranges: int, fan: int, relays: int) -> DataFrame:
+    """The replies to requests in so many `ranges`, through so many `relays`. A relay asks as if it were a block."""
+    if not relays:
+        return requests.groupBy("range").applyInArrow(lambda group: _replies(group, n), _REPLIES)
+    teams = fan**relays
+    relay = F.expr(f"range * {teams} + pmod(xxhash64(block), {teams})")
+    by_relay = requests.withColumn("relay", relay).groupBy("relay")
+    onward = by_relay.applyInArrow(lambda group: _forward(group, ranges * fan), _REQUESTS)
+    answers = _answer(onward, n, ranges * fan, fan, relays - 1)
+    return by_relay.cogroup(answers.groupBy("block")).applyInArrow(_hand_back, _REPLIES)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(text_slices(batches, BLOCK_BYTES)):
         hashes, offsets = hash_words(batch["text"])
@@ -160,30 +188,62 @@ def _requests(batches: Iterable[pa.RecordBatch], n: int, ranges: int) -> Iterato
         order, keys = hash_order(next(islice(block.ngram_keys(), n - 1, None)))
         runs = run_offsets(keys)
         keys, counts = keys[runs[:-1]], np.diff(offsets_of(np.repeat(block.trains, block.lengths)[order])[runs])
-        range_of_key = ((keys >> 32) * ranges >> 32).view(np.int64)
-        parts = run_offsets(range_of_key)
-        yield pa.record_batch(
+        yield _addressed(row["block"][0], keys, counts, ranges)
+
+
+def _addressed(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Sorted distinct keys and their counts, as one request per range."""
+    range_of_key = ((keys >> 32) * ranges >> 32).view(np.int64)
+    parts = run_offsets(range_of_key)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(sender, len(parts) - 1),
+            "range": range_of_key[parts[:-1]],
+            "keys": to_blobs(keys, parts),
+            "counts": to_varints(counts, parts),
+        }
+    )
+
+
+class _Inbox:
+    """The requests of several senders for one range, merged by key."""
+
+    def __init__(self, requests: pa.Table):
+        keys, self._parts = from_blobs(requests["keys"], np.uint64)
+        self._order, keys = hash_order(keys)
+        self._requests, self._runs = requests, run_offsets(keys)
+        self.keys = keys[self._runs[:-1]]
+
+    def sums(self) -> np.ndarray:
+        """How often these senders train on each distinct key."""
+        return np.diff(offsets_of(from_varints(self._requests["counts"])[self._order])[self._runs])
+
+    def replies(self, totals: np.ndarray, n: int, new_types: int) -> pa.Table:
+        """Tell each sender the totals of the keys it sent. The first reply carries `new_types`."""
+        senders = len(self._requests)
+        return pa.table(
             {
-                "block": pa.repeat(row["block"][0], len(parts) - 1),
-                "range": range_of_key[parts[:-1]],
-                "keys": to_blobs(keys, parts),
-                "counts": to_varints(counts, parts),
+                "block": self._requests["block"],
+                "n": np.full(senders, n, np.int32),
+                "range": self._requests["range"],
+                "counts": to_varints(spread_runs(totals, self._runs, self._order), self._parts),
+                "new_types": new_types * (np.arange(senders) == 0),
             }
         )
 
 
 def _replies(requests: pa.Table, n: int) -> pa.Table:
-    """Add up one range of keys over all blocks, and tell each block the totals of the keys it sent."""
-    keys, parts = from_blobs(requests["keys"], np.uint64)
-    order, keys = hash_order(keys)
-    runs = run_offsets(keys)
-    totals = np.diff(offsets_of(from_varints(requests["counts"])[order])[runs])
-    return pa.table(
-        {
-            "block": requests["block"],
-            "n": np.full(len(requests), n, np.int32),
-            "range": requests["range"],
-            "counts": to_varints(spread_runs(totals, runs, order), parts),
-            "new_types": np.count_nonzero(totals) * (np.arange(len(requests)) == 0),
-        }
-    )
+    """Add up one range of keys over all senders, and answer each."""
+    inbox = _Inbox(requests)
+    totals = inbox.sums()
+    return inbox.replies(totals, n, np.count_nonzero(totals))
+
+
+def _forward(requests: pa.Table, ranges: int) -> pa.Table:
+    inbox = _Inbox(requests)
+    return pa.table(_addressed(requests["relay"][0], inbox.keys, inbox.sums(), ranges))
+
+
+def _hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = from_varints(answers.sort_by("range")["counts"])
+    return _Inbox(requests).replies(totals, answers["n"][0].as_py(), pc.sum(answers["new_types"]).as_py())
