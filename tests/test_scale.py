@@ -74,6 +74,12 @@ def test_results_do_not_depend_on_broadcasting(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql.statement(job.__name__)))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_hours_are_made_only_after_every_shuffle_sort_and_join(spark, data_dir):
+    on_hours, on_days = physical_plan(features.metered_hours(Run(spark, data_dir), (REGION,))).split("Generate explode")
+    assert all(step in on_days and step not in on_hours for step in ("Exchange", "Sort", "Window", "Join"))
+
+
 def largest_task(result: DataFrame) -> float:
     """The largest share of the rows that one task produces."""
     counts = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]

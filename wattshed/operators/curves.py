@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.domain import sql_list
-from wattshed.functions.calendar import hours_after
 
 _HOURS = range(24)
 
@@ -24,12 +23,6 @@ def sum_of_curves() -> Column:
     return F.expr(f"array({sql_list(f'sum(curve[{hour}])' for hour in _HOURS)}) AS curve")
 
 
-def as_hours(days: DataFrame, value: str) -> DataFrame:
-    """A row for each of the 24 places of `curve`, with its `hour`, its `ts` and its `value`, null or not."""
-    hours = days.selectExpr("*", f"posexplode(curve) AS (hour, {value})")
-    return hours.withColumn("ts", hours_after("day", "hour")).drop("day", "curve")
-
-
 def as_values(days: DataFrame, value: str) -> DataFrame:
     """A row for each known `value` of `curve`, with just its day as `ts`. That is enough for months and years."""
     return days.selectExpr("*", "day AS ts", f"explode(curve) AS {value}").drop("day", "curve").dropna(subset=value)

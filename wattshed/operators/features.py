@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattshed.domain import COMMUNE, ZONE
-from wattshed.functions.calendar import month_of
-from wattshed.operators.calendar import with_calendar
-from wattshed.operators.curves import as_hours
+from wattshed.functions.calendar import cyclic_features, hours_after, month_of
+from wattshed.operators.calendar import with_calendar, with_day_flags
 from wattshed.operators.joins import stack
-from wattshed.operators.lags import has_all_lags, with_row_lags
+from wattshed.operators.lags import has_all_lags, lags_at_hour, with_lead_in
 
 HAS_TEMPERATURES = f"temp_lag0 IS NOT NULL AND {has_all_lags()}"
 
@@ -23,25 +22,29 @@ _AVAILABLE = {
 }
 
 
-def lags_with_demand(temperatures: DataFrame, loads: Sequence[DataFrame]) -> DataFrame:
-    """Every zone's hours with weather or demand: its row lags and its `demand_mwh`, null on the side that lacks it.
+def days_with_demand(temperatures: DataFrame, loads: Sequence[DataFrame]) -> DataFrame:
+    """A row per zone and day `ts` with weather or demand, which holds all that `lagged_hours` needs.
 
     Both come as daily curves, the temperatures with a mask of the `hours` that they have. If all tables are
-    bucketed alike by zone, neither their meeting nor the lags need a shuffle. Hours without weather are lagged
-    apart from the others, so that they take no place in the series.
+    bucketed alike by zone, neither their meeting nor the lags need a shuffle.
     """
     sides = [temperatures, *(load.withColumnRenamed("curve", "load") for load in loads)]
-    days = stack(sides).groupBy(*ZONE, "day")
+    days = stack(sides).groupBy(*ZONE, F.expr("day AS ts"))
     days = days.agg(
-        F.expr("coalesce(max(curve), array_repeat(double(NULL), 24)) AS curve"),
-        F.expr("coalesce(max(hours), 0) AS hours"),
-        F.expr("max(load) AS load"),
+        F.expr("max(curve) AS curve"), F.expr("coalesce(max(hours), 0) AS hours"), F.expr("max(load) AS load")
     )
-    hours = as_hours(days, "temp_c").selectExpr(
-        *ZONE, "ts", "temp_c", "load[hour] AS demand_mwh", "getbit(hours, hour) = 1 AS has_weather"
-    )
-    known = hours.where("has_weather OR demand_mwh IS NOT NULL")
-    return with_row_lags(known, [*ZONE, "has_weather"]).drop("has_weather")
+    return with_lead_in(days, ZONE)
+
+
+def lagged_hours(days: DataFrame) -> DataFrame:
+    """The hours of `days_with_demand` with their row lags and `demand_mwh`, null on the side that lacks the hour.
+
+    Other columns are repeated for each hour.
+    """
+    hours = days.selectExpr("*", "explode(sequence(0, 23)) AS hour")
+    known = hours.where("getbit(hours, hour) = 1 OR load[hour] IS NOT NULL")
+    lagged = known.selectExpr("*", "load[hour] AS demand_mwh", *lags_at_hour())
+    return lagged.withColumn("ts", hours_after("ts", "hour")).drop("hour", "hours", "series", "load")
 
 
 def by_month(yearly: DataFrame) -> DataFrame:
@@ -65,6 +68,12 @@ def with_model_inputs(hours: DataFrame, zone_months: DataFrame, holidays: DataFr
     return with_calendar(with_zone_months(hours, zone_months), holidays)
 
 
+def hourly_model_inputs(days: DataFrame, zone_months: DataFrame, holidays: DataFrame) -> DataFrame:
+    """`with_model_inputs` of `lagged_hours`. The joins are made on days, so no hourly row is ever shuffled."""
+    described = with_day_flags(with_zone_months(days, zone_months), holidays)
+    return lagged_hours(described).withColumns(cyclic_features("ts"))
+
+
 def count_missing_inputs(hours: DataFrame, counts: Observation, inputs: Collection[str] = _AVAILABLE) -> DataFrame:
     """Have `counts` receive the number of hours and how many lack each input and any, without a pass of its own."""
     lacking = [F.expr(f"count_if(NOT ({_AVAILABLE[name]})) AS without_{name}") for name in inputs]

@@ -7,6 +7,7 @@ A series has at most one row per hour, so a window over one series is bounded by
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.domain import LAG_DEPTH, sql_list
 
@@ -34,6 +35,25 @@ def with_row_lags(series: DataFrame, keys: Sequence[str], depth: int = LAG_DEPTH
     return series.selectExpr(*_other_columns(series), *_row_lags(keys, depth))
 
 
+def with_lead_in(days: DataFrame, keys: Sequence[str], depth: int = LAG_DEPTH) -> DataFrame:
+    """Turn each day's `curve` into `series`: the `depth` values before the day, then those of its own `hours`.
+
+    Every row lag of the day lies in that array, so days are sorted and not their hours. A day with any hour gives at
+    least one value, hence `depth` earlier days are always enough. Days without hours take no place in the series.
+    """
+    own = "IF(bit_count(hours) = 24, curve, filter(curve, (temp_c, hour) -> getbit(hours, hour) = 1))"
+    in_order, unknown = _in_time_order([*keys, "hours = 0"]), f"array_repeat(double(NULL), {depth})"
+    earlier = sql_list(f"lag(curve, {lag}, {unknown}) {in_order}" for lag in range(depth, 0, -1))
+    series = F.expr(f"concat(slice(concat({earlier}), -{depth}, {depth}), curve)")
+    return days.withColumn("curve", F.expr(own)).withColumn("series", series).drop("curve")
+
+
+def lags_at_hour(depth: int = LAG_DEPTH) -> list[str]:
+    """SQL for the row lags at an `hour` of a day from `with_lead_in`; all null if it is none of the day's `hours`."""
+    place = f"IF(getbit(hours, hour) = 1, {depth} + bit_count(hours & (shiftleft(1, hour) - 1)), NULL)"
+    return [f"series[{place} - {lag}] AS temp_lag{lag}" for lag in range(depth + 1)]
+
+
 def with_clock_lags(series: DataFrame, keys: Sequence[str], depth: int = LAG_DEPTH) -> DataFrame:
     """Only the hours that have a temperature then and at each of the `depth` clock hours before."""
     unbroken = f"lag(ts, {depth}) {_in_time_order(keys)} = ts - INTERVAL {depth} HOURS AS unbroken"

@@ -55,8 +55,8 @@ def _load_values(run: Run, level: str, years: range | None) -> DataFrame:
     return curves.as_values(_load_curves(run, level, years), "demand_mwh").withColumnRenamed("zone", level)
 
 
-def lagged_load(run: Run, levels: tuple[str, ...], years: range | None = None, metered_only: bool = True) -> DataFrame:
-    """The zones' hours with their lags and demand. Both come bucketed by zone, and meet without a shuffle.
+def zone_days(run: Run, levels: tuple[str, ...], years: range | None = None, metered_only: bool = True) -> DataFrame:
+    """The zones' days with their temperatures and demand. Both come bucketed by zone, and meet without a shuffle.
 
     With `years`, only those are read, and the temperatures that their lags reach back to.
     """
@@ -66,7 +66,12 @@ def lagged_load(run: Run, levels: tuple[str, ...], years: range | None = None, m
         return run.stage_by_zone(run.save_or_resume("zone_temperatures", build) if run.label else build())
 
     weather, *loads = run.together(temperatures, *(partial(_load_curves, run, level, years) for level in levels))
-    return features.lags_with_demand(weather, loads)
+    return features.days_with_demand(weather, loads)
+
+
+def lagged_load(run: Run, levels: tuple[str, ...], years: range | None = None, metered_only: bool = True) -> DataFrame:
+    """The hours of `zone_days` with their lags and demand."""
+    return features.lagged_hours(zone_days(run, levels, years, metered_only))
 
 
 @step
@@ -90,16 +95,16 @@ def metered_hours(
 
     `losses` is told about every hour of the metered zones that has weather or demand.
     """
-    lagged, zone_months, holidays, _ = run.together(
-        lambda: lagged_load(run, levels, years),
+    days, zone_months, holidays, _ = run.together(
+        lambda: zone_days(run, levels, years),
         lambda: stack(run.for_each(lambda level: _zone_months(run, level, years), levels)),
         lambda: run.source("public_holidays"),
         lambda: commune_regions(run),
     )
-    hours = features.with_zone_months(lagged, zone_months)
+    hours = features.hourly_model_inputs(days, zone_months, holidays)
     if losses is not None:
         hours = features.count_missing_inputs(hours, losses)
-    return with_calendar(features.complete_hours(hours), holidays)
+    return features.complete_hours(hours)
 
 
 def split_hours(run: Run, levels: tuple[str, ...], splits: Splits) -> DataFrame:
