@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import json
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -100,3 +101,9 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that enter each shuffle."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", inputs)) for inputs in re.findall(r"\) Exchange\nInput .*?: (.*)", plan)]

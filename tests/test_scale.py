@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, box, hour, physical_plan, run_sql, write_source
+from tests.support import assert_same_rows, box, hour, physical_plan, run_sql, shuffled_columns, write_source
 from wattshed import sql
-from wattshed.domain import BOTH_LEVELS, REGION, ZONE, per_sector
+from wattshed.domain import BOTH_LEVELS, COMMUNE, REGION, ZONE, per_sector
 from wattshed.operators import joins
 from wattshed.operators.lags import with_circular_lags, with_row_lags
 from wattshed.operators.trends import resolve_shares
 from wattshed.operators.weather import CELL, hand_out, zonal_mean
-from wattshed.plans import audits, backtest, demand, features, ledger, run, weather
+from wattshed.plans import audits, backtest, demand, features, ledger, reconstruction, run, weather
 from wattshed.plans.run import Run
 from wattshed.session import checkpoint, shared_folder
 
@@ -80,6 +80,21 @@ def test_hours_are_made_only_after_every_shuffle_sort_and_join(spark, data_dir):
     assert all(step in on_days and step not in on_hours for step in ("Exchange", "Sort", "Window", "Join"))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_reconstruction_shuffles_the_hours_of_cells_and_not_of_communes(spark, data_dir):
+    shuffles = shuffled_columns(reconstruction.supplied_hourly_demand(Run(spark, data_dir), COMMUNE, (2024,)))
+    assert any("temp_lag7" in columns for columns in shuffles)
+    assert not any({"zone", "ts"} <= columns for columns in shuffles)
+
+
+def test_a_multiplying_join_gets_more_tasks_as_its_output_grows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    hours = spark.range(1000).selectExpr("id % 1 AS key", "id")
+    takers = spark.range(10).selectExpr("id % 1 AS key", "id AS taker")
+    handed_out = joins.fan_out(hours, takers, ["key"], 1000, spread_by="id")
+    assert handed_out.count() == 10_000 and handed_out.rdd.getNumPartitions() >= 100
+
+
 def largest_task(result: DataFrame) -> float:
     """The largest share of the rows that one task produces."""
     counts = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
