@@ -1,7 +1,8 @@
 """A linear model under the same Huber loss as the networks, as their baseline.
 
 MLlib's Huber regression also fits a scale and so minimises another loss. This is iteratively
-reweighted least squares: each pass sums one small weighted Gram matrix over the partitions.
+reweighted least squares: each pass sums one small weighted Gram matrix over the partitions. Rows are read
+afresh in every pass and never cached, so memory does not grow with them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,10 +10,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattshed.models.blocks import Block, packed_rows
+from wattshed.models.blocks import sum_batches
 from wattshed.models.network import HUBER_DELTA, huber_loss
+from wattshed.models.scoring import to_matrix
 from wattshed.operators.scaling import TRAIN
 
 INTERCEPT = "intercept"
@@ -34,9 +37,10 @@ class LinearFit:
     loss: float
 
 
-def _weighted_gram(coefficients: np.ndarray, blocks: Iterator[Block]) -> np.ndarray:
+def _weighted_gram(coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     rows, loss, gram = 0, 0.0, np.zeros((len(coefficients), len(coefficients) + 1))
-    for _, examples in blocks:
+    for batch in batches:
+        examples = to_matrix(batch.columns)
         errors = examples[:, :-1] @ coefficients - examples[:, -1]
         weights = HUBER_DELTA / np.maximum(np.abs(errors), HUBER_DELTA)
         gram += (examples[:, :-1].T * weights) @ examples
@@ -47,20 +51,22 @@ def _weighted_gram(coefficients: np.ndarray, blocks: Iterator[Block]) -> np.ndar
 def fit_huber(examples: DataFrame, inputs: Sequence[str], max_passes: int = MAX_PASSES) -> LinearFit:
     """Minimise the mean Huber loss of `target` over the `train` rows. Collinear inputs are fine.
 
+    Every pass reads `examples`, so they should be a stored table or cheap to derive from one.
     A fit whose loss still falls after `max_passes` is an error, never a result.
     """
     terms = [*inputs, INTERCEPT]
-    train = examples.where(f"split = '{TRAIN}'").selectExpr("*", f"1D AS {INTERCEPT}")
-    coefficients, previous_loss = np.zeros(len(terms)), float("inf")
-    with packed_rows(train, [*terms, "target"], np.float64) as packed:
-        for _ in range(max_passes):
-            sums = packed.sum_partitions(partial(_weighted_gram, coefficients))
-            fit = LinearFit(dict(zip(terms, coefficients.tolist())), int(sums[0]), float(sums[1] / sums[0]))
-            if previous_loss - fit.loss <= TOLERANCE * fit.loss:
-                return fit
-            gram, previous_loss = sums[2:].reshape(len(terms), -1), fit.loss
-            # Inputs of very different size, such as the zone share, must not pass for collinear.
-            sizes = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
-            balanced = gram[:, :-1] / np.outer(sizes, sizes)
-            coefficients = np.linalg.lstsq(balanced, gram[:, -1] / sizes, rcond=_COLLINEAR)[0] / sizes
+    train = examples.where(f"split = '{TRAIN}'").selectExpr(*inputs, f"1D AS {INTERCEPT}", "target")
+    if train.isEmpty():
+        raise ValueError("there are no rows to fit a model on")
+    coefficients, previous_loss, partitions = np.zeros(len(terms)), float("inf"), train.rdd.getNumPartitions()
+    for _ in range(max_passes):
+        sums = sum_batches(train, partitions, partial(_weighted_gram, coefficients))
+        fit = LinearFit(dict(zip(terms, coefficients.tolist())), int(sums[0]), float(sums[1] / sums[0]))
+        if previous_loss - fit.loss <= TOLERANCE * fit.loss:
+            return fit
+        gram, previous_loss = sums[2:].reshape(len(terms), -1), fit.loss
+        # Inputs of very different size, such as the zone share, must not pass for collinear.
+        sizes = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
+        balanced = gram[:, :-1] / np.outer(sizes, sizes)
+        coefficients = np.linalg.lstsq(balanced, gram[:, -1] / sizes, rcond=_COLLINEAR)[0] / sizes
     raise ArithmeticError(f"the Huber fit has not converged after {max_passes} passes")
