@@ -17,6 +17,7 @@ from wattshed.operators.weather import CELL, hand_out, zonal_mean
 from wattshed.plans import audits, backtest, demand, features, ledger, reconstruction, run, weather
 from wattshed.plans.run import Run
 from wattshed.session import checkpoint, shared_folder
+from wattshed.sources.tables import Table
 
 HOURLY_SOURCES = ("commune_demand", "weather_grid")
 
@@ -87,6 +88,19 @@ def test_a_reconstruction_shuffles_the_hours_of_cells_and_not_of_communes(spark,
     assert not any({"zone", "ts"} <= columns for columns in shuffles)
 
 
+def test_the_numeric_sets_are_sorted_without_their_cyclic_inputs(spark, data_dir, monkeypatch):
+    written, replace = {}, Table.replace
+
+    def record(table: Table, frame: DataFrame, label: str = "") -> None:
+        written[table.path.rsplit("/")[-1]] = frame
+        replace(table, frame, label)
+
+    monkeypatch.setattr(Table, "replace", record)
+    features.global_training_set(spark, data_dir)
+    (shuffled,) = shuffled_columns(written["global_training_matrix"])
+    assert "temp_lag0" in shuffled and "hour_sin" not in shuffled
+
+
 def test_a_multiplying_join_gets_more_tasks_as_its_output_grows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     hours = spark.range(1000).selectExpr("id % 1 AS key", "id")
