@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, box, hour, physical_plan, run_sql, shuffled_columns, write_source
+from tests.support import assert_same_rows, box, hour, physical_plan, rows, run_sql, shuffled_columns, write_source
 from wattshed import sql
 from wattshed.domain import BOTH_LEVELS, COMMUNE, REGION, ZONE, per_sector
 from wattshed.operators import joins
@@ -101,6 +101,19 @@ def test_the_numeric_sets_are_sorted_without_their_cyclic_inputs(spark, data_dir
     assert "temp_lag0" in shuffled and "hour_sin" not in shuffled
 
 
+def test_a_choice_of_cells_that_lasts_many_months_needs_no_shuffle_of_hours(spark, monkeypatch):
+    """The zone changes its cell every third month, and its readings come at half past the hour."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    months = spark.range(100).selectExpr("id", "add_months(DATE '2016-01-01', int(id)) AS month", "0D AS latitude")
+    ts = "make_timestamp_ntz(year(month), month(month), 2, 5, 30, 0) AS ts"
+    grid = months.selectExpr("*", "explode(array(0D, 1D)) AS longitude", ts).withColumn("temp_c", F.col("longitude"))
+    flags = ["'commune' AS level", "'a' AS zone", "'mask' AS method", "true AS gives_hours", "true AS gives_values"]
+    chosen = months.selectExpr("*", "double(id % 3 = 0) AS longitude", "bigint(id % 3 = 0) AS footprint", *flags)
+    means = zonal_mean(grid, chosen)
+    assert not any("ts" in columns for columns in shuffled_columns(means))
+    assert rows(means, "ts", "temp_c") == rows(chosen.selectExpr(ts, "longitude"))
+
+
 def test_a_multiplying_join_gets_more_tasks_as_its_output_grows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     hours = spark.range(1000).selectExpr("id % 1 AS key", "id")
