@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, box, hour, physical_plan, rows, run_
 from wattshed import sql
 from wattshed.domain import BOTH_LEVELS, COMMUNE, REGION, ZONE, per_sector
 from wattshed.operators import joins
-from wattshed.operators.lags import with_circular_lags, with_row_lags
+from wattshed.operators.lags import has_all_lags, with_circular_lags, with_row_lags
 from wattshed.operators.trends import resolve_shares
 from wattshed.operators.weather import CELL, hand_out, zonal_mean
 from wattshed.plans import audits, backtest, demand, features, ledger, reconstruction, run, weather
@@ -114,6 +114,15 @@ def test_a_choice_of_cells_that_lasts_many_months_needs_no_shuffle_of_hours(spar
     assert rows(means, "ts", "temp_c") == rows(chosen.selectExpr(ts, "longitude"))
 
 
+def test_stored_lags_come_from_days_and_equal_those_of_hours(spark, data_dir, monkeypatch):
+    saved, save = [], Run.save
+    monkeypatch.setattr(Run, "save", lambda self, name, lags: saved.append(lags) or save(self, name, lags))
+    stored = weather.temperature_lags(spark, data_dir)
+    assert not any("temp_c" in columns for columns in shuffled_columns(*saved))
+    by_hour = with_row_lags(weather.training_temperatures(Run(spark, data_dir), BOTH_LEVELS), ZONE)
+    assert_same_rows(stored, by_hour.where(has_all_lags()).toArrow())
+
+
 def test_a_multiplying_join_gets_more_tasks_as_its_output_grows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     hours = spark.range(1000).selectExpr("id % 1 AS key", "id")
