@@ -13,7 +13,7 @@ from wattshed.domain import BOTH_LEVELS, COMMUNE, REGION, ZONE, per_sector
 from wattshed.operators import joins
 from wattshed.operators.lags import has_all_lags, with_circular_lags, with_row_lags
 from wattshed.operators.trends import resolve_shares
-from wattshed.operators.weather import CELL, hand_out, zonal_mean
+from wattshed.operators.weather import CELL, hand_out, resample_from_cells, zonal_mean
 from wattshed.plans import audits, backtest, demand, features, ledger, reconstruction, run, weather
 from wattshed.plans.run import Run
 from wattshed.session import checkpoint, shared_folder
@@ -123,6 +123,22 @@ def test_stored_lags_come_from_days_and_equal_those_of_hours(spark, data_dir, mo
     assert_same_rows(stored, by_hour.where(has_all_lags()).toArrow())
 
 
+def test_a_repair_shuffles_no_hours_and_keeps_every_row(frame):
+    series = [("a", hour(0), None), ("a", hour(0), 1.0), ("a", hour(30), 2.0), ("b", hour(0), 3.0)]
+    series = frame(series, "commune string, ts timestamp_ntz, temp_c double")
+    cells = frame([("a", 1.0, 2.0)], "commune string, latitude double, longitude double")
+    grid = [(1.0, 2.0, hour(0), 7.0), (1.0, 2.0, hour(1), 8.0)]
+    grid = frame(grid, "latitude double, longitude double, ts timestamp_ntz, temp_c double")
+    replaced = resample_from_cells(series, ["commune"], cells, grid)
+    assert not any("ts" in columns for columns in shuffled_columns(replaced))
+    assert rows(replaced) == [("a", hour(0), 7.0), ("a", hour(0), 7.0), ("a", hour(30), None)]
+
+
+def test_an_upsert_of_few_keys_does_not_shuffle_the_stored_rows(spark):
+    stored, changes = (spark.range(count).selectExpr("id % 7 AS key", "id AS value") for count in (10**9, 10**7))
+    assert not any("value" in columns for columns in shuffled_columns(joins.upsert_rows(stored, changes, ["key"])))
+
+
 def test_a_multiplying_join_gets_more_tasks_as_its_output_grows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     hours = spark.range(1000).selectExpr("id % 1 AS key", "id")
