@@ -15,6 +15,7 @@ from wattshed.operators.lags import has_all_lags, with_circular_lags, with_row_l
 from wattshed.operators.trends import resolve_shares
 from wattshed.operators.weather import CELL, hand_out, resample_from_cells, zonal_mean
 from wattshed.plans import audits, backtest, demand, features, ledger, reconstruction, run, weather
+from wattshed.plans.history import validate_against_meters
 from wattshed.plans.run import Run
 from wattshed.session import checkpoint, shared_folder
 from wattshed.sources.tables import Table
@@ -139,6 +140,15 @@ def test_an_upsert_of_few_keys_does_not_shuffle_the_stored_rows(spark):
     assert not any("value" in columns for columns in shuffled_columns(joins.upsert_rows(stored, changes, ["key"])))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_reconstructed_history_is_joined_by_day(spark, data_dir, monkeypatch):
+    exported = []
+    monkeypatch.setattr(Run, "export", lambda _, name, hours, folder: exported.append(hours) or hours.limit(0))
+    validate_against_meters(spark, data_dir)
+    shuffles = shuffled_columns(*exported)
+    assert shuffles and not any("temp_lag0" in columns for columns in shuffles)
+
+
 def test_a_multiplying_join_gets_more_tasks_as_its_output_grows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     hours = spark.range(1000).selectExpr("id % 1 AS key", "id")
