@@ -52,7 +52,7 @@ def _monthly_temperatures(run: Run, grid: DataFrame) -> DataFrame:
     def choose(months: Sequence[date]) -> DataFrame:
         return checkpoint(weather.choose_cells(masks, points, inventory.where(in_months("month", months))))
 
-    return weather.zonal_mean(grid, stack(run.for_each(choose, alike or [[]]))).drop("method")
+    return weather.zonal_mean(grid, stack(run.for_each(choose, alike or [[]])), by_period=True).drop("method")
 
 
 def refresh_zone_temperatures(
@@ -98,7 +98,7 @@ def refresh_zone_temperatures(
         grid = weather.celsius_grid(coerce_types(raw, SCHEMAS["weather_grid"], "the weather archive"))
         hours = _monthly_temperatures(run, grid.where(in_months("ts", (month for month, _ in months))))
         # The record is written last, so a stop in between only makes the next run compute these months again.
-        store.upsert(hours.withColumns({"run_no": number, "month": month_of("ts")}).hint("rebalance", "month"))
+        store.upsert(hours.withColumns({"run_no": number, "month": month_of("ts")}))
         record.upsert(due.withColumn("run_no", number))
 
     # A month that now gives no rows has nothing to replace its old ones with, so the record rules those out.
