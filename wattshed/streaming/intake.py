@@ -36,11 +36,14 @@ def stream_demand_intake(
         keyed = with_known_key(batch, counted.select("comuna", "commune").distinct())
 
         def store_new_readings() -> None:
-            new = keyed.where(_USABLE).select(*batch.columns).distinct()
+            readings = keyed.where(_USABLE).selectExpr(*batch.columns, "true AS is_new")
             if stored.exists():
                 months = counted.agg(F.collect_set("month")).first()[0]
-                new = new.join(stored.read(batch.schema).where(F.col("month").isin(months)), batch.columns, "left_anti")
-            stored.append(new.hint("rebalance", "month"), label)
+                earlier = stored.read(batch.schema).where(F.col("month").isin(months))
+                readings = readings.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            # One shuffle brings copies together and leaves each task few months to write.
+            copies = readings.repartitionByRange("month", "barra_id", "valid_time").groupBy(*batch.columns)
+            stored.append(copies.agg(F.expr("bool_and(is_new) AS is_new")).where("is_new").drop("is_new"), label)
 
         run.together(
             store_new_readings,
