@@ -217,3 +217,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session({}))
+
+
+def test_daily_means_average_only_the_years_of_their_period(spark, data_dir, monkeypatch):
+    grids, zonal = [], weather.weather.zonal_mean
+    monkeypatch.setattr(weather.weather, "zonal_mean", lambda grid, cells: grids.append(grid) or zonal(grid, cells))
+    days = weather.daily_commune_temperature(spark, data_dir, "2021-01-01 00:00:00", "2021-12-31 23:00:00")
+    whole = sql.statement("daily_commune_temperature")
+    expected = run_sql(data_dir, f"FROM ({whole}) WHERE year(day) = 2021 AND hours > 0")
+    assert len(expected) > 0 and rows(grids[0].selectExpr("max(year(ts))")) == [(2021,)]
+    assert_same_rows(days.where("hours > 0"), expected)
