@@ -127,3 +127,12 @@ def test_the_limit_is_strict_and_total_is_no_sector(frame):
     verdicts = evaluation.sector_verdicts(means, 2024)
     assert rows(verdicts.where("passes"), "sector") == [("C",), ("P",), ("R",)]
     assert rows(verdicts, "sectors_passing", "passing_pct", "majority") == [(3, 60.0, True)] * 5
+
+
+def test_the_catalog_serves_the_stored_hours_without_a_copy(spark, data_dir, tmp_path):
+    summary = reconstruction.publish_results(spark, data_dir, str(tmp_path), schema="uncopied")
+    assert_same_rows(summary, run_sql(data_dir, sql.statement("publish_results")))
+    published = spark.table("uncopied.commune_hourly")
+    assert published.columns == ["commune", "ts", "region", *reconstruction.ENERGY_COLUMNS]
+    assert all(versions(tmp_path, "commune_hourly")[-1].name in file for file in published.inputFiles())
+    assert not any(versions(tmp_path, f"published/{level}_hourly") for level in ("region", "commune"))
