@@ -227,3 +227,23 @@ def test_daily_means_average_only_the_years_of_their_period(spark, data_dir, mon
     expected = run_sql(data_dir, f"FROM ({whole}) WHERE year(day) = 2021 AND hours > 0")
     assert len(expected) > 0 and rows(grids[0].selectExpr("max(year(ts))")) == [(2021,)]
     assert_same_rows(days.where("hours > 0"), expected)
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows that replace each output table, by its name."""
+    frames, replace = {}, Table.replace
+
+    def record(table: Table, frame: DataFrame, label: str = "") -> None:
+        frames[table.path.rsplit("/")[-1]] = frame
+        replace(table, frame, label)
+
+    monkeypatch.setattr(Table, "replace", record)
+    return frames
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_communes_get_their_region_before_their_stored_hours(spark, data_dir, written):
+    stored = reconstruction.reconstruct_commune_demand(spark, data_dir)
+    assert not any({"zone", "temp_lag0"} <= columns for columns in shuffled_columns(written["commune_hourly"]))
+    assert_same_rows(stored, run_sql(data_dir, sql.statement("reconstruct_commune_demand")))
