@@ -247,3 +247,9 @@ def test_communes_get_their_region_before_their_stored_hours(spark, data_dir, wr
     stored = reconstruction.reconstruct_commune_demand(spark, data_dir)
     assert not any({"zone", "temp_lag0"} <= columns for columns in shuffled_columns(written["commune_hourly"]))
     assert_same_rows(stored, run_sql(data_dir, sql.statement("reconstruct_commune_demand")))
+
+
+def test_stored_and_staged_tables_are_compressed_with_zstd(spark, data_dir):
+    job, days = Run(spark, data_dir), spark.range(9).selectExpr("'commune' AS level", "'a' AS zone", "id AS day")
+    for table in (job.save("days", days), job.stage(days), job.stage_by_zone(days)):
+        assert rows(table) == rows(days) and all(file.endswith(".zstd.parquet") for file in table.inputFiles())
