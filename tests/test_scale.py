@@ -253,3 +253,10 @@ def test_stored_and_staged_tables_are_compressed_with_zstd(spark, data_dir):
     job, days = Run(spark, data_dir), spark.range(9).selectExpr("'commune' AS level", "'a' AS zone", "id AS day")
     for table in (job.save("days", days), job.stage(days), job.stage_by_zone(days)):
         assert rows(table) == rows(days) and all(file.endswith(".zstd.parquet") for file in table.inputFiles())
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_hours_of_commune_sets_are_never_shuffled(spark, data_dir, written):
+    stored = features.commune_training_sets(spark, data_dir)
+    assert not any("ts" in columns for columns in shuffled_columns(written["commune_training_sets"]))
+    assert_same_rows(stored, run_sql(data_dir, sql.statement("commune_training_sets")))
