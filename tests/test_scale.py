@@ -14,7 +14,7 @@ from wattshed.operators import joins
 from wattshed.operators.lags import has_all_lags, with_circular_lags, with_row_lags
 from wattshed.operators.trends import resolve_shares
 from wattshed.operators.weather import CELL, hand_out, resample_from_cells, zonal_mean
-from wattshed.plans import audits, backtest, demand, features, ledger, reconstruction, run, weather
+from wattshed.plans import audits, backtest, demand, features, ledger, reconstruction, run, validation, weather
 from wattshed.plans.history import validate_against_meters
 from wattshed.plans.run import Run
 from wattshed.session import checkpoint, shared_folder
@@ -260,3 +260,13 @@ def test_the_hours_of_commune_sets_are_never_shuffled(spark, data_dir, written):
     stored = features.commune_training_sets(spark, data_dir)
     assert not any("ts" in columns for columns in shuffled_columns(written["commune_training_sets"]))
     assert_same_rows(stored, run_sql(data_dir, sql.statement("commune_training_sets")))
+
+
+def test_reconciling_keeps_no_hours_of_communes_and_scores_them_once(spark, data_dir, monkeypatch):
+    staged, stage = [], Run.stage
+    monkeypatch.setattr(Run, "stage", lambda job, table: staged.append((table, stage(job, table))) or staged[-1][1])
+    monkeypatch.setattr(Run, "together", lambda _, *actions: [action() for action in actions])
+    result = validation.reconcile_reconstructions(spark, data_dir)
+    assert_same_rows(result, run_sql(data_dir, sql.statement("reconcile_reconstructions")))
+    ((table, sums),) = [pair for pair in staged if {"commune", "ts", "total_mwh"} <= set(pair[0].columns)]
+    assert sums.dropna(subset=["commune", "ts"]).isEmpty() and physical_plan(table).count("ArrowEvalPython") == 1

@@ -85,9 +85,15 @@ def _hourly_demand(inputs: DataFrame, model: ShapeModel, level: str, *keep: str)
     return split_by_removal(inputs, model).selectExpr(f"zone AS {level}", "ts", *keep, *ENERGY_COLUMNS)
 
 
-def supplied_hourly_demand(run: Run, level: str, years: Sequence[int]) -> DataFrame:
-    """The hourly demand of one level's zones under the supplied network, without storing it."""
-    return _hourly_demand(*run.together(lambda: _model_inputs(run, level, years), lambda: supplied_model(run)), level)
+def supplied_hourly_demand(run: Run, level: str, years: Sequence[int], attributes: Sequence[str] = ()) -> DataFrame:
+    """The hourly demand of one level's zones under the supplied network, without storing it.
+
+    Communes bring these `attributes` of `commune_regions`.
+    """
+    inputs, model = run.together(
+        lambda: _model_inputs(run, level, years, attributes=attributes), lambda: supplied_model(run)
+    )
+    return _hourly_demand(inputs, model, level, *attributes)
 
 
 def _stored_hourly_demand(run: Run, level: str, years: Sequence[int], wrap_lags: bool = True) -> DataFrame:

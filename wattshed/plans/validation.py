@@ -16,7 +16,7 @@ from wattshed.plans.balance import extended_balance, forecast_balance, observed_
 from wattshed.plans.parameters import with_balance_parameters
 from wattshed.plans.reconstruction import ENERGY_COLUMNS, region_annual_energy, supplied_hourly_demand, supplied_model
 from wattshed.plans.run import Corrections, Run
-from wattshed.plans.territory import as_zones, commune_regions, region_codes
+from wattshed.plans.territory import as_zones, region_codes
 from wattshed.plans.weather import training_temperatures
 from wattshed.session import checkpoint
 from wattshed.sources.manifest import Dataset, file_manifest
@@ -138,14 +138,19 @@ def reconcile_reconstructions(
     both series have give `bias` and `mae` in MWh. Nothing is scaled up for missing hours or communes.
     """
     run = Run(spark, data_dir, corrections=corrections)
-    communes, regions = run.together(
-        lambda: run.stage(supplied_hourly_demand(run, COMMUNE, years)).where("total_mwh IS NOT NULL"),
-        lambda: run.stage(supplied_hourly_demand(run, REGION, years)),
-    )
-    communes = communes.join(commune_regions(run), "commune").withColumn("year", F.year("ts"))
-    contributing = communes.groupBy(*_REGION_YEAR).agg(F.expr("count(DISTINCT commune) AS communes"))
     hourly, key = [*_REGION_YEAR, "ts"], [*_REGION_YEAR, "sector"]
-    summed = evaluation.by_sector(sectors.sum_sectors(communes, hourly, "mwh"), hourly, commune_mwh="mwh")
+
+    def commune_sums() -> DataFrame:
+        """One pass sums per region and hour and per commune and year, so that no commune's hours are kept."""
+        hours = supplied_hourly_demand(run, COMMUNE, years, ["region"]).withColumn("year", F.year("ts"))
+        both = F.expr("stack(2, ts, string(NULL), CAST(NULL AS timestamp_ntz), commune) AS (ts, commune)")
+        totals = sectors.sum_sectors(hours.select(*_REGION_YEAR, *ENERGY_COLUMNS, both), [*hourly, "commune"], "mwh")
+        # Hours without a total add nothing. Filtering them before the sums would run the network a second time.
+        return run.stage(totals.where("total_mwh IS NOT NULL"))
+
+    sums, regions = run.together(commune_sums, lambda: run.stage(supplied_hourly_demand(run, REGION, years)))
+    contributing = sums.groupBy(*_REGION_YEAR).agg(F.expr("count(commune) AS communes"))
+    summed = evaluation.by_sector(sums.where("ts IS NOT NULL"), hourly, commune_mwh="mwh")
     own = evaluation.by_sector(regions, ["region", "ts"], region_mwh="mwh")
     yearly = (
         summed.join(own, ["region", "ts", "sector"], "left")
